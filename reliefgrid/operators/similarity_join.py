@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.similarity import Measure
@@ -28,20 +28,26 @@ class NameIndex:
         )
         self._entries = Lookup.build(entries, *within, "key")
 
-    def matches(self, probes: DataFrame) -> DataFrame:
-        """Every distinct ``probe`` with every candidate that reaches the cutoff, and its score."""
+    def matches(
+        self, probes: DataFrame, keeping: Sequence[str] = (), only: Column | None = None
+    ) -> DataFrame:
+        """Every distinct ``probe`` with every candidate that reaches the cutoff, and its score.
+
+        ``keeping`` names further columns of the probes to hand back, and ``only`` is a condition
+        on both sides' columns that rules pairs out before they are scored.
+        """
         measure, probe = self._measure, F.col("probe")
         searches = (
-            probes.select(*self._probe_key)
+            probes.select(*self._probe_key, *keeping)
             .distinct()
             .withColumn("probe_profile", measure.profile(probe))
             .withColumn("key", F.explode(measure.probe_keys(probe)))
         )
         needed = measure.keys_needed(F.col("probe_profile"), F.col("candidate_profile"))
-        pair = [*self._probe_key, *self._details]
+        pair = [*self._probe_key, *keeping, *self._details]
         return (
             self._entries.join(searches, "inner")
-            .withColumn("needed", needed)
+            .withColumn("needed", needed if only is None else F.when(only, needed))
             .where(F.col("needed").isNotNull())
             .groupBy(*pair)
             .agg((F.count("*") >= F.max("needed")).alias("promising"))

@@ -23,7 +23,7 @@ def watch_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
 
 
 def identify_files(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Turn ``path`` and ``content`` into ``file_bytes`` and the columns that identify a file.
+    """Give each file's ``file_bytes`` and ``stored_at`` the columns that identify it.
 
     A plain folder's files get their own ``file_name``, and a hash of the path as ``source_id``.
     An upload service stores files under names of its own, since users' names clash. Its
@@ -32,6 +32,7 @@ def identify_files(files: DataFrame, catalog: DataFrame | None = None) -> DataFr
     stored = files.select(
         F.xxhash64("path").alias("source_id"),
         F.substring_index("path", "/", -1).alias("stored_name"),
+        F.col("modificationTime").alias("stored_at"),
         F.col("content").alias("file_bytes"),
     )
     if catalog is None:

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from reliefgrid.sources import xlsx
 from reliefgrid.settings import DEFAULTS, Settings
+from reliefgrid.sources import xlsx
 from reliefgrid.workspace import materialize
 
 CORRUPT = "corrupt"
@@ -49,6 +49,10 @@ class Scan:
     grid: DataFrame
     sources: DataFrame
 
+    def write_errors(self, path: str) -> None:
+        """Write the sources without a usable tab to a new table."""
+        self.sources.where(F.col("error").isNotNull()).drop("data_rows").write.parquet(path)
+
 
 def _with_tab_choice(frame: DataFrame, settings: Settings) -> DataFrame:
     """Add ``wanted_tab`` and ``header_row``, unless the sources bring their own."""
@@ -104,6 +108,18 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
     )
 
 
+def scan_workbook_table(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
+    """Like ``scan_workbooks``, for files kept as rows of a table.
+
+    Spark splits a table by its bytes, which understates the work of decoding by far, so the
+    files are first dealt out to all cores.
+    """
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, spark.sparkContext.defaultParallelism)
+    return scan_workbooks(files.repartition(tasks, "source_id"), settings)
+
+
 def filled_cells(grid: DataFrame) -> DataFrame:
     """One row for each cell of a grid that holds text, with its position counted from 1."""
     cells = grid.select("source_id", "row_no", F.posexplode("cells").alias("col_no", "cell_text"))

@@ -41,14 +41,14 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which is removed when the application ends."""
-    spark = frame.sparkSession
+    spark = read_with or frame.sparkSession
     folder = new_folder(spark, "scratch")
-    stored = write_table(frame, folder)
+    frame.write.parquet(folder)
     file_system, located = hadoop_path(spark, folder)
     file_system.deleteOnExit(located)
-    return stored
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:

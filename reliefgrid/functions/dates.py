@@ -1,11 +1,11 @@
 """Dates as wall-clock values. Nothing here depends on the session's time zone."""
 
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import strip
 from reliefgrid.settings import DATE_FORMATS
 
@@ -27,13 +27,14 @@ def _shape(date_format: str) -> str:
     return rf"\A{''.join(parts)}\z"
 
 
-def parse_date(text: Column, formats: Sequence[str] = DATE_FORMATS) -> Column:
+@built_once
+def parse_date(column: str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     """The moment given by the first format that fits the whole text, or null.
 
     A format is tried only on text of its shape, because a failed parse costs an exception in
     the JVM. The text is read as UTC so that no daylight-saving gap can shift it.
     """
-    bare = strip(text)
+    bare = strip(column)
     in_utc = F.concat(bare, F.lit(" Z"))
     attempts = [
         F.when(bare.rlike(_shape(pattern)), F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))

@@ -1,32 +1,42 @@
 """Expressions over a sheet's header row, given as an array of cells."""
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.similarity import common_subsequence_length
 from reliefgrid.functions.text import squeeze
 from reliefgrid.settings import Settings
 
+# What a column is used for.
+STATIC = "static"
+ACTIVITY = "activity"
+DROPPED = "dropped"
 
-def name_blank_headers(cells: Column) -> Column:
-    """Call each null or empty header 'Unnamed: n', counting columns from 0."""
-    return F.transform(
-        cells,
-        lambda cell, index: F.when(cell != "", cell).otherwise(F.concat(F.lit("Unnamed: "), index)),
-    )
 
+def _given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once, however often and in whatever loop ``use`` mentions it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]
 
-def tidy_headers(names: Column) -> Column:
-    """Number repeated headers '.1', '.2' and so on, then even out their white space."""
 
-    def tidy(name: Column, index: Column) -> Column:
-        earlier_copies = index - F.size(F.array_remove(F.slice(names, 1, index), name))
-        is_repeat = F.array_position(names, name) <= index
-        return squeeze(F.when(is_repeat, F.concat(name, F.lit("."), earlier_copies)).otherwise(name))
+def tidy_headers(cells: Column) -> Column:
+    """Call blank headers 'Unnamed: n', number repeats '.1', '.2', and even out white space."""
 
-    return F.transform(names, tidy)
+    def named(cell: Column, index: Column) -> Column:
+        return F.when(cell != "", cell).otherwise(F.concat(F.lit("Unnamed: "), index))
+
+    def numbered(names: Column) -> Column:
+        def tidy(name: Column, index: Column) -> Column:
+            earlier_copies = index - F.size(F.array_remove(F.slice(names, 1, index), name))
+            suffix = F.when(F.array_position(names, name) <= index, earlier_copies)
+            return squeeze(F.concat_ws(".", name, suffix))
+
+        return F.transform(names, tidy)
+
+    return _given(F.transform(cells, named), numbered)
 
 
 def nearest_static(lowered: Column, settings: Settings) -> Column:
@@ -59,31 +69,37 @@ def nearest_static(lowered: Column, settings: Settings) -> Column:
     return F.array_max(F.filter(scores, lambda match: match["score"] >= settings.header_cutoff))
 
 
-def describe_columns(headers: Column, matches: Column) -> Column:
-    """One struct of col_no, header, static_name and role for each header.
+@built_once
+def describe_columns(header_cells: str, settings: Settings) -> Column:
+    """One struct of col_no, header, static_name and role for each cell of a header row.
 
-    ``matches`` holds each header's ``nearest_static``. Where several headers spell the same
-    static column, the best and then the leftmost is 'static' and the others are 'dropped'.
+    Where several headers spell the same static column, the best and then the leftmost is
+    'static' and the others are 'dropped'. A header that spells none is an 'activity'.
     """
 
-    def describe(match: Column, index: Column) -> Column:
-        def beats(other: Column, other_index: Column) -> Column:
-            leads = (other["score"] == match["score"]) & (other_index < index)
-            return (other["name"] == match["name"]) & ((other["score"] > match["score"]) | leads)
+    def matched(header: Column, index: Column) -> Column:
+        match = _given(F.lower(header), lambda lowered: nearest_static(lowered, settings))
+        return F.struct((index + 1).alias("col_no"), header.alias("header"), match.alias("match"))
 
-        role = (
-            F.when(match.isNull(), "activity")
-            .when(F.size(F.filter(matches, beats)) == 0, "static")
-            .otherwise("dropped")
-        )
-        return F.struct(
-            (index + 1).alias("col_no"),
-            F.get(headers, index).alias("header"),
-            match["name"].alias("static_name"),
-            role.alias("role"),
-        )
+    def with_roles(columns: Column) -> Column:
+        def describe(column: Column) -> Column:
+            name, score = column["match"]["name"], column["match"]["score"]
+
+            def is_preferred(other: Column) -> Column:
+                lead, is_left = other["match"]["score"] - score, other["col_no"] < column["col_no"]
+                return other["match"]["name"].eqNullSafe(name) & ((lead > 0) | (lead == 0) & is_left)
+
+            role = F.when(name.isNull(), ACTIVITY).when(F.exists(columns, is_preferred), DROPPED)
+            return F.struct(
+                column["col_no"].alias("col_no"),
+                column["header"].alias("header"),
+                name.alias("static_name"),
+                role.otherwise(STATIC).alias("role"),
+            )
+
+        return F.transform(columns, describe)
 
-    return F.transform(matches, describe)
+    return _given(F.transform(tidy_headers(F.col(header_cells)), matched), with_roles)
 
 
 def cell_address(col_no: Column, row_no: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import strip
 
 # What the gazetteer's names leave out: remarks in brackets, administrative words, punctuation.
@@ -37,7 +38,8 @@ def _rewrite(text: Column, rules: list[tuple[str, str]]) -> Column:
     return text
 
 
-def clean_place_name(name: Column, expand_saints: bool = False) -> Column:
+@built_once
+def clean_place_name(column: str, expand_saints: bool = False) -> Column:
     """'City of Las Piñas (Capital)' becomes 'las pinas'. A null name cleans to empty text.
 
     The rules are those the gazetteer itself was cleaned by, oddities included: words are also
@@ -49,7 +51,7 @@ def clean_place_name(name: Column, expand_saints: bool = False) -> Column:
     numerals = [
         (rf"(?U)\s{numeral}(?:\s|\z)", f" {value}") for value, numeral in enumerate(_NUMERALS, 1)
     ]
-    folded = _icu("lang.UCharacter", "foldCase", F.coalesce(name, F.lit("")))
+    folded = _icu("lang.UCharacter", "foldCase", F.coalesce(column, F.lit("")))
     bare = _rewrite(folded, saints + noise if expand_saints else noise)
     return strip(_rewrite(_icu("text.Normalizer", "decompose", bare), accents + numerals))
 

@@ -82,7 +82,7 @@ def _read_texts(texts: DataFrame, settings: Settings) -> DataFrame:
     text, ends = F.col("text"), F.split("text", _RANGE_MARK, 2)
     day_count = F.when(text.rlike(r"^[3-6]\d{4}(?:\.\d+)?$"), F.left(text, F.lit(5)).cast("int"))
     known_day = F.coalesce(
-        parse_date(F.col("date_text"), settings.date_formats).cast("date"),
+        parse_date("date_text", settings.date_formats).cast("date"),
         F.date_add(F.lit("1899-12-30").cast("date"), day_count),
     )
     whole = F.coalesce(F.translate(known_day.cast("string"), "-", "|"), _date_parts(text, _SHAPES))

@@ -74,7 +74,7 @@ def _area_index(
 
 
 def _probe(typed_name: str, settings: Settings) -> Column:
-    return words_only(clean_place_name(F.col(typed_name), settings.expand_saints))
+    return words_only(clean_place_name(typed_name, settings.expand_saints))
 
 
 def place_lookup(rows: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> Lookup:
@@ -131,7 +131,7 @@ def rank_province_candidates(
     rows: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Every gazetteer province that each cleaned ``province`` could mean, the chosen one first."""
-    cleaned = clean_place_name(F.col("province"), settings.expand_saints)
+    cleaned = clean_place_name("province", settings.expand_saints)
     names = rows.select("province").distinct().select(cleaned.alias("clean_name")).distinct()
     probes, index = side_by_side(
         rows.sparkSession,

@@ -17,7 +17,7 @@ NATURAL_ORDER_5W = ("source_id", "col_no", "source_row_number", "map_ord")
 
 def with_dates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the ``start_date`` that ``date_text`` spells, and its ``month_name``."""
-    dated = rows.withColumn("start_date", parse_date(F.col("date_text"), settings.date_formats))
+    dated = rows.withColumn("start_date", parse_date("date_text", settings.date_formats))
     return dated.withColumn("month_name", month_name(F.col("start_date")))
 
 

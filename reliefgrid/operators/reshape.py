@@ -8,8 +8,9 @@ million.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefgrid.functions import headers
+from reliefgrid.functions.headers import ACTIVITY, STATIC, describe_columns
 from reliefgrid.functions.numbers import cell_count
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import missing_to_null
 from reliefgrid.settings import DEFAULTS, STATIC_COLUMNS, Settings
 
@@ -18,86 +19,70 @@ STRIPE_ROWS = 4096
 _MOST_STRIPES = 16384
 
 
-def with_columns_described(rows: DataFrame, header_cells: Column, settings: Settings) -> DataFrame:
-    """Add ``columns``: the col_no, tidied header, static_name and role of each header cell."""
-    lowered = F.transform("_headers", lambda header: F.lower(header))
-    matches = F.transform(lowered, lambda header: headers.nearest_static(header, settings))
-    return (
-        rows.withColumn("_headers", headers.name_blank_headers(header_cells))
-        .withColumn("_headers", headers.tidy_headers(F.col("_headers")))
-        .withColumn("_matches", matches)
-        .withColumn("columns", headers.describe_columns(F.col("_headers"), F.col("_matches")))
-        .drop("_headers", "_matches")
-    )
-
-
 def sheet_layouts(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row for each source that has a header row, with its described ``columns``."""
-    header_rows = grid.where(F.col("row_no") == F.col("header_row"))
-    described = with_columns_described(header_rows, F.col("cells"), settings)
-    return described.select("source_id", "columns")
+    header_rows = grid.where("row_no = header_row")
+    return header_rows.select("source_id", describe_columns("cells", settings).alias("columns"))
 
 
 def classify_columns(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row for each header cell, telling static columns from activities despite typos."""
-    columns = sheet_layouts(grid, settings).select("source_id", F.inline_outer("columns"))
-    return columns.where(F.col("col_no").isNotNull())
-
-
-def activity_names(columns: Column) -> Column:
-    """The header at each activity column's position, and null at the other positions."""
-    return F.transform(columns, lambda c: F.when(c["role"] == "activity", c["header"]))
+    header_rows = grid.where("row_no = header_row")
+    return header_rows.select("source_id", F.inline(describe_columns("cells", settings)))
 
 
 def apply_headers(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each row below a header its static fields, and the ``activities`` over its ``cells``.
 
-    Sources without a header row drop out. A source's layout is copied to each stripe of rows
+    Sources without a header row drop out. A source's header is copied to each stripe of rows
     that the source has, so the join stays balanced even if one sheet holds most rows.
     """
-    depth = F.col("row_no") - F.col("header_row")
-    striped = grid.withColumn("stripe", F.floor(depth / STRIPE_ROWS) % _MOST_STRIPES)
-    is_header = F.col("row_no") == F.col("header_row")
-    header_rows = (
-        striped.where(is_header | (F.col("row_no") >= F.col("header_row").cast("long") + STRIPE_ROWS))
-        .select("source_id", "stripe", F.when(is_header, F.struct("cells")).alias("header"))
-        .distinct()
-        .groupBy("source_id")
-        .agg(F.any_value("header", True).alias("header"), F.collect_set("stripe").alias("stripes"))
-        .where(F.col("header").isNotNull())
-    )
-    statics = F.transform("columns", lambda c: F.when(c["role"] == "static", c["static_name"]))
+    stripe = F.expr(f"(row_no - header_row) div {STRIPE_ROWS} % {_MOST_STRIPES}")
+    striped, key = grid.withColumn("stripe", stripe), ["source_id", "stripe"]
     layouts = (
-        with_columns_described(header_rows, F.col("header.cells"), settings)
-        .select(
-            "source_id",
-            "stripes",
-            activity_names(F.col("columns")).alias("activities"),
-            *[
-                F.array_position(statics, heading).cast("int").alias(f"{field}_col_no")
-                for field, heading in settings.static_columns.items()
-            ],
-        )
+        striped.where(f"row_no = header_row OR row_no >= header_row + {STRIPE_ROWS}L")
+        .selectExpr(*key, "if(row_no = header_row, nvl(cells, array()), NULL) AS header")
+        .groupBy(*key)
+        .agg(F.any_value("header", True).alias("header"))
+        .groupBy("source_id")
+        .agg(F.any_value("header", True).alias("header"), F.collect_list("stripe").alias("stripes"))
+        .where("header IS NOT NULL")
         .withColumn("stripe", F.explode("stripes"))
+        .repartition(*key)
+        .withColumn("columns", describe_columns("header", settings))
+        .select(*key, *_positions(settings))
     )
-    fields = dict.fromkeys(STATIC_COLUMNS, F.lit(None).cast("string")) | {
-        field: missing_to_null(F.get("cells", F.col(f"{field}_col_no") - 1))
-        for field in settings.static_columns
-    }
     return (
-        striped.where(F.col("row_no") > F.col("header_row"))
-        .join(layouts.hint("merge"), ["source_id", "stripe"])
-        .select(
-            "source_id",
-            "row_no",
-            F.coalesce("file_name", F.lit("Unknown")).alias("file_name"),
-            *[value.alias(field) for field, value in fields.items()],
-            "cells",
-            "activities",
-        )
+        striped.where("row_no > header_row")
+        .join(layouts.hint("merge"), key)
+        .select("source_id", "row_no", *_static_fields(settings), "cells", "activities")
+    )
+
+
+@built_once
+def _positions(settings: Settings) -> tuple[Column, ...]:
+    """From described ``columns``, the activity at each position and each static field's column."""
+    activities = F.transform("columns", lambda c: F.when(c["role"] == ACTIVITY, c["header"]))
+    statics = F.transform("columns", lambda c: F.when(c["role"] == STATIC, c["static_name"]))
+    return (
+        # Were it nullable, Spark would infer a filter that describes every header a second time.
+        F.coalesce(activities, F.array()).alias("activities"),
+        *[
+            F.array_position(statics, heading).cast("int").alias(f"{field}_col_no")
+            for field, heading in settings.static_columns.items()
+        ],
     )
 
 
+@built_once
+def _static_fields(settings: Settings) -> tuple[Column, ...]:
+    values = {"file_name": F.coalesce("file_name", F.lit("Unknown"))}
+    values |= dict.fromkeys(STATIC_COLUMNS, F.lit(None).cast("string"))
+    for field in settings.static_columns:
+        values[field] = missing_to_null(F.get("cells", F.col(f"{field}_col_no") - 1))
+    return tuple(value.alias(field) for field, value in values.items())
+
+
 def activity_cells(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Unpivot the rows of ``apply_headers`` into one row for each filled activity cell.
 

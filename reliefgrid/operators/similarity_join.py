@@ -5,10 +5,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.similarity import Measure
 from reliefgrid.operators.lookup import Lookup, join_null_safe
 
 
+@built_once
+def _search_columns(measure: Measure) -> dict[str, Column]:
+    probe, candidate = F.col("probe"), F.col("candidate")
+    return {
+        "probe_profile": measure.profile(probe),
+        "probe_key": F.explode(measure.probe_keys(probe)),
+        "candidate_profile": measure.profile(candidate),
+        "candidate_key": F.explode(measure.candidate_keys(candidate)),
+        "needed": measure.keys_needed(F.col("probe_profile"), F.col("candidate_profile")),
+        "score": measure.score(probe, candidate),
+    }
+
+
 class NameIndex:
     """Candidate names, stored under the keys by which similar names will look for them.
 
@@ -19,13 +33,12 @@ class NameIndex:
     """
 
     def __init__(self, candidates: DataFrame, measure: Measure, within: Sequence[str] = ()):
-        self._measure = measure
-        self._probe_key = [*within, "probe"]
+        self._cutoff = measure.cutoff
+        self._columns = _search_columns(measure)
+        self._search = [*within, "probe"]
         self._details = [name for name in candidates.columns if name not in within]
-        name = F.col("candidate")
-        entries = candidates.withColumn("candidate_profile", measure.profile(name)).withColumn(
-            "key", F.explode(measure.candidate_keys(name))
-        )
+        profiled = candidates.withColumn("candidate_profile", self._columns["candidate_profile"])
+        entries = profiled.withColumn("key", self._columns["candidate_key"])
         self._entries = Lookup.build(entries, *within, "key")
 
     def matches(
@@ -36,24 +49,23 @@ class NameIndex:
         ``keeping`` names further columns of the probes to hand back, and ``only`` is a condition
         on both sides' columns that rules pairs out before they are scored.
         """
-        measure, probe = self._measure, F.col("probe")
         searches = (
-            probes.select(*self._probe_key, *keeping)
+            probes.select(*self._search, *keeping)
             .distinct()
-            .withColumn("probe_profile", measure.profile(probe))
-            .withColumn("key", F.explode(measure.probe_keys(probe)))
+            .withColumn("probe_profile", self._columns["probe_profile"])
+            .withColumn("key", self._columns["probe_key"])
         )
-        needed = measure.keys_needed(F.col("probe_profile"), F.col("candidate_profile"))
-        pair = [*self._probe_key, *keeping, *self._details]
+        needed = self._columns["needed"]
         return (
             self._entries.join(searches, "inner")
             .withColumn("needed", needed if only is None else F.when(only, needed))
-            .where(F.col("needed").isNotNull())
-            .groupBy(*pair)
-            .agg((F.count("*") >= F.max("needed")).alias("promising"))
-            .where("promising")
-            .select(*pair, measure.score(probe, F.col("candidate")).alias("score"))
-            .where(F.col("score") >= measure.cutoff)
+            .where("needed IS NOT NULL")
+            .groupBy(*self._search, *keeping, *self._details, "needed")
+            .count()
+            .where("count >= needed")
+            .drop("count", "needed")
+            .withColumn("score", self._columns["score"])
+            .where(F.col("score") >= self._cutoff)
         )
 
     def with_best_match(self, probes: DataFrame, earliest_by: str) -> DataFrame:
@@ -64,8 +76,8 @@ class NameIndex:
         match = F.struct(*self._details, "score")
         best = (
             self.matches(probes)
-            .groupBy(*self._probe_key)
+            .groupBy(*self._search)
             .agg(F.min_by(match, F.struct(-F.col("score"), earliest_by)).alias("best"))
-            .select(*self._probe_key, "best.*")
+            .select(*self._search, "best.*")
         )
-        return join_null_safe(probes, best, self._probe_key, "left").drop("probe", "candidate")
+        return join_null_safe(probes, best, self._search, "left").drop("probe", "candidate")

@@ -115,7 +115,7 @@ def people_reached(lake: DataFrame) -> DataFrame:
         .withColumn("activity_month", year_month(F.col("start_date")))
         .groupBy(*area_month, "barangay", "materials_service")
         .agg(people)
-        .withColumn("village", clean_place_name(F.col("barangay")))
+        .withColumn("village", clean_place_name("barangay"))
         .groupBy(*area_month, "village", "materials_service")
         .agg(people)
         .groupBy(*area_month, "village")

@@ -39,7 +39,7 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
     delivery = ["mun_code", "village", "materials_service", "item_count"]
     sightings = materialize(
         lake.dropna(subset=["start_date", "mun_code", "materials_service", "barangay"])
-        .withColumn("village", clean_place_name(F.col("barangay")))
+        .withColumn("village", clean_place_name("barangay"))
         .where(F.col("village") != "")
         .select(
             *delivery,

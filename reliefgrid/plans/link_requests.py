@@ -179,7 +179,11 @@ def _open(targets: DataFrame, drive: Drive) -> tuple[DataFrame, list[Scan]]:
 
     read_as = F.when(~not_hosted, sheets.kind).when(F.col("workbook_error").isNull(), workbooks.kind)
     outcomes = with_attempt(readings.table, workbooks).withColumns(
-        {"read_as": read_as.otherwise(FAILED), "data_rows": F.coalesce("sheet_rows", "workbook_rows")}
+        {
+            "read_as": read_as.otherwise(FAILED),
+            "workbook_error": F.when(not_hosted, F.col("workbook_error")),
+            "data_rows": F.coalesce("sheet_rows", "workbook_rows"),
+        }
     )
     return join_null_safe(targets, outcomes, _READING), [sheets, workbooks]
 

@@ -58,7 +58,7 @@ def site_clusters(lake: DataFrame, cutoff: float = 90.0) -> DataFrame:
         .groupBy("mun_code", "barangay", "place_name")
         .count()
         .withColumn("site_name", F.lower(squeeze("place_name")))
-        .withColumn("village", clean_place_name(F.col("barangay")))
+        .withColumn("village", clean_place_name("barangay"))
         .where((F.col("village") != "") & (F.col("site_name") != ""))
         .groupBy(*village, "site_name")
         .agg(F.sum("count").alias("records"))

@@ -111,7 +111,7 @@ def total_cell_audit(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 def place_spellings(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Every spelling of a province, municipality or barangay, with its cleaned form and its rows."""
-    cleaned = clean_place_name(F.col("raw_name"), settings.expand_saints)
+    cleaned = clean_place_name("raw_name", settings.expand_saints)
     return (
         lines.unpivot([], ["province", "municipality", "barangay"], "field", "raw_name")
         .where(F.col("raw_name").isNotNull())
@@ -127,7 +127,7 @@ def unmatched_places(
     """The places of deliveries that get no municipality code, with the level at which it fails."""
 
     def is_blank(name: str) -> Column:
-        return clean_place_name(F.col(name), settings.expand_saints) == ""
+        return clean_place_name(name, settings.expand_saints) == ""
 
     places = (
         facts.groupBy("province", "municipality", "source_id")

@@ -1,0 +1,2 @@
+-- The totals for each hash of the lake after all uploads.
+SELECT * EXCLUDE (batch_id) FROM ($winning_uploads)

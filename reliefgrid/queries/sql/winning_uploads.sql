@@ -1,0 +1,9 @@
+-- For each hash of the lake after all uploads, its totals and the upload that they come from.
+SELECT
+    record_hash,
+    batch_id,
+    count(*) AS records,
+    sum(total_cost) AS total_cost,
+    max(upload_timestamp) AS upload_timestamp
+FROM ($upserted_lake)
+GROUP BY ALL

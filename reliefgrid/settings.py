@@ -50,7 +50,7 @@ class Settings:
 
     sheet_name: str = "Chapter Relief"
     header_row: int = 9
-    static_columns: Mapping[str, str] = field(default_factory=STATIC_COLUMNS.copy)
+    static_columns: Mapping[str, str] = field(default_factory=STATIC_COLUMNS.copy, hash=False)
     header_cutoff: float = 89.5
     activity_cutoff: float = 0.9
     place_cutoff: float = 80.0

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,17 +12,41 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 
 
 def read_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
-    """The ``path`` and ``content`` of the given files, or of those directly inside given folders."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
+    """The ``path`` and ``content`` of the given files, or of those right inside given folders."""
+    files = _filled_files(spark, paths, glob)
+    return files.unionByName(_left_out(files), allowMissingColumns=True)
 
 
 def watch_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """Like ``read_files``, as a stream of the files that land in a folder, however old they are."""
+    """The files that land in a folder, however old they are, as a stream. It lacks empty ones."""
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
     return reader.options(pathGlobFilter=glob, maxFileAge="36500d").load(folder)
 
 
+def empty_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """The files of no bytes in a folder, in the shape of ``read_files``."""
+    return _left_out(_filled_files(spark, folder, glob))
+
+
+def _filled_files(spark: SparkSession, paths: str | Sequence[str], glob: str) -> DataFrame:
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
+
+
+def _left_out(files: DataFrame) -> DataFrame:
+    """Spark lists empty files but gives no row for them, though a failed upload must be reported."""
+    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
+    return (
+        files.sparkSession.createDataFrame(listing)
+        .join(files.select(F.input_file_name().alias("uri")), "uri", "anti")
+        .selectExpr(
+            "url_decode(replace(uri, '+', '%2B')) AS path",
+            "current_timestamp() AS modificationTime",
+            "X'' AS content",
+        )
+    )
+
+
 def identify_files(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Give each file's ``file_bytes`` and ``stored_at`` the columns that identify it.
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reliefgrid.plans.growing_report import GrowingReport
-from reliefgrid.sources.files import WORKBOOK_GLOB, identify_files, watch_files
+from reliefgrid.sources.files import WORKBOOK_GLOB, empty_files, identify_files, watch_files
 from reliefgrid.streaming import runner
 
 
@@ -12,5 +12,12 @@ def follow_workbooks(
     folder: str, report: GrowingReport, catalog: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
     """Add each new workbook to a report, once. A faulty one goes to the report's rejects."""
-    files = identify_files(watch_files(report.store.spark, folder, WORKBOOK_GLOB), catalog)
-    return runner.start(files, report.store, report.add, interval)
+    spark = report.store.spark
+
+    def add(files: DataFrame, label: str) -> None:
+        empty = identify_files(empty_files(spark, folder, WORKBOOK_GLOB), catalog)
+        unreported = empty.join(report.rejects(), "source_id", "anti")
+        report.add(unreported.unionByName(files), label)
+
+    arrivals = identify_files(watch_files(spark, folder, WORKBOOK_GLOB), catalog)
+    return runner.start(arrivals, report.store, add, interval)

@@ -9,6 +9,10 @@ from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import strip
 from reliefgrid.settings import DATE_FORMATS
 
+MONTH_NAMES = (
+    "January February March April May June July August September October November December"
+).split()
+
 # What the text under each pattern field must look like.
 _FIELD_SHAPES = {
     "yyyy": "(?!0000)[0-9]{4}",
@@ -24,7 +28,7 @@ def _shape(date_format: str) -> str:
     parts = []
     for quoted, field, _, other in re.findall(r"'([^']*)'|(([A-Za-z])\3*)|(.)", date_format):
         parts.append(_FIELD_SHAPES.get(field, ".+") if field else re.escape(quoted or other))
-    return rf"\A{''.join(parts)}\z"
+    return rf"(?U)\A\s*+{''.join(parts)}\s*+\z"
 
 
 @built_once
@@ -34,10 +38,10 @@ def parse_date(column: str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
     A format is tried only on text of its shape, because a failed parse costs an exception in
     the JVM. The text is read as UTC so that no daylight-saving gap can shift it.
     """
-    bare = strip(column)
-    in_utc = F.concat(bare, F.lit(" Z"))
+    text = F.col(column)
+    in_utc = F.concat(strip(text), F.lit(" Z"))
     attempts = [
-        F.when(bare.rlike(_shape(pattern)), F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
+        F.when(text.rlike(_shape(pattern)), F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")))
         for pattern in formats
     ]
     epoch = F.lit("1970-01-01").cast("timestamp_ntz")
@@ -46,7 +50,7 @@ def parse_date(column: str, formats: tuple[str, ...] = DATE_FORMATS) -> Column:
 
 def month_name(moment: Column) -> Column:
     """The full English name of the month."""
-    return F.date_format(moment.cast("date"), "MMMM")
+    return F.get(F.lit(MONTH_NAMES), F.month(moment) - 1)
 
 
 def year_month(moment: Column) -> Column:

@@ -1,12 +1,13 @@
 """Expressions over a sheet's header row, given as an array of cells."""
 
 import math
-from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reliefgrid.functions.reuse import built_once
+from reliefgrid.functions.reuse import built_once, given
 from reliefgrid.functions.similarity import common_subsequence_length
 from reliefgrid.functions.text import squeeze
 from reliefgrid.settings import Settings
@@ -17,11 +18,6 @@ ACTIVITY = "activity"
 DROPPED = "dropped"
 
 
-def _given(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once, however often and in whatever loop ``use`` mentions it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def tidy_headers(cells: Column) -> Column:
     """Call blank headers 'Unnamed: n', number repeats '.1', '.2', and even out white space."""
 
@@ -36,7 +32,28 @@ def tidy_headers(cells: Column) -> Column:
 
         return F.transform(names, tidy)
 
-    return _given(F.transform(cells, named), numbered)
+    return given(F.transform(cells, named), numbered)
+
+
+def _most_edits(name: str, settings: Settings) -> int:
+    """The insertions and deletions that a header can be away from a name and still match it."""
+    return math.floor(2 * len(name) * (100 / settings.header_cutoff - 1) + 1e-9)
+
+
+def most_statics_in(cells: Column, settings: Settings) -> Column:
+    """A cheap upper bound on the number of static columns that a row's cells spell.
+
+    Of a name cut into more pieces than a match has edits, one piece must appear unchanged.
+    """
+
+    def may_be_in(text: Column, name: str) -> Column:
+        count = _most_edits(name, settings) + 1
+        pieces = [name[n * len(name) // count : (n + 1) * len(name) // count] for n in range(count)]
+        return reduce(or_, map(text.contains, pieces)).cast("int")
+
+    names = [name.lower() for name in settings.static_columns.values()]
+    whole_row = F.lower(squeeze(F.array_join(cells, "|")))
+    return given(whole_row, lambda text: sum(may_be_in(text, name) for name in names))
 
 
 def nearest_static(lowered: Column, settings: Settings) -> Column:
@@ -45,12 +62,11 @@ def nearest_static(lowered: Column, settings: Settings) -> Column:
     Null if none reaches the cutoff. Spark's edit distance never exceeds the insertions and
     deletions that the score counts, so it safely spares nearly all headers the full comparison.
     """
-    edits_per_character = 2 * (100 - settings.header_cutoff) / settings.header_cutoff
     statics = [
         F.struct(
             F.lit(name).alias("name"),
             F.lit(name.lower()).alias("lowered"),
-            F.lit(math.floor(len(name.lower()) * edits_per_character + 1e-9)).alias("edits"),
+            F.lit(_most_edits(name.lower(), settings)).alias("edits"),
         )
         for name in settings.static_columns.values()
     ]
@@ -78,7 +94,7 @@ def describe_columns(header_cells: str, settings: Settings) -> Column:
     """
 
     def matched(header: Column, index: Column) -> Column:
-        match = _given(F.lower(header), lambda lowered: nearest_static(lowered, settings))
+        match = given(F.lower(header), lambda lowered: nearest_static(lowered, settings))
         return F.struct((index + 1).alias("col_no"), header.alias("header"), match.alias("match"))
 
     def with_roles(columns: Column) -> Column:
@@ -99,7 +115,7 @@ def describe_columns(header_cells: str, settings: Settings) -> Column:
 
         return F.transform(columns, describe)
 
-    return _given(F.transform(tidy_headers(F.col(header_cells)), matched), with_roles)
+    return given(F.transform(tidy_headers(F.col(header_cells)), matched), with_roles)
 
 
 def cell_address(col_no: Column, row_no: Column) -> Column:

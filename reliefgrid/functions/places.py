@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reliefgrid.functions.reuse import built_once
+from reliefgrid.functions.reuse import built_once, given
 from reliefgrid.functions.text import strip
 
 # What the gazetteer's names leave out: remarks in brackets, administrative words, punctuation.
@@ -22,6 +22,7 @@ _NOISE = (
 
 # The Roman numerals that the gazetteer writes as digits.
 _NUMERALS = ("i", "ii", "iii", "iv", "v", "vi", "vii", "viii", "ix", "x", "xi", "xii", "xiii")
+_NUMERAL = r"(?U)\s{}(?:\s|\z)"
 
 # Saints' titles, abbreviated and in full.
 _SAINTS = {"sta": "santa", "st": "san"}
@@ -38,6 +39,11 @@ def _rewrite(text: Column, rules: list[tuple[str, str]]) -> Column:
     return text
 
 
+def _numerals_as_digits(text: Column) -> Column:
+    rules = [(_NUMERAL.format(numeral), f" {value}") for value, numeral in enumerate(_NUMERALS, 1)]
+    return F.when(text.rlike(_NUMERAL.format("[ivx]+")), _rewrite(text, rules)).otherwise(text)
+
+
 @built_once
 def clean_place_name(column: str, expand_saints: bool = False) -> Column:
     """'City of Las Piñas (Capital)' becomes 'las pinas'. A null name cleans to empty text.
@@ -47,13 +53,10 @@ def clean_place_name(column: str, expand_saints: bool = False) -> Column:
     """
     saints = [(rf"(?<![\p{{L}}\p{{N}}]){short}\.", full) for short, full in _SAINTS.items()]
     noise = [(pattern, "") for pattern in _NOISE]
-    accents = [(r"\p{M}", "")]
-    numerals = [
-        (rf"(?U)\s{numeral}(?:\s|\z)", f" {value}") for value, numeral in enumerate(_NUMERALS, 1)
-    ]
     folded = _icu("lang.UCharacter", "foldCase", F.coalesce(column, F.lit("")))
     bare = _rewrite(folded, saints + noise if expand_saints else noise)
-    return strip(_rewrite(_icu("text.Normalizer", "decompose", bare), accents + numerals))
+    unaccented = F.regexp_replace(_icu("text.Normalizer", "decompose", bare), r"\p{M}", "")
+    return strip(given(unaccented, _numerals_as_digits))
 
 
 def words_only(name: Column) -> Column:

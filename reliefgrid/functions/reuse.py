@@ -1,16 +1,22 @@
-"""Building a large expression once, since every step of building it is a call into the JVM."""
+"""Two ways not to repeat work on large expressions: in building them and in evaluating them."""
 
 from collections.abc import Callable, Hashable
 from functools import lru_cache, wraps
 from typing import TypeVar
 
 from pyspark import SparkContext
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 Built = TypeVar("Built")
 
 
 def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
-    """Remember the columns that a function builds from plain arguments, for each Spark context."""
+    """Remember the columns that a function builds from plain arguments, for each Spark context.
+
+    Every step of building a column is a call into the JVM, which a stream would otherwise repeat
+    thousands of times for each micro-batch.
+    """
 
     @lru_cache(maxsize=32)
     def remembered(context: SparkContext, *arguments: Hashable, **named: Hashable) -> Built:
@@ -21,3 +27,8 @@ def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
         return remembered(SparkContext.getOrCreate(), *arguments, **named)
 
     return lookup
+
+
+def given(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for each row, however often and in whatever loop ``use`` has it."""
+    return F.transform(F.array(value), lambda bound: use(bound))[0]

@@ -1,5 +1,6 @@
 """Scores for one pair of names. The similarity join decides which pairs are worth scoring."""
 
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from itertools import combinations
 
@@ -13,22 +14,28 @@ PART_FROM = 1.5
 SMALL_PART_ABOVE = 8
 
 
-def subsequence_ratio(a: str, b: str) -> float:
-    """200 x longest common subsequence / summed lengths, by bit vectors (Hyyrö, 2004)."""
-    if not a or not b:
-        return 100.0 if a == b else 0.0
+def _common_lengths(a: str, others: Iterable[str]) -> Iterator[int]:
+    """The longest common subsequence of ``a`` with each text, by bit vectors (Hyyrö, 2004)."""
     positions: dict[str, int] = {}
     for index, character in enumerate(a):
         positions[character] = positions.get(character, 0) | 1 << index
-    unmatched = all_bits = (1 << len(a)) - 1
-    for character in b:
-        if hits := unmatched & positions.get(character, 0):
-            unmatched = (unmatched + hits | unmatched - hits) & all_bits
-    return 200 * (len(a) - unmatched.bit_count()) / (len(a) + len(b))
+    all_bits = (1 << len(a)) - 1
+    for other in others:
+        unmatched = all_bits
+        for character in other:
+            if character in positions:
+                hits = unmatched & positions[character]
+                unmatched = (unmatched + hits | unmatched - hits) & all_bits
+        yield len(a) - unmatched.bit_count()
+
+
+def subsequence_ratio(a: str, b: str) -> float:
+    """200 x longest common subsequence / summed lengths."""
+    return 100.0 if a == b else 200 * next(_common_lengths(a, [b])) / (len(a) + len(b))
 
 
 def gestalt_ratio(a: str, b: str, cutoff: float = 0.0) -> float:
-    """The Ratcliff-Obershelp similarity from 0 to 1; may be 0 for pairs below ``cutoff``.
+    """The Ratcliff-Obershelp similarity from 0 to 1; may be too low for pairs below ``cutoff``.
 
     The matched blocks form a common subsequence, so the much cheaper ratio bounds this one.
     """
@@ -39,33 +46,35 @@ def gestalt_ratio(a: str, b: str, cutoff: float = 0.0) -> float:
 
 def _best_window_ratio(a: str, b: str) -> float:
     """The best ratio of the shorter text to a window that slides over, and off, the other."""
-    return max(
-        subsequence_ratio(short, long[max(end - len(short), 0) : end])
-        for short, long in ((a, b), (b, a))
-        if len(short) <= len(long)
-        for end in range(1, len(long) + len(short))
-    )
-
-
-def _word_set_ratio(a: set[str], b: set[str]) -> float:
-    """The best ratio among the shared words, alone or followed by either name's other words."""
-    shared = sorted(a & b)
-    texts = [" ".join(shared + sorted(rest)) for rest in (set(), a - b, b - a)]
-    return max(subsequence_ratio(*pair) for pair in combinations(texts, 2))
+    if a in b or b in a:
+        return 100.0
+    ratios = []
+    for short, long in ((a, b), (b, a)):
+        if (size := len(short)) <= len(long):
+            windows = [long[max(end - size, 0) : end] for end in range(1, len(long) + size)]
+            lengths = _common_lengths(short, windows)
+            ratios += [200 * n / (size + len(window)) for n, window in zip(lengths, windows)]
+    return max(ratios)
 
 
 def weighted_ratio(a: str, b: str) -> float:
     """Similarity from 0 to 100 that forgives reordered words and one name inside the other."""
-    words_a, words_b = set(a.split()), set(b.split())
+    words_a, words_b = sorted(a.split()), sorted(b.split())
     if not words_a or not words_b:
         return 0.0
-    sorted_a, sorted_b = (" ".join(sorted(name.split())) for name in (a, b))
+    shared = set(words_a) & set(words_b)
+    reordered = (" ".join(words_a), " ".join(words_b))
+    scores = [subsequence_ratio(a, b)]
     stretch = max(len(a), len(b)) / min(len(a), len(b))
     if stretch < PART_FROM:
-        by_words = max(subsequence_ratio(sorted_a, sorted_b), _word_set_ratio(words_a, words_b))
-        forgiving = WORD_WEIGHT * by_words
+        rests = (set(), set(words_a) - shared, set(words_b) - shared)
+        shared_first = [" ".join(sorted(shared) + sorted(rest)) for rest in rests]
+        pairs = {reordered, *combinations(filter(None, shared_first), 2)} - {(a, b)}
+        scores += [WORD_WEIGHT * subsequence_ratio(*pair) for pair in pairs]
     else:
-        by_words = 100 if words_a & words_b else _best_window_ratio(sorted_a, sorted_b)
         weight = SMALL_PART_WEIGHT if stretch > SMALL_PART_ABOVE else PART_WEIGHT
-        forgiving = weight * max(_best_window_ratio(a, b), WORD_WEIGHT * by_words)
-    return round(max(subsequence_ratio(a, b), forgiving), 6)
+        scores.append(weight * _best_window_ratio(a, b))
+        if shared or reordered != (a, b):
+            by_words = 100 if shared else _best_window_ratio(*reordered)
+            scores.append(WORD_WEIGHT * weight * by_words)
+    return round(max(scores), 6)

@@ -3,15 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reliefgrid.functions.dates import parse_date
+from reliefgrid.functions.dates import MONTH_NAMES, parse_date
 from reliefgrid.functions.text import empty_to_null, squeeze
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.workspace import materialize
 
-_MONTHS = (
-    "january february march april may june july august september october november december"
-).split()
+_MONTHS = [name.lower() for name in MONTH_NAMES]
 _ABBREVIATIONS = [month[:3] for month in _MONTHS]
 
 _PARTS = {

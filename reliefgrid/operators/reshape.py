@@ -14,6 +14,9 @@ from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import missing_to_null
 from reliefgrid.settings import DEFAULTS, STATIC_COLUMNS, Settings
 
+# What by far the most activity cells say. They are passed over before any parsing.
+NOTHING_DELIVERED = ("", "0", "-")
+
 # A long sheet meets its header in stripes of this many rows, which go to different tasks.
 STRIPE_ROWS = 4096
 _MOST_STRIPES = 16384
@@ -84,16 +87,16 @@ def _static_fields(settings: Settings) -> tuple[Column, ...]:
 
 
 def activity_cells(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Unpivot the rows of ``apply_headers`` into one row for each filled activity cell.
+    """Unpivot the rows of ``apply_headers`` into one row for each activity cell in use.
 
     Adds ``col_no``, ``raw_item_name``, ``cell_text`` and ``item_count``, which is null where the
-    text is no number. Cells that plainly say 'nothing', by far the most, are passed over early.
+    text is no number.
     """
     position, text = F.col("position"), F.col("cell_text")
     header = F.get("activities", position)
     return (
         lines.select("*", F.posexplode("cells").alias("position", "cell_text"))
-        .where(~text.isin("", "0", "-") & header.isNotNull())
+        .where(~text.isin(*NOTHING_DELIVERED) & header.isNotNull())
         .withColumns(
             {
                 "col_no": position + 1,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.similarity import Measure
 from reliefgrid.operators.lookup import Lookup, join_null_safe
+from reliefgrid.workspace import busy_task_count
 
 
 @built_once
@@ -51,6 +52,7 @@ class NameIndex:
         """
         searches = (
             probes.select(*self._search, *keeping)
+            .repartition(busy_task_count(probes.sparkSession), *self._search)
             .distinct()
             .withColumn("probe_profile", self._columns["probe_profile"])
             .withColumn("key", self._columns["probe_key"])

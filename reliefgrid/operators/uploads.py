@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.schemas import FIVE_W, LAKE_COLUMNS
+from reliefgrid.workspace import materialize
 
 UPLOAD_ORDER = ("upload_timestamp", "batch_id")
+_CONTRIBUTION = ("record_hash", *UPLOAD_ORDER)
 
 # The text fields that, between the date and the count, identify a delivery.
 _IDENTITY = ("province", "municipality_city", "barangay", "activity", "materials_service")
@@ -53,46 +55,56 @@ def prepare_records(batches: DataFrame) -> DataFrame:
     return audited.select(*LAKE_COLUMNS, "batch_id")
 
 
-def keep_last_upload(records: DataFrame) -> DataFrame:
-    """For each hash, all its rows in the last upload that contains it, repeats included."""
+def tally_uploads(records: DataFrame) -> DataFrame:
+    """The ``rows`` of each hash in each upload, and whether that upload ``is_first`` or ``is_last``.
+
+    The tally is stored, since all that follows is decided from it and not from the wide records.
+    """
     upload = F.struct(*UPLOAD_ORDER)
-    last = records.groupBy("record_hash").agg(F.max(upload).alias("last_upload"))
-    ranked = Lookup.build(last, "record_hash").join(records, "inner")
-    return ranked.where(upload == F.col("last_upload")).drop("last_upload")
+    tally = materialize(records.groupBy(*_CONTRIBUTION).agg(F.count("*").alias("rows")))
+    spans = tally.groupBy("record_hash").agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
+    return tally.join(spans, "record_hash", "left").select(
+        *tally.columns,
+        (upload == F.col("first")).alias("is_first"),
+        (upload == F.col("last")).alias("is_last"),
+    )
 
 
-def split_by_novelty(records: DataFrame, lake: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The records whose hash the lake lacks, and those whose hash it has.
+def keep_last_upload(records: DataFrame, tally: DataFrame) -> DataFrame:
+    """For each hash, all its rows in the last upload that contains it, repeats included."""
+    superseded = Lookup.build(tally.where("NOT is_last").select(*_CONTRIBUTION), *_CONTRIBUTION)
+    return superseded.join(records, "anti")
+
 
-    Only the lake's hash column is read, and only the hashes that the records ask about are kept.
+def known_hashes(records: DataFrame, lake: DataFrame) -> DataFrame:
+    """The distinct hashes that are both among the records and in the lake.
+
+    Only the lake's hash column is read, and it isn't shuffled if the records have few hashes.
     """
     asked = Lookup.build(records.select("record_hash").distinct(), "record_hash")
-    found = asked.join(lake.select("record_hash"), "semi").distinct()
-    known = Lookup.build(found, "record_hash")
+    return asked.join(lake.select("record_hash"), "semi").distinct()
+
+
+def split_by_novelty(records: DataFrame, lake: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The records whose hash the lake lacks, and those whose hash it has."""
+    known = Lookup.build(known_hashes(records, lake), "record_hash")
     return known.join(records, "anti"), known.join(records, "semi")
 
 
-def upsert_counts(records: DataFrame, lake: DataFrame) -> DataFrame:
-    """For each upload, how many of its rows are new and how many replace known records.
+def upsert_counts(tally: DataFrame, lake: DataFrame) -> DataFrame:
+    """For each upload of a tally, how many of its rows are new and how many replace known records.
 
     A row is new if its upload is the first to bring a hash that the lake lacks.
     """
-    upload = F.struct(*UPLOAD_ORDER)
-    rows_per_hash = records.groupBy("record_hash", *UPLOAD_ORDER).agg(F.count("*").alias("rows"))
-    first_bringers = rows_per_hash.groupBy("record_hash").agg(
-        F.min_by(F.struct(*UPLOAD_ORDER, "rows"), upload).alias("first")
-    )
-    firsts = Lookup.build(first_bringers, "record_hash")
-    known = firsts.join(lake.select("record_hash"), "semi").distinct()
-    new = firsts.table.join(known, "record_hash", "anti").select("first.*")
+    known = known_hashes(tally, lake).withColumn("is_known", F.lit(True))
+    is_new, rows = F.col("is_first") & F.col("is_known").isNull(), F.col("rows")
     return (
-        new.select(*UPLOAD_ORDER, F.lit(0).alias("affected"), F.col("rows").alias("new"))
-        .union(records.select(*UPLOAD_ORDER, F.lit(1), F.lit(0)))
+        tally.join(known, "record_hash", "left")
         .groupBy("batch_id", F.col("upload_timestamp").alias("submitted_at"))
         .agg(
-            F.sum("affected").alias("affected_rows"),
-            F.sum("new").alias("new_rows"),
-            (F.sum("affected") - F.sum("new")).alias("updated_rows"),
+            F.sum(rows).alias("affected_rows"),
+            F.sum(F.when(is_new, rows).otherwise(0)).alias("new_rows"),
+            F.sum(F.when(is_new, 0).otherwise(rows)).alias("updated_rows"),
         )
     )
 

@@ -9,7 +9,7 @@ from reliefgrid.operators.lookup import Lookup
 from reliefgrid.plans.reviews import latest_entries
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.lake import Lake
-from reliefgrid.workspace import materialize, side_by_side, write_table
+from reliefgrid.workspace import materialize, write_table
 
 # Lake rows that agree in these columns are copies of one delivery.
 COPY_KEY = ("record_hash", "place_name", "implementing_partner", "sector_cluster")
@@ -62,7 +62,7 @@ def backfill_codes(lake: Lake, gazetteer: DataFrame, settings: Settings = DEFAUL
 
 
 def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write one copy of each delivery to ``<folder>/kept`` and the others to ``<folder>/removed``.
+    """Write one copy of each delivery to ``<folder>/copy=kept``, the others to ``copy=removed``.
 
     The newest upload's copy is kept. It is chosen in two heats, first among the copies of each
     input partition and then among those winners, so no task ever holds a whole group of copies.
@@ -75,22 +75,24 @@ def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFr
         F.asc_nulls_last("source_filename"),
         F.asc_nulls_last("source_row_number"),
         F.desc("total_cost"),
+        # A task that is run again must pick the same winner as before.
+        F.xxhash64(F.to_json(F.struct(*records.columns))),
     )
 
-    def run_heat(rows: DataFrame, *within: str) -> DataFrame:
-        heat = Window.partitionBy(*COPY_KEY, *within).orderBy(*preference)
+    def run_heat(rows: DataFrame) -> DataFrame:
+        """Move the winner of each group and ``heat`` on to the next heat, which is called null."""
+        heat = Window.partitionBy(*COPY_KEY, "heat").orderBy(*preference)
         whole_heat = heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        results = {"won": F.row_number().over(heat) == 1, "copies": F.sum("copies").over(whole_heat)}
-        return materialize(rows.withColumns(results))
-
-    won = F.col("won")
-    first = run_heat(records.withColumns({"part": F.spark_partition_id(), "copies": F.lit(1)}), "part")
-    final = run_heat(first.where(won))
-    kept = final.where(won).select(*records.columns, (F.col("copies") - 1).alias("removed"))
-    removed = first.where(~won).union(final.where(~won)).select(*records.columns)
-    kept, removed = side_by_side(
-        records.sparkSession,
-        lambda: write_table(kept, f"{folder}/kept"),
-        lambda: write_table(removed, f"{folder}/removed"),
+        won = F.col("won") & (F.row_number().over(heat) == 1)
+        judged = rows.withColumns({"won": won, "copies": F.sum("copies").over(whole_heat)})
+        return judged.withColumn("heat", F.when(~F.col("won"), F.col("heat")))
+
+    entrants = {"heat": F.spark_partition_id(), "won": F.lit(True), "copies": F.lit(1)}
+    judged = run_heat(run_heat(records.withColumns(entrants))).select(
+        *records.columns,
+        F.when(F.col("won"), F.col("copies") - 1).alias("removed"),
+        F.when(F.col("won"), "kept").otherwise("removed").alias("copy"),
     )
-    return kept, removed
+    stored = write_table(judged, folder, "copy")
+    kept, removed = (stored.where(F.col("copy") == name).drop("copy") for name in ("kept", "removed"))
+    return kept, removed.drop("removed")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.functions import measures
-from reliefgrid.functions.headers import cell_address, nearest_static
+from reliefgrid.functions.headers import cell_address, describe_columns, most_statics_in
 from reliefgrid.functions.numbers import sum_or_zero, to_number, without_commas
 from reliefgrid.functions.places import clean_place_name
 from reliefgrid.functions.text import empty_to_null, squeeze, strip, strip_lower, strip_upper
@@ -41,26 +41,22 @@ def detect_sheet_settings(
     sheet_rows: DataFrame, settings: Settings = DEFAULTS, least_static_columns: int = 3
 ) -> DataFrame:
     """Each spreadsheet's real tab and header row: the row that names most static columns."""
-    static_name = nearest_static(F.col("lowered"), settings)["name"]
+    names = F.array_distinct(F.array_compact(describe_columns("cells", settings)["static_name"]))
+    is_promising = most_statics_in(F.col("cells"), settings) >= least_static_columns
     is_usual_tab = F.col("sheet_name") == settings.sheet_name
     choice = F.struct("sheet_name", F.col("row_no").alias("header_row"), "static_count")
-    preference = F.struct(-F.col("static_count"), ~is_usual_tab, "row_no", "sheet_name")
-    winners = (
-        sheet_rows.withColumn("cell", F.explode("cells"))
-        .where(F.col("cell") != "")
-        .withColumn("lowered", F.lower(squeeze("cell")))
-        .withColumn("static_name", static_name)
-        .where(F.col("static_name").isNotNull())
-        .groupBy("source_id", "sheet_name", "row_no")
-        .agg(F.size(F.collect_set("static_name")).alias("static_count"))
-        .where(F.col("static_count") >= least_static_columns)
+    preference = F.when(
+        F.col("static_count") >= least_static_columns,
+        F.struct(-F.col("static_count"), ~is_usual_tab, "row_no", "sheet_name"),
+    )
+    is_default = is_usual_tab & (F.col("header_row") == settings.header_row)
+    return (
+        sheet_rows.withColumn("static_count", F.when(is_promising, F.size(names)))
         .groupBy("source_id")
         .agg(F.min_by(choice, preference).alias("winner"))
         .select("source_id", "winner.*")
+        .withColumn("is_default", is_default.eqNullSafe(True))
     )
-    is_default = is_usual_tab & (F.col("header_row") == settings.header_row)
-    sources = sheet_rows.select("source_id").distinct().join(winners, "source_id", "left")
-    return sources.withColumn("is_default", is_default.eqNullSafe(True))
 
 
 def template_drift(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -26,8 +26,8 @@ def prepare_lake_records(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each waiting upload how many of its rows are new and how many replace others."""
     tables = Tables(spark, folder)
-    records = uploads.prepare_records(tables["report_batches"])
-    return uploads.upsert_counts(records, tables["lake_records"])
+    tally = uploads.tally_uploads(uploads.prepare_records(tables["report_batches"]))
+    return uploads.upsert_counts(tally, tables["lake_records"])
 
 
 def lake_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The columns of the two report formats, of the lake and of the streamed inputs."""
+"""The columns of the two report formats, of the lake and of the input tables."""
 
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -111,6 +111,13 @@ LAKE_COLUMNS = [definition.split()[0] for definition in LAKE_SCHEMA.split(", ")]
 SHEET_ROW_SCHEMA = (
     "source_id bigint, file_name string, sheet_name string, row_no bigint, cells array<string>"
 )
+WORKBOOK_FILE_SCHEMA = (
+    "source_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary"
+)
+DRIVE_FILE_SCHEMA = (
+    "source_id bigint, drive_key string, parent_key string, file_name string, mime_type string, "
+    "trashed boolean, modified_at timestamp_ntz"
+)
 CELL_EDIT_SCHEMA = (
     "edit_id bigint, source_id bigint, row_no bigint, col_no int, new_text string, "
     "edited_at timestamp_ntz"

@@ -16,10 +16,14 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Spreadsheet programs open little more than a million rows.
+_ROWS_PER_PART = 1_000_000
+
 
 def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
     """Write a new folder of CSV parts, each with headings. Nulls and empty text are empty fields."""
-    frame.write.options(**_DIALECT, emptyValue="").partitionBy(*split_by).csv(path)
+    writer = frame.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_PART)
+    writer.partitionBy(*split_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sources import xlsx
-from reliefgrid.workspace import materialize
+from reliefgrid.workspace import busy_task_count, materialize
 
 CORRUPT = "corrupt"
 SHEET_MISSING = "sheet_missing"
@@ -97,6 +97,8 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
     wanted = _with_tab_choice(files, settings).select(
         "source_id", "file_name", "header_row", "wanted_tab", "file_bytes"
     )
+    # Left to itself, Spark would start a task for every few small files.
+    wanted = wanted.coalesce(busy_task_count(files.sparkSession))
     decoded = materialize(wanted.mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED)))
     data_rows = (F.col("row_no") - F.col("header_row")).alias("data_rows")
     return Scan(
@@ -109,15 +111,9 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
 
 
 def scan_workbook_table(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
-    """Like ``scan_workbooks``, for files kept as rows of a table.
-
-    Spark splits a table by its bytes, which understates the work of decoding by far, so the
-    files are first dealt out to all cores.
-    """
-    spark = files.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tasks = max(partitions, spark.sparkContext.defaultParallelism)
-    return scan_workbooks(files.repartition(tasks, "source_id"), settings)
+    """Like ``scan_workbooks``, for files kept as rows of a table, which are first dealt out."""
+    dealt = files.repartition(busy_task_count(files.sparkSession), "source_id")
+    return scan_workbooks(dealt, settings)
 
 
 def filled_cells(grid: DataFrame) -> DataFrame:

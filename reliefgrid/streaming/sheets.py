@@ -46,7 +46,7 @@ def follow_rows(
     counts = (
         grid.where(F.col("row_no") > F.col("header_row"))
         .select("source_id", "row_no", F.posexplode("cells").alias("position", "cell"))
-        .where(cell != "")
+        .where(~cell.isin(*reshape.NOTHING_DELIVERED))
         .withColumns({"col_no": F.col("position") + 1, "number": to_number(without_commas(cell))})
         .where(number > 0)
     )

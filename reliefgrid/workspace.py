@@ -58,12 +58,18 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(frame.observe(observation, *named)), observation.get
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it, read back. An existing path is an error."""
-    frame.write.parquet(path)
+    frame.write.partitionBy(*partition_by).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def busy_task_count(spark: SparkSession) -> int:
+    """How many tasks to give work that is heavy for its bytes, which Spark would give too few."""
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps together, so that short jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -24,9 +24,8 @@ TAB = "Chapter Relief"
 
 SCHEMAS = {
     "sheet_rows": schemas.SHEET_ROW_SCHEMA,
-    "workbook_files": "source_id bigint, file_name string, received_at timestamp_ntz, file_bytes binary",
-    "drive_files": "source_id bigint, drive_key string, parent_key string, file_name string, "
-    "mime_type string, trashed boolean, modified_at timestamp_ntz",
+    "workbook_files": schemas.WORKBOOK_FILE_SCHEMA,
+    "drive_files": schemas.DRIVE_FILE_SCHEMA,
     "run_requests": f"{schemas.REQUEST_SCHEMA}, requested_by string, requested_at timestamp_ntz",
     "cell_edits": schemas.CELL_EDIT_SCHEMA,
     "activity_mapping": "map_ord bigint, " + ", ".join(f"{name} string" for name in MAPPING_HEADINGS),

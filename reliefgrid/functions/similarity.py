@@ -110,8 +110,9 @@ class SubsequenceRatio(Measure):
         widest = min(math.ceil(1 / self._edits_per_character), _WIDEST_PIECE)
         by_width = [
             F.when(narrowest <= width, substrings(name, width)).otherwise(F.array())
-            for width in range(1, widest + 1)
+            for width in range(1, widest)
         ]
+        by_width.append(substrings(name, widest))
         return F.when(name == "", F.array(name)).otherwise(F.array_distinct(F.concat(*by_width)))
 
     def profile(self, name: Column) -> Column:

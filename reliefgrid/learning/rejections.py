@@ -2,8 +2,8 @@
 
 from datetime import date
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -70,8 +70,7 @@ def rejection_risks(
             .sortWithinPartitions(*names, "label")
             .withColumn("features", array_to_vector(F.array(*names)))
         )
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="count", regParam=0.001, tol=1e-4)
-        model = learner.fit(combinations)
+        model = LogisticRegression(weightCol="count", regParam=0.01).fit(combinations)
         terms = [F.col(name) * float(weight) for name, weight in zip(names, model.coefficients)]
         risk = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return records.select("record_hash", "data_split", "verdict", risk.alias("risk"))

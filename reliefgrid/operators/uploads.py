@@ -76,12 +76,17 @@ def keep_last_upload(records: DataFrame, tally: DataFrame) -> DataFrame:
     return superseded.join(records, "anti")
 
 
+def distinct_hashes(records: DataFrame) -> DataFrame:
+    """Each ``record_hash`` once."""
+    return records.select("record_hash").distinct()
+
+
 def known_hashes(records: DataFrame, lake: DataFrame) -> DataFrame:
     """The distinct hashes that are both among the records and in the lake.
 
     Only the lake's hash column is read, and it isn't shuffled if the records have few hashes.
     """
-    asked = Lookup.build(records.select("record_hash").distinct(), "record_hash")
+    asked = Lookup.build(distinct_hashes(records), "record_hash")
     return asked.join(lake.select("record_hash"), "semi").distinct()
 
 

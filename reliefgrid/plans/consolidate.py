@@ -189,6 +189,18 @@ def source_outcomes(scans: Sequence[Scan], facts: DataFrame, items: Lookup) -> D
     )
 
 
+def totals_by_file(sources: DataFrame) -> DataFrame:
+    """``source_outcomes`` added up at each ``level``: 'file' name, source 'kind' and 'all'."""
+    level = F.get(F.lit(["file", "kind", "all"]), F.bit_count(F.grouping_id()))
+    return sources.rollup("source_kind", "file_name").agg(
+        level.alias("level"),
+        F.count("*").alias("sources"),
+        F.count_if(F.col("status") != OK).alias("rejected_sources"),
+        F.sum("facts").alias("facts"),
+        F.sum("records").alias("records"),
+    )
+
+
 def write_outcomes(sources: DataFrame, stem: str) -> tuple[DataFrame, int, dict[str, int]]:
     """Write ``<stem>_sources`` and ``<stem>_rejects``; return the former with the run's totals."""
     totals = Observation()

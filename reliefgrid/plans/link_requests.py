@@ -76,7 +76,7 @@ class LinkService:
 
         uploads = MappingUploads(self.mapping_files)
         targets = materialize(self._targets(_routed(requests, self.settings), uploads.verdicts()))
-        opened, scans = _open(targets, self.drive)
+        opened, scans = _open(targets, self.drive, self.settings)
         asked = opened.where(F.col("read_as") != FAILED).select(
             F.col("reading_id").alias("source_id"), "request_id", "output_format", "mapping_id"
         )
@@ -134,7 +134,7 @@ class LinkService:
 def open_sheet_links(requests: DataFrame, drive: Drive, settings: Settings = DEFAULTS) -> DataFrame:
     """How each sheet link opens: as a hosted sheet, as a workbook, or not at all and why not."""
     targets = materialize(links.linked_sheets(_routed(requests, settings), drive.listing))
-    return _open(targets, drive)[0].select(
+    return _open(targets, drive, settings)[0].select(
         "request_id", "source_id", "read_as", "sheet_error", "workbook_error", "data_rows"
     )
 
@@ -151,7 +151,7 @@ def _routed(requests: DataFrame, settings: Settings) -> DataFrame:
     )
 
 
-def _open(targets: DataFrame, drive: Drive) -> tuple[DataFrame, list[Scan]]:
+def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFrame, list[Scan]]:
     """Try sheet links as hosted sheets, and all that remains as workbooks.
 
     Returns:
@@ -175,7 +175,8 @@ def _open(targets: DataFrame, drive: Drive) -> tuple[DataFrame, list[Scan]]:
     is_sheet_link, not_hosted = F.col("link_type") == "sheet", F.col("sheet_error").isNotNull()
     sheets = scan_sheets(by_reading(readings.join(drive.sheet_rows, "inner"), is_sheet_link))
     readings = Lookup.build(with_attempt(readings.table, sheets), "source_id")
-    workbooks = scan_workbook_table(by_reading(readings.join(drive.workbook_files, "inner"), not_hosted))
+    files = by_reading(readings.join(drive.workbook_files, "inner"), not_hosted)
+    workbooks = scan_workbook_table(files, settings)
 
     read_as = F.when(~not_hosted, sheets.kind).when(F.col("workbook_error").isNull(), workbooks.kind)
     outcomes = with_attempt(readings.table, workbooks).withColumns(

@@ -10,6 +10,7 @@ from reliefgrid.functions.places import clean_place_name
 from reliefgrid.functions.text import empty_to_null, squeeze, strip, strip_lower, strip_upper
 from reliefgrid.operators import reshape
 from reliefgrid.operators.geocoding import geocode
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.workspace import materialize
 
@@ -59,6 +60,16 @@ def detect_sheet_settings(
     )
 
 
+def with_detected_settings(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Sheet rows with the tab and header row found for their source, which ``scan_sheets`` obeys."""
+    detected = detect_sheet_settings(sheet_rows, settings).select(
+        "source_id",
+        F.coalesce("sheet_name", F.lit(settings.sheet_name)).alias("wanted_tab"),
+        F.coalesce("header_row", F.lit(settings.header_row)).alias("header_row"),
+    )
+    return Lookup.build(detected, "source_id").join(sheet_rows, "inner")
+
+
 def template_drift(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The header layouts in use, and how far each strays from the template's static columns."""
 

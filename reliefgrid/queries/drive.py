@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from reliefgrid.plans import folder_tree, sheet_families, versions
-from reliefgrid.plans.link_requests import Drive, open_sheet_links
-from reliefgrid.queries.inputs import HostedSheets
+from reliefgrid.plans.link_requests import open_sheet_links
+from reliefgrid.queries.inputs import HostedSheets, shared_drive
 from reliefgrid.sources import links
 from reliefgrid.sources.tables import Tables
 
@@ -25,8 +25,7 @@ def list_folder_workbooks(spark: SparkSession, folder: str) -> DataFrame:
 def scan_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Open each sheet link as a hosted sheet, else as a workbook, and keep both errors."""
     tables = Tables(spark, folder)
-    drive = Drive(tables["drive_files"], tables["sheet_rows"], tables["workbook_files"])
-    return open_sheet_links(tables["run_requests"], drive)
+    return open_sheet_links(tables["run_requests"], shared_drive(tables))
 
 
 def nested_folder_workbooks(spark: SparkSession, folder: str) -> DataFrame:

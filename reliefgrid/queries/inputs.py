@@ -1,12 +1,15 @@
-"""The first steps that many queries share, under the default settings."""
+"""The first steps that many queries share."""
 
 from pyspark.sql import DataFrame
 
 from reliefgrid.operators import reports, reshape
 from reliefgrid.operators.matching import item_lookup
+from reliefgrid.plans.link_requests import Drive, LinkService
+from reliefgrid.settings import DEFAULTS, Settings
+from reliefgrid.sinks.lake import Lake
 from reliefgrid.sources.scans import sheet_grid
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import materialize
+from reliefgrid.workspace import materialize, new_folder
 
 CELL = ("source_id", "row_no", "col_no")
 
@@ -30,3 +33,22 @@ class HostedSheets(Tables):
         """The facts with their mapping rows and measures, keeping only the named other fields."""
         facts = materialize(self.facts().select(*CELL, "raw_item_name", "item_count", *fields))
         return reports.deliveries(facts, item_lookup(facts, self["activity_mapping"]))
+
+
+def shared_drive(tables: Tables) -> Drive:
+    """The drive that the tables describe."""
+    return Drive(tables["drive_files"], tables["sheet_rows"], tables["workbook_files"])
+
+
+def link_service(tables: Tables, settings: Settings = DEFAULTS) -> LinkService:
+    """A service for links into that drive, with the tables' mappings and gazetteer."""
+    lookups = (tables[name] for name in ("activity_mapping", "mapping_files", "admin_areas"))
+    return LinkService(shared_drive(tables), *lookups, settings)
+
+
+def lake_from_tables(tables: Tables, path: str | None = None) -> Lake:
+    """The lake at a path. One that doesn't exist yet starts as a copy of ``lake_records``."""
+    lake = Lake(tables.spark, path or new_folder(tables.spark, "lake"))
+    if not lake.store.commits():
+        lake.start_with(tables["lake_records"])
+    return lake

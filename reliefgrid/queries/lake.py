@@ -5,24 +5,35 @@ from pyspark.sql import functions as F
 
 from reliefgrid.operators import uploads
 from reliefgrid.plans import lake_audits, lake_repairs, reviews
-from reliefgrid.sinks.lake import Lake
+from reliefgrid.queries.inputs import lake_from_tables
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import new_folder
 
 
-def lake_from_tables(tables: Tables, path: str | None = None) -> Lake:
-    """The lake at a path. One that doesn't exist yet starts as a copy of ``lake_records``."""
-    lake = Lake(tables.spark, path or new_folder(tables.spark, "lake"))
-    if not lake.store.commits():
-        lake.start_with(tables["lake_records"])
-    return lake
-
-
 def prepare_lake_records(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the waiting 5W rows into lake rows, with audit columns and their hash."""
     return uploads.prepare_records(Tables(spark, folder)["report_batches"]).drop("batch_id")
 
 
+def distinct_hashes(spark: SparkSession, folder: str) -> DataFrame:
+    """List the hashes that the lake holds, each once."""
+    return uploads.distinct_hashes(Tables(spark, folder)["lake_records"])
+
+
+def new_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List the waiting rows whose hash the lake doesn't have yet."""
+    tables = Tables(spark, folder)
+    records = uploads.prepare_records(tables["report_batches"])
+    return uploads.split_by_novelty(records, tables["lake_records"])[0]
+
+
+def replacing_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List the waiting rows that would replace records of the lake."""
+    tables = Tables(spark, folder)
+    records = uploads.prepare_records(tables["report_batches"])
+    return uploads.split_by_novelty(records, tables["lake_records"])[1]
+
+
 def upsert_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Tell for each waiting upload how many of its rows are new and how many replace others."""
     tables = Tables(spark, folder)

@@ -26,6 +26,9 @@ DATE_FORMATS = (
     "MMM d, yyyy",
 )
 
+# The settings that mend common mistakes in the input. Each is off unless asked for.
+REPAIRS = ("strip_thousands", "expand_saints", "flag_duplicates", "accept_csv")
+
 
 @dataclass(frozen=True)
 class Settings:
@@ -46,6 +49,7 @@ class Settings:
         strip_thousands: Repair: remove commas from all counts and mapping numbers.
         expand_saints: Repair: read 'St.' as 'San' and 'Sta.' as 'Santa' in place names.
         flag_duplicates: Repair: flag every mapping name that is listed more than once.
+        accept_csv: Repair: read an upload that is no workbook as a CSV export of the report tab.
     """
 
     sheet_name: str = "Chapter Relief"
@@ -62,6 +66,7 @@ class Settings:
     strip_thousands: bool = False
     expand_saints: bool = False
     flag_duplicates: bool = False
+    accept_csv: bool = False
 
     def __post_init__(self) -> None:
         if self.header_row < 1:

@@ -1,18 +1,17 @@
 """Activity mappings that users upload as CSV files or workbooks."""
 
-import csv
-import io
 import logging
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.functions.text import empty_to_null
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
-from reliefgrid.sources import xlsx
+from reliefgrid.sources import csv_text, xlsx
+from reliefgrid.sources.files import identify_files, read_files
 from reliefgrid.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -114,23 +113,34 @@ class MappingUploads:
         return self.rows().where(F.col("mapping_id") == F.lit(mapping_id)).drop("mapping_id")
 
 
-def _decode_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for upload in (upload for batch in batches for upload in batch.to_pylist()):
-        headings, rows = _read_upload(upload["file_name"], upload["file_bytes"])
-        shared = {"mapping_id": upload["mapping_id"], "headings": headings, "mapping_rows": len(rows)}
-        numbered = [shared | {"map_ord": n, "cells": cells} for n, cells in enumerate([None, *rows])]
-        yield pa.RecordBatch.from_pylist(numbered, _DECODED)
+def read_mapping(spark: SparkSession, path: str, report_format: ReportFormat = FIVE_W) -> DataFrame:
+    """Read one mapping file, .csv or .xlsx, and make sure that it can feed a report."""
+    file = identify_files(read_files(spark, path)).withColumnRenamed("source_id", "mapping_id")
+    uploads = MappingUploads(file)
+    verdicts = uploads.verdicts().take(2)
+    if len(verdicts) != 1 or not verdicts[0].readable:
+        raise UnusableMapping(f"{path} is not one readable CSV file or workbook.")
+    if not verdicts[0][usable_column(report_format)]:
+        raise UnusableMapping(f"{path} lacks the headings {verdicts[0].missing_headings}.")
+    log.info("The mapping has %d rows.", verdicts[0].mapping_rows)
+    return uploads.mapping(verdicts[0].mapping_id)
 
 
-def _read_upload(file_name: str, content: bytes | None) -> tuple[list | None, list[list]]:
-    """A file's first row and its later filled rows; no headings if it cannot be read."""
+def _decode_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for upload in (upload for batch in batches for upload in batch.to_pylist()):
+        rows = _read_upload(upload["file_name"], upload["file_bytes"])
+        headings = None if rows is None else rows.pop(1, [])
+        lines = [cells for _, cells in sorted((rows or {}).items())]
+        file = {"mapping_id": upload["mapping_id"], "headings": headings}
+        numbered = [file | {"map_ord": n, "cells": cells} for n, cells in enumerate(lines, 1)]
+        summary = file | {"map_ord": 0, "mapping_rows": len(lines)}
+        yield pa.RecordBatch.from_pylist([summary, *numbered], _DECODED)
+
+
+def _read_upload(file_name: str, content: bytes | None) -> dict[int, list] | None:
+    if file_name.endswith(".csv"):
+        return csv_text.read_rows(content)
     try:
-        if content and file_name.endswith(".csv"):
-            csv.field_size_limit(max(len(content), csv.field_size_limit()))
-            lines = io.StringIO(content.decode("utf-8-sig"), newline="")
-            rows = dict(enumerate(csv.reader(lines), 1))
-        else:
-            rows = dict(xlsx.read_tab(content))
-    except (UnicodeDecodeError, csv.Error, xlsx.CorruptWorkbook):
-        return None, []
-    return rows.pop(1, []), [cells for _, cells in sorted(rows.items()) if any(cells)]
+        return xlsx.read_tab(content)
+    except xlsx.CorruptWorkbook:
+        return None

@@ -5,6 +5,7 @@ A source that cannot be read gets a status and a message instead of stopping the
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.settings import DEFAULTS, Settings
-from reliefgrid.sources import xlsx
+from reliefgrid.sources import csv_text, xlsx
 from reliefgrid.workspace import busy_task_count, materialize
 
 CORRUPT = "corrupt"
@@ -99,7 +100,8 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
     )
     # Left to itself, Spark would start a task for every few small files.
     wanted = wanted.coalesce(busy_task_count(files.sparkSession))
-    decoded = materialize(wanted.mapInArrow(_decode_workbooks, from_arrow_schema(_DECODED)))
+    decode = partial(_decode_workbooks, accept_csv=settings.accept_csv)
+    decoded = materialize(wanted.mapInArrow(decode, from_arrow_schema(_DECODED)))
     data_rows = (F.col("row_no") - F.col("header_row")).alias("data_rows")
     return Scan(
         kind="workbook",
@@ -122,13 +124,15 @@ def filled_cells(grid: DataFrame) -> DataFrame:
     return cells.where(F.col("cell_text") != "").withColumn("col_no", F.col("col_no") + 1)
 
 
-def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _decode_workbooks(
+    batches: Iterator[pa.RecordBatch], accept_csv: bool
+) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:
         for index in range(batch.num_rows):
             source = batch.slice(index, 1).to_pylist()[0]
             content, tab = source.pop("file_bytes"), source.pop("wanted_tab")
-            for row in _decode_workbook(content, tab, source["header_row"]):
+            for row in _decode_workbook(content, tab, source["header_row"], accept_csv):
                 waiting.append(source | row)
                 if len(waiting) == _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(waiting, _DECODED)
@@ -136,12 +140,16 @@ def _decode_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_pylist(waiting, _DECODED)
 
 
-def _decode_workbook(content: bytes | None, tab: str, header_row: int) -> Iterator[dict]:
+def _decode_workbook(
+    content: bytes | None, tab: str, header_row: int, accept_csv: bool
+) -> Iterator[dict]:
     try:
-        rows = dict(xlsx.read_tab(content, tab))
+        rows = xlsx.read_tab(content, tab)
     except xlsx.CorruptWorkbook as error:
-        yield {"error": CORRUPT, "message": str(error)}
-        return
+        rows = csv_text.read_rows(content) if accept_csv else None
+        if rows is None:
+            yield {"error": CORRUPT, "message": str(error)}
+            return
     except xlsx.MissingTab as error:
         yield {"error": SHEET_MISSING, "message": str(error)}
         return

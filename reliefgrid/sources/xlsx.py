@@ -10,7 +10,7 @@ from decimal import Decimal
 from xml.etree import ElementTree
 from xml.etree.ElementTree import Element
 
-Row = tuple[int, list[str | None]]
+Cells = list[str | None]
 
 # The standard's built-in number formats that show a date or time.
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
@@ -29,11 +29,11 @@ class MissingTab(Exception):
     """The workbook is readable but has no tab of the wanted name."""
 
 
-def read_tab(content: bytes | None, sheet_name: str | None = None) -> list[Row]:
-    """The row number and cells of each filled row of a tab, by default of the first."""
+def read_tab(content: bytes | None, sheet_name: str | None = None) -> dict[int, Cells]:
+    """The filled rows of a tab, by default of the first, by their number."""
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
-            return list(_Workbook(archive).rows(sheet_name))
+            return dict(_Workbook(archive).rows(sheet_name))
     except (MissingTab, MemoryError):
         raise
     except Exception as error:
@@ -80,7 +80,7 @@ class _Workbook:
         self._strings = [self._text(item) for item in self._scan(parts.get("sharedStrings"), "si")]
         self._date_styles = self._find_date_styles(parts.get("styles"))
 
-    def rows(self, sheet_name: str | None) -> Iterator[Row]:
+    def rows(self, sheet_name: str | None) -> Iterator[tuple[int, Cells]]:
         if sheet_name is not None and sheet_name not in self._tabs:
             raise MissingTab(f"No tab is named {sheet_name!r}; the tabs are {list(self._tabs)}.")
         path = self._tabs[list(self._tabs)[0] if sheet_name is None else sheet_name]

@@ -55,10 +55,27 @@ def consolidate_custom_mapping(world: World):
     return [row | {"mapping_id": chosen} for row in steps.report_5w(deliveries, world.gazetteer)]
 
 
+def union_reports(world: World):
+    return consolidate_sheets_5w(world) + consolidate_workbooks_5w(world)
+
+
+def consolidate_forgivingly(world: World):
+    found = detect_sheet_settings(world)
+    tabs = [world.open("sheet", row["source_id"], *_tab_choice(row))[1] for row in found]
+    for file in world.read("workbook_files"):
+        if not files.workbook_tabs(file["file_bytes"]):
+            lines = files.csv_lines(file["file_bytes"]) or []
+            padded = [line + [""] * (max(map(len, lines)) - len(line)) for line in lines]
+            rows = [file | {"row_no": n, "cells": cells} for n, cells in enumerate(padded, 1)]
+            tabs.append(steps.Tab(rows))
+    deliveries = world.mapping.deliveries([fact for tab in tabs for fact in tab.facts()])
+    return steps.report_5w(deliveries + world.workbook_deliveries, world.gazetteer)
+
+
 def consolidate_to_lake(world: World):
     audit = dict.fromkeys(["upload_timestamp", "last_updated"], datetime(2026, 3, 1))
     audit |= {"uploaded_by": "Unknown", "batch_label": "consolidated"}
-    report = pick(consolidate_sheets_5w(world) + consolidate_workbooks_5w(world), " ".join(FIVE_W.names))
+    report = pick(union_reports(world), " ".join(FIVE_W.names))
     upload = [row | audit | {"record_hash": values.record_hash(row)} for row in report]
     replaced = {row["record_hash"] for row in upload}
     return upload + [row for row in world.read("lake_records") if row["record_hash"] not in replaced]
@@ -172,6 +189,24 @@ def quarantine_sources(world: World):
     return table("source_kind source_id status facts records", rows)
 
 
+def record_counts(world: World):
+    names = {("workbook", f["source_id"]): f["file_name"] for f in world.read("workbook_files")}
+    for source_id, stored in group(world.read("sheet_rows"), "source_id").items():
+        names["sheet", source_id] = min(group(stored, "file_name").keys() - {None}, default=None)
+    levels = {
+        "file": lambda row: (row["source_kind"], names[row["source_kind"], row["source_id"]]),
+        "kind": lambda row: (row["source_kind"], None),
+        "all": lambda row: (None, None),
+    }
+    rows, outcomes = [], quarantine_sources(world)
+    for level, key_of in levels.items():
+        for key, sources in group(outcomes, key_of).items():
+            sums = [sum(source[name] for source in sources) for name in ("facts", "records")]
+            rejected = sum(source["status"] != "ok" for source in sources)
+            rows.append((*key, level, len(sources), rejected, *sums))
+    return table("source_kind file_name level sources rejected_sources facts records", rows)
+
+
 def classify_columns(world: World):
     return [column | {"source_id": i} for i, tab in world.tabs.items() for column in tab.columns]
 
@@ -403,6 +438,24 @@ def chapter_quality_summary(world: World):
     return table(f"chapter records sources {counted} undated uncoded", rows)
 
 
+def daily_operations_totals(world: World):
+    dated = [
+        row | {"chapter": steps.label(row["chapter"]) or None, "day": row["start_date"].date()}
+        for row in world.deliveries
+        if row["start_date"]
+    ]
+    rows = []
+    for series, deliveries in group(dated, "chapter intervention_type unit").items():
+        for day, today in group(deliveries, "day").items():
+            so_far = [row for row in deliveries if row["day"] <= day]
+            week = [row for row in so_far if (day - row["day"]).days < 7]
+            served = sum((row["beneficiaries"] or 0 for row in today), 0.0)
+            quantities = [total(period, "item_count") for period in (today, week, so_far)]
+            rows.append((*series, day, served, *quantities))
+    figures = "beneficiaries qty qty_7_days qty_to_date"
+    return table(f"chapter intervention_type unit activity_day {figures}", rows)
+
+
 def _versions(world: World) -> list[list[dict]]:
     entries = sorted(world.read("drive_files"), key=lambda e: (e["modified_at"], e["source_id"]))
     reports = group([e for e in entries if not e["trashed"]], "parent_key file_name mime_type")

@@ -78,16 +78,19 @@ def as_rows(cells: dict[tuple[int, int], str]) -> dict[int, list]:
     return {r: [cells.get((r, c)) for c in range(1, width + 1)] for r in range(1, height + 1)}
 
 
+def csv_lines(content: bytes | None) -> list[list[str]] | None:
+    if not content or content.decode(errors="ignore").encode() != content:
+        return None
+    return list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+
+
 def read_mapping(upload: dict) -> tuple[list | None, list[dict]]:
     """An upload's headings, None if it is unreadable, and its rows."""
-    content = upload["file_bytes"]
-    if not upload["file_name"].endswith(".csv"):
-        tabs = workbook_tabs(content)
-        table = tabs and list(as_rows(next(iter(tabs.values()))).values())
-    elif content and content.decode(errors="ignore").encode() == content:
-        table = list(csv.reader(io.StringIO(content.decode("utf-8-sig"), newline="")))
+    if upload["file_name"].endswith(".csv"):
+        table = csv_lines(upload["file_bytes"])
     else:
-        table = None
+        tabs = workbook_tabs(upload["file_bytes"])
+        table = tabs and list(as_rows(next(iter(tabs.values()))).values())
     if table is None:
         return None, []
     headings, *lines = table or [[]]

@@ -7,6 +7,7 @@ import pytest
 
 from reliefgrid.session import build_session
 from tests import odd_tables
+from tests.support import AS_ON_A_CLUSTER, configured
 
 
 @pytest.fixture(scope="session")
@@ -50,15 +51,5 @@ def folder(request) -> str:
 
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: no broadcasts, salted keys, many tasks."""
-    config = {
-        "spark.reliefgrid.broadcastLimitBytes": "-1",
-        "spark.reliefgrid.rowsPerSalt": "20",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    for key, value in config.items():
-        spark.conf.set(key, value)
-    yield
-    for key in config:
-        spark.conf.unset(key)
+    with configured(spark, AS_ON_A_CLUSTER):
+        yield

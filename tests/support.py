@@ -1,11 +1,35 @@
-"""Comparing results as bags of rows, and running the SQL restatements of queries."""
+"""Running queries and comparing their results as bags of rows."""
 
+import csv
 import math
 from collections import defaultdict
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+
+# Makes small data take the paths of large data: no broadcasts, salted keys and many tasks.
+AS_ON_A_CLUSTER = {
+    "spark.reliefgrid.broadcastLimitBytes": "-1",
+    "spark.reliefgrid.rowsPerSalt": "20",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
+    for key, value in config.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in config:
+            spark.conf.unset(key)
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -55,3 +79,30 @@ def _exact_part(row: dict) -> tuple:
 def _floats_agree(row: dict, other: dict) -> bool:
     floats = (name for name, value in row.items() if isinstance(value, float))
     return all(math.isclose(row[name], other[name], rel_tol=1e-9, abs_tol=1e-9) for name in floats)
+
+
+def run_together(spark: SparkSession, queries: dict[str, Callable], folder: str) -> dict[str, Future]:
+    """Run many queries to the end, a few at a time, since each leaves most cores idle."""
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            name: pool.submit(lambda query: rows_of(query(spark, folder)), query)
+            for name, query in queries.items()
+        }
+
+
+def values_of(spark: SparkSession, expression: Column, texts: list) -> list:
+    """What an expression over the column ``text`` gives for each text."""
+    frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))
+    return frame.select(expression).toArrow().column(0).to_pylist()
+
+
+def csv_rows(folder: str | Path) -> list[list[str]]:
+    """The headings and then the rows of all CSV parts in a folder, as Python's own reader sees them."""
+    headings, rows = set(), []
+    for part in Path(folder).glob("part-*"):
+        with part.open(encoding="utf-8", newline="") as file:
+            first, *others = csv.reader(file)
+        headings.add(tuple(first))
+        rows += others
+    assert len(headings) == 1
+    return [list(headings.pop()), *rows]

@@ -7,7 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
-from reliefgrid.plans.consolidate import OK, consolidate_folder, publish_and_upload
+from reliefgrid.plans.consolidate import OK, Consolidator, publish_and_upload
 from reliefgrid.plans.growing_report import GrowingReport
 from reliefgrid.queries.catalog import all_queries
 from reliefgrid.queries.inputs import link_service
@@ -43,7 +43,7 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> int:
     report_format, settings = REPORT_FORMATS[options.format], _settings(options)
     mapping = read_mapping(spark, options.mapping, report_format)
     gazetteer = read_gazetteer(spark, options.gazetteer) if options.gazetteer else None
-    run = consolidate_folder(spark, options.paths, mapping, gazetteer, report_format, settings)
+    run = Consolidator(mapping, gazetteer, report_format, settings).run_on_files(options.paths)
     if options.lake:
         lake = Lake(spark, options.lake)
         summary, _ = publish_and_upload(run, options.output, lake, datetime.now(), options.user)
@@ -58,7 +58,8 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> int:
 def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
     mapping = read_mapping(spark, options.mapping, FIVE_W)
     gazetteer = read_gazetteer(spark, options.gazetteer)
-    report = GrowingReport(Store(spark, options.output), mapping, gazetteer, _settings(options))
+    consolidator = Consolidator(mapping, gazetteer, FIVE_W, _settings(options))
+    report = GrowingReport(Store(spark, options.output), consolidator)
     follow_workbooks(options.folder, report, interval=options.interval).awaitTermination()
     return 0
 

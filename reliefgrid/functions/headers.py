@@ -103,7 +103,8 @@ def describe_columns(header_cells: str, settings: Settings) -> Column:
 
             def is_preferred(other: Column) -> Column:
                 lead, is_left = other["match"]["score"] - score, other["col_no"] < column["col_no"]
-                return other["match"]["name"].eqNullSafe(name) & ((lead > 0) | (lead == 0) & is_left)
+                is_rival = other["match"]["name"].eqNullSafe(name)
+                return is_rival & ((lead > 0) | ((lead == 0) & is_left))
 
             role = F.when(name.isNull(), ACTIVITY).when(F.exists(columns, is_preferred), DROPPED)
             return F.struct(

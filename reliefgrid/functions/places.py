@@ -60,5 +60,5 @@ def clean_place_name(column: str, expand_saints: bool = False) -> Column:
 
 
 def words_only(name: Column) -> Column:
-    """The form in which places are scored: lower case, with spaces for all but letters and digits."""
+    """The form in which places are scored: lower-case letters and digits, and spaces."""
     return F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", " "))

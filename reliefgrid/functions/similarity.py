@@ -168,7 +168,9 @@ class WeightedRatio(Measure):
 
     def _keys(self, name: Column, offered: str, sought: str) -> Column:
         def letters(tag: str) -> Column:
-            return F.array_distinct(F.transform(characters(name), lambda c: F.concat(F.lit(tag), c)))
+            return F.array_distinct(
+                F.transform(characters(name), lambda c: F.concat(F.lit(tag), c))
+            )
 
         pairs = substrings(F.concat(F.lit(" "), name, F.lit(" ")), 2)
         pairs_suffice = self._pairs_needed(self.profile(name)["word_length"]) > 0

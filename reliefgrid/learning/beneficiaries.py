@@ -72,7 +72,7 @@ def estimate_beneficiaries(
 
 
 def held_out_error(estimates: DataFrame) -> Row:
-    """The median of |ln(answer / entered)| over the test ``labels``, for ``model`` and ``baseline``."""
+    """The median |ln(answer / entered)| of ``model`` and ``baseline`` on the test ``labels``."""
 
     def error(answer: str) -> Column:
         return F.percentile_approx(F.abs(F.log(answer) - F.log("entered")), 0.5)

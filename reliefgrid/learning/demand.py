@@ -96,7 +96,8 @@ def forecast_demand(
     )
     smoothing, error, naive_error = trial or (smoothings[0], None, None)
 
-    expected, expected_square = (level(v, F.lit(smoothing), F.lit(last + 1)) for v in (qty, qty * qty))
+    expected = level(qty, F.lit(smoothing), F.lit(last + 1))
+    expected_square = level(qty * qty, F.lit(smoothing), F.lit(last + 1))
     deviation = F.sqrt(F.greatest(expected_square - expected * expected, F.lit(0.0)))
     year, month_of_year = divmod(last + 1, 12)
     rows = history.groupBy(*SERIES).agg(
@@ -115,6 +116,7 @@ def _reported_span(demand: DataFrame) -> tuple[int, int]:
     A thinner month at either end is a stray date, or one whose reports are still on their way.
     """
     volumes = demand.groupBy("month").agg(F.sum("deliveries").alias("deliveries"))
-    reported = volumes.where(F.col("deliveries") >= volumes.select(F.avg("deliveries") / 10).scalar())
+    usual = volumes.select(F.avg("deliveries")).scalar()
+    reported = volumes.where(F.col("deliveries") >= usual / 10)
     first, last = reported.agg(F.min("month"), F.max("month")).first()
     return first or 0, last or 0

@@ -18,7 +18,8 @@ from reliefgrid.workspace import materialize_with
 
 def warning_signs(lake: DataFrame) -> DataFrame:
     """For each hash, 1 or 0 for each thing about its rows that could make a validator doubt it."""
-    status, lag = F.col("validation_status"), days_between(F.col("start_date"), F.col("upload_timestamp"))
+    status = F.col("validation_status")
+    lag = days_between(F.col("start_date"), F.col("upload_timestamp"))
     signs = {
         "unmapped": status.isin(measures.CHECK_MAPPING, measures.CHECK_BOTH),
         "duplicate_mapping": status == measures.CHECK_DUPLICATE,
@@ -77,7 +78,7 @@ def rejection_risks(
 
 
 def held_out_ranking(risks: DataFrame) -> Row:
-    """The ``auc`` over the test ``verdicts``: how often a rejected record outranks an accepted one."""
+    """The ``auc`` on the test ``verdicts``: how often a rejection outranks an acceptance."""
     accepted, rejected = F.col(ACCEPTED), F.col(REJECTED)
     per_risk = (
         risks.where(F.col("data_split") == TEST)

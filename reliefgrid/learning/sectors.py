@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from reliefgrid.functions.measures import lacks_taxonomy
 from reliefgrid.functions.text import strip_lower, substrings
-from reliefgrid.operators.matching import match_activities
+from reliefgrid.operators.matching import ActivityMatcher
 from reliefgrid.plans.mapping_audits import name_usage
 from reliefgrid.workspace import materialize
 
 
 def _fragments(name: Column) -> Column:
     """A name's runs of three and four characters, most of which survive a typo."""
-    padded = F.concat(F.lit(" "), name, F.lit(" "))
+    padded = F.concat(F.lit("  "), name, F.lit(" "))
     return F.concat(substrings(padded, 3), substrings(padded, 4))
 
 
@@ -53,10 +53,12 @@ def predict_sectors(facts: DataFrame, mapping: DataFrame) -> DataFrame:
 
 def agreement(predictions: DataFrame, mapping: DataFrame) -> Row:
     """The ``share`` of the ``names`` with a close mapping name that got that name's sector."""
-    matched = match_activities(predictions.withColumnRenamed("item_name", "raw_item_name"), mapping)
+    names = predictions.withColumnRenamed("item_name", "raw_item_name")
     agrees = F.col("predicted_sector") == F.col("sector")
     return (
-        matched.join(_examples(mapping).select("map_ord", "sector"), "map_ord")
+        ActivityMatcher(mapping)
+        .match(names)
+        .join(_examples(mapping).select("map_ord", "sector"), "map_ord")
         .agg(F.count("*").alias("names"), F.avg(agrees.cast("int")).alias("share"))
         .first()
     )

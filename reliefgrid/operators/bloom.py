@@ -57,6 +57,8 @@ def _word_no(key: str, word_count: int) -> Column:
 
 def _bits(key: str) -> Column:
     mixed, one = F.xxhash64(key, F.lit("bits")), F.lit(1).cast("bigint")
-    positions = [F.shiftright(mixed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)]
+    positions = [
+        F.shiftright(mixed, 6 * n).bitwiseAND(63).cast("int") for n in range(_BITS_PER_KEY)
+    ]
     bits = [F.call_function("shiftleft", one, position) for position in positions]
     return reduce(lambda word, bit: word.bitwiseOR(bit), bits)

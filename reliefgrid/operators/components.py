@@ -21,10 +21,12 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
     edges = _merge_within_tasks(links.toDF("node", "parent").hint("rebalance"))
     while not _are_stars(edges):
         lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
-        shortened = Lookup.build(lowest, "parent").join(edges)
-        edges = _merge_within_tasks(
-            shortened.select("node", F.coalesce("above", "parent").alias("parent")).repartition("node")
+        shortened = (
+            Lookup.build(lowest, "parent")
+            .join(edges)
+            .select("node", F.coalesce("above", "parent").alias("parent"))
         )
+        edges = _merge_within_tasks(shortened.repartition("node"))
     labelled = nodes.join(edges.toDF(node, "component"), node, "left")
     return labelled.withColumn("component", F.coalesce("component", node))
 

@@ -59,8 +59,12 @@ def _date_parts(text: Column, shapes: tuple[str, ...]) -> Column:
     readings = []
     for shape in shapes:
         pattern = f"^{shape.format(**_PARTS)}$"
-        parts = [f"${{{part}}}" if f"<{part}>" in pattern else "" for part in ("year", "month", "day")]
-        readings.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "|".join(parts))))
+        parts = [
+            f"${{{part}}}" if f"<{part}>" in pattern else "" for part in ("year", "month", "day")
+        ]
+        readings.append(
+            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "|".join(parts)))
+        )
     return F.coalesce(*readings)
 
 

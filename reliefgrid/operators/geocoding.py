@@ -5,8 +5,9 @@ write a place and not how many rows mention it.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.places import clean_place_name, words_only
@@ -73,58 +74,74 @@ def _area_index(
     return NameIndex(candidates, WeightedRatio(settings.place_cutoff), within)
 
 
-def _probe(typed_name: str, settings: Settings) -> Column:
-    return words_only(clean_place_name(typed_name, settings.expand_saints))
+def _as_probes(rows: DataFrame, typed_name: str, settings: Settings) -> DataFrame:
+    cleaned = clean_place_name(typed_name, settings.expand_saints)
+    return rows.withColumn("probe", words_only(cleaned))
 
 
-def place_lookup(rows: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> Lookup:
-    """The ``region_name``, ``prov_code`` and ``mun_code`` of each typed province and municipality.
+@dataclass(frozen=True)
+class PlaceCodes:
+    """The codes that were found for typed provinces, and for typed municipalities within them."""
 
-    A municipality is only looked for within the matched province, because many share a name.
-    """
-    spellings = rows.select("province", "municipality").distinct()
-    probes = {"probe": _probe("province", settings), "next": _probe("municipality", settings)}
-    spellings, provinces, municipalities = side_by_side(
-        rows.sparkSession,
-        lambda: materialize(spellings.withColumns(probes)),
-        lambda: _area_index(
-            gazetteer, PROVINCE, settings, area_code="prov_code", region_name="region_name"
-        ),
-        lambda: _area_index(
-            gazetteer, MUNICIPALITY, settings, parent_code="prov_code", area_code="mun_code"
-        ),
-    )
-    in_province = provinces.with_best_match(spellings, earliest_by="gaz_ord").select(
-        "province", "municipality", "region_name", "prov_code", F.col("next").alias("probe")
-    )
-    coded = municipalities.with_best_match(materialize(in_province), earliest_by="gaz_ord")
-    return Lookup.build(coded.drop("gaz_ord", "score"), "province", "municipality")
+    provinces: Lookup
+    municipalities: Lookup
+
+    def join(self, rows: DataFrame) -> DataFrame:
+        """Add ``region_name``, ``prov_code`` and ``mun_code``. No row is lost or multiplied."""
+        return self.municipalities.join(self.provinces.join(rows))
+
+
+class Geocoder:
+    """A gazetteer's provinces and municipalities, indexed once for any number of searches."""
+
+    def __init__(self, gazetteer: DataFrame, settings: Settings = DEFAULTS):
+        index = partial(_area_index, gazetteer, settings=settings)
+        self._settings = settings
+        self._provinces, self._municipalities = side_by_side(
+            gazetteer.sparkSession,
+            lambda: index(PROVINCE, region_name="region_name", area_code="prov_code"),
+            lambda: index(MUNICIPALITY, parent_code="prov_code", area_code="mun_code"),
+        )
+
+    def codes_for(self, rows: DataFrame) -> PlaceCodes:
+        """Match the ``province`` and ``municipality`` of stored rows.
+
+        A municipality is only looked for within the matched province, because many share a name.
+        """
+        provinces = self._search(self._provinces, rows, "province")
+        located = provinces.join(rows.select("province", "municipality"), "inner")
+        municipalities = self._search(self._municipalities, located, "municipality", "prov_code")
+        return PlaceCodes(provinces, municipalities)
+
+    def _search(self, index: NameIndex, rows: DataFrame, name: str, *within: str) -> Lookup:
+        probes = _as_probes(rows.select(name, *within).distinct(), name, self._settings)
+        best = index.best_matches(probes, earliest_by="gaz_ord")
+        return Lookup.build(best.drop("gaz_ord", "score"), name, *within)
 
 
 def geocode(rows: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Add the codes of ``place_lookup`` to rows, none of which is lost or multiplied."""
-    return place_lookup(rows, gazetteer, settings).join(rows)
+    """Add the region and the codes that go with each row's ``province`` and ``municipality``."""
+    stored, geocoder = side_by_side(
+        rows.sparkSession, lambda: materialize(rows), lambda: Geocoder(gazetteer, settings)
+    )
+    return geocoder.codes_for(stored).join(stored)
 
 
 def geocode_barangays(
     rows: DataFrame, gazetteer: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The barangay code for each distinct ``mun_code`` and typed ``barangay``, with its rows."""
-    villages = (
-        rows.dropna(subset=["mun_code", "barangay"])
-        .groupBy("mun_code", "barangay")
-        .agg(F.count("*").alias("records"))
-        .withColumn("probe", _probe("barangay", settings))
-    )
+    village = ["mun_code", "barangay"]
+    counted = rows.dropna(subset=village).groupBy(*village).agg(F.count("*").alias("records"))
     names = {"parent_code": "mun_code", "area_code": "barangay_code", "clean_name": "matched_name"}
-    probes, index = side_by_side(
+    villages, index = side_by_side(
         rows.sparkSession,
-        lambda: materialize(villages),
+        lambda: materialize(counted),
         lambda: _area_index(gazetteer, BARANGAY, settings, **names),
     )
-    return index.with_best_match(probes, earliest_by="gaz_ord").select(
-        "mun_code", "barangay", "barangay_code", "matched_name", "score", "records"
-    )
+    probes = _as_probes(villages.select(*village), "barangay", settings)
+    coded = villages.join(index.best_matches(probes, earliest_by="gaz_ord"), village, "left")
+    return coded.select(*village, "barangay_code", "matched_name", "score", "records")
 
 
 def rank_province_candidates(
@@ -133,13 +150,10 @@ def rank_province_candidates(
     """Every gazetteer province that each cleaned ``province`` could mean, the chosen one first."""
     cleaned = clean_place_name("province", settings.expand_saints)
     names = rows.select("province").distinct().select(cleaned.alias("clean_name")).distinct()
-    probes, index = side_by_side(
-        rows.sparkSession,
-        lambda: materialize(names.withColumn("probe", words_only(F.col("clean_name")))),
-        lambda: _area_index(gazetteer, PROVINCE, settings, clean_name="adm2_clean"),
-    )
-    best_first = Window.partitionBy("clean_name").orderBy(F.desc("score"), "gaz_ord")
-    rank = F.row_number().over(best_first).alias("candidate_rank")
-    return probes.join(index.matches(probes), "probe").select(
-        "clean_name", "adm2_clean", "score", rank
+    best_first = Window.partitionBy("probe", "clean_name").orderBy(F.desc("score"), "gaz_ord")
+    return (
+        _area_index(gazetteer, PROVINCE, settings, clean_name="adm2_clean")
+        .matches(names.withColumn("probe", words_only(F.col("clean_name"))))
+        .withColumn("candidate_rank", F.row_number().over(best_first))
+        .select("clean_name", "adm2_clean", "score", "candidate_rank")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reliefgrid.workspace import materialize_with
 
 # Session settings, with their defaults.
-BROADCAST_LIMIT = ("spark.reliefgrid.broadcastLimitBytes", str(32 * 1024 * 1024))
+BROADCAST_LIMIT = ("spark.reliefgrid.broadcastLimitBytes", str(64 * 1024 * 1024))
 ROWS_PER_SALT = ("spark.reliefgrid.rowsPerSalt", "500000")
 
 _HOT_KEYS = 256
@@ -23,7 +23,7 @@ def join_null_safe(
 ) -> DataFrame:
     """Join on columns of equal name, with null equal to null. The keys come from ``left``."""
     twins = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
@@ -53,25 +53,27 @@ class Lookup:
         """
         if self.size_in_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_LIMIT)):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        salts = self._salts_per_key(rows)
+        shuffled, salts = self.table.hint("merge"), self._salts_of_hot_keys(rows)
+        if not salts:
+            return join_null_safe(rows, shuffled, self.keys, how)
+        by_hash = F.create_map(*[F.lit(number) for entry in salts.items() for number in entry])
+        salt_count = F.when(self._key_hash.isin(*salts), by_hash[self._key_hash]).otherwise(1)
         # A row's input partition is the same when a lost task is retried; a random salt isn't.
-        salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
-        copies = self.table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        joined = join_null_safe(salted_rows, copies.hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+        copies = shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+        return join_null_safe(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
 
-    def _salts_per_key(self, rows: DataFrame) -> Column:
-        """Over how many tasks to spread each key, from a fixed-size sketch of the heaviest."""
+    @property
+    def _key_hash(self) -> Column:
+        return F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
+
+    def _salts_of_hot_keys(self, rows: DataFrame) -> dict[int, int]:
+        """Over how many tasks to spread each hot key, from a fixed-size sketch of the keys."""
         rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
-        key_hash = F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
-        hashes = rows.select(key_hash.alias("key"))
-        heaviest = hashes.selectExpr(f"approx_top_k(key, {_HOT_KEYS}, {4 * _HOT_KEYS})").first()[0]
-        salts = {
+        sketch = f"approx_top_k(key, {_HOT_KEYS}, {4 * _HOT_KEYS})"
+        heaviest = rows.select(self._key_hash.alias("key")).selectExpr(sketch).first()[0]
+        return {
             key: min(math.ceil(count / rows_per_salt), _MOST_SALTS)
             for key, count in heaviest
             if count > rows_per_salt
         }
-        by_hash = F.map_from_arrays(
-            F.lit(list(salts)).cast("array<bigint>"), F.lit(list(salts.values())).cast("array<int>")
-        )
-        return F.when(key_hash.isin(*salts), F.element_at(by_hash, key_hash)).otherwise(1)

@@ -27,36 +27,6 @@ def mapping_candidates(mapping: DataFrame, within: Sequence[str] = ()) -> DataFr
     )
 
 
-def prepare_search(
-    names: DataFrame, mapping: DataFrame, cutoff: float, within: Sequence[str] = ()
-) -> tuple[DataFrame, NameIndex]:
-    """Store ``names`` with the ``probe`` of each ``raw_item_name``, and index the mapping."""
-    probes, index = side_by_side(
-        names.sparkSession,
-        lambda: materialize(names.withColumn("probe", strip_lower("raw_item_name"))),
-        lambda: NameIndex(mapping_candidates(mapping, within), GestaltRatio(cutoff), within),
-    )
-    return probes, index
-
-
-def match_activities(
-    names: DataFrame,
-    mapping: DataFrame,
-    cutoff: float = DEFAULTS.activity_cutoff,
-    within: Sequence[str] = (),
-) -> DataFrame:
-    """Add the ``matched_name``, ``map_ord`` and ``score`` of the most similar mapping name.
-
-    Args:
-        names: Rows with a ``raw_item_name``, best reduced to one for each name beforehand.
-        mapping: The activity mapping. Its earliest row wins a tie.
-        cutoff: The least score of a match. Names without one get nulls.
-        within: Columns on both sides that tell several mappings apart.
-    """
-    probes, index = prepare_search(names, mapping, cutoff, within)
-    return index.with_best_match(probes, earliest_by="map_ord")
-
-
 def flag_duplicates(mapping: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Count the ``copies`` of each exact name, and set the duplicate flag where there are more."""
     key = [*within, "raw_item_name"]
@@ -80,24 +50,71 @@ def interpret_mapping(mapping: DataFrame, settings: Settings = DEFAULTS) -> Data
     )
 
 
-def item_lookup(
-    facts: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()
-) -> Lookup:
-    """For each ``raw_item_name`` among the facts, the interpreted mapping rows that apply to it.
+class ActivityMatcher:
+    """A mapping, indexed once for any number of searches. Its earliest row wins a tie.
 
-    All that depends only on the name is worked out here, once, and not for every fact. A name
-    gets every mapping row spelled exactly like its match, or one row of nulls without a match.
+    Args:
+        mapping: The activity mapping.
+        settings: The cutoff and the repairs.
+        within: Columns of both the mapping and the names that tell several mappings apart.
     """
-    key = [*within, "raw_item_name"]
-    matched = match_activities(
-        facts.select(*key).distinct(), mapping, settings.activity_cutoff, within
-    )
-    if settings.flag_duplicates:
-        mapping = flag_duplicates(mapping, within).drop("copies")
-    items = join_null_safe(
-        matched.select(*key, "matched_name"),
-        mapping.dropna(subset="raw_item_name").withColumnRenamed("raw_item_name", "matched_name"),
-        [*within, "matched_name"],
-        "left",
+
+    def __init__(
+        self, mapping: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()
+    ):
+        self._mapping, self._settings, self._within = mapping, settings, within
+        measure = GestaltRatio(settings.activity_cutoff)
+        self._index = NameIndex(mapping_candidates(mapping, within), measure, within)
+
+    def candidates(self, names: DataFrame) -> DataFrame:
+        """Distinct rows with a ``raw_item_name``, each with every mapping name that it matches."""
+        return self._index.matches(_as_probes(names))
+
+    def match(self, names: DataFrame) -> DataFrame:
+        """Add the best match's ``matched_name``, ``map_ord`` and ``score``, or nulls without one.
+
+        ``names`` is read twice, so it should be stored.
+        """
+        return join_null_safe(names, self._best(names), [*self._within, "raw_item_name"], "left")
+
+    def unmatched(self, names: DataFrame) -> DataFrame:
+        """The rows of stored ``names`` whose ``raw_item_name`` matches nothing."""
+        return self.match(names).where("map_ord IS NULL").select(*names.columns)
+
+    def items_for(self, facts: DataFrame) -> Lookup:
+        """For each matched ``raw_item_name`` of the facts, the interpreted rows that apply to it.
+
+        Those are all rows spelled exactly like its match; the second and later ``is_repeat``.
+        Whatever depends only on the name is worked out here, and not again for every fact.
+        """
+        mapping, within = self._mapping, self._within
+        if self._settings.flag_duplicates:
+            mapping = flag_duplicates(mapping, within).drop("copies")
+        items = join_null_safe(
+            self._best(facts).withColumnRenamed("map_ord", "first_ord"),
+            interpret_mapping(mapping, self._settings).withColumnRenamed(
+                "raw_item_name", "matched_name"
+            ),
+            [*within, "matched_name"],
+        )
+        marked = items.withColumn("is_repeat", F.expr("map_ord > first_ord"))
+        return Lookup.build(marked.drop("first_ord", "score"), *within, "raw_item_name")
+
+    def _best(self, rows: DataFrame) -> DataFrame:
+        names = rows.select(*self._within, "raw_item_name").distinct()
+        return self._index.best_matches(_as_probes(names), earliest_by="map_ord")
+
+
+def store_and_index(
+    rows: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS, within: Sequence[str] = ()
+) -> tuple[DataFrame, ActivityMatcher]:
+    """Store rows that are about to be matched, and meanwhile index the mapping."""
+    return side_by_side(
+        rows.sparkSession,
+        lambda: materialize(rows),
+        lambda: ActivityMatcher(mapping, settings, within),
     )
-    return Lookup.build(interpret_mapping(items, settings), *key)
+
+
+def _as_probes(names: DataFrame) -> DataFrame:
+    return names.withColumn("probe", strip_lower("raw_item_name"))

@@ -6,7 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reliefgrid.operators.lookup import join_null_safe
+from reliefgrid.operators.lookup import Lookup, join_null_safe
 from reliefgrid.workspace import materialize
 
 
@@ -18,11 +18,14 @@ def with_running_total(
     The rows are cut into ranges of similar size and summed within each. Only one total for each
     range is collected, to tell every range where it starts.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
     totals = dict(ranged.groupBy("_range").agg(F.sum(weight)).collect())
-    starts = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=0)
+    sizes = [totals.get(index, 0) for index in range(max(totals, default=0))]
+    starts = list(accumulate(sizes, initial=0))
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    total = F.get(F.lit(list(starts)), "_range") + F.sum(weight).over(so_far)
+    total = F.get(F.lit(starts), "_range") + F.sum(weight).over(so_far)
     return ranged.withColumn(name, total).drop("_range")
 
 
@@ -34,7 +37,7 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str], name: str) -> Data
 def with_previous(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], column: str
 ) -> DataFrame:
-    """The rows that follow another of their group, with that row's value in ``previous_<column>``."""
+    """The rows that follow another of their group, with its value in ``previous_<column>``."""
     ranked = with_rank(rows, [*group, *order], "_rank")
     shifted = ranked.select(
         *group, (F.col("_rank") + 1).alias("_rank"), F.col(column).alias(f"previous_{column}")
@@ -45,7 +48,8 @@ def with_previous(
 def exact_medians(rows: DataFrame, group: Sequence[str], column: str) -> DataFrame:
     """Each group's number of ``values`` in a column and their ``median``, ignoring nulls."""
     value, copies, reached = F.col(column), F.col("_copies"), F.col("_reached")
-    histogram = rows.where(value.isNotNull()).groupBy(*group, column).agg(F.count("*").alias("_copies"))
+    filled = rows.where(value.isNotNull())
+    histogram = filled.groupBy(*group, column).agg(F.count("*").alias("_copies"))
     running = with_running_total(histogram, [*group, column], copies, "_reached")
     spans = running.groupBy(*group).agg(
         F.min(reached - copies).alias("_before"), F.sum(copies).alias("values")
@@ -54,7 +58,8 @@ def exact_medians(rows: DataFrame, group: Sequence[str], column: str) -> DataFra
     lower = F.min(F.when(doubled_rank >= F.col("values"), value))
     upper = F.min(F.when(doubled_rank > F.col("values"), value))
     return (
-        join_null_safe(running, spans, group)
+        Lookup.build(spans, *group)
+        .join(running, "inner")
         .groupBy(*group, "values")
         .agg((lower / 2 + upper / 2).alias("median"))
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reliefgrid.functions import measures
 from reliefgrid.functions.dates import month_name, parse_date
+from reliefgrid.functions.reuse import built_once
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
@@ -24,41 +25,43 @@ def with_dates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def deliveries(facts: DataFrame, items: Lookup) -> DataFrame:
     """One *delivery* for each fact and mapping row, with its people, cost, labels and status.
 
-    Where the mapping has no answer the label is the sheet's own header, so that validators can
-    see what was typed. The daily report asks less of the mapping than the 5W report does.
+    A fact that the mapping doesn't know is kept. Its label is the sheet's own header, so that
+    validators can see what was typed. The daily report asks less of a mapping row than the 5W.
     """
-    count, cash, header = F.col("item_count"), F.col("is_cash"), F.col("raw_item_name")
-    unmapped, no_sector = F.col("unmapped"), measures.lacks_sector(F.col("sector"))
+    return items.join(facts).withColumns(_delivery_columns())
+
+
+@built_once
+def _delivery_columns() -> dict[str, Column]:
+    count, header = F.col("item_count"), F.col("raw_item_name")
+    cash, unmapped = F.coalesce("is_cash", F.lit(False)), F.coalesce("unmapped", F.lit(True))
+    no_sector = measures.lacks_sector(F.col("sector"))
     units = measures.beneficiary_units(count, F.col("quantity"), cash)
     price = F.coalesce("unit_cost", F.lit(0.0))
-    status = measures.validation_status(F.col("duplicate_flag"), unmapped, units)
-    return items.join(facts, "inner").withColumns(
-        {
-            "beneficiaries": units,
-            "individuals": measures.individuals_served(units, F.col("people_per_beneficiary")),
-            "activity_costing": price,
-            "total_cost": measures.total_cost(count, price, units, cash),
-            "materials_service": F.when(unmapped, header).otherwise(F.col("materials")),
-            "intervention_type": F.when(no_sector, header).otherwise(F.col("activity")),
-            "validation_status": status,
-        }
-    )
+    return {
+        "is_cash": cash,
+        "unmapped": unmapped,
+        "beneficiaries": units,
+        "individuals": measures.individuals_served(units, F.col("people_per_beneficiary")),
+        "activity_costing": price,
+        "total_cost": measures.total_cost(count, price, units, cash),
+        "materials_service": F.when(unmapped, header).otherwise(F.col("materials")),
+        "intervention_type": F.when(no_sector, header).otherwise(F.col("activity")),
+        "validation_status": measures.validation_status(F.col("duplicate_flag"), unmapped, units),
+    }
 
 
 def _lay_out(
     rows: DataFrame, report_format: ReportFormat, values: dict[str, Column], keys: Sequence[str]
 ) -> DataFrame:
     """Select a report's columns. Those that nothing fills stay null, for entry by hand."""
-    present = set(rows.columns)
-    columns = [
-        values[name].alias(name)
-        if name in values
-        else name
-        if name in present
-        else F.lit(None).cast(data_type).alias(name)
-        for name, _, data_type in report_format.columns
-    ]
-    return rows.select(*columns, *keys)
+    filled = {*rows.columns, *values}
+    blanks = {
+        column.name: F.expr(f"CAST(NULL AS {column.type})")
+        for column in report_format.columns
+        if column.name not in filled
+    }
+    return rows.withColumns(values | blanks).select(*report_format.names, *keys)
 
 
 def report_5w(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.similarity import Measure
-from reliefgrid.operators.lookup import Lookup, join_null_safe
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.workspace import busy_task_count
 
 
@@ -21,6 +21,7 @@ def _search_columns(measure: Measure) -> dict[str, Column]:
         "candidate_key": F.explode(measure.candidate_keys(candidate)),
         "needed": measure.keys_needed(F.col("probe_profile"), F.col("candidate_profile")),
         "score": measure.score(probe, candidate),
+        "is_match": F.col("score") >= measure.cutoff,
     }
 
 
@@ -36,24 +37,20 @@ class NameIndex:
     def __init__(self, candidates: DataFrame, measure: Measure, within: Sequence[str] = ()):
         self._cutoff = measure.cutoff
         self._columns = _search_columns(measure)
-        self._search = [*within, "probe"]
         self._details = [name for name in candidates.columns if name not in within]
         profiled = candidates.withColumn("candidate_profile", self._columns["candidate_profile"])
         entries = profiled.withColumn("key", self._columns["candidate_key"])
         self._entries = Lookup.build(entries, *within, "key")
 
-    def matches(
-        self, probes: DataFrame, keeping: Sequence[str] = (), only: Column | None = None
-    ) -> DataFrame:
-        """Every distinct ``probe`` with every candidate that reaches the cutoff, and its score.
+    def matches(self, probes: DataFrame, only: Column | None = None) -> DataFrame:
+        """Each probe with every candidate that reaches the cutoff, and their ``score``.
 
-        ``keeping`` names further columns of the probes to hand back, and ``only`` is a condition
-        on both sides' columns that rules pairs out before they are scored.
+        Args:
+            probes: Distinct rows with a name in ``probe``, and any columns to hand back.
+            only: A condition on both sides' columns that rules pairs out before they are scored.
         """
         searches = (
-            probes.select(*self._search, *keeping)
-            .repartition(busy_task_count(probes.sparkSession), *self._search)
-            .distinct()
+            probes.repartition(busy_task_count(probes.sparkSession), *probes.columns)
             .withColumn("probe_profile", self._columns["probe_profile"])
             .withColumn("key", self._columns["probe_key"])
         )
@@ -62,24 +59,21 @@ class NameIndex:
             self._entries.join(searches, "inner")
             .withColumn("needed", needed if only is None else F.when(only, needed))
             .where("needed IS NOT NULL")
-            .groupBy(*self._search, *keeping, *self._details, "needed")
-            .count()
-            .where("count >= needed")
-            .drop("count", "needed")
+            .groupBy(*probes.columns, *self._details, "needed")
+            .agg(F.expr("count(*) AS shared_keys"))
+            .where("shared_keys >= needed")
+            .drop("shared_keys", "needed")
             .withColumn("score", self._columns["score"])
-            .where(F.col("score") >= self._cutoff)
+            .where(self._columns["is_match"])
         )
 
-    def with_best_match(self, probes: DataFrame, earliest_by: str) -> DataFrame:
-        """Add to each row its ``probe``'s top-scoring candidate, or nulls without one.
-
-        Ties go to the lowest ``earliest_by``. ``probes`` is read twice, so it should be stored.
-        """
-        match = F.struct(*self._details, "score")
-        best = (
+    def best_matches(self, probes: DataFrame, earliest_by: str) -> DataFrame:
+        """Each probe that has matches, with the best one; on ties the lowest ``earliest_by``."""
+        best = f"min_by(struct({', '.join(self._details)}, score), struct(-score, {earliest_by}))"
+        return (
             self.matches(probes)
-            .groupBy(*self._search)
-            .agg(F.min_by(match, F.struct(-F.col("score"), earliest_by)).alias("best"))
-            .select(*self._search, "best.*")
+            .groupBy(*probes.columns)
+            .agg(F.expr(f"{best} AS best"))
+            .select(*probes.columns, "best.*")
+            .drop("probe", "candidate")
         )
-        return join_null_safe(probes, best, self._search, "left").drop("probe", "candidate")

@@ -56,13 +56,15 @@ def prepare_records(batches: DataFrame) -> DataFrame:
 
 
 def tally_uploads(records: DataFrame) -> DataFrame:
-    """The ``rows`` of each hash in each upload, and whether that upload ``is_first`` or ``is_last``.
+    """The ``rows`` of each hash in each upload, and if that upload ``is_first`` or ``is_last``.
 
     The tally is stored, since all that follows is decided from it and not from the wide records.
     """
     upload = F.struct(*UPLOAD_ORDER)
     tally = materialize(records.groupBy(*_CONTRIBUTION).agg(F.count("*").alias("rows")))
-    spans = tally.groupBy("record_hash").agg(F.min(upload).alias("first"), F.max(upload).alias("last"))
+    spans = tally.groupBy("record_hash").agg(
+        F.min(upload).alias("first"), F.max(upload).alias("last")
+    )
     return tally.join(spans, "record_hash", "left").select(
         *tally.columns,
         (upload == F.col("first")).alias("is_first"),

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports, uploads
-from reliefgrid.operators.geocoding import place_lookup
+from reliefgrid.operators.geocoding import Geocoder, PlaceCodes
 from reliefgrid.operators.lookup import Lookup
-from reliefgrid.operators.matching import item_lookup
+from reliefgrid.operators.matching import ActivityMatcher, store_and_index
 from reliefgrid.operators.reshape import apply_headers, unpivot_activities
 from reliefgrid.schemas import FIVE_W, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
@@ -22,7 +22,7 @@ from reliefgrid.sources.files import WORKBOOK_GLOB, identify_files, read_files
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import checked_mapping
 from reliefgrid.sources.scans import CORRUPT, SHEET_MISSING, TOO_SHORT, Scan, scan_workbooks
-from reliefgrid.workspace import materialize, materialize_with, side_by_side, write_table
+from reliefgrid.workspace import lasting, materialize_with, side_by_side, write_table
 
 log = logging.getLogger(__name__)
 
@@ -58,7 +58,7 @@ class Consolidation:
     facts: DataFrame
     fact_count: int
     items: Lookup
-    places: Lookup | None
+    places: PlaceCodes | None
 
     @cached_property
     def deliveries(self) -> DataFrame:
@@ -79,7 +79,7 @@ class Consolidation:
         return source_outcomes(self.scans, self.facts, self.items)
 
     def publish(self, folder: str, run_time: datetime | None = None) -> RunSummary:
-        """Write the CSV report and the sources' outcomes into a folder, named after the run time."""
+        """Write the CSV report and the sources' outcomes to a folder, named by the run time."""
         stem = f"{folder}/{report_name(run_time or datetime.now())}"
         path = f"{stem}.csv" if self.fact_count else None
         steps = [lambda: write_outcomes(self.sources, stem)]
@@ -102,47 +102,54 @@ def dated_facts(scans: Sequence[Scan], settings: Settings = DEFAULTS) -> DataFra
     return reduce(DataFrame.unionByName, map(facts_of, scans))
 
 
-def consolidate(
-    scans: Sequence[Scan],
-    mapping: DataFrame,
-    gazetteer: DataFrame | None = None,
-    report_format: ReportFormat = FIVE_W,
-    settings: Settings = DEFAULTS,
-) -> Consolidation:
-    """Unpivot the scanned sheets, match their activities and, for the 5W report, their places.
-
-    Nothing is deduplicated, and no delivery is lost to a bad date, place or item name.
+class Consolidator:
+    """Makes one kind of report with one mapping and gazetteer, for any number of runs.
 
     Raises:
-        ValueError: If the mapping or the gazetteer lacks what the report needs.
+        ValueError: At once, if the mapping or the gazetteer lacks what the report needs.
     """
-    mapping = checked_mapping(mapping, report_format)
-    if report_format is FIVE_W:
-        if gazetteer is None:
-            raise ValueError("The 5W report needs a gazetteer.")
-        checked_gazetteer(gazetteer)
-    facts, counted = materialize_with(dated_facts(scans, settings), facts=F.count("*"))
-    items, places = side_by_side(
-        facts.sparkSession,
-        lambda: item_lookup(facts, mapping, settings),
-        lambda: place_lookup(facts, gazetteer, settings) if report_format is FIVE_W else None,
-    )
-    return Consolidation(scans, report_format, settings, facts, counted["facts"], items, places)
 
+    def __init__(
+        self,
+        mapping: DataFrame,
+        gazetteer: DataFrame | None = None,
+        report_format: ReportFormat = FIVE_W,
+        settings: Settings = DEFAULTS,
+    ):
+        mapping = checked_mapping(mapping, report_format)
+        gazetteer = checked_gazetteer(gazetteer) if report_format is FIVE_W else None
+        self.report_format = report_format
+        self.settings = settings
+        self._spark = mapping.sparkSession
+        self._matcher = lasting(lambda: ActivityMatcher(mapping, settings))
+        self._geocoder = lasting(lambda: gazetteer and Geocoder(gazetteer, settings))
+
+    def run(self, *scans: Scan) -> Consolidation:
+        """Unpivot scanned sheets, match their activities and, for the 5W report, their places.
+
+        Nothing is deduplicated, and no delivery is lost to a bad date, place or item name.
+        """
+        (facts, counted), matcher, geocoder = side_by_side(
+            self._spark,
+            lambda: materialize_with(dated_facts(scans, self.settings), facts=F.count("*")),
+            self._matcher,
+            self._geocoder,
+        )
+        items, places = side_by_side(
+            self._spark,
+            lambda: matcher.items_for(facts),
+            lambda: geocoder and geocoder.codes_for(facts),
+        )
+        return Consolidation(
+            scans, self.report_format, self.settings, facts, counted["facts"], items, places
+        )
 
-def consolidate_folder(
-    spark: SparkSession,
-    paths: str | Sequence[str],
-    mapping: DataFrame,
-    gazetteer: DataFrame | None = None,
-    report_format: ReportFormat = FIVE_W,
-    settings: Settings = DEFAULTS,
-    catalog: DataFrame | None = None,
-) -> Consolidation:
-    """Consolidate the workbooks in a folder, or a list of them. See ``identify_files`` on ``catalog``."""
-    checked_mapping(mapping, report_format)
-    files = identify_files(read_files(spark, paths, WORKBOOK_GLOB), catalog)
-    return consolidate([scan_workbooks(files, settings)], mapping, gazetteer, report_format, settings)
+    def run_on_files(
+        self, paths: str | Sequence[str], catalog: DataFrame | None = None
+    ) -> Consolidation:
+        """Consolidate a folder of workbooks, or a list. ``identify_files`` explains ``catalog``."""
+        files = identify_files(read_files(self._spark, paths, WORKBOOK_GLOB), catalog)
+        return self.run(scan_workbooks(files, self.settings))
 
 
 def publish_and_upload(
@@ -163,18 +170,15 @@ def publish_and_upload(
 
 
 def source_outcomes(scans: Sequence[Scan], facts: DataFrame, items: Lookup) -> DataFrame:
-    """For each source its status, its facts and report records, and a message unless it is 'ok'."""
+    """Each source's status, its facts and report records, and a message unless it is 'ok'."""
     source = ["source_kind", "source_id"]
-    records_per_fact = items.table.groupBy("raw_item_name").agg(F.count("*").alias("copies"))
     counts = (
-        facts.groupBy(*source, "raw_item_name")
-        .agg(F.count("*").alias("facts"))
-        .join(records_per_fact, "raw_item_name")
+        items.join(facts.select(*source, "raw_item_name"))
         .groupBy(*source)
-        .agg(F.sum("facts").alias("facts"), F.sum(F.col("facts") * F.col("copies")).alias("records"))
+        .agg(F.count("*").alias("records"), F.count_if("is_repeat").alias("repeats"))
     )
     listed = [scan.sources.withColumn("source_kind", F.lit(scan.kind)) for scan in scans]
-    is_empty = F.col("facts").isNull()
+    is_empty = F.col("records").isNull()
     return (
         reduce(DataFrame.unionByName, listed)
         .join(counts, source, "left")
@@ -182,9 +186,9 @@ def source_outcomes(scans: Sequence[Scan], facts: DataFrame, items: Lookup) -> D
             *source,
             "file_name",
             F.coalesce("error", F.when(is_empty, NO_DATA).otherwise(OK)).alias("status"),
-            F.coalesce("facts", F.lit(0)).alias("facts"),
-            F.coalesce("records", F.lit(0)).alias("records"),
-            F.coalesce("message", F.when(is_empty, "No cell holds a count above 0.")).alias("message"),
+            F.zeroifnull(F.col("records") - F.col("repeats")).alias("facts"),
+            F.zeroifnull("records").alias("records"),
+            F.coalesce("message", F.when(is_empty, "No count is above 0.")).alias("message"),
         )
     )
 
@@ -222,7 +226,7 @@ def check_sources(
 ) -> DataFrame:
     """A dry run: write each source's outcome and the rejects into a folder, but no report."""
     facts = dated_facts(scans, settings).select("source_kind", "source_id", "raw_item_name")
-    facts = materialize(facts)
-    outcomes = source_outcomes(scans, facts, item_lookup(facts, mapping, settings))
+    facts, matcher = store_and_index(facts, mapping, settings)
+    outcomes = source_outcomes(scans, facts, matcher.items_for(facts))
     log.info("The mapping has %d rows.", mapping.count())
     return write_outcomes(outcomes, f"{folder}/checked")[0]

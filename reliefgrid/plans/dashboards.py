@@ -15,7 +15,7 @@ from reliefgrid.operators.lookup import join_null_safe
 
 
 def monthly_sector_trend(lake: DataFrame) -> DataFrame:
-    """Records, people and cost for each sector and month, with the month before and the sum so far."""
+    """Each sector's monthly records, people and cost, with the month before and the sum so far."""
     start = F.col("start_date")
     history = Window.partitionBy("sector_cluster").orderBy("month")
     return (
@@ -32,7 +32,9 @@ def monthly_sector_trend(lake: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
-                "previous_cost": F.zeroifnull(F.sum("total_cost").over(history.rangeBetween(-1, -1))),
+                "previous_cost": F.zeroifnull(
+                    F.sum("total_cost").over(history.rangeBetween(-1, -1))
+                ),
                 "cumulative_cost": F.sum("total_cost").over(history),
             }
         )
@@ -42,7 +44,8 @@ def monthly_sector_trend(lake: DataFrame) -> DataFrame:
 
 def admin_area_rollup(lake: DataFrame) -> DataFrame:
     """The assistance given in the whole country and in each region, province and municipality."""
-    areas, sums = ["region_name", "prov_code", "mun_code"], ["beneficiaries", "individuals", "total_cost"]
+    areas = ["region_name", "prov_code", "mun_code"]
+    sums = ["beneficiaries", "individuals", "total_cost"]
     totals = [sum_or_zero(name).alias(name) for name in sums]
     level = (
         F.when(F.grouping("region_name") == 1, "country")
@@ -82,7 +85,7 @@ def partner_presence(lake: DataFrame) -> DataFrame:
 
 
 def coverage_gaps(lake: DataFrame, gazetteer: DataFrame) -> DataFrame:
-    """The municipalities that got nothing in a sector in a month when their province got something."""
+    """The municipalities that got nothing in a sector in a month when their province did."""
     response = ["prov_code", "sector_cluster", "activity_month"]
     served = (
         lake.withColumn("activity_month", year_month(F.col("start_date")))
@@ -91,12 +94,16 @@ def coverage_gaps(lake: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .dropna()
     )
     municipalities = gazetteer.select("adm2_new", "adm3_new").toDF("prov_code", "mun_code")
-    history = Window.partitionBy("prov_code", "sector_cluster", "mun_code").orderBy("activity_month")
+    history = Window.partitionBy("prov_code", "sector_cluster", "mun_code").orderBy(
+        "activity_month"
+    )
     return (
         served.select(*response)
         .distinct()
         .join(municipalities.dropna().distinct(), "prov_code")
-        .join(served.withColumn("served_in", F.col("activity_month")), [*response, "mun_code"], "left")
+        .join(
+            served.withColumn("served_in", F.col("activity_month")), [*response, "mun_code"], "left"
+        )
         .withColumn("last_served_month", F.max("served_in").over(history))
         .where(F.col("served_in").isNull())
         .drop("served_in")
@@ -142,12 +149,14 @@ def top_materials(lake: DataFrame, size: int = 5) -> DataFrame:
         )
         .withColumn("item_rank", F.row_number().over(ranking))
         .where(F.col("item_rank") <= size)
-        .select("prov_code", "item_rank", "materials_service", "records", "item_count", "total_cost")
+        .select(
+            "prov_code", "item_rank", "materials_service", "records", "item_count", "total_cost"
+        )
     )
 
 
 def daily_operations(opcen_report: DataFrame) -> DataFrame:
-    """Each chapter's quantities of each intervention: for the day, the last seven days and so far."""
+    """Each chapter's quantities of each intervention: that day, over seven days and so far."""
     series = Window.partitionBy("chapter", "intervention_type", "unit").orderBy(
         F.unix_date("activity_day")
     )

@@ -60,7 +60,9 @@ def frequent_uncoded_places(
         .agg(F.count("*").alias("uncoded"), heaviest.alias("heaviest"))
         .select("uncoded", F.inline("heaviest").alias("spelling", "records"))
         .where(F.col("records") >= (least_share - error) * F.col("uncoded"))
-        .withColumn("spelling", F.from_json("spelling", "province string, municipality_city string"))
+        .withColumn(
+            "spelling", F.from_json("spelling", "province string, municipality_city string")
+        )
         .select("spelling.*", "records")
     )
 

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.numbers import sum_or_zero
-from reliefgrid.plans.consolidate import OK, consolidate
+from reliefgrid.plans.consolidate import OK, Consolidator
 from reliefgrid.schemas import FIVE_W
-from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.store import Store
 from reliefgrid.sources.files import WORKBOOK_GLOB, identify_files, read_files
 from reliefgrid.sources.scans import scan_workbooks
+from reliefgrid.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,7 @@ class GrowingReport:
     """
 
     store: Store
-    mapping: DataFrame
-    gazetteer: DataFrame
-    settings: Settings = DEFAULTS
+    consolidator: Consolidator
 
     def rows(self) -> DataFrame:
         """The report so far."""
@@ -47,10 +45,10 @@ class GrowingReport:
         """The finished files that failed or held no delivery."""
         return self.store.read("rejects", _SOURCE_SCHEMA).drop("commit_no")
 
+    @scratch_scope()
     def add(self, files: DataFrame, label: str) -> None:
         """Consolidate workbooks (``source_id, file_name, file_bytes``) and commit the result."""
-        scan = scan_workbooks(files, self.settings)
-        run = consolidate([scan], self.mapping, self.gazetteer, FIVE_W, self.settings)
+        run = self.consolidator.run(scan_workbooks(files, self.consolidator.settings))
         run_no = len(self.store.commits()) + 1
         sources = run.sources.withColumn("run_no", F.lit(run_no))
         rejects = sources.where(F.col("status") != OK)

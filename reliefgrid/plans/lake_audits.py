@@ -58,7 +58,9 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
         join_null_safe(looking_ahead, others, [*delivery, "day", "file"])
         .where((one < other) | ((one > other) & (gap > 0)))
         .groupBy(F.least(one, other).alias("hash_a"), F.greatest(one, other).alias("hash_b"))
-        .agg(F.min(gap).alias("days_apart"), F.bool_or(F.col("file").isNotNull()).alias("same_file"))
+        .agg(
+            F.min(gap).alias("days_apart"), F.bool_or(F.col("file").isNotNull()).alias("same_file")
+        )
     )
 
 

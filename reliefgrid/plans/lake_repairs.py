@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgrid.functions import measures
-from reliefgrid.operators.geocoding import place_lookup
+from reliefgrid.operators.geocoding import Geocoder
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.plans.reviews import latest_entries
 from reliefgrid.settings import DEFAULTS, Settings
@@ -54,7 +54,7 @@ def backfill_codes(lake: Lake, gazetteer: DataFrame, settings: Settings = DEFAUL
     was_uncoded = F.col("old_mun_code").isNull()
     revised = was_uncoded & F.col("prov_code").isNotNull()
     codes = {code: F.when(revised, F.col(code)).otherwise(F.col(f"old_{code}")) for code in _CODES}
-    places = place_lookup(stored.where(was_uncoded), gazetteer, settings)
+    places = Geocoder(gazetteer, settings).codes_for(stored.where(was_uncoded))
     rows = places.join(stored).withColumns({"revised": revised, **codes})
     lake.revise(rows)
     changed = rows.where("revised").groupBy("province", "municipality_city", *_CODES)
@@ -94,5 +94,7 @@ def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFr
         F.when(F.col("won"), "kept").otherwise("removed").alias("copy"),
     )
     stored = write_table(judged, folder, "copy")
-    kept, removed = (stored.where(F.col("copy") == name).drop("copy") for name in ("kept", "removed"))
+    kept, removed = (
+        stored.where(F.col("copy") == name).drop("copy") for name in ("kept", "removed")
+    )
     return kept, removed.drop("removed")

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports
-from reliefgrid.operators.geocoding import place_lookup
+from reliefgrid.operators.geocoding import Geocoder
 from reliefgrid.operators.lookup import Lookup, join_null_safe
-from reliefgrid.operators.matching import item_lookup
+from reliefgrid.operators.matching import ActivityMatcher
 from reliefgrid.plans.consolidate import NO_DATA, OK, dated_facts
 from reliefgrid.schemas import FIVE_W, OPCEN, REQUEST_SCHEMA, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
@@ -63,7 +63,9 @@ class LinkService:
         requests = self.gazetteer.sparkSession.createDataFrame(request, REQUEST_SCHEMA)
         return self.serve(requests, folder).first()
 
-    def serve(self, requests: DataFrame, folder: str, run_time: datetime | None = None) -> DataFrame:
+    def serve(
+        self, requests: DataFrame, folder: str, run_time: datetime | None = None
+    ) -> DataFrame:
         """Write a report for each request that yields one, and return every request's outcome.
 
         Reports land in ``<folder>/<format>/<report name>.csv/request_id=<id>``. A request's
@@ -72,64 +74,71 @@ class LinkService:
         """
         default_mapping = checked_mapping(self.default_mapping, FIVE_W)
         gazetteer = checked_gazetteer(self.gazetteer)
-        spark, name = requests.sparkSession, report_name(run_time or datetime.now())
-
         uploads = MappingUploads(self.mapping_files)
-        targets = materialize(self._targets(_routed(requests, self.settings), uploads.verdicts()))
-        opened, scans = _open(targets, self.drive, self.settings)
-        asked = opened.where(F.col("read_as") != FAILED).select(
-            F.col("reading_id").alias("source_id"), "request_id", "output_format", "mapping_id"
-        )
-        facts, askers = side_by_side(
+        mappings = default_mapping.unionByName(uploads.rows(), allowMissingColumns=True)
+
+        spark, wants_5w = requests.sparkSession, F.col("output_format") == FIVE_W.name
+        (opened, facts), matcher, geocoder = side_by_side(
             spark,
-            lambda: materialize(dated_facts(scans, self.settings)),
-            lambda: Lookup.build(asked, "source_id"),
+            lambda: self._read(self._targets(requests, uploads.verdicts())),
+            lambda: ActivityMatcher(mappings, self.settings, within=["mapping_id"]),
+            lambda: Geocoder(gazetteer, self.settings),
         )
-
-        requested = askers.join(facts, "inner")
-        wants_5w = F.col("output_format") == FIVE_W.name
-        mappings = default_mapping.unionByName(uploads.rows(), allowMissingColumns=True)
         items, places = side_by_side(
             spark,
-            lambda: item_lookup(requested, mappings, self.settings, within=["mapping_id"]),
-            lambda: place_lookup(requested.where(wants_5w), gazetteer, self.settings),
+            lambda: matcher.items_for(facts),
+            lambda: geocoder.codes_for(facts.where(wants_5w)),
         )
 
-        delivered, key = reports.deliveries(requested, items), ["request_id"]
-        rows_5w = reports.report_5w(places.join(delivered.where(wants_5w)), self.settings, key)
-        rows_opcen = reports.report_opcen(delivered.where(~wants_5w), key)
+        name, key = report_name(run_time or datetime.now()), ["request_id"]
+        delivered = reports.deliveries(facts, items)
+        located = places.join(delivered.where(wants_5w))
 
         def publish(rows: DataFrame, report_format: ReportFormat) -> None:
             path = f"{folder}/{report_format.name}/{name}.csv"
             write_report(rows.hint("rebalance", *key), report_format, path, split_by=key)
 
-        return side_by_side(
+        outcomes, *_ = side_by_side(
             spark,
             lambda: write_table(_outcomes(opened, delivered), f"{folder}/{name}_requests"),
-            lambda: publish(rows_5w, FIVE_W),
-            lambda: publish(rows_opcen, OPCEN),
-        )[0]
+            lambda: publish(reports.report_5w(located, self.settings, key), FIVE_W),
+            lambda: publish(reports.report_opcen(delivered.where(~wants_5w), key), OPCEN),
+        )
+        return outcomes
 
-    def _targets(self, routed: DataFrame, verdicts: DataFrame) -> DataFrame:
+    def _targets(self, requests: DataFrame, verdicts: DataFrame) -> DataFrame:
         """Each request with each source it names, or once with the ``refusal`` that ends it."""
-        suits = F.when(F.col("output_format") == FIVE_W.name, F.col(usable_column(FIVE_W))).otherwise(
-            F.col(usable_column(OPCEN))
-        )
-        refusal = F.when(F.col("mapping_id").isNotNull() & ~suits.eqNullSafe(True), "bad_mapping").when(
-            F.col("link_key").isNull(), "invalid_link"
-        )
+        for_5w, for_opcen = (F.col(usable_column(form)) for form in (FIVE_W, OPCEN))
+        suits = F.when(F.col("output_format") == FIVE_W.name, for_5w).otherwise(for_opcen)
+        is_bad = F.col("mapping_id").isNotNull() & ~suits.eqNullSafe(True)
+        refusal = F.when(is_bad, "bad_mapping").when(F.col("link_key").isNull(), "invalid_link")
+        routed = _routed(requests, self.settings)
         checked = routed.join(verdicts, "mapping_id", "left").withColumn("refusal", refusal)
-        accepted = checked.where(F.col("refusal").isNull())
+        accepted = checked.where("refusal IS NULL")
+        sheets = links.linked_sheets(accepted, self.drive.listing)
         in_folders = links.folder_workbooks(accepted, self.drive.listing).withColumn(
             "refusal", F.when(F.col("source_id").isNull(), F.col("status"))
         )
-        return (
-            checked.where(F.col("refusal").isNotNull())
+        return materialize(
+            checked.where("refusal IS NOT NULL")
             .unionByName(in_folders, allowMissingColumns=True)
-            .unionByName(links.linked_sheets(accepted, self.drive.listing), allowMissingColumns=True)
+            .unionByName(sheets, allowMissingColumns=True)
             .select("request_id", "output_format", "mapping_id", "refusal", *_READING)
         )
 
+    def _read(self, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The opened targets, and every fact in them once for each request that asks for it."""
+        opened, scans = _open(targets, self.drive, self.settings)
+        asked = opened.where(F.col("read_as") != FAILED).select(
+            F.col("reading_id").alias("source_id"), "request_id", "output_format", "mapping_id"
+        )
+        facts, askers = side_by_side(
+            targets.sparkSession,
+            lambda: materialize(dated_facts(scans, self.settings)),
+            lambda: Lookup.build(asked, "source_id"),
+        )
+        return opened, askers.join(facts, "inner")
+
 
 def open_sheet_links(requests: DataFrame, drive: Drive, settings: Settings = DEFAULTS) -> DataFrame:
     """How each sheet link opens: as a hosted sheet, as a workbook, or not at all and why not."""
@@ -164,21 +173,26 @@ def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFra
 
     def with_attempt(readings: DataFrame, scan: Scan) -> DataFrame:
         found = scan.sources.select(
-            F.col("source_id").alias("found"), "error", F.col("data_rows").alias(f"{scan.kind}_rows")
+            F.col("source_id").alias("found"),
+            "error",
+            F.col("data_rows").alias(f"{scan.kind}_rows"),
         )
         error = F.when(F.col("found").isNull(), NOT_FOUND).otherwise(F.col("error"))
         tried = readings.join(found, F.col("reading_id") == F.col("found"), "left")
         return tried.withColumn(f"{scan.kind}_error", error).drop("found", "error")
 
     distinct = targets.select(*_READING).distinct()
-    readings = Lookup.build(distinct.withColumn("reading_id", F.monotonically_increasing_id()), "source_id")
+    numbered = distinct.withColumn("reading_id", F.monotonically_increasing_id())
+    readings = Lookup.build(numbered, "source_id")
     is_sheet_link, not_hosted = F.col("link_type") == "sheet", F.col("sheet_error").isNotNull()
     sheets = scan_sheets(by_reading(readings.join(drive.sheet_rows, "inner"), is_sheet_link))
     readings = Lookup.build(with_attempt(readings.table, sheets), "source_id")
     files = by_reading(readings.join(drive.workbook_files, "inner"), not_hosted)
     workbooks = scan_workbook_table(files, settings)
 
-    read_as = F.when(~not_hosted, sheets.kind).when(F.col("workbook_error").isNull(), workbooks.kind)
+    read_as = F.when(~not_hosted, sheets.kind).when(
+        F.col("workbook_error").isNull(), workbooks.kind
+    )
     outcomes = with_attempt(readings.table, workbooks).withColumns(
         {
             "read_as": read_as.otherwise(FAILED),

@@ -1,5 +1,7 @@
 """What the keeper of the activity mapping should fix, measured against the facts that use it."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from reliefgrid.operators import matching
 from reliefgrid.operators.ordering import with_rank
 from reliefgrid.operators.reports import deliveries
 from reliefgrid.settings import DEFAULTS, Settings
-from reliefgrid.workspace import materialize
 
 
 def name_usage(facts: DataFrame, *per: str) -> DataFrame:
@@ -26,9 +27,11 @@ def duplicate_mappings(
 
     A row is ``shadowed`` if an earlier one differs only in case or padding, and so always wins.
     """
-    matched = matching.match_activities(name_usage(facts), mapping, settings.activity_cutoff)
-    used = matched.groupBy(F.col("matched_name").alias("raw_item_name")).agg(
-        F.sum("facts").alias("facts")
+    usage, matcher = matching.store_and_index(name_usage(facts), mapping, settings)
+    used = (
+        matcher.match(usage)
+        .groupBy(F.col("matched_name").alias("raw_item_name"))
+        .agg(F.sum("facts").alias("facts"))
     )
     winners = matching.mapping_candidates(mapping).drop("map_ord")
     multiplied = F.coalesce(F.when(F.col("copies") > 1, F.col("facts")), F.lit(0))
@@ -49,9 +52,9 @@ def duplicate_mappings(
 
 def mapping_gaps(facts: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each mapping row with what it lacks, and the records, sources and spellings that use it."""
-    usage = materialize(name_usage(facts, "source_id"))
+    usage, matcher = matching.store_and_index(name_usage(facts, "source_id"), mapping, settings)
     used = (
-        matching.item_lookup(usage, mapping, settings)
+        matcher.items_for(usage)
         .join(usage, "inner")
         .groupBy("map_ord")
         .agg(
@@ -87,8 +90,11 @@ def unmapped_backlog(
             F.sum("item_count").alias("total_count"),
         )
     )
-    unmatched = unmatched_names(names, mapping, settings)
-    backlog = matching.match_activities(unmatched, mapping, hint_cutoff).select(
+    names, strict = matching.store_and_index(names, mapping, settings)
+    unmatched, lenient = matching.store_and_index(
+        strict.unmatched(names), mapping, replace(settings, activity_cutoff=hint_cutoff)
+    )
+    backlog = lenient.match(unmatched).select(
         F.col("raw_item_name").alias("item_name"),
         "facts",
         "sources",
@@ -99,27 +105,19 @@ def unmapped_backlog(
     return with_rank(backlog, [F.desc("facts"), "item_name"], "backlog_rank")
 
 
-def unmatched_names(names: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The rows of ``names`` whose ``raw_item_name`` matches nothing in the mapping."""
-    matched = matching.match_activities(names, mapping, settings.activity_cutoff)
-    return matched.where(F.col("map_ord").isNull()).select(*names.columns)
-
-
 def ambiguous_matches(
     facts: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The misspelled names that resemble several mapping names, with all of those, best first."""
-    names, index = matching.prepare_search(name_usage(facts), mapping, settings.activity_cutoff)
-    rivals = Window.partitionBy("probe")
-    is_ambiguous = (F.count("*").over(rivals) > 1) & ~F.bool_or(
-        F.col("probe") == F.col("candidate")
-    ).over(rivals)
+    rivals = Window.partitionBy("raw_item_name")
+    is_listed = F.bool_or(F.col("probe") == F.col("candidate")).over(rivals)
     rank = F.row_number().over(rivals.orderBy(F.desc("score"), "map_ord"))
     return (
-        index.matches(names)
-        .withColumns({"is_ambiguous": is_ambiguous, "candidate_rank": rank})
+        matching.ActivityMatcher(mapping, settings)
+        .candidates(name_usage(facts).drop("item_count"))
+        .withColumn("is_ambiguous", (F.count("*").over(rivals) > 1) & ~is_listed)
+        .withColumn("candidate_rank", rank)
         .where("is_ambiguous")
-        .join(names, "probe")
         .select("raw_item_name", "candidate", "map_ord", "score", "candidate_rank", "facts")
     )
 
@@ -132,8 +130,8 @@ def change_impact(
     mappings = old_mapping.withColumn("edition", F.lit("old")).unionByName(
         new_mapping.withColumn("edition", F.lit("new"))
     )
-    usage = materialize(name_usage(facts).withColumn("edition", F.explode(F.lit(editions))))
-    items = matching.item_lookup(usage, mappings, settings, within=["edition"])
+    usage = name_usage(facts).withColumn("edition", F.explode(F.lit(editions)))
+    usage, matcher = matching.store_and_index(usage, mappings, settings, within=["edition"])
     flagged = F.when(measures.is_flagged(F.col("validation_status")), F.col("facts")).otherwise(0)
     figures = {
         "match": (F.max, F.col("matched_name")),
@@ -146,4 +144,4 @@ def change_impact(
         for name, (aggregate, value) in figures.items()
         for edition in editions
     ]
-    return deliveries(usage, items).groupBy("raw_item_name").agg(*columns)
+    return deliveries(usage, matcher.items_for(usage)).groupBy("raw_item_name").agg(*columns)

@@ -9,8 +9,9 @@ from reliefgrid.functions.places import clean_place_name
 from reliefgrid.functions.similarity import SubsequenceRatio
 from reliefgrid.functions.text import squeeze
 from reliefgrid.operators.components import with_component
+from reliefgrid.operators.matching import store_and_index
 from reliefgrid.operators.similarity_join import NameIndex
-from reliefgrid.plans.mapping_audits import name_usage, unmatched_names
+from reliefgrid.plans.mapping_audits import name_usage
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.workspace import materialize
 
@@ -25,9 +26,9 @@ def cluster_spellings(
     """
     nodes = materialize(spellings.withColumn("node", F.monotonically_increasing_id()))
     candidates = nodes.select(*within, F.col(name).alias("candidate"), F.col("node").alias("other"))
-    links = NameIndex(candidates, SubsequenceRatio(cutoff), within).matches(
-        nodes.withColumn("probe", F.col(name)), keeping=["node"], only=F.col("other") < F.col("node")
-    )
+    probes = nodes.select(*within, F.col(name).alias("probe"), "node")
+    index = NameIndex(candidates, SubsequenceRatio(cutoff), within)
+    links = index.matches(probes, only=F.col("other") < F.col("node"))
     members = with_component(nodes, "node", links.select("node", "other"))
     clusters = members.groupBy("component").agg(
         F.min_by(name, F.struct(-F.col(weight), name)).alias("cluster_name"),
@@ -41,8 +42,9 @@ def activity_clusters(
     facts: DataFrame, mapping: DataFrame, settings: Settings = DEFAULTS, cutoff: float = 90.0
 ) -> DataFrame:
     """The activity names that the mapping lacks, grouped with their other spellings."""
+    usage, matcher = store_and_index(name_usage(facts), mapping, settings)
     names = (
-        unmatched_names(name_usage(facts), mapping, settings)
+        matcher.unmatched(usage)
         .groupBy(F.lower("raw_item_name").alias("item_name"))
         .agg(F.sum("facts").alias("facts"))
     )

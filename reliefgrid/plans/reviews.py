@@ -27,7 +27,7 @@ def latest_verdicts(reviews: DataFrame) -> DataFrame:
 
 
 def latest_entries(reviews: DataFrame) -> DataFrame:
-    """Each hash's latest hand-counted ``entered_beneficiaries`` above 0, and the review it is from."""
+    """Each hash's latest ``entered_beneficiaries`` above 0, and the review that it is from."""
     return (
         reviews.where(F.col("entered_beneficiaries") > 0)
         .groupBy("record_hash")
@@ -37,7 +37,7 @@ def latest_entries(reviews: DataFrame) -> DataFrame:
 
 
 def review_progress(lake: DataFrame, reviews: DataFrame) -> DataFrame:
-    """For each province and status, the lake rows that are accepted, rejected, waiting or disputed."""
+    """By province and status, the lake rows that are accepted, rejected, waiting or disputed."""
     group, verdict = ["prov_code", "validation_status"], F.col("verdict")
     outcomes = {
         "accepted": verdict == ACCEPTED,
@@ -45,7 +45,10 @@ def review_progress(lake: DataFrame, reviews: DataFrame) -> DataFrame:
         "pending": verdict.isNull(),
         "disputed": F.col("disputed"),
     }
-    counts = [F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name) for name, test in outcomes.items()]
+    counts = [
+        F.sum(F.when(test, F.col("count")).otherwise(0)).alias(name)
+        for name, test in outcomes.items()
+    ]
     return (
         lake.groupBy("record_hash", *group)
         .count()

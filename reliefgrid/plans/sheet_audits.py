@@ -7,12 +7,11 @@ from reliefgrid.functions import measures
 from reliefgrid.functions.headers import cell_address, describe_columns, most_statics_in
 from reliefgrid.functions.numbers import sum_or_zero, to_number, without_commas
 from reliefgrid.functions.places import clean_place_name
-from reliefgrid.functions.text import empty_to_null, squeeze, strip, strip_lower, strip_upper
+from reliefgrid.functions.text import empty_to_null, strip, strip_lower, strip_upper
 from reliefgrid.operators import reshape
 from reliefgrid.operators.geocoding import geocode
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
-from reliefgrid.workspace import materialize
 
 
 def dropped_count_cells(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -61,7 +60,7 @@ def detect_sheet_settings(
 
 
 def with_detected_settings(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Sheet rows with the tab and header row found for their source, which ``scan_sheets`` obeys."""
+    """Sheet rows with the tab and header row found for their source, for ``scan_sheets``."""
     detected = detect_sheet_settings(sheet_rows, settings).select(
         "source_id",
         F.coalesce("sheet_name", F.lit(settings.sheet_name)).alias("wanted_tab"),
@@ -117,7 +116,7 @@ def total_cell_audit(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 
 
 def place_spellings(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Every spelling of a province, municipality or barangay, with its cleaned form and its rows."""
+    """Every spelling of a province, municipality or barangay, with its clean form and its rows."""
     cleaned = clean_place_name("raw_name", settings.expand_saints)
     return (
         lines.unpivot([], ["province", "municipality", "barangay"], "field", "raw_name")
@@ -149,9 +148,11 @@ def unmatched_places(
         .otherwise("unknown_municipality")
     )
     return (
-        geocode(materialize(places), gazetteer, settings)
+        geocode(places, gazetteer, settings)
         .where(F.col("mun_code").isNull())
-        .select("province", "municipality", reason.alias("reason"), "prov_code", "row_count", "sources")
+        .select(
+            "province", "municipality", reason.alias("reason"), "prov_code", "row_count", "sources"
+        )
     )
 
 

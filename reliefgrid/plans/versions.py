@@ -5,13 +5,12 @@ from pyspark.sql import functions as F
 
 from reliefgrid.functions.numbers import sum_or_zero
 from reliefgrid.operators.lookup import Lookup
-from reliefgrid.operators.matching import item_lookup
+from reliefgrid.operators.matching import store_and_index
 from reliefgrid.operators.ordering import with_previous
 from reliefgrid.operators.reports import deliveries
 from reliefgrid.plans.mapping_audits import name_usage
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sources.links import HOSTED_SHEET_TYPE
-from reliefgrid.workspace import materialize
 
 # What makes two counts the same entry of a report, wherever their lines stand.
 _ENTRY = ("raw_item_name", "date_text", "province", "municipality", "barangay")
@@ -65,7 +64,9 @@ def outdated_sources(listing: DataFrame) -> DataFrame:
     """The ``source_id`` of each entry that is trashed or has a later, untrashed version."""
     report = ["parent_key", "file_name", "mime_type"]
     versions = listing.where(~F.col("trashed")).dropna(subset=report)
-    newest = versions.groupBy(*report).agg(F.max_by("source_id", F.struct(*_AGE)).alias("source_id"))
+    newest = versions.groupBy(*report).agg(
+        F.max_by("source_id", F.struct(*_AGE)).alias("source_id")
+    )
     replaced = versions.select("source_id").join(newest, "source_id", "anti")
     return replaced.union(listing.where("trashed").select("source_id"))
 
@@ -75,15 +76,16 @@ def latest_version_totals(
 ) -> DataFrame:
     """Totals per item from current sources only, beside what outdated ones would add."""
     outdated = outdated_sources(listing).withColumn("outdated", F.lit(True))
-    usage = materialize(
+    usage = (
         name_usage(facts, "source_id")
         .join(outdated, "source_id", "left")
         .groupBy("raw_item_name", F.col("outdated").isNull().alias("is_current"))
         .agg(F.sum("facts").alias("facts"), F.sum("item_count").alias("item_count"))
     )
+    usage, matcher = store_and_index(usage, mapping, settings)
     current = F.col("is_current")
     return (
-        deliveries(usage, item_lookup(usage, mapping, settings))
+        deliveries(usage, matcher.items_for(usage))
         .groupBy("materials_service", "unit")
         .agg(
             F.sum(F.when(current, F.col("facts")).otherwise(0)).alias("records"),

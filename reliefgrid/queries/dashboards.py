@@ -5,9 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from reliefgrid.operators.bloom import BloomFilter
 from reliefgrid.operators.uploads import prepare_records
 from reliefgrid.plans import dashboards, estimates
-from reliefgrid.plans.consolidate import consolidate
+from reliefgrid.queries.inputs import HostedSheets
 from reliefgrid.schemas import OPCEN
-from reliefgrid.sources.scans import scan_sheets
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import new_folder
 
@@ -45,9 +44,7 @@ def top_materials_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_operations_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Give each chapter's daily, seven-day and running quantities, straight from the sheets."""
-    tables = Tables(spark, folder)
-    scan = scan_sheets(tables["sheet_rows"])
-    run = consolidate([scan], tables["activity_mapping"], report_format=OPCEN)
+    run = HostedSheets(spark, folder).consolidated(OPCEN)
     return dashboards.daily_operations(run.report)
 
 
@@ -66,7 +63,9 @@ def approx_frequent_uncoded_places(spark: SparkSession, folder: str) -> DataFram
     return estimates.frequent_uncoded_places(Tables(spark, folder)["lake_records"])
 
 
-def approx_known_hash_screen(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def approx_known_hash_screen(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Store a small summary of the lake's hashes, and screen the waiting uploads against it."""
     tables, output = Tables(spark, folder), output or new_folder(spark, "known-hashes")
     known = BloomFilter.write(tables["lake_records"], "record_hash", output)

@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 
 from reliefgrid.operators import reports, reshape
-from reliefgrid.operators.matching import item_lookup
+from reliefgrid.operators.matching import store_and_index
+from reliefgrid.plans.consolidate import Consolidation, Consolidator
 from reliefgrid.plans.link_requests import Drive, LinkService
+from reliefgrid.schemas import FIVE_W, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.lake import Lake
-from reliefgrid.sources.scans import sheet_grid
+from reliefgrid.sources.scans import scan_sheets, sheet_grid
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import materialize, new_folder
+from reliefgrid.workspace import new_folder
 
 CELL = ("source_id", "row_no", "col_no")
 
@@ -31,8 +33,24 @@ class HostedSheets(Tables):
 
     def deliveries(self, *fields: str) -> DataFrame:
         """The facts with their mapping rows and measures, keeping only the named other fields."""
-        facts = materialize(self.facts().select(*CELL, "raw_item_name", "item_count", *fields))
-        return reports.deliveries(facts, item_lookup(facts, self["activity_mapping"]))
+        narrow = self.facts().select(*CELL, "raw_item_name", "item_count", *fields)
+        facts, matcher = store_and_index(narrow, self["activity_mapping"])
+        return reports.deliveries(facts, matcher.items_for(facts))
+
+    def consolidated(
+        self, report_format: ReportFormat, settings: Settings = DEFAULTS
+    ) -> Consolidation:
+        """The finished run, ready to be published."""
+        scan = scan_sheets(self["sheet_rows"], settings)
+        return consolidator(self, report_format, settings).run(scan)
+
+
+def consolidator(
+    tables: Tables, report_format: ReportFormat = FIVE_W, settings: Settings = DEFAULTS
+) -> Consolidator:
+    """A consolidator with the tables' default mapping and gazetteer."""
+    gazetteer = tables["admin_areas"] if report_format is FIVE_W else None
+    return Consolidator(tables["activity_mapping"], gazetteer, report_format, settings)
 
 
 def shared_drive(tables: Tables) -> Drive:

@@ -58,7 +58,9 @@ def lake_append_new(spark: SparkSession, folder: str, output: str | None = None)
     return uploads.totals_per_hash(lake.read("batch_id"), appended)
 
 
-def apply_manual_beneficiaries(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def apply_manual_beneficiaries(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
     """Merge hand-counted beneficiaries into the lake rows that lack them, and return those rows."""
     tables = Tables(spark, folder)
     lake = lake_from_tables(tables, output)

@@ -14,7 +14,8 @@ def match_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Match each activity name in the sheets to its most similar mapping name."""
     sheets = HostedSheets(spark, folder)
     names = sheets.facts().select("raw_item_name").distinct()
-    return matching.match_activities(names, sheets["activity_mapping"])
+    names, matcher = matching.store_and_index(names, sheets["activity_mapping"])
+    return matcher.match(names)
 
 
 def validate_mapping_files(spark: SparkSession, folder: str) -> DataFrame:

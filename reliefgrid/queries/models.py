@@ -24,7 +24,9 @@ def predict_activity_sector(spark: SparkSession, folder: str) -> DataFrame:
 def estimate_missing_beneficiaries(spark: SparkSession, folder: str) -> DataFrame:
     """Propose beneficiary figures where the lake has none, learned from hand-counted ones."""
     tables = Tables(spark, folder)
-    estimates = beneficiaries.estimate_beneficiaries(tables["lake_records"], tables["record_reviews"])
+    estimates = beneficiaries.estimate_beneficiaries(
+        tables["lake_records"], tables["record_reviews"]
+    )
     labels, model, baseline = beneficiaries.held_out_error(estimates)
     log.info("Median log error on %d test labels: %s (baseline: %s)", labels, model, baseline)
     return estimates.drop("baseline")
@@ -34,7 +36,8 @@ def predict_review_rejection(spark: SparkSession, folder: str) -> DataFrame:
     """Score how likely validators are to reject each record."""
     tables = Tables(spark, folder)
     risks = rejections.rejection_risks(tables["lake_records"], tables["record_reviews"])
-    log.info("Area under the ROC curve on %s test verdicts: %s", *rejections.held_out_ranking(risks))
+    verdicts, auc = rejections.held_out_ranking(risks)
+    log.info("Area under the ROC curve on %s test verdicts: %s", verdicts, auc)
     return risks
 
 

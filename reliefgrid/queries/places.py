@@ -6,7 +6,6 @@ from reliefgrid.operators import geocoding
 from reliefgrid.plans import name_clusters, sheet_audits
 from reliefgrid.queries.inputs import HostedSheets
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import materialize
 
 
 def clean_place_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,7 +22,7 @@ def score_province_candidates(spark: SparkSession, folder: str) -> DataFrame:
 def geocode_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Give every sheet row its region, its province code and its municipality code."""
     sheets = HostedSheets(spark, folder)
-    rows = materialize(sheets.lines().select("source_id", "row_no", "province", "municipality"))
+    rows = sheets.lines().select("source_id", "row_no", "province", "municipality")
     return geocoding.geocode(rows, sheets["admin_areas"])
 
 

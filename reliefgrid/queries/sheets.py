@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reliefgrid.operators import freeform_dates, reports, reshape
 from reliefgrid.plans import sheet_audits
-from reliefgrid.plans.consolidate import consolidate
 from reliefgrid.queries.inputs import CELL, HostedSheets
-from reliefgrid.sources.scans import scan_sheets
+from reliefgrid.schemas import FIVE_W
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import new_folder, write_table
 
@@ -37,7 +36,8 @@ def extract_activities(spark: SparkSession, folder: str) -> DataFrame:
 def delivery_measures(spark: SparkSession, folder: str) -> DataFrame:
     """Work out the beneficiaries, individuals and cost of every delivery."""
     measures = ("is_cash", "beneficiaries", "individuals", "activity_costing", "total_cost")
-    return HostedSheets(spark, folder).deliveries().select(*CELL, "map_ord", "item_count", *measures)
+    deliveries = HostedSheets(spark, folder).deliveries()
+    return deliveries.select(*CELL, "map_ord", "item_count", *measures)
 
 
 def validate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,5 @@ def review_queue(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def chapter_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Count each chapter's report rows that are flagged, undated or not geocoded."""
-    tables = Tables(spark, folder)
-    scan = scan_sheets(tables["sheet_rows"])
-    run = consolidate([scan], tables["activity_mapping"], tables["admin_areas"])
+    run = HostedSheets(spark, folder).consolidated(FIVE_W)
     return sheet_audits.chapter_quality(run.deliveries)

@@ -6,7 +6,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reliefgrid.schemas import ReportFormat
+from reliefgrid.functions.reuse import built_once
+from reliefgrid.schemas import ReportColumn, ReportFormat
 
 # Spark's defaults would trim padding and escape quotes with a backslash.
 _DIALECT = {
@@ -21,7 +22,7 @@ _ROWS_PER_PART = 1_000_000
 
 
 def write_csv(frame: DataFrame, path: str, split_by: Sequence[str] = ()) -> None:
-    """Write a new folder of CSV parts, each with headings. Nulls and empty text are empty fields."""
+    """Write a new folder of CSV parts, each with headings. Nulls are empty fields."""
     writer = frame.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_PART)
     writer.partitionBy(*split_by).csv(path)
 
@@ -36,24 +37,23 @@ def report_name(run_time: datetime) -> str:
     return f"DSR_Consolidated_{run_time:%Y%m%d_%H%M%S}"
 
 
-def _without_exponent(number: Column) -> Column:
-    """A double as exact text: '64000000.0' where Spark would write '6.4E7'."""
-    digits = number.try_cast("decimal(38,10)").cast("string")
-    large = F.when(F.abs(number) >= 1e7, F.regexp_replace(digits, r"(?<=[0-9])0{1,9}$", ""))
-    return F.coalesce(large, number.cast("string"))
+@built_once
+def _as_written(column: ReportColumn) -> Column:
+    """A column under its heading, without the 'T' in times and the exponent in large numbers."""
+    value = F.col(column.name)
+    text = value.cast("string")
+    if column.type == "double":
+        digits = value.try_cast("decimal(38,10)").cast("string")
+        large = F.when(F.abs(value) >= 1e7, F.regexp_replace(digits, r"(?<=[0-9])0{1,9}$", ""))
+        text = F.coalesce(large, text)
+    return text.alias(column.heading)
 
 
 def write_report(
     report: DataFrame, report_format: ReportFormat, path: str, split_by: Sequence[str] = ()
 ) -> None:
     """Write a report's own columns under their headings, one subfolder for each ``split_by``."""
-    columns = [
-        (_without_exponent(F.col(name)) if data_type == "double" else F.col(name)).alias(heading)
-        if data_type != "timestamp_ntz"
-        else F.col(name).cast("string").alias(heading)
-        for name, heading, data_type in report_format.columns
-    ]
-    write_csv(report.select(*columns, *split_by), path, split_by)
+    write_csv(report.select(*map(_as_written, report_format.columns), *split_by), path, split_by)
 
 
 def read_report(spark: SparkSession, report_format: ReportFormat, path: str) -> DataFrame:

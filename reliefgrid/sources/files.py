@@ -34,7 +34,7 @@ def _filled_files(spark: SparkSession, paths: str | Sequence[str], glob: str) ->
 
 
 def _left_out(files: DataFrame) -> DataFrame:
-    """Spark lists empty files but gives no row for them, though a failed upload must be reported."""
+    """The empty files, which Spark lists but skips, though a failed upload must be reported."""
     listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
     return (
         files.sparkSession.createDataFrame(listing)

@@ -10,8 +10,10 @@ from reliefgrid.sinks.csv_files import read_csv
 REQUIRED_COLUMNS = ("adm1_en", "adm2_new", "adm2_clean", "adm3_new", "adm3_clean")
 
 
-def checked_gazetteer(gazetteer: DataFrame) -> DataFrame:
+def checked_gazetteer(gazetteer: DataFrame | None) -> DataFrame:
     """Make sure that a table has the columns that geocoding needs."""
+    if gazetteer is None:
+        raise ValueError("Geocoding needs a gazetteer.")
     needed = ("gaz_ord", *REQUIRED_COLUMNS)
     if missing := [name for name in needed if name not in gazetteer.columns]:
         raise ValueError(f"The gazetteer lacks the columns {missing}.")

@@ -51,7 +51,9 @@ def checked_mapping(mapping: DataFrame, report_format: ReportFormat) -> DataFram
     """Make sure that a mapping table can feed a report, and add absent optional columns as null."""
     needed = ("map_ord", *report_format.mapping_fields)
     if missing := [name for name in needed if name not in mapping.columns]:
-        raise UnusableMapping(f"The {report_format.name} report needs the mapping columns {missing}.")
+        raise UnusableMapping(
+            f"The {report_format.name} report needs the mapping columns {missing}."
+        )
     absent = [name for name in MAPPING_HEADINGS if name not in mapping.columns]
     completed = mapping.withColumns(dict.fromkeys(absent, F.lit(None)))
     return completed.select("map_ord", *[F.col(name).cast("string") for name in MAPPING_HEADINGS])
@@ -68,10 +70,12 @@ class MappingUploads:
     def __init__(self, files: DataFrame):
         self._files = files
         uploads = files.select("mapping_id", "file_name", "file_bytes")
-        self._decoded = materialize(uploads.mapInArrow(_decode_uploads, from_arrow_schema(_DECODED)))
+        self._decoded = materialize(
+            uploads.mapInArrow(_decode_uploads, from_arrow_schema(_DECODED))
+        )
 
     def rows(self) -> DataFrame:
-        """The rows of all readable uploads in the default mapping's columns, in ``map_ord`` order."""
+        """The rows of all readable uploads in the default mapping's columns, by ``mapping_id``."""
 
         def cell_under(headings: tuple[str, ...]) -> Column:
             found = [F.nullif(F.array_position("headings", name), F.lit(0)) for name in headings]

@@ -75,7 +75,8 @@ class _Workbook:
             if _local_name(attribute) == "id"
         }
         self._from_1904 = any(
-            options.get("date1904") in ("1", "true") for options in book.iter(f"{self._ns}workbookPr")
+            options.get("date1904") in ("1", "true")
+            for options in book.iter(f"{self._ns}workbookPr")
         )
         self._strings = [self._text(item) for item in self._scan(parts.get("sharedStrings"), "si")]
         self._date_styles = self._find_date_styles(parts.get("styles"))

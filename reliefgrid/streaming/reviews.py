@@ -33,7 +33,9 @@ def follow_reviews(
         rows = sized.withColumn("lake_rows", F.zeroifnull("count")).drop("count")
         store.commit(label, review_status=rows)
 
-    latest = latest_review("verdict", "reviewer", "reviewed_at", counts=F.col("verdict").isNotNull())
+    latest = latest_review(
+        "verdict", "reviewer", "reviewed_at", counts=F.col("verdict").isNotNull()
+    )
     statuses = (
         reviews.dropDuplicates(["review_id"])
         .groupBy("record_hash")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from reliefgrid.sinks.store import KeyedTable, Store
+from reliefgrid.workspace import scratch_scope
 
 
 def watch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
@@ -37,7 +38,8 @@ def start(
             # The stream's own state is only saved when its output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
-            commit(batch, label)
+            with scratch_scope():
+                commit(batch, label)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

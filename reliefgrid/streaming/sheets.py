@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reliefgrid.functions.numbers import COMMA_HEADERS, cell_count, sum_or_zero, to_number, without_commas
+from reliefgrid.functions.numbers import (
+    COMMA_HEADERS,
+    cell_count,
+    sum_or_zero,
+    to_number,
+    without_commas,
+)
 from reliefgrid.operators import reshape
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
@@ -109,7 +115,9 @@ def follow_edits(
             .agg(
                 F.sum("edits").alias("edits"),
                 F.count_if(F.col("item_count") > 0).alias("facts"),
-                sum_or_zero(F.when(F.col("item_count") > 0, F.col("item_count"))).alias("total_count"),
+                sum_or_zero(F.when(F.col("item_count") > 0, F.col("item_count"))).alias(
+                    "total_count"
+                ),
             )
         )
         store.commit(label, cells=cells, edited_totals=totals)

@@ -9,7 +9,10 @@ from reliefgrid.streaming import runner
 
 
 def follow_workbooks(
-    folder: str, report: GrowingReport, catalog: DataFrame | None = None, interval: str | None = None
+    folder: str,
+    report: GrowingReport,
+    catalog: DataFrame | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Add each new workbook to a report, once. A faulty one goes to the report's rejects."""
     spark = report.store.spark

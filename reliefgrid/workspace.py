@@ -2,19 +2,25 @@
 
 Intermediate results are written there as Parquet instead of being cached. They then survive the
 loss of any executor, later steps read only the columns they need, and Spark knows their true size.
+These scratch tables are the only thing that the library ever deletes.
 """
 
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import Context, ContextVar, copy_context
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 _choosing_folder = threading.Lock()
+_scope: ContextVar[list[tuple[Any, Any]]] = ContextVar("scratch tables of the current scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,13 +47,30 @@ def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the entries that the library has made in a folder; none if it is missing."""
+    file_system, located = hadoop_path(spark, folder)
+    if not file_system.exists(located):
+        return []
+    # Fetched as one text, since going through the entries would call the JVM for each of them.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"/{re.escape(located.getName())}/([\w.=-]+)[,}}]", listing)
+
+
 def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, which is removed when the application ends."""
+    """Compute ``frame`` once into a new scratch table, and return that.
+
+    The table lasts to the end of the surrounding ``scratch_scope``, or else of the application.
+    """
     spark = read_with or frame.sparkSession
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
     file_system, located = hadoop_path(spark, folder)
-    file_system.deleteOnExit(located)
+    if (scope := _scope.get(None)) is None:
+        file_system.deleteOnExit(located)
+    else:
+        scope.append((file_system, located))
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -58,6 +81,24 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
     return materialize(frame.observe(observation, *named)), observation.get
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made within a block at its end, so long runs don't pile them up."""
+    made: list[tuple[Any, Any]] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for file_system, located in made:
+            file_system.delete(located, True)
+
+
+def lasting(build: Callable[[], Any]) -> Callable[[], Any]:
+    """Put off a step until it is needed, and then keep its result beyond any ``scratch_scope``."""
+    return cache(lambda: Context().run(build))
+
+
 def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new Parquet table and return it, read back. An existing path is an error."""
     frame.write.partitionBy(*partition_by).parquet(path)
@@ -65,13 +106,16 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
 
 
 def busy_task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that is heavy for its bytes, which Spark would give too few."""
+    """How many tasks to give work that Spark cannot size by its bytes, like decoding or scoring."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(partitions, spark.sparkContext.defaultParallelism)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent steps together, so that short jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
+            for step in steps
+        ]
+        return tuple(step.result() for step in running)

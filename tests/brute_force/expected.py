@@ -11,7 +11,9 @@ from tests.brute_force.steps import TAB, Mapping, World, components, group, pick
 from tests.workbooks import column_letters
 
 CELL = "source_id row_no col_no"
-STATUSES = ("For Validation", "Check Mapping", "Check Beneficiaries", "Check", "Check - Duplicate Mapping")
+STATUSES = (
+    "For Validation", "Check Mapping", "Check Beneficiaries", "Check", "Check - Duplicate Mapping"
+)
 
 
 def _distinct(rows: list[dict], names: str) -> int:
@@ -40,7 +42,9 @@ def consolidate_workbooks_opcen(world: World):
 
 def consolidate_with_repairs(world: World):
     facts = [fact for tab in world.tabs.values() for fact in tab.facts(repairs=True)]
-    return steps.report_5w(world.mapping.deliveries(facts, repairs=True), world.gazetteer, saints=True)
+    return steps.report_5w(
+        world.mapping.deliveries(facts, repairs=True), world.gazetteer, saints=True
+    )
 
 
 def _newest_upload(world: World) -> int | None:
@@ -78,12 +82,17 @@ def consolidate_to_lake(world: World):
     report = pick(union_reports(world), " ".join(FIVE_W.names))
     upload = [row | audit | {"record_hash": values.record_hash(row)} for row in report]
     replaced = {row["record_hash"] for row in upload}
-    return upload + [row for row in world.read("lake_records") if row["record_hash"] not in replaced]
+    return upload + [
+        row for row in world.read("lake_records") if row["record_hash"] not in replaced
+    ]
 
 
 def consolidate_restart(world: World):
     by_file = group(world.workbook_deliveries, "source_id")
-    runs = {f["source_id"]: 1 if f["received_at"].year < 2025 else 2 for f in world.read("workbook_files")}
+    runs = {
+        f["source_id"]: 1 if f["received_at"].year < 2025 else 2
+        for f in world.read("workbook_files")
+    }
     rows = [(i, run, len(by_file[i]), total(by_file[i], "total_cost")) for i, run in runs.items()]
     return table("source_id run_no records total_cost", rows)
 
@@ -91,7 +100,9 @@ def consolidate_restart(world: World):
 def preview_report(world: World):
     order = ("source_id", "col_no", "source_row_number", "map_ord")
     report = sorted(consolidate_sheets_5w(world), key=lambda row: [row[name] for name in order])
-    return [row | {"line_no": n, "total_records": len(report)} for n, row in enumerate(report[:20], 1)]
+    return [
+        row | {"line_no": n, "total_records": len(report)} for n, row in enumerate(report[:20], 1)
+    ]
 
 
 def _link(url: str | None) -> tuple[str, str | None]:
@@ -110,12 +121,15 @@ def _link(url: str | None) -> tuple[str, str | None]:
 
 
 def _tab_choice(request: dict) -> tuple[str, int]:
-    return TAB if request["sheet_name"] is None else request["sheet_name"], request["header_row"] or 9
+    name = request["sheet_name"]
+    return TAB if name is None else name, request["header_row"] or 9
 
 
 def _open_sheet_link(world: World, request: dict) -> tuple[dict, steps.Tab]:
     key = _link(request["url"])[1]
-    source_id = min((e["source_id"] for e in world.read("drive_files") if e["drive_key"] == key), default=None)
+    source_id = min(
+        (e["source_id"] for e in world.read("drive_files") if e["drive_key"] == key), default=None
+    )
     outcome = {"request_id": request["request_id"], "source_id": source_id, "workbook_error": None}
     for kind in ("sheet", "workbook"):
         outcome[f"{kind}_error"], tab = world.open(kind, source_id, *_tab_choice(request))
@@ -126,7 +140,11 @@ def _open_sheet_link(world: World, request: dict) -> tuple[dict, steps.Tab]:
 
 def scan_with_fallback(world: World):
     links = [(request, *_link(request["url"])) for request in world.read("run_requests")]
-    return [_open_sheet_link(world, request)[0] for request, kind, key in links if kind == "sheet" and key]
+    return [
+        _open_sheet_link(world, request)[0]
+        for request, kind, key in links
+        if kind == "sheet" and key
+    ]
 
 
 def serve_request(world: World, request: dict) -> tuple[str, int, list[dict]]:
@@ -139,7 +157,9 @@ def serve_request(world: World, request: dict) -> tuple[str, int, list[dict]]:
     if key is None:
         return "invalid_link", 0, []
     if kind == "folder":
-        listed = [e for e in world.read("drive_files") if e["parent_key"] == key and not e["trashed"]]
+        listed = [
+            e for e in world.read("drive_files") if e["parent_key"] == key and not e["trashed"]
+        ]
         ids = [e["source_id"] for e in listed if e["mime_type"].endswith(("ml.sheet", "ms-excel"))]
         tabs = [world.open("workbook", source_id, *_tab_choice(request))[1] for source_id in ids]
     else:
@@ -154,12 +174,17 @@ def serve_request(world: World, request: dict) -> tuple[str, int, list[dict]]:
 
 def consolidate_link_requests(world: World):
     served = [(request, *serve_request(world, request)) for request in world.read("run_requests")]
-    rows = [(r["request_id"], r["output_format"], status, n, len(rows)) for r, status, n, rows in served]
+    rows = [
+        (r["request_id"], r["output_format"], status, n, len(rows)) for r, status, n, rows in served
+    ]
     return table("request_id output_format status files records", rows)
 
 
 def scan_workbook_cells(world: World):
-    tabs = {f["source_id"]: files.workbook_tabs(f["file_bytes"]) or {} for f in world.read("workbook_files")}
+    tabs = {
+        f["source_id"]: files.workbook_tabs(f["file_bytes"]) or {}
+        for f in world.read("workbook_files")
+    }
     rows = [(i, *at, text) for i, book in tabs.items() for at, text in book.get(TAB, {}).items()]
     return table(f"{CELL} cell_text", rows)
 
@@ -169,12 +194,16 @@ def scan_mapping_files(world: World):
 
 
 def validate_mapping_files(world: World):
-    needed, rows = ["RawItemName", "Sector", "Activity", "Assistance? Materials/service", "COST"], []
+    needed, rows = [
+        "RawItemName", "Sector", "Activity", "Assistance? Materials/service", "COST"
+    ], []
     for upload in world.read("mapping_files"):
         headings, lines = files.read_mapping(upload)
         missing = [heading for heading in needed if heading not in (headings or [])]
         usable = (not missing, set(missing).isdisjoint(needed[:3]))
-        rows.append((upload["mapping_id"], headings is not None, len(lines), "|".join(missing), *usable))
+        rows.append(
+            (upload["mapping_id"], headings is not None, len(lines), "|".join(missing), *usable)
+        )
     return table("mapping_id readable mapping_rows missing_headings usable_5w usable_opcen", rows)
 
 
@@ -241,7 +270,9 @@ def validate_deliveries(world: World):
 def parse_activity_dates(world: World):
     rows = pick(world.lines, "source_id row_no date_text")
     dated = [(row, values.parse_date(row["date_text"])) for row in rows]
-    return [row | {"start_date": d, "month_name": d and values.MONTHS[d.month - 1]} for row, d in dated]
+    return [
+        row | {"start_date": d, "month_name": d and values.MONTHS[d.month - 1]} for row, d in dated
+    ]
 
 
 def clean_place_names(world: World):
@@ -273,7 +304,9 @@ def geocode_barangays(world: World):
     for village, records in group(world.read("lake_records"), "mun_code barangay").items():
         if None not in village:
             best = world.gazetteer.best(4, *village)
-            rows.append((*village, best["adm4_new"], best["adm4_clean"], best["score"], len(records)))
+            rows.append(
+                (*village, best["adm4_new"], best["adm4_clean"], best["score"], len(records))
+            )
     return table("mun_code barangay barangay_code matched_name score records", rows)
 
 
@@ -310,7 +343,9 @@ def flag_duplicate_mappings(world: World):
         name, copies = row["raw_item_name"], len(world.mapping.by_name[row["raw_item_name"]])
         flag = "DUPLICATE MAPPING" if copies > 1 else row["duplicate_flag"]
         shadowed = alike[name.strip().lower()][0]["raw_item_name"] != name
-        rows.append((row["map_ord"], name, copies, flag, shadowed, (copies > 1) * len(used[row["map_ord"]])))
+        rows.append(
+            (row["map_ord"], name, copies, flag, shadowed, (copies > 1) * len(used[row["map_ord"]]))
+        )
     return table("map_ord raw_item_name copies duplicate_flag shadowed multiplied_facts", rows)
 
 
@@ -337,18 +372,24 @@ def _unmatched_facts(world: World) -> dict[str, list[dict]]:
 
 
 def unmapped_activity_backlog(world: World):
-    ranked, rows = sorted(_unmatched_facts(world).items(), key=lambda item: (-len(item[1]), item[0])), []
+    ranked, rows = sorted(
+        _unmatched_facts(world).items(), key=lambda item: (-len(item[1]), item[0])
+    ), []
     for rank, (name, facts) in enumerate(ranked, 1):
         nearest, _, score = world.mapping.match(name, 0.6)
         usage = (len(facts), _distinct(facts, "source_id"), total(facts, "item_count"))
         rows.append((name, *usage, nearest, score, rank))
-    return table("item_name facts sources total_count nearest_name nearest_score backlog_rank", rows)
+    return table(
+        "item_name facts sources total_count nearest_name nearest_score backlog_rank", rows
+    )
 
 
 def ambiguous_activity_matches(world: World):
     rows = []
     for name, facts in group(world.facts, "raw_item_name").items():
-        rivals = group(world.mapping.ranking(name, 0.9), lambda m: m[1]["raw_item_name"].strip().lower())
+        rivals = group(
+            world.mapping.ranking(name, 0.9), lambda m: m[1]["raw_item_name"].strip().lower()
+        )
         if len(rivals) > 1 and name.strip().lower() not in rivals:
             for rank, (candidate, [(score, first), *_]) in enumerate(rivals.items(), 1):
                 rows.append((name, candidate, first["map_ord"], score, rank, len(facts)))
@@ -387,8 +428,13 @@ def dropped_count_cells(world: World):
 def detect_sheet_settings(world: World):
     rows = []
     for source_id, stored in group(world.read("sheet_rows"), "source_id").items():
-        counts = [len({c["static_name"] for c in steps.classify(r["cells"])} - {None}) for r in stored]
-        choices = [(-n, r["sheet_name"] != TAB, r["row_no"], r["sheet_name"]) for n, r in zip(counts, stored)]
+        counts = [
+            len({c["static_name"] for c in steps.classify(r["cells"])} - {None}) for r in stored
+        ]
+        choices = [
+            (-n, r["sheet_name"] != TAB, r["row_no"], r["sheet_name"])
+            for n, r in zip(counts, stored)
+        ]
         count, _, row_no, name = min(choices)
         winner = (name, row_no, -count) if -count >= 3 else (None, None, None)
         rows.append((source_id, *winner, winner[:2] == (TAB, 9)))
@@ -401,7 +447,9 @@ def template_drift(world: World):
     for layout, users in group(described, lambda d: "\n".join(c["header"] for c in d[1])).items():
         roles = group(users[0][1], "role")
         respelled = sum(c["header"] != c["static_name"] for c in roles["static"])
-        counts = (len(roles["activity"]), len(roles["dropped"]), 8 - len(roles["static"]), respelled)
+        counts = (
+            len(roles["activity"]), len(roles["dropped"]), 8 - len(roles["static"]), respelled
+        )
         rows.append((layout, len(users), min(source_id for source_id, _ in users), *counts))
     counted = "activity_columns dropped_columns missing_static respelled_static"
     return table(f"layout sources first_source_id {counted}", rows)
@@ -416,19 +464,30 @@ def total_cell_audit(world: World):
     for source_id, facts in group(world.facts, "source_id").items():
         kinds = group(facts, kind)
         if totals := total(kinds["row"] + kinds["column"], "item_count"):
-            detail, counts = total(kinds["detail"], "item_count"), (len(kinds["row"]), len(kinds["column"]))
+            detail, counts = total(kinds["detail"], "item_count"), (
+                len(kinds["row"]), len(kinds["column"])
+            )
             rows.append((source_id, *counts, totals, detail, totals / (totals + detail)))
-    return table("source_id row_total_facts column_total_facts total_count detail_count inflated_share", rows)
+    return table(
+        "source_id row_total_facts column_total_facts total_count detail_count inflated_share", rows
+    )
 
 
 def review_queue(world: World):
-    rows = [r | {"cell_ref": f"{column_letters(r['col_no'])}{r['row_no']}"} for r in _flagged(world.deliveries)]
-    return pick(rows, f"{CELL} map_ord file_name chapter cell_ref raw_item_name cell_text validation_status")
+    rows = [
+        r | {"cell_ref": f"{column_letters(r['col_no'])}{r['row_no']}"}
+        for r in _flagged(world.deliveries)
+    ]
+    return pick(
+        rows, f"{CELL} map_ord file_name chapter cell_ref raw_item_name cell_text validation_status"
+    )
 
 
 def chapter_quality_summary(world: World):
     rows = []
-    for chapter, records in group(world.deliveries, lambda d: steps.label(d["chapter"]) or None).items():
+    for chapter, records in group(
+        world.deliveries, lambda d: steps.label(d["chapter"]) or None
+    ).items():
         statuses = Counter(row["validation_status"] for row in records)
         report = steps.report_5w(records, world.gazetteer)
         gaps = [sum(row[name] is None for row in report) for name in ("start_date", "mun_code")]
@@ -467,7 +526,9 @@ def resubmission_diff(world: World):
 
     def entries(source_id: int) -> dict:
         key = "raw_item_name date_text province municipality barangay"
-        return {k: total(facts, "item_count") for k, facts in group(by_source[source_id], key).items()}
+        return {
+            k: total(facts, "item_count") for k, facts in group(by_source[source_id], key).items()
+        }
 
     for versions in _versions(world):
         ids = [v["source_id"] for v in versions if v["mime_type"] == "application/x-hosted-sheet"]
@@ -475,7 +536,9 @@ def resubmission_diff(world: World):
             old, new = entries(older), entries(newer)
             shared = old.keys() & new.keys()
             changed = sum(abs(old[key] - new[key]) > 1e-6 for key in shared)
-            counts = (len(new) - len(shared), len(old) - len(shared), changed, len(shared) - changed)
+            counts = (
+                len(new) - len(shared), len(old) - len(shared), changed, len(shared) - changed
+            )
             rows.append((newer, older, *counts))
     return table("source_id previous_source_id added removed changed unchanged", rows)
 
@@ -489,13 +552,21 @@ def latest_version_totals(world: World):
         new, old = by_age[False], by_age[True]
         current = (len(new), total(new, "item_count"), total(new, "total_cost"))
         rows.append((*item, *current, len(old), total(old, "item_count")))
-    return table("materials_service unit records item_count total_cost outdated_records outdated_count", rows)
+    return table(
+        "materials_service unit records item_count total_cost outdated_records outdated_count", rows
+    )
 
 
 def _clusters(weights: dict[str, int]) -> list[tuple]:
     members = components(weights, lambda a, b: values.ratio(a, b) >= 90)
     return [
-        (name, weights[name], min(names, key=lambda n: (-weights[n], n)), len(names), sum(map(weights.get, names)))
+        (
+            name,
+            weights[name],
+            min(names, key=lambda n: (-weights[n], n)),
+            len(names),
+            sum(map(weights.get, names)),
+        )
         for name, names in members.items()
     ]
 
@@ -506,10 +577,14 @@ def activity_name_clusters(world: World):
 
 
 def site_name_clusters(world: World):
-    villages = group(world.read("lake_records"), lambda r: (r["mun_code"], values.clean_place(r["barangay"])))
+    villages = group(
+        world.read("lake_records"), lambda r: (r["mun_code"], values.clean_place(r["barangay"]))
+    )
     rows = []
     for (mun_code, village), records in villages.items():
-        names = Counter(filter(None, (values.squeeze(r["place_name"] or "").lower() for r in records)))
+        names = Counter(
+            filter(None, (values.squeeze(r["place_name"] or "").lower() for r in records))
+        )
         if village and mun_code is not None:
             rows += [(mun_code, village, *cluster[:-1]) for cluster in _clusters(names)]
     return table("mun_code village site_name records canonical_name spellings", rows)
@@ -529,7 +604,9 @@ def families_of(lines: dict[int, set]) -> list[dict]:
 def copied_sheet_families(world: World):
     lines = {}
     for source_id, tabs in world.sources["sheet"].items():
-        filled = [tuple(filter(None, r["cells"] or [])) for r in tabs.get(TAB, []) if r["row_no"] > 9]
+        filled = [
+            tuple(filter(None, r["cells"] or [])) for r in tabs.get(TAB, []) if r["row_no"] > 9
+        ]
         lines[source_id] = {line for line in filled if len(line) >= 5}
     return families_of(lines)
 
@@ -545,13 +622,26 @@ def stream_sheet_rows(world: World):
 def stream_cell_edits(world: World):
     edits = sorted(world.read("cell_edits"), key=lambda edit: (edit["edited_at"], edit["edit_id"]))
     rows = []
-    for (source_id, col_no), changes in group([e for e in edits if e["row_no"] > 9], "source_id col_no").items():
+    for (source_id, col_no), changes in group(
+        [e for e in edits if e["row_no"] > 9], "source_id col_no"
+    ).items():
         tab = world.tabs.get(source_id, steps.Tab([]))
         if (header := tab.activities.get(col_no)) is not None:
             texts = {line["row_no"]: line["cells"].get(col_no) for line in tab.lines}
             texts |= {edit["row_no"]: edit["new_text"] for edit in changes}
-            counts = [n for text in texts.values() if (n := steps.read_count(text, header) or 0) > 0]
-            rows.append((source_id, col_no, header, _distinct(changes, "edit_id"), len(counts), sum(counts, 0.0)))
+            counts = [
+                n for text in texts.values() if (n := steps.read_count(text, header) or 0) > 0
+            ]
+            rows.append(
+                (
+                    source_id,
+                    col_no,
+                    header,
+                    _distinct(changes, "edit_id"),
+                    len(counts),
+                    sum(counts, 0.0),
+                )
+            )
     return table("source_id col_no raw_item_name edits facts total_count", rows)
 
 
@@ -564,26 +654,36 @@ def near_duplicate_deliveries(world: World):
         return row["mun_code"], village, row["materials_service"], row["item_count"]
 
     suspects = []
-    for key, rows in group([r for r in world.read("lake_records") if r["start_date"]], delivery).items():
+    for key, rows in group(
+        [r for r in world.read("lake_records") if r["start_date"]], delivery
+    ).items():
         for a, b in permutations(rows if None not in key else [], 2):
             days = abs((a["start_date"].date() - b["start_date"].date()).days)
             if a["record_hash"] < b["record_hash"] and days <= 2:
-                same_file = a["source_filename"] is not None and a["source_filename"] == b["source_filename"]
+                same_file = a["source_filename"] == b["source_filename"] is not None
                 suspects.append((a["record_hash"], b["record_hash"], days, same_file))
     pairs = group(suspects, lambda suspect: suspect[:2])
-    rows = [(*pair, min(s[2] for s in seen), any(s[3] for s in seen)) for pair, seen in pairs.items()]
+    rows = [
+        (*pair, min(s[2] for s in seen), any(s[3] for s in seen)) for pair, seen in pairs.items()
+    ]
     return table("hash_a hash_b days_apart same_file", rows)
 
 
 def people_reached(world: World):
     usable = [
-        row | {"month": f"{row['start_date']:%Y-%m}", "village": values.clean_place(row["barangay"])}
+        row | {
+            "month": f"{row['start_date']:%Y-%m}", "village": values.clean_place(row["barangay"])
+        }
         for row in world.read("lake_records")
         if row["start_date"] and row["mun_code"] is not None and (row["individuals"] or 0) > 0
     ]
     rows = []
     for area_month, records in group(usable, "mun_code month").items():
-        items = [group(village, "materials_service") for village in group(records, "village").values()]
-        reach = sum(max(total(item, "individuals") for item in village.values()) for village in items)
+        items = [
+            group(village, "materials_service") for village in group(records, "village").values()
+        ]
+        reach = sum(
+            max(total(item, "individuals") for item in village.values()) for village in items
+        )
         rows.append((*area_month, len(items), reach, total(records, "individuals")))
     return table("mun_code activity_month villages people_reached gross_individuals", rows)

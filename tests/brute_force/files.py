@@ -67,7 +67,9 @@ def workbook_tabs(content: bytes | None) -> dict[str, dict[tuple[int, int], str]
 
     targets = pairs("_rels/workbook.xml.rels", "Relationship", "Id", "Target")
     return {
-        name: {position(cell): cell_text(cell) for cell in find(targets[link], "c") if cell_text(cell)}
+        name: {
+            position(cell): cell_text(cell) for cell in find(targets[link], "c") if cell_text(cell)
+        }
         for name, link in pairs("workbook.xml", "sheet", "name", "r:id").items()
     }
 

@@ -79,7 +79,9 @@ class Tab:
         header = [row for row in rows if row["row_no"] == header_row]
         self.has_header = bool(header)
         self.columns = classify(header[0]["cells"]) if header else []
-        self.activities = {c["col_no"]: c["header"] for c in self.columns if c["role"] == "activity"}
+        self.activities = {
+            c["col_no"]: c["header"] for c in self.columns if c["role"] == "activity"
+        }
         self.data = [row for row in rows if header and row["row_no"] > header_row]
         self.data_rows = max((row["row_no"] for row in rows), default=0) - header_row
 
@@ -146,7 +148,9 @@ def label(text: str | None) -> str:
 
 
 def is_unmapped(row: dict) -> bool:
-    return label(row["sector"]) in ("", "NEEDS MAPPING") or label(row["activity"]) == "NEEDS MAPPING"
+    return label(row["sector"]) in ("", "NEEDS MAPPING") or label(
+        row["activity"]
+    ) == "NEEDS MAPPING"
 
 
 def measure(row: dict, repairs: bool) -> dict:
@@ -155,6 +159,7 @@ def measure(row: dict, repairs: bool) -> dict:
     cash, unmapped = label(row["unit"]) in ("PESOS", "PHP", "CASH", "PESO"), is_unmapped(row)
     units = row["item_count"] / quantity if quantity and not cash else None
     statuses = [["For Validation", "Check Beneficiaries"], ["Check Mapping", "Check"]]
+    status = statuses[unmapped][units is None]
     flagged = row["duplicate_flag"] == "DUPLICATE MAPPING"
     start = values.parse_date(row["date_text"])
     return row | {
@@ -166,7 +171,7 @@ def measure(row: dict, repairs: bool) -> dict:
         "total_cost": row["item_count"] * (cost or 0.0),
         "materials_service": row["raw_item_name" if unmapped else "materials"],
         "intervention_type": row["activity" if label(row["sector"]) else "raw_item_name"],
-        "validation_status": "Check - Duplicate Mapping" if flagged else statuses[unmapped][units is None],
+        "validation_status": "Check - Duplicate Mapping" if flagged else status,
         "start_date": start,
         "month_name": start and values.MONTHS[start.month - 1],
     }
@@ -177,7 +182,9 @@ class Gazetteer:
 
     def __init__(self, rows: list[dict]):
         self.rows = sorted(rows, key=lambda row: row["gaz_ord"])
-        self.children = {2: {"": self.rows}} | {n: group(self.rows, f"adm{n - 1}_new") for n in (3, 4)}
+        self.children = {2: {"": self.rows}} | {
+            n: group(self.rows, f"adm{n - 1}_new") for n in (3, 4)
+        }
         self.ranking = cache(self._ranking)
 
     def _ranking(self, level: int, parent: str | None, name: str) -> list[tuple[float, dict]]:
@@ -194,7 +201,11 @@ class Gazetteer:
     def codes(self, province: str | None, municipality: str | None, saints: bool = False) -> dict:
         found = self.best(2, "", province, saints)
         town = self.best(3, found["adm2_new"], municipality, saints)
-        return {"region_name": found["adm1_en"], "prov_code": found["adm2_new"], "mun_code": town["adm3_new"]}
+        return {
+            "region_name": found["adm1_en"],
+            "prov_code": found["adm2_new"],
+            "mun_code": town["adm3_new"],
+        }
 
 
 def report_5w(deliveries: list[dict], gazetteer: Gazetteer, saints: bool = False) -> list[dict]:
@@ -207,7 +218,10 @@ def report_5w(deliveries: list[dict], gazetteer: Gazetteer, saints: bool = False
         "source_filename": "file_name",
         "source_row_number": "row_no",
     }
-    rows = (d | constants | gazetteer.codes(d["province"], d["municipality"], saints) for d in deliveries)
+    rows = (
+        d | constants | gazetteer.codes(d["province"], d["municipality"], saints)
+        for d in deliveries
+    )
     names = [*FIVE_W.names, "source_id", "col_no", "map_ord"]
     return [{name: row.get(sources.get(name, name)) for name in names} for row in rows]
 
@@ -240,7 +254,9 @@ class World:
 
     @cached_property
     def uploads(self) -> dict[int, Mapping]:
-        return {u["mapping_id"]: Mapping(files.read_mapping(u)[1]) for u in self.read("mapping_files")}
+        return {
+            u["mapping_id"]: Mapping(files.read_mapping(u)[1]) for u in self.read("mapping_files")
+        }
 
     @cached_property
     def sources(self) -> dict[str, dict]:
@@ -250,10 +266,15 @@ class World:
         for file in self.read("workbook_files"):
             tabs = files.workbook_tabs(file["file_bytes"])
             workbooks[file["source_id"]] = tabs and {
-                name: [file | {"row_no": n, "cells": row} for n, row in files.as_rows(cells).items()]
+                name: [
+                    file | {"row_no": n, "cells": row} for n, row in files.as_rows(cells).items()
+                ]
                 for name, cells in tabs.items()
             }
-        return {"sheet": {i: group(rows, "sheet_name") for i, rows in hosted.items()}, "workbook": workbooks}
+        return {
+            "sheet": {i: group(rows, "sheet_name") for i, rows in hosted.items()},
+            "workbook": workbooks,
+        }
 
     def open(self, kind: str, source_id: int | None, name: str = TAB, header_row: int = 9) -> tuple:
         """The error in opening a source, if any, and its tab."""

@@ -41,7 +41,9 @@ def parse_date(text: str | None) -> datetime | None:
             year = int(match["y"]) + (2000 if len(match["y"]) == 2 else 0)
             clock = (match.groupdict().get("time") or "0").split(":")
             try:
-                return datetime(year, *map(int, [names.get(match["m"], match["m"]), match["d"], *clock]))
+                return datetime(
+                    year, *map(int, [names.get(match["m"], match["m"]), match["d"], *clock])
+                )
             except ValueError:
                 continue
     return None

@@ -28,8 +28,11 @@ SCHEMAS = {
     "drive_files": schemas.DRIVE_FILE_SCHEMA,
     "run_requests": f"{schemas.REQUEST_SCHEMA}, requested_by string, requested_at timestamp_ntz",
     "cell_edits": schemas.CELL_EDIT_SCHEMA,
-    "activity_mapping": "map_ord bigint, " + ", ".join(f"{name} string" for name in MAPPING_HEADINGS),
-    "mapping_files": "mapping_id bigint, file_name string, uploaded_at timestamp_ntz, file_bytes binary",
+    "activity_mapping": "map_ord bigint, " + ", ".join(
+        f"{name} string" for name in MAPPING_HEADINGS
+    ),
+    "mapping_files": "mapping_id bigint, file_name string, uploaded_at timestamp_ntz, "
+    "file_bytes binary",
     "admin_areas": "gaz_ord bigint, adm1_en string, adm2_new string, adm2_clean string, "
     "adm3_new string, adm3_clean string, adm4_new string, adm4_clean string",
     "report_batches": schemas.REPORT_BATCH_SCHEMA,
@@ -59,23 +62,33 @@ ITEMS = options(
 )
 UNLISTED = options("Solar Lamps|Shelter Kit C|Pet Feed| total |COST|Quantity|Count||  |Province")
 COUNTS = options(
-    f"1|2|7|12|30|2.5|8000|0|0.0|-0|-3|-1,5|1,200|3,5|+7|007|12.|.5|1e2|1E-2|1e999|1e-999| 4 |{NBSP}5|"
-    "6\n|5d|NaN|inf|0x1p3|1_0|１２|12 packs|n/a|#REF!|-| - |.|,|| "
+    "1|2|7|12|30|2.5|8000|0|0.0|-0|-3|-1,5|1,200|3,5|+7|007|12.|.5|1e2|1E-2|1e999|1e-999|"
+    f" 4 |{NBSP}5|6\n|5d|NaN|inf|0x1p3|1_0|１２|12 packs|n/a|#REF!|-| - |.|,|| "
 )
 DATES = options(
     "11/05/2025|11/6/2025|11/12/2025|3/4/25|25/12/2024|02/30/2025|2/29/2024|2025-03-09 02:30:00|"
-    f"2025-11-02 01:30:00|2025-01-31|2025-1-5|2025-01-31 24:00:00|1582-10-10|0000-01-01|{NBSP}1/2/2024 |"
-    "MARCH 4, 2025|sep 30, 2025|Sept 3, 2025|May 1, 2025|13/13/13|001/2/2024|45611|2025|Nov 3-5|soon|N/A|"
+    "2025-11-02 01:30:00|2025-01-31|2025-1-5|2025-01-31 24:00:00|1582-10-10|0000-01-01|"
+    f"{NBSP}1/2/2024 |MARCH 4, 2025|sep 30, 2025|Sept 3, 2025|May 1, 2025|13/13/13|"
+    "001/2/2024|45611|2025|Nov 3-5|soon|N/A|"
 )
 PROVINCES = options("cebu|batangas|davao del norte|davao del sur|las pinas|north-strasse|o|sur sur")
 TOWNS = options("bogo|lipa|santo tomas|santa rosa|san jose|zone 2east|lapulapu|a|poblacion 13")
 DRESSINGS = (
     *["{}"] * 5,
-    *f"City of {{}}|{{}} (x) y (z)\n(|Brgy.{{}}|{{}} II II III|{NBSP}{{}} |Province of {{}}, Region IV-A".split("|"),
+    "City of {}",
+    "{} (x) y (z)\n(",
+    "Brgy.{}",
+    "{} II II III",
+    NBSP + "{} ",
+    "Province of {}, Region IV-A",
+)
+ODD_PLACES = options(
+    "Sta. Rosa|St. Jose|West. Jose|Davao|sur del Davao|Las Piñas|North Straße|City|None|"
 )
-ODD_PLACES = options("Sta. Rosa|St. Jose|West. Jose|Davao|sur del Davao|Las Piñas|North Straße|City|None|")
 SITES = options(f"Central School|central{NBSP} school|Central Schools|Covered Court|Gym| |")
-REMARKS = options('first wave|"quoted", with comma|two\nlines|a\r\nb|D:\\new\\| padded |#1 🌊||' + "long " * 4000)
+REMARKS = options(
+    'first wave|"quoted", with comma|two\nlines|a\r\nb|D:\\new\\| padded |#1 🌊||' + "long " * 4000
+)
 UNITS = options("pack|kit|kit| Pesos |php|")
 SECTORS = options("Food|Food|WASH|Shelter|food| needs mapping| |")
 NUMBERS = options("1|1|2|5|450|0.5|0|-2|1,250.00|varies|")
@@ -97,7 +110,9 @@ class Maker(random.Random):
         return name and self.choice(DRESSINGS).format(name.title())
 
     def moment(self) -> datetime:
-        return datetime(2024, 11, 3, 1, 30) + timedelta(days=self.choice([0, 1, 2, 30, 126, 127, 300]))
+        return datetime(2024, 11, 3, 1, 30) + timedelta(
+            days=self.choice([0, 1, 2, 30, 126, 127, 300])
+        )
 
     def tabs(self, longest: int) -> dict[str, dict]:
         static = {
@@ -110,14 +125,18 @@ class Maker(random.Random):
             "donor": lambda: self.choice(options("Donor A|NULL|TOTAL")),
             "comments": lambda: self.choice(REMARKS),
         }
-        columns = [(self.typo(STATIC_COLUMNS[f], 0.2), v) for f, v in static.items() if self.random() < 0.9]
+        columns = [
+            (self.typo(STATIC_COLUMNS[f], 0.2), v) for f, v in static.items() if self.random() < 0.9
+        ]
         names = self.choices(ITEMS + UNLISTED, k=self.choice([0, 6, 12, 25]))
         columns += [(self.typo(name), lambda: self.choice(COUNTS)) for name in names]
         if self.random() < 0.3:
             self.shuffle(columns)
         header_row = self.choice([9] * 8 + [1, 7, 10])
         rows = {1: ["Relief record"], header_row: [name for name, _ in columns]}
-        for row_no in self.sample([*range(header_row + 1, 30), 5000, longest], self.choice([0, 3, 9, 14])):
+        for row_no in self.sample(
+            [*range(header_row + 1, 30), 5000, longest], self.choice([0, 3, 9, 14])
+        ):
             cells = [value() for _, value in columns]
             oddities = [None, [], cells[:5], [*cells, "3"], [" Total", *cells[1:]]]
             rows[row_no] = cells if self.random() < 0.75 else self.choice(oddities)
@@ -129,8 +148,12 @@ class Maker(random.Random):
     def sheet_rows(self) -> list[tuple]:
         sheets = {source_id: self.tabs(longest=10**12) for source_id in range(1, 31)}
         for source_id in range(31, 46):
-            mixed = self.choice(list(sheets.values())).get(TAB, {}) | sheets[source_id - 9].get(TAB, {})
-            sheets[source_id] = {TAB: {n: cells for n, cells in mixed.items() if self.random() < 0.8}}
+            mixed = self.choice(
+                list(sheets.values())
+            ).get(TAB, {}) | sheets[source_id - 9].get(TAB, {})
+            sheets[source_id] = {
+                TAB: {n: cells for n, cells in mixed.items() if self.random() < 0.8}
+            }
         return [
             (source_id, self.choice([f"report {source_id}"] * 9 + [None]), name, row_no, cells)
             for source_id, tabs in sheets.items()
@@ -139,11 +162,16 @@ class Maker(random.Random):
         ]
 
     def workbook_files(self) -> list[tuple]:
-        books = [{n: sheet_xml(rows) for n, rows in self.tabs(longest=9000).items()} for _ in range(14)]
+        books = [
+            {n: sheet_xml(rows) for n, rows in self.tabs(longest=9000).items()} for _ in range(14)
+        ]
         contents = [workbook(tabs) for tabs in [*books, {TAB: ""}]]
         contents += [None, b"", b"a,b\n1,2\n", contents[0][:300]]
         names = options("report.xlsx|report.xlsx|_a/b:c%20#.xlsx|" + "n" * 300)
-        return [(n, self.choice(names), self.moment(), content) for n, content in enumerate(contents, 42)]
+        return [
+            (n, self.choice(names), self.moment(), content)
+            for n, content in enumerate(contents, 42)
+        ]
 
     def drive_files(self) -> list[tuple]:
         kinds = [HOSTED_SHEET_TYPE] * 42 + self.choices(WORKBOOK_TYPES, k=21) + ["text/plain"] * 2
@@ -153,13 +181,24 @@ class Maker(random.Random):
         folders += [(n, n + 1) for n in range(20, 39)] + [(0, 20), (50, 50), (51, 52), (52, 51)]
         entries += [(f"f{key}", f"f{parent}", FOLDER_TYPE) for key, parent in folders]
         return [
-            (n, key, parent, self.choice(options("a|a|a|A")), kind, self.random() < 0.08, self.moment())
+            (
+                n,
+                key,
+                parent,
+                self.choice(options("a|a|a|A")),
+                kind,
+                self.random() < 0.08,
+                self.moment(),
+            )
             for n, (key, parent, kind) in enumerate(entries, 2)
         ]
 
     def run_requests(self) -> list[tuple]:
-        folder, sheet = "drive.example.com/drive/folders/", "https://docs.example.com/spreadsheets/d/"
-        odd = options(f"{folder}|{folder}?id=f1|{sheet}|{sheet.upper()}k3|{sheet}k3 {folder}f2|{sheet}f1|")
+        folder = "drive.example.com/drive/folders/"
+        sheet = "https://docs.example.com/spreadsheets/d/"
+        odd = options(
+            f"{folder}|{folder}?id=f1|{sheet}|{sheet.upper()}k3|{sheet}k3 {folder}f2|{sheet}f1|"
+        )
         urls = odd + [f" {folder}f{self.randrange(7)}?usp=x" for _ in range(15)]
         urls += [f"{sheet}k{self.randrange(70)}/edit" for _ in range(60)]
         return [
@@ -177,13 +216,19 @@ class Maker(random.Random):
         ]
 
     def cell_edits(self) -> list[tuple]:
-        cells = [(self.randrange(12), self.randrange(8, 16), self.randrange(20)) for _ in range(150)]
+        cells = [
+            (self.randrange(12), self.randrange(8, 16), self.randrange(20)) for _ in range(150)
+        ]
         edits = [(n, *self.choice(cells), self.choice(COUNTS), self.moment()) for n in range(300)]
         return edits + edits[::7]
 
     def mapping_rows(self) -> list[list]:
-        activities, flags = options("Feeding|Repair|Repair|NEEDS MAPPING"), [None] * 8 + ["DUPLICATE MAPPING"]
-        pools = (SECTORS, SECTORS, activities, ITEMS, UNITS, NUMBERS, NUMBERS, NUMBERS, SITES, flags)
+        activities, flags = options("Feeding|Repair|Repair|NEEDS MAPPING"), [None] * 8 + [
+            "DUPLICATE MAPPING"
+        ]
+        pools = (
+            SECTORS, SECTORS, activities, ITEMS, UNITS, NUMBERS, NUMBERS, NUMBERS, SITES, flags
+        )
         return [[name, *map(self.choice, pools)] for name in self.sample(ITEMS, len(ITEMS))]
 
     def activity_mapping(self) -> list[tuple]:
@@ -191,9 +236,18 @@ class Maker(random.Random):
 
     def mapping_files(self) -> list[tuple]:
         def table(**renamed: str) -> list[list]:
-            headings = [renamed.get(name, spellings[0]) for name, spellings in MAPPING_HEADINGS.items()]
+            headings = [
+                renamed.get(name, spellings[0]) for name, spellings in MAPPING_HEADINGS.items()
+            ]
             extra = [*[None] * len(headings), "only a note"]
-            return [[*headings, "Sector", "Sub-Sector"], *self.mapping_rows(), [], ["", ""], extra, ["a\r\nb"]]
+            return [
+                [*headings, "Sector", "Sub-Sector"],
+                *self.mapping_rows(),
+                [],
+                ["", ""],
+                extra,
+                ["a\r\nb"],
+            ]
 
         def as_csv(rows: list[list]) -> bytes:
             text = io.StringIO()
@@ -221,12 +275,17 @@ class Maker(random.Random):
             for v, village in enumerate(self.choices(TOWNS, k=4))
         ]
         self.shuffle(rows)
-        return [(n, *[None if self.random() < 0.03 else v for v in row]) for n, row in enumerate(rows, 1)]
+        return [
+            (n, *[None if self.random() < 0.03 else v for v in row])
+            for n, row in enumerate(rows, 1)
+        ]
 
     def delivery(self) -> dict:
         province = self.choice(["00", "00", "01", None])
         return {
-            "start_date": self.choice([None, datetime(2025, 3, 9, 2, 30, 0, 500), *[self.moment()] * 8]),
+            "start_date": self.choice(
+                [None, datetime(2025, 3, 9, 2, 30, 0, 500), *[self.moment()] * 8]
+            ),
             "region_name": self.choice(options("Region 0|Region 1")),
             "province": self.place(PROVINCES),
             "prov_code": province,
@@ -234,7 +293,9 @@ class Maker(random.Random):
             "mun_code": province and self.choice([f"{province}0"] * 4 + [f"{province}1", None]),
             "barangay": self.place(TOWNS[:2]),
             "activity": self.choice(options("Feeding|")),
-            "materials_service": self.choice(options("Rice|Rice|Rice|Rice|Cash|Cash|rice|Étoffe|Tea|")),
+            "materials_service": self.choice(
+                options("Rice|Rice|Rice|Rice|Cash|Cash|rice|Étoffe|Tea|")
+            ),
             "item_count": self.choice([10.0] * 6 + [1.0000005, 2.5e-7, 4.0, 100.0, 64e6]),
         }
 
@@ -256,16 +317,33 @@ class Maker(random.Random):
 
     def lake_tables(self) -> dict[str, list[tuple]]:
         deliveries = [self.delivery() for _ in range(100)]
-        deliveries += [d | {"start_date": self.moment()} for d in self.choices(deliveries[:15], k=60)]
+        deliveries += [
+            d | {"start_date": self.moment()} for d in self.choices(deliveries[:15], k=60)
+        ]
         stored = [self.report_row(delivery) for delivery in self.choices(deliveries[:130], k=300)]
-        lake = [(record_hash(r), *r.values(), self.moment(), "a", "old", self.moment()) for r in stored]
+        lake = [
+            (record_hash(r), *r.values(), self.moment(), "a", "old", self.moment()) for r in stored
+        ]
         batches = [
-            (self.randrange(3), self.moment(), self.choice(options("b|")), *self.report_row(d).values())
+            (
+                self.randrange(3),
+                self.moment(),
+                self.choice(options("b|")),
+                *self.report_row(d).values(),
+            )
             for d in self.choices(deliveries[90:], k=200)
         ]
-        verdicts, entries = options("accepted|accepted|rejected|Accepted"), [None, 0.0, -1.0, 4.0, 9.5]
+        verdicts, entries = options("accepted|accepted|rejected|Accepted"), [
+            None, 0.0, -1.0, 4.0, 9.5
+        ]
         reviews = [
-            (n, record_hash(d), self.choice(options("v1|v2")), self.moment(), *map(self.choice, (verdicts, entries)))
+            (
+                n,
+                record_hash(d),
+                self.choice(options("v1|v2")),
+                self.moment(),
+                *map(self.choice, (verdicts, entries)),
+            )
             for n, d in enumerate(self.choices(deliveries[40:], k=250))
         ]
         tables = {"lake_records": lake, "report_batches": batches, "record_reviews": reviews}

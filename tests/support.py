@@ -37,7 +37,7 @@ def rows_of(frame: DataFrame) -> list[dict]:
 
 
 def assert_same_rows(actual: DataFrame | list[dict], expected: DataFrame | list[dict]) -> None:
-    """Both hold the same rows equally often, in any order. Floats may differ in their last digits."""
+    """Both hold the same rows equally often, in any order. Floats need only be close."""
     actual, expected = (rows_of(r) if isinstance(r, DataFrame) else r for r in (actual, expected))
     if actual and expected:
         assert sorted(actual[0]) == sorted(expected[0])
@@ -81,7 +81,9 @@ def _floats_agree(row: dict, other: dict) -> bool:
     return all(math.isclose(row[name], other[name], rel_tol=1e-9, abs_tol=1e-9) for name in floats)
 
 
-def run_together(spark: SparkSession, queries: dict[str, Callable], folder: str) -> dict[str, Future]:
+def run_together(
+    spark: SparkSession, queries: dict[str, Callable], folder: str
+) -> dict[str, Future]:
     """Run many queries to the end, a few at a time, since each leaves most cores idle."""
     with ThreadPoolExecutor(4) as pool:
         return {
@@ -97,7 +99,7 @@ def values_of(spark: SparkSession, expression: Column, texts: list) -> list:
 
 
 def csv_rows(folder: str | Path) -> list[list[str]]:
-    """The headings and then the rows of all CSV parts in a folder, as Python's own reader sees them."""
+    """The headings and rows of all CSV parts in a folder, as Python's own reader sees them."""
     headings, rows = set(), []
     for part in Path(folder).glob("part-*"):
         with part.open(encoding="utf-8", newline="") as file:

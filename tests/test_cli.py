@@ -49,5 +49,9 @@ def test_link_serves_one_sheet(spark, odd_folder, tmp_path, capsys):
 
 
 def test_query_saves_its_result(spark, odd_folder, tmp_path):
-    assert main(["query", "route_links", f"--tables={odd_folder}", f"--save={tmp_path}/links"], spark) == 0
-    assert spark.read.parquet(f"{tmp_path}/links").count() == len(world_at(odd_folder).read("run_requests"))
+    assert main(
+        ["query", "route_links", f"--tables={odd_folder}", f"--save={tmp_path}/links"], spark
+    ) == 0
+    assert spark.read.parquet(f"{tmp_path}/links").count() == len(
+        world_at(odd_folder).read("run_requests")
+    )

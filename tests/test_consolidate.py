@@ -7,7 +7,7 @@ import pytest
 
 from reliefgrid.operators.geocoding import geocode, report_candidates
 from reliefgrid.operators.reports import NATURAL_ORDER_5W
-from reliefgrid.plans.consolidate import consolidate_folder, publish_and_upload
+from reliefgrid.plans.consolidate import Consolidator, publish_and_upload
 from reliefgrid.queries.inputs import link_service
 from reliefgrid.queries.sql import statement
 from reliefgrid.schemas import FIVE_W, OPCEN, REPORT_FORMATS
@@ -35,7 +35,8 @@ def example(tmp_path) -> Path:
 def run(spark, example: Path, report_format=FIVE_W, settings=DEFAULTS):
     mapping = read_mapping(spark, f"{example}/mapping.csv", report_format)
     gazetteer = read_gazetteer(spark, f"{example}/gazetteer.csv")
-    return consolidate_folder(spark, f"{example}/inbox", mapping, gazetteer, report_format, settings)
+    consolidator = Consolidator(mapping, gazetteer, report_format, settings)
+    return consolidator.run_on_files(f"{example}/inbox")
 
 
 def test_the_worked_example_as_a_5w_report(spark, example):
@@ -112,7 +113,9 @@ def test_without_deliveries_no_report_is_written(spark, example, caplog):
 
 @pytest.mark.parametrize("repaired", [False, True])
 def test_statuses_and_repairs(spark, example, repaired):
-    rows = {2: ["Hot Meals", "Jerry Cans", "Other Items", "Blankets", "Count"], 3: [*"1111", "1,000"]}
+    rows = {
+        2: ["Hot Meals", "Jerry Cans", "Other Items", "Blankets", "Count"], 3: [*"1111", "1,000"]
+    }
     (example / "inbox" / "alpha.xlsx").write_bytes(workbook({"Log": sheet_xml(rows)}))
     settings = Settings("Log", 2, strip_thousands=repaired, flag_duplicates=repaired)
     report = run(spark, example, FIVE_W, settings).report.orderBy(*NATURAL_ORDER_5W)
@@ -135,7 +138,9 @@ def test_a_municipality_is_only_looked_for_in_its_province(spark, example):
         ("Davao", None, "03", None),
         ("City", "Bogo", None, None),
     ]
-    rows = spark.createDataFrame([row[:2] for row in wanted], "province string, municipality string")
+    rows = spark.createDataFrame(
+        [row[:2] for row in wanted], "province string, municipality string"
+    )
     coded = geocode(rows, read_gazetteer(spark, f"{example}/gazetteer.csv")).drop("region_name")
     assert set(coded.collect()) == set(wanted)
 
@@ -143,7 +148,7 @@ def test_a_municipality_is_only_looked_for_in_its_province(spark, example):
 def test_missing_columns_are_named_before_anything_runs(spark, example):
     mapping = read_mapping(spark, f"{example}/mapping.csv")
     with pytest.raises(UnusableMapping, match="unit_cost"):
-        consolidate_folder(spark, "no such folder", mapping.drop("unit_cost"))
+        Consolidator(mapping.drop("unit_cost"))
     (example / "short.csv").write_text("RawItemName,Sector,Activity,adm1_en\nRice,Food,Feeding,\n")
     assert read_mapping(spark, f"{example}/short.csv", OPCEN).first().unit_cost is None
     with pytest.raises(UnusableMapping, match=r"Materials/service\|COST"):
@@ -152,6 +157,15 @@ def test_missing_columns_are_named_before_anything_runs(spark, example):
         read_gazetteer(spark, f"{example}/short.csv")
 
 
+def test_uploading_a_report_twice_gives_the_same_lake(spark, example):
+    consolidation, lake = run(spark, example), Lake(spark, f"{example}/lake")
+    for attempt, counts in enumerate([(5, 5, 0), (5, 0, 5)]):
+        output = f"{example}/{attempt}"
+        assert publish_and_upload(consolidation, output, lake, RUN_TIME)[1] == counts
+        stored = lake.read().select(FIVE_W.names)
+        assert_same_rows(stored, consolidation.report.select(FIVE_W.names))
+
+
 def test_the_report_is_kept_if_the_upload_fails(spark, example):
     consolidation, not_a_folder = run(spark, example), f"{example}/mapping.csv"
     with pytest.raises(Exception, match="mapping.csv"):
@@ -169,7 +183,9 @@ def test_each_served_request_gets_its_own_report(spark, odd_folder, tmp_path):
         assert path.exists() == (status == "ok")
         if path.exists():
             is_5w = report_format is FIVE_W
-            rows = steps.report_5w(deliveries, world.gazetteer) if is_5w else steps.report_opcen(deliveries)
+            rows = steps.report_5w(
+                deliveries, world.gazetteer
+            ) if is_5w else steps.report_opcen(deliveries)
             wanted = [{n: None if r[n] == "" else r[n] for n in report_format.names} for r in rows]
             assert_same_rows(read_report(spark, report_format, str(path)), wanted)
 

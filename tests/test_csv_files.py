@@ -33,13 +33,17 @@ def test_null_and_empty_text_are_empty_fields(spark, tmp_path):
 
 
 def test_numbers_survive_and_large_ones_have_no_exponent(spark, tmp_path):
-    numbers = [64e6, 1e7, -1e20, 0.1 + 0.2, 1e7 + 1 / 3, math.nextafter(1e7, 1e8), 1e-9, 1e300, None]
+    numbers = [
+        64e6, 1e7, -1e20, 0.1 + 0.2, 1e7 + 1 / 3, math.nextafter(1e7, 1e8), 1e-9, 1e300, None
+    ]
     back, plain = written(spark, tmp_path, "double", numbers)
     assert back == numbers
     assert plain[:3] == ["64000000.0", "10000000.0", "-100000000000000000000.0"]
 
 
 def test_times_survive(spark, tmp_path):
-    times = [datetime(2025, 3, 9, 2, 30), datetime(2025, 1, 1, 0, 0, 0, 1), datetime(25, 1, 1), None]
+    times = [
+        datetime(2025, 3, 9, 2, 30), datetime(2025, 1, 1, 0, 0, 0, 1), datetime(25, 1, 1), None
+    ]
     back, plain = written(spark, tmp_path, "timestamp_ntz", times)
     assert (back, plain[0]) == (times, "2025-03-09 02:30:00")

@@ -63,7 +63,9 @@ def assert_finds_the_frequent(estimated: list, exact: Counter) -> None:
 def test_frequent_uncoded_places(spark, folder):
     uncoded = [row for row in world_at(folder).read("lake_records") if row["mun_code"] is None]
     exact = Counter((row["province"], row["municipality_city"]) for row in uncoded)
-    assert_finds_the_frequent(dashboards.approx_frequent_uncoded_places(spark, folder).collect(), exact)
+    assert_finds_the_frequent(
+        dashboards.approx_frequent_uncoded_places(spark, folder).collect(), exact
+    )
 
 
 def test_frequent_places_stand_out_from_a_long_tail(spark):

@@ -29,7 +29,9 @@ CASES = {
     "February 2024": ("2024-02-01", "2024-02-29", "month"),
     "2025-11": ("2025-11-01", "2025-11-30", "month"),
     "2025": ("2025-01-01", "2025-12-31", "year"),
-    **dict.fromkeys(["02/30/2025", "Nov 5-3, 2025", "3-5", "7", "soon"], (None, None, "unreadable")),
+    **dict.fromkeys(
+        ["02/30/2025", "Nov 5-3, 2025", "3-5", "7", "soon"], (None, None, "unreadable")
+    ),
     **dict.fromkeys([None, " "], (None, None, "blank")),
 }
 
@@ -44,9 +46,12 @@ def test_free_forms_give_their_first_and_last_day(spark):
 
 def test_a_missing_year_is_the_one_nearest_to_the_sheets_own_dates(spark):
     texts = {1: ["1/5/2026", "1/6/2026", "7/7/2015"], 2: ["10/20/2024"], 3: ["2025"]}
-    rows = [(i, n, text) for i, dated in texts.items() for n, text in enumerate(["Nov 3-5", *dated])]
+    rows = [
+        (i, n, text) for i, dated in texts.items() for n, text in enumerate(["Nov 3-5", *dated])
+    ]
     parsed = parse_freeform_dates(spark.createDataFrame(rows, SCHEMA)).where("row_no = 0")
-    assert parsed.orderBy("source_id").select("start_date", "end_date", "year_inferred").collect() == [
+    spans = parsed.orderBy("source_id").select("start_date", "end_date", "year_inferred")
+    assert spans.collect() == [
         (date(2025, 11, 3), date(2025, 11, 5), True),
         (date(2024, 11, 3), date(2024, 11, 5), True),
         (None, None, False),
@@ -54,7 +59,9 @@ def test_a_missing_year_is_the_one_nearest_to_the_sheets_own_dates(spark):
 
 
 def test_strict_dates_are_read_the_same_and_more_rows_get_one(spark, folder):
-    strict = {(r["source_id"], r["row_no"]): parse_date(r["date_text"]) for r in world_at(folder).lines}
+    strict = {
+        (r["source_id"], r["row_no"]): parse_date(r["date_text"]) for r in world_at(folder).lines
+    }
     rows = sheets.parse_freeform_dates(spark, folder).collect()
     assert sorted(row[:2] for row in rows) == sorted(strict)
     assert all(row.start_date == strict[row[:2]].date() for row in rows if strict[row[:2]])

@@ -32,7 +32,9 @@ def test_all_unicode_white_space_is_tidied(spark):
 
 def test_only_plain_finite_decimals_are_numbers(spark):
     numbers = {"+7": 7, "007": 7, "12.": 12, ".5": 0.5, "1e2": 100, "-3": -3, "\xa04\n": 4}
-    others = ["1,000", "5d", "5f", "0x1p3", "NaN", "Infinity", "1e999", "12 packs", "１２", ".", "", None]
+    others = [
+        "1,000", "5d", "5f", "0x1p3", "NaN", "Infinity", "1e999", "12 packs", "１２", ".", "", None
+    ]
     assert_maps(spark, to_number(F.col("text")), numbers | {"1e308": 1e308} | dict.fromkeys(others))
 
 
@@ -55,7 +57,9 @@ def test_a_time_in_the_sessions_daylight_saving_gap_is_kept(spark):
 
 
 def test_date_formats_can_be_chosen(spark):
-    cases = {"3.4.2025": datetime(2025, 4, 3), "2025-04-03T10": datetime(2025, 4, 3, 10), "3/4/25": None}
+    cases = {
+        "3.4.2025": datetime(2025, 4, 3), "2025-04-03T10": datetime(2025, 4, 3, 10), "3/4/25": None
+    }
     assert_maps(spark, parse_date("text", ("d.M.yyyy", "yyyy-MM-dd'T'HH")), cases)
 
 
@@ -94,11 +98,24 @@ def test_place_cleaning_agrees_with_plain_python(spark, names, saints):
 
 def describe(spark, cells: list, chosen: Settings = DEFAULTS) -> list[tuple]:
     row = spark.createDataFrame([(cells,)], "cells array<string>")
-    return [tuple(column[1:]) for column in row.select(headers.describe_columns("cells", chosen)).first()[0]]
+    return [
+        tuple(column[1:])
+        for column in row.select(headers.describe_columns("cells", chosen)).first()[0]
+    ]
 
 
 def test_headers_are_tidied_and_classified(spark):
-    cells = ["Provnce", "province", "Provinec", " Municipality /\nCity", None, "Rice", "Rice", "Rice", " "]
+    cells = [
+        "Provnce",
+        "province",
+        "Provinec",
+        " Municipality /\nCity",
+        None,
+        "Rice",
+        "Rice",
+        "Rice",
+        " ",
+    ]
     assert describe(spark, cells) == [
         ("Provnce", "Province", "dropped"),
         ("province", "Province", "static"),

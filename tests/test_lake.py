@@ -75,7 +75,9 @@ def test_a_damaged_lake_is_an_error_and_not_an_empty_lake(spark, tmp_path):
 
 
 def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables, tmp_path):
-    records, lake = prepare_records(tables["report_batches"]), lake_from_tables(tables, str(tmp_path))
+    records, lake = prepare_records(tables["report_batches"]), lake_from_tables(
+        tables, str(tmp_path)
+    )
     lake.upsert_unfinished(records.where(F.year("upload_timestamp") < 2025))
     before = rows_of(lake.read())
     with mock.patch.object(lake.store, "finish", side_effect=OSError), pytest.raises(OSError):
@@ -87,7 +89,9 @@ def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables
     assert restarted.upsert_unfinished(records).affected_rows > 0
     assert restarted.upsert_unfinished(records) == (0, 0, 0)
     assert_same_rows(restarted.read(), run_sql(statement("lake_upsert"), tables.folder))
-    assert_same_rows(restarted.finished_uploads(), run_sql(statement("upsert_counts"), tables.folder))
+    assert_same_rows(
+        restarted.finished_uploads(), run_sql(statement("upsert_counts"), tables.folder)
+    )
 
 
 def test_hand_counts_change_only_beneficiaries_and_cost(tables, tmp_path):
@@ -95,8 +99,12 @@ def test_hand_counts_change_only_beneficiaries_and_cost(tables, tmp_path):
     changed = lake_repairs.apply_manual_beneficiaries(lake, tables["record_reviews"])
     before, after = tables["lake_records"], lake.read()
     assert_same_rows(after.drop(*changing), before.drop(*changing))
-    undone = changed.withColumns({"beneficiaries": F.lit(None), "total_cost": F.col("old_total_cost")})
-    assert_same_rows(after.union(undone.select(after.columns)), before.union(changed.select(after.columns)))
+    undone = changed.withColumns(
+        {"beneficiaries": F.lit(None), "total_cost": F.col("old_total_cost")}
+    )
+    assert_same_rows(
+        after.union(undone.select(after.columns)), before.union(changed.select(after.columns))
+    )
 
 
 def test_the_backfill_stores_codes_only_where_it_finds_a_province(tables, tmp_path):

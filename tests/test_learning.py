@@ -34,7 +34,9 @@ def latest_labels(folder: str, label: str, counts) -> dict[str, tuple]:
 
 
 def test_misspelled_names_get_the_sector_of_their_match(spark, sample_folder):
-    world, predictions = world_at(sample_folder), models.predict_activity_sector(spark, sample_folder)
+    world, predictions = world_at(sample_folder), models.predict_activity_sector(
+        spark, sample_folder
+    )
     rows = predictions.collect()
     names = group(world.facts, lambda fact: fact["raw_item_name"].lower())
     listed = {row["raw_item_name"].strip().lower() for row in world.mapping.named}
@@ -49,7 +51,9 @@ def test_misspelled_names_get_the_sector_of_their_match(spark, sample_folder):
     assert reported == (len(hits), pytest.approx(statistics.mean(hits)))
 
 
-@pytest.mark.parametrize("kept, wanted", [("false", (None, None)), ("sector = 'Food'", ("Food", 1))])
+@pytest.mark.parametrize(
+    "kept, wanted", [("false", (None, None)), ("sector = 'Food'", ("Food", 1))]
+)
 def test_sectors_with_little_to_learn_from(spark, odd_folder, kept, wanted):
     sheets = HostedSheets(spark, odd_folder)
     predictions = sectors.predict_sectors(sheets.facts(), sheets["activity_mapping"].where(kept))
@@ -58,9 +62,15 @@ def test_sectors_with_little_to_learn_from(spark, odd_folder, kept, wanted):
 
 def test_every_record_without_beneficiaries_gets_an_estimate(spark, folder):
     labels = latest_labels(folder, "entered_beneficiaries", lambda entered: (entered or 0) > 0)
-    lacking = {r["record_hash"] for r in world_at(folder).read("lake_records") if r["beneficiaries"] is None}
+    lacking = {
+        r["record_hash"]
+        for r in world_at(folder).read("lake_records")
+        if r["beneficiaries"] is None
+    }
     rows = models.estimate_missing_beneficiaries(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((h, *labels.get(h, ("unlabelled", None))) for h in lacking)
+    assert sorted(row[:3] for row in rows) == sorted(
+        (h, *labels.get(h, ("unlabelled", None))) for h in lacking
+    )
     assert all(0 < row.estimate < math.inf for row in rows)
 
 
@@ -74,7 +84,9 @@ def test_estimates_beat_the_median_label_and_ignore_test_labels(large):
     assert error <= 0.7 * baseline
     assert beneficiaries.held_out_error(estimates)[1:] == pytest.approx((error, baseline), rel=0.05)
 
-    altered = reviews.withColumn("entered_beneficiaries", F.expr(f"entered_beneficiaries * if({IS_TEST}, 9, 1)"))
+    altered = reviews.withColumn(
+        "entered_beneficiaries", F.expr(f"entered_beneficiaries * if({IS_TEST}, 9, 1)")
+    )
     again = beneficiaries.estimate_beneficiaries(lake, altered)
     assert set(again.drop("entered").collect()) == set(estimates.drop("entered").collect())
 
@@ -83,7 +95,9 @@ def test_every_record_gets_a_risk(spark, folder):
     labels = latest_labels(folder, "verdict", lambda verdict: verdict in ("accepted", "rejected"))
     hashes = {row["record_hash"] for row in world_at(folder).read("lake_records")}
     rows = models.predict_review_rejection(spark, folder).collect()
-    assert sorted(row[:3] for row in rows) == sorted((h, *labels.get(h, ("unlabelled", None))) for h in hashes)
+    assert sorted(row[:3] for row in rows) == sorted(
+        (h, *labels.get(h, ("unlabelled", None))) for h in hashes
+    )
     assert all(0 <= row.risk <= 1 for row in rows)
 
 
@@ -96,7 +110,9 @@ def test_risks_rank_rejections_first_and_ignore_test_verdicts(large):
     assert auc >= 0.65
     assert rejections.held_out_ranking(risks) == (len(bad + good), pytest.approx(auc))
 
-    altered = reviews.withColumn("verdict", F.expr(f"if({IS_TEST} AND verdict = 'accepted', 'rejected', verdict)"))
+    altered = reviews.withColumn(
+        "verdict", F.expr(f"if({IS_TEST} AND verdict = 'accepted', 'rejected', verdict)")
+    )
     again = rejections.rejection_risks(lake, altered)
     assert set(again.drop("verdict").collect()) == set(risks.drop("verdict").collect())
 
@@ -104,7 +120,9 @@ def test_risks_rank_rejections_first_and_ignore_test_verdicts(large):
 def test_without_training_labels_nothing_is_made_up(spark, odd_folder):
     tables = Tables(spark, odd_folder)
     lake, reviews = tables["lake_records"], tables["record_reviews"].where(IS_TEST)
-    assert {row.estimate for row in beneficiaries.estimate_beneficiaries(lake, reviews).collect()} == {None}
+    assert {
+        row.estimate for row in beneficiaries.estimate_beneficiaries(lake, reviews).collect()
+    } == {None}
     assert {row.risk for row in rejections.rejection_risks(lake, reviews).collect()} == {0.5}
 
 
@@ -129,12 +147,18 @@ def history(spark, counts: dict[str, list[float]], copies: int = 1):
 
 def test_steady_demand_is_forecast_despite_copies_stray_dates_and_extra_zeros(spark):
     lake = history(spark, {"Rice": [40] * 9 + [4000, 40, 40]}, copies=2)
-    assert demand.forecast_demand(lake).rows.collect() == [("01", "Rice", None, "2026-01", 40, 40, 40, 12)]
+    assert demand.forecast_demand(lake).rows.collect() == [
+        ("01", "Rice", None, "2026-01", 40, 40, 40, 12)
+    ]
 
 
 def test_the_forecast_follows_a_lasting_change(spark):
-    forecast = demand.forecast_demand(history(spark, {"Rice": [10] * 6 + [50] * 6, "Tents": [30] * 6}))
-    assert dict(forecast.rows.select("materials_service", "forecast_qty").collect()) == {"Rice": 50, "Tents": 0}
+    forecast = demand.forecast_demand(
+        history(spark, {"Rice": [10] * 6 + [50] * 6, "Tents": [30] * 6})
+    )
+    assert dict(forecast.rows.select("materials_service", "forecast_qty").collect()) == {
+        "Rice": 50, "Tents": 0
+    }
 
 
 def test_the_forecast_of_an_unseen_month_beats_repeating_the_last_one(large):
@@ -143,6 +167,8 @@ def test_the_forecast_of_an_unseen_month_beats_repeating_the_last_one(large):
     actual = demand.monthly_demand(lake).where(F.col("month") == 2025 * 12 + 11)
     rows = forecast.rows.fillna("").join(actual.fillna(""), series, "left").fillna(0).collect()
     assert {row.forecast_month for row in rows} == {"2025-12"}
-    error, naive = (math.dist(*zip(*[(r[n], r.qty) for r in rows])) for n in ("forecast_qty", "last_month_qty"))
+    error, naive = (
+        math.dist(*zip(*[(r[n], r.qty) for r in rows])) for n in ("forecast_qty", "last_month_qty")
+    )
     assert error < naive and forecast.error < forecast.naive_error
     assert statistics.fmean(row.qty <= row.high_qty for row in rows) > 0.9

@@ -2,6 +2,7 @@
 
 import random
 import statistics
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -15,7 +16,7 @@ from reliefgrid.plans.sheet_families import sheet_families
 from reliefgrid.queries import dashboards, reports, sheets
 from reliefgrid.queries.inputs import lake_from_tables
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import materialize, shared_folder
+from reliefgrid.workspace import lasting, materialize, scratch_scope, shared_folder, side_by_side
 from tests.brute_force.expected import families_of
 from tests.brute_force.steps import components
 from tests.support import assert_same_rows, configured
@@ -69,9 +70,13 @@ def test_one_long_sheet_is_spread_over_tasks(spark, as_on_a_cluster):
 def test_ranks_neighbours_and_medians_hold_across_partitions(spark, as_on_a_cluster):
     draw = random.Random(1)
     groups = {"hot": 2000, "even": 10, "odd": 7, "one": 1, None: 4}
-    values = {name: [float(draw.randrange(900)) for _ in range(size)] for name, size in groups.items()}
+    values = {
+        name: [float(draw.randrange(900)) for _ in range(size)] for name, size in groups.items()
+    }
     pairs = [(name, value) for name, members in values.items() for value in members]
-    rows = spark.createDataFrame([(*p, n) for n, p in enumerate(pairs)], "g string, v double, id long")
+    rows = spark.createDataFrame(
+        [(*p, n) for n, p in enumerate(pairs)], "g string, v double, id long"
+    )
 
     medians = {(g, len(members), statistics.median(members)) for g, members in values.items()}
     assert set(ordering.exact_medians(rows, ["g"], "v").collect()) == medians
@@ -99,14 +104,18 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, as_on_a_clu
 def test_families_of_sheets_that_overlap_in_many_ways(spark, pool):
     draw = random.Random(pool)
     weights = [1 / (line + 1) ** 0.5 for line in range(pool)]
-    lines = {n: set(draw.choices(range(pool), weights, k=draw.randint(1, 7))) for n in range(pool // 2)}
+    lines = {
+        n: set(draw.choices(range(pool), weights, k=draw.randint(1, 7))) for n in range(pool // 2)
+    }
     rows = [(source_id, 10 + line) for source_id, held in lines.items() for line in held]
     frame = spark.createDataFrame(rows, "source_id long, row_no long")
-    assert_same_rows(sheet_families(grid_of(frame, "array_repeat(string(row_no), 5)")), families_of(lines))
+    assert_same_rows(
+        sheet_families(grid_of(frame, "array_repeat(string(row_no), 5)")), families_of(lines)
+    )
 
 
 def test_a_huge_family_is_found_without_pairing_its_sheets(spark):
-    """All 60,000 sheets share one line and half of them four more, which makes billions of pairs."""
+    """All 60,000 sheets share one line and half of them four more: over a billion pairs."""
     rows = spark.range(360_000).selectExpr("id div 6 AS source_id", "10 + id % 6 AS row_no")
     owner = "if(row_no = 10 OR row_no < 15 AND source_id < 30000, -1, source_id)"
     families = sheet_families(grid_of(rows, f"array_repeat(concat({owner}, ':', row_no), 5)"))
@@ -151,6 +160,17 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in path for path in materialize(spark.range(5)).inputFiles())
 
 
+def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
+    def scratch_file() -> Path:
+        return Path(materialize(spark.range(5)).inputFiles()[0].removeprefix("file://"))
+
+    before, kept = scratch_file(), lasting(scratch_file)
+    with scratch_scope():
+        inside, _ = side_by_side(spark, scratch_file, kept)
+        assert inside.exists()
+    assert before.exists() and kept().exists() and not inside.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = mock.Mock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None

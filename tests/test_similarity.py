@@ -15,7 +15,7 @@ from reliefgrid.functions.similarity import (
     WeightedRatio,
     common_subsequence_length,
 )
-from reliefgrid.operators.matching import match_activities
+from reliefgrid.operators.matching import ActivityMatcher
 from reliefgrid.operators.similarity_join import NameIndex
 from tests.brute_force import values
 from tests.support import assert_same_rows
@@ -32,7 +32,9 @@ def test_scorers_agree_with_their_definitions(a, b):
 
 
 def test_known_scores():
-    assert (scorers.gestalt_ratio("tide", "diet"), scorers.gestalt_ratio("diet", "tide")) == (0.25, 0.5)
+    assert (
+        scorers.gestalt_ratio("tide", "diet"), scorers.gestalt_ratio("diet", "tide")
+    ) == (0.25, 0.5)
     assert scorers.gestalt_ratio("ab" * 200 + "x", "y" + "ab" * 200) == 400 / 401
     assert scorers.weighted_ratio("davao", "davao del sur") == 90
     assert scorers.weighted_ratio("sur del davao", "davao del sur") == 95
@@ -78,7 +80,15 @@ def test_the_subsequence_expression_agrees_with_its_definition(spark):
 
 
 def test_activities_match_from_the_cutoff_on_and_ties_go_to_the_earlier_row(spark):
-    listed = ["Food Packs", "food packs ", "Jerry Cans", "Hot Meals", "Shelter Kit B", "Shelter Kit A", None]
+    listed = [
+        "Food Packs",
+        "food packs ",
+        "Jerry Cans",
+        "Hot Meals",
+        "Shelter Kit B",
+        "Shelter Kit A",
+        None,
+    ]
     mapping = spark.createDataFrame(list(enumerate(listed)), "map_ord long, raw_item_name string")
     wanted = {
         "FOOD PACKS": "Food Packs",
@@ -89,5 +99,5 @@ def test_activities_match_from_the_cutoff_on_and_ties_go_to_the_earlier_row(spar
         "Food Packs " * 2000: None,
     }
     names = spark.createDataFrame([(name,) for name in wanted], "raw_item_name string")
-    matched = match_activities(names, mapping.repartition(5)).select("raw_item_name", "matched_name")
-    assert dict(matched.collect()) == wanted
+    matched = ActivityMatcher(mapping.repartition(5)).match(names)
+    assert dict(matched.select("raw_item_name", "matched_name").collect()) == wanted

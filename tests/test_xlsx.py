@@ -15,7 +15,8 @@ STYLES = (
     '<numFmts><numFmt numFmtId="164" formatCode="mmm\\ d\\,\\ yyyy"/>'
     '<numFmt numFmtId="165" formatCode="[Red]0\\ &quot;days&quot;"/></numFmts>'
     '<cellStyleXfs><xf numFmtId="14"/></cellStyleXfs>'
-    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/></cellXfs>'
+    '<cellXfs><xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>'
+    "</cellXfs>"
 )
 
 

@@ -19,17 +19,22 @@ def sheet_xml(rows: dict[int, list | None]) -> str:
 
     def cell(row_no: int, col_no: int, text: str) -> str:
         address = f"{column_letters(col_no)}{row_no}"
-        return f'<c r="{address}" t="inlineStr"><is><t>{escape(text, {chr(13): "&#13;"})}</t></is></c>'
+        escaped = escape(text, {"\r": "&#13;"})
+        return f'<c r="{address}" t="inlineStr"><is><t>{escaped}</t></is></c>'
 
     return "".join(
         f'<row r="{row_no}">'
-        + "".join(cell(row_no, n, text) for n, text in enumerate(cells or [], 1) if text is not None)
+        + "".join(
+            cell(row_no, n, text) for n, text in enumerate(cells or [], 1) if text is not None
+        )
         + "</row>"
         for row_no, cells in sorted(rows.items())
     )
 
 
-def workbook(tabs: dict[str, str], strings: str = "", styles: str = "", from_1904: bool = False) -> bytes:
+def workbook(
+    tabs: dict[str, str], strings: str = "", styles: str = "", from_1904: bool = False
+) -> bytes:
     """A file from the XML of its tabs' rows. Member names run against the order of the tabs."""
     members = {
         "xl/sharedStrings.xml": f'<sst xmlns="{MAIN}">{strings}</sst>',
@@ -39,15 +44,20 @@ def workbook(tabs: dict[str, str], strings: str = "", styles: str = "", from_190
     sheets = ""
     for index, (name, rows) in enumerate(tabs.items()):
         target = f"worksheets/sheet{len(tabs) - index}.xml"
-        members[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}"><sheetData>{rows}</sheetData></worksheet>'
+        data = f"<sheetData>{rows}</sheetData>"
+        members[f"xl/{target}"] = f'<worksheet xmlns="{MAIN}">{data}</worksheet>'
         links.append((f"t{index}", "worksheet", target))
         sheets += f'<sheet name={quoteattr(name)} sheetId="{index + 5}" r:id="t{index}"/>'
     members["xl/workbook.xml"] = (
         f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}"><workbookPr date1904="{int(from_1904)}"/>'
         f"<sheets>{sheets}</sheets></workbook>"
     )
-    listed = "".join(f'<Relationship Id="{i}" Type="{LINKS}/{k}" Target="{t}"/>' for i, k, t in links)
-    members["xl/_rels/workbook.xml.rels"] = f'<Relationships xmlns="{PACKAGE}">{listed}</Relationships>'
+    listed = "".join(
+        f'<Relationship Id="{i}" Type="{LINKS}/{k}" Target="{t}"/>' for i, k, t in links
+    )
+    members["xl/_rels/workbook.xml.rels"] = (
+        f'<Relationships xmlns="{PACKAGE}">{listed}</Relationships>'
+    )
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for path, xml in members.items():
@@ -57,4 +67,6 @@ def workbook(tabs: dict[str, str], strings: str = "", styles: str = "", from_190
 
 def report_workbook(header: list, *lines: list, tab: str = "Chapter Relief") -> bytes:
     """A chapter report with its header on row 9."""
-    return workbook({tab: sheet_xml({1: ["Relief record"], **dict(enumerate([header, *lines], 9))})})
+    return workbook(
+        {tab: sheet_xml({1: ["Relief record"], **dict(enumerate([header, *lines], 9))})}
+    )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.similarity import Measure
 from reliefgrid.operators.lookup import Lookup
-from reliefgrid.workspace import busy_task_count
 
 
 @built_once
@@ -49,8 +48,10 @@ class NameIndex:
             probes: Distinct rows with a name in ``probe``, and any columns to hand back.
             only: A condition on both sides' columns that rules pairs out before they are scored.
         """
+        # Names are few bytes but much work, so Spark alone would give them too few tasks.
+        cores = probes.sparkSession.sparkContext.defaultParallelism
         searches = (
-            probes.repartition(busy_task_count(probes.sparkSession), *probes.columns)
+            probes.repartition(cores, *probes.columns)
             .withColumn("probe_profile", self._columns["probe_profile"])
             .withColumn("key", self._columns["probe_key"])
         )

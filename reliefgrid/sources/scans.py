@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sources import csv_text, xlsx
-from reliefgrid.workspace import busy_task_count, materialize
+from reliefgrid.workspace import materialize
 
 CORRUPT = "corrupt"
 SHEET_MISSING = "sheet_missing"
@@ -99,7 +99,7 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
         "source_id", "file_name", "header_row", "wanted_tab", "file_bytes"
     )
     # Left to itself, Spark would start a task for every few small files.
-    wanted = wanted.coalesce(busy_task_count(files.sparkSession))
+    wanted = wanted.coalesce(_decoding_tasks(files))
     decode = partial(_decode_workbooks, accept_csv=settings.accept_csv)
     decoded = materialize(wanted.mapInArrow(decode, from_arrow_schema(_DECODED)))
     data_rows = (F.col("row_no") - F.col("header_row")).alias("data_rows")
@@ -114,7 +114,7 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
 
 def scan_workbook_table(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
     """Like ``scan_workbooks``, for files kept as rows of a table, which are first dealt out."""
-    dealt = files.repartition(busy_task_count(files.sparkSession), "source_id")
+    dealt = files.repartition(_decoding_tasks(files), "source_id")
     return scan_workbooks(dealt, settings)
 
 
@@ -124,6 +124,13 @@ def filled_cells(grid: DataFrame) -> DataFrame:
     return cells.where(F.col("cell_text") != "").withColumn("col_no", F.col("col_no") + 1)
 
 
+def _decoding_tasks(files: DataFrame) -> int:
+    """The work of decoding doesn't follow the files' bytes, by which Spark sizes its tasks."""
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(partitions, spark.sparkContext.defaultParallelism)
+
+
 def _decode_workbooks(
     batches: Iterator[pa.RecordBatch], accept_csv: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -105,12 +105,6 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def busy_task_count(spark: SparkSession) -> int:
-    """How many tasks to give work that Spark cannot size by its bytes, like decoding or scoring."""
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent steps together, so that short jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

@@ -1,6 +1,7 @@
 """Expressions over a sheet's header row, given as an array of cells."""
 
 import math
+import re
 from functools import reduce
 from operator import or_
 
@@ -40,49 +41,62 @@ def _most_edits(name: str, settings: Settings) -> int:
     return math.floor(2 * len(name) * (100 / settings.header_cutoff - 1) + 1e-9)
 
 
-def most_statics_in(cells: Column, settings: Settings) -> Column:
-    """A cheap upper bound on the number of static columns that a row's cells spell.
+def _pieces(name: str, settings: Settings) -> list[str]:
+    """A name cut into more pieces than a match has edits, so that any match contains one."""
+    count = _most_edits(name, settings) + 1
+    return [name[n * len(name) // count : (n + 1) * len(name) // count] for n in range(count)]
 
-    Of a name cut into more pieces than a match has edits, one piece must appear unchanged.
-    """
 
-    def may_be_in(text: Column, name: str) -> Column:
-        count = _most_edits(name, settings) + 1
-        pieces = [name[n * len(name) // count : (n + 1) * len(name) // count] for n in range(count)]
-        return reduce(or_, map(text.contains, pieces)).cast("int")
+def _may_spell(text: Column, name: str, settings: Settings) -> Column:
+    return reduce(or_, map(text.contains, _pieces(name.lower(), settings)))
 
-    names = [name.lower() for name in settings.static_columns.values()]
-    whole_row = F.lower(squeeze(F.array_join(cells, "|")))
-    return given(whole_row, lambda text: sum(may_be_in(text, name) for name in names))
+
+def most_statics_in(cells: Column, settings: Settings) -> Column:
+    """A cheap upper bound on the number of static columns that a row's cells spell."""
+
+    def count_in(text: Column) -> Column:
+        names = settings.static_columns.values()
+        return sum(_may_spell(text, name, settings).cast("int") for name in names)
+
+    return given(F.lower(squeeze(F.array_join(cells, "|"))), count_in)
 
 
 def nearest_static(lowered: Column, settings: Settings) -> Column:
     """The static column that a tidied, lower-case header spells, as a struct of score and name.
 
-    Null if none reaches the cutoff. Spark's edit distance never exceeds the insertions and
-    deletions that the score counts, so it safely spares nearly all headers the full comparison.
+    Null if none reaches the cutoff. Nearly all headers are spared the full comparison, by being
+    a name exactly or by containing no piece of one.
     """
+    names = list(settings.static_columns.values())
+    pieces = "|".join(
+        re.escape(piece) for name in names for piece in _pieces(name.lower(), settings)
+    )
     statics = [
         F.struct(
             F.lit(name).alias("name"),
             F.lit(name.lower()).alias("lowered"),
             F.lit(_most_edits(name.lower(), settings)).alias("edits"),
         )
-        for name in settings.static_columns.values()
+        for name in names
     ]
 
+    def match(score: Column, order: Column, name: Column) -> Column:
+        return F.struct(score.alias("score"), order.alias("order"), name.alias("name"))
+
     def is_near(static: Column) -> Column:
+        # Spark's edit distance never exceeds the insertions and deletions that the score counts.
         return F.call_function("levenshtein", lowered, static["lowered"], static["edits"]) >= 0
 
     def scored(static: Column, index: Column) -> Column:
-        target = static["lowered"]
-        common = common_subsequence_length(lowered, target)
-        ratio = 200 * common / (F.length(lowered) + F.length(target))
-        score = F.when(lowered == target, 100.0).otherwise(ratio)
-        return F.struct(score.alias("score"), (-index).alias("order"), static["name"].alias("name"))
+        common = common_subsequence_length(lowered, static["lowered"])
+        ratio = 200 * common / (F.length(lowered) + F.length(static["lowered"]))
+        return match(ratio, -index, static["name"])
 
+    exact_at = F.array_position(F.lit([name.lower() for name in names]), lowered).cast("int")
+    exact = match(F.lit(100.0), F.lit(0), F.get(F.lit(names), exact_at - 1))
     scores = F.transform(F.filter(F.array(*statics), is_near), scored)
-    return F.array_max(F.filter(scores, lambda match: match["score"] >= settings.header_cutoff))
+    nearest = F.array_max(F.filter(scores, lambda near: near["score"] >= settings.header_cutoff))
+    return F.when(exact_at > 0, exact).when(lowered.rlike(pieces), nearest)
 
 
 @built_once

@@ -20,7 +20,8 @@ def strip(text: Column | str) -> Column:
 
 def squeeze(text: Column | str) -> Column:
     """Remove white space from both ends and make each inner run one space."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    # A lone space is left unmatched, since most texts then need no rewriting at all.
+    return F.trim(F.regexp_replace(text, r"(?U)\s(?:\s+|(?<! ))", " "))
 
 
 def strip_lower(text: Column | str) -> Column:

@@ -22,7 +22,8 @@ class Forecast:
         rows: For each series its ``forecast_month``, ``forecast_qty``, a ``high_qty`` that covers
             most months, and the ``last_month_qty`` and ``active_months`` behind them.
         smoothing: The chosen weight of the newest month.
-        error: The root mean squared error of that choice in the backtest.
+        error: That choice's root mean squared error in the backtest. It is measured in deliveries
+            of the usual size, so that pesos don't outweigh tents.
         naive_error: The same for simply repeating the month before.
     """
 
@@ -54,6 +55,7 @@ def monthly_demand(lake: DataFrame) -> DataFrame:
         .agg(
             F.sum(F.when(count > 20 * median, median).otherwise(count)).alias("qty"),
             F.count("*").alias("deliveries"),
+            F.max(median).alias("usual_count"),
         )
     )
 
@@ -79,6 +81,9 @@ def forecast_demand(
     def qty_in(wanted: Column) -> Column:
         return sum_or_zero(F.when(month == wanted, qty))
 
+    def miss(forecast: Column) -> Column:
+        return F.try_divide(forecast - qty_in(target), F.max("usual_count"))
+
     history, target = demand.where(month.between(first, last)), F.col("target")
     targets = list(range(max(first + 1, last - backtest_months + 1), last + 1))
     trial = (
@@ -86,8 +91,8 @@ def forecast_demand(
         .withColumn("smoothing", F.explode(F.lit(list(smoothings))))
         .groupBy(*SERIES, "target", "smoothing")
         .agg(
-            (level(qty, F.col("smoothing"), target) - qty_in(target)).alias("error"),
-            (qty_in(target - 1) - qty_in(target)).alias("naive_error"),
+            miss(level(qty, F.col("smoothing"), target)).alias("error"),
+            miss(qty_in(target - 1)).alias("naive_error"),
         )
         .groupBy("smoothing")
         .agg(*[F.sqrt(F.avg(F.pow(name, 2))).alias(name) for name in ("error", "naive_error")])

@@ -8,16 +8,27 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.measures import lacks_taxonomy
+from reliefgrid.functions.reuse import given
 from reliefgrid.functions.text import strip_lower, substrings
 from reliefgrid.operators.matching import ActivityMatcher
 from reliefgrid.plans.mapping_audits import name_usage
 from reliefgrid.workspace import materialize
 
+_FRAGMENT_WIDTHS = (3, 4)
+
 
 def _fragments(name: Column) -> Column:
-    """A name's runs of three and four characters, most of which survive a typo."""
+    """A name's short runs of characters, most of which survive a typo."""
     padded = F.concat(F.lit("  "), name, F.lit(" "))
-    return F.concat(substrings(padded, 3), substrings(padded, 4))
+    return F.concat(*[substrings(padded, width) for width in _FRAGMENT_WIDTHS])
+
+
+def _confidence(log_odds: Column) -> Column:
+    """The best sector's probability, allowing for each character counting in many fragments."""
+    best, overlap = F.array_max(log_odds), sum(_FRAGMENT_WIDTHS)
+    return 1 / F.aggregate(
+        log_odds, F.lit(0.0), lambda total, x: total + F.exp((x - best) / overlap)
+    )
 
 
 def _examples(mapping: DataFrame) -> DataFrame:
@@ -46,7 +57,7 @@ def predict_sectors(facts: DataFrame, mapping: DataFrame) -> DataFrame:
         model = Pipeline(stages=stages).fit(examples)
         unlisted = model.transform(unlisted.withColumn("fragments", _fragments(F.col("item_name"))))
         sector = F.get(F.lit(model.stages[0].labels), F.col("prediction").cast("int"))
-        confidence = F.round(F.array_max(vector_to_array(F.col("probability"))), 6)
+        confidence = F.round(given(vector_to_array(F.col("rawPrediction")), _confidence), 6)
     predictions = {"predicted_sector": sector, "confidence": confidence}
     return materialize(unlisted.withColumns(predictions).select("item_name", "facts", *predictions))
 

@@ -18,7 +18,7 @@ from reliefgrid.schemas import FIVE_W, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.csv_files import report_name, write_report
 from reliefgrid.sinks.lake import Lake, UpsertCounts
-from reliefgrid.sources.files import WORKBOOK_GLOB, identify_files, read_files
+from reliefgrid.sources.files import identify_files, read_files, workbook_glob
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import checked_mapping
 from reliefgrid.sources.scans import CORRUPT, SHEET_MISSING, TOO_SHORT, Scan, scan_workbooks
@@ -69,7 +69,7 @@ class Consolidation:
     @cached_property
     def report(self) -> DataFrame:
         """The report's columns, followed by those that trace a row to its cell and mapping row."""
-        if self.report_format is FIVE_W:
+        if self.report_format == FIVE_W:
             return reports.report_5w(self.deliveries, self.settings)
         return reports.report_opcen(self.deliveries)
 
@@ -117,12 +117,13 @@ class Consolidator:
         settings: Settings = DEFAULTS,
     ):
         mapping = checked_mapping(mapping, report_format)
-        gazetteer = checked_gazetteer(gazetteer) if report_format is FIVE_W else None
+        if is_geocoded := report_format == FIVE_W:
+            checked_gazetteer(gazetteer)
         self.report_format = report_format
         self.settings = settings
         self._spark = mapping.sparkSession
         self._matcher = lasting(lambda: ActivityMatcher(mapping, settings))
-        self._geocoder = lasting(lambda: gazetteer and Geocoder(gazetteer, settings))
+        self._geocoder = lasting(lambda: Geocoder(gazetteer, settings) if is_geocoded else None)
 
     def run(self, *scans: Scan) -> Consolidation:
         """Unpivot scanned sheets, match their activities and, for the 5W report, their places.
@@ -138,7 +139,7 @@ class Consolidator:
         items, places = side_by_side(
             self._spark,
             lambda: matcher.items_for(facts),
-            lambda: geocoder and geocoder.codes_for(facts),
+            lambda: geocoder.codes_for(facts) if geocoder else None,
         )
         return Consolidation(
             scans, self.report_format, self.settings, facts, counted["facts"], items, places
@@ -148,7 +149,9 @@ class Consolidator:
         self, paths: str | Sequence[str], catalog: DataFrame | None = None
     ) -> Consolidation:
         """Consolidate a folder of workbooks, or a list. ``identify_files`` explains ``catalog``."""
-        files = identify_files(read_files(self._spark, paths, WORKBOOK_GLOB), catalog)
+        files = identify_files(
+            read_files(self._spark, paths, workbook_glob(self.settings)), catalog
+        )
         return self.run(scan_workbooks(files, self.settings))
 
 

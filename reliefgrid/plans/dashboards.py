@@ -155,20 +155,20 @@ def top_materials(lake: DataFrame, size: int = 5) -> DataFrame:
     )
 
 
-def daily_operations(opcen_report: DataFrame) -> DataFrame:
+def daily_operations(deliveries: DataFrame) -> DataFrame:
     """Each chapter's quantities of each intervention: that day, over seven days and so far."""
     series = Window.partitionBy("chapter", "intervention_type", "unit").orderBy(
         F.unix_date("activity_day")
     )
     return (
-        opcen_report.where(F.col("activity_date").isNotNull())
+        deliveries.where(F.col("start_date").isNotNull())
         .groupBy(
             empty_to_null(strip_upper("chapter")).alias("chapter"),
             "intervention_type",
             "unit",
-            F.col("activity_date").cast("date").alias("activity_day"),
+            F.col("start_date").cast("date").alias("activity_day"),
         )
-        .agg(F.sum("qty").alias("qty"), sum_or_zero("beneficiaries").alias("beneficiaries"))
+        .agg(F.sum("item_count").alias("qty"), sum_or_zero("beneficiaries").alias("beneficiaries"))
         .withColumns(
             {
                 "qty_7_days": F.sum("qty").over(series.rangeBetween(-6, 0)),

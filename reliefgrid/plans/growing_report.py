@@ -10,7 +10,7 @@ from reliefgrid.functions.numbers import sum_or_zero
 from reliefgrid.plans.consolidate import OK, Consolidator
 from reliefgrid.schemas import FIVE_W
 from reliefgrid.sinks.store import Store
-from reliefgrid.sources.files import WORKBOOK_GLOB, identify_files, read_files
+from reliefgrid.sources.files import identify_files, read_files, workbook_glob
 from reliefgrid.sources.scans import scan_workbooks
 from reliefgrid.workspace import scratch_scope
 
@@ -57,7 +57,8 @@ class GrowingReport:
 
     def catch_up(self, folder: str, catalog: DataFrame | None = None) -> None:
         """Add the workbooks in a folder that no earlier run has finished."""
-        files = identify_files(read_files(self.store.spark, folder, WORKBOOK_GLOB), catalog)
+        glob = workbook_glob(self.consolidator.settings)
+        files = identify_files(read_files(self.store.spark, folder, glob), catalog)
         unfinished = files.join(self.finished_files(), "source_id", "anti")
         # The listing alone gives this time, and the scan then leaves all older files unopened.
         stored_at = F.unix_micros("stored_at")

@@ -76,7 +76,7 @@ def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFr
         F.asc_nulls_last("source_row_number"),
         F.desc("total_cost"),
         # A task that is run again must pick the same winner as before.
-        F.xxhash64(F.to_json(F.struct(*records.columns))),
+        F.xxhash64(*records.columns),
     )
 
     def run_heat(rows: DataFrame) -> DataFrame:

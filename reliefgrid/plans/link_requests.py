@@ -21,7 +21,7 @@ from reliefgrid.sinks.csv_files import report_name, write_report
 from reliefgrid.sources import links
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import MappingUploads, checked_mapping, usable_column
-from reliefgrid.sources.scans import Scan, scan_sheets, scan_workbook_table
+from reliefgrid.sources.scans import Scan, scan_sheets, scan_workbooks
 from reliefgrid.workspace import materialize, side_by_side, write_table
 
 NOT_FOUND = "not_found"
@@ -188,7 +188,7 @@ def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFra
     sheets = scan_sheets(by_reading(readings.join(drive.sheet_rows, "inner"), is_sheet_link))
     readings = Lookup.build(with_attempt(readings.table, sheets), "source_id")
     files = by_reading(readings.join(drive.workbook_files, "inner"), not_hosted)
-    workbooks = scan_workbook_table(files, settings)
+    workbooks = scan_workbooks(files, settings)
 
     read_as = F.when(~not_hosted, sheets.kind).when(
         F.col("workbook_error").isNull(), workbooks.kind

@@ -6,7 +6,6 @@ from reliefgrid.operators.bloom import BloomFilter
 from reliefgrid.operators.uploads import prepare_records
 from reliefgrid.plans import dashboards, estimates
 from reliefgrid.queries.inputs import HostedSheets
-from reliefgrid.schemas import OPCEN
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import new_folder
 
@@ -44,8 +43,8 @@ def top_materials_by_province(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_operations_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Give each chapter's daily, seven-day and running quantities, straight from the sheets."""
-    run = HostedSheets(spark, folder).consolidated(OPCEN)
-    return dashboards.daily_operations(run.report)
+    deliveries = HostedSheets(spark, folder).deliveries("chapter", "start_date")
+    return dashboards.daily_operations(deliveries)
 
 
 def approx_villages_reached(spark: SparkSession, folder: str) -> DataFrame:

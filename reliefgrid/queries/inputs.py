@@ -33,7 +33,8 @@ class HostedSheets(Tables):
 
     def deliveries(self, *fields: str) -> DataFrame:
         """The facts with their mapping rows and measures, keeping only the named other fields."""
-        narrow = self.facts().select(*CELL, "raw_item_name", "item_count", *fields)
+        dated = reshape.unpivot_activities(reports.with_dates(self.lines()))
+        narrow = dated.select(*CELL, "raw_item_name", "item_count", *fields)
         facts, matcher = store_and_index(narrow, self["activity_mapping"])
         return reports.deliveries(facts, matcher.items_for(facts))
 

@@ -5,18 +5,25 @@ from string import Template
 
 from reliefgrid.schemas import FIVE_W
 
+_FILES = resources.files(__name__)
+_SPACE = r"[\t-\r\x{85}\pZ]"
 
-class _Parts(dict):
-    """What ``$name`` stands for: a shared constant, or else the statement in ``name.sql``."""
+# What ``$name`` stands for in a file. Any other name stands for the statement in ``<name>.sql``.
+_CONSTANTS = {
+    "report_columns": ", ".join(FIVE_W.names),
+    "space": _SPACE,
+    "padding": f"^{_SPACE}+|{_SPACE}+$",
+    "number": rf"^{_SPACE}*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?){_SPACE}*$",
+}
 
-    def __missing__(self, name: str) -> str:
-        return statement(name)
 
-
-_PARTS = _Parts(report_columns=", ".join(FIVE_W.names), space=r"[\t-\r\x{85}\pZ]")
+def has_statement(name: str) -> bool:
+    """Whether there is SQL of this name."""
+    return _FILES.joinpath(f"{name}.sql").is_file()
 
 
 def statement(name: str) -> str:
     """The text of ``<name>.sql``, with the statements that it builds on filled in."""
-    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return Template(text.strip()).substitute(_PARTS)
+    template = Template(_FILES.joinpath(f"{name}.sql").read_text(encoding="utf-8").strip())
+    parts = {part: _CONSTANTS.get(part) or statement(part) for part in template.get_identifiers()}
+    return template.substitute(parts)

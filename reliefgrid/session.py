@@ -12,10 +12,16 @@ RECOMMENDED_CONFIG = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Under spark-submit, leave ``master`` to the cluster."""
     builder = SparkSession.builder.appName("reliefgrid")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    context = spark.sparkContext
+    if context.master.startswith("local") and not spark.conf.get(_PARTITIONS, None):
+        spark.conf.set(_PARTITIONS, context.defaultParallelism)
+    return spark

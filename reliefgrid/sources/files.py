@@ -6,11 +6,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-WORKBOOK_GLOB = "*.{[xX][lL][sS],[xX][lL][sS][xXmM]}"
+from reliefgrid.settings import Settings
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
+def workbook_glob(settings: Settings) -> str:
+    """The names of the files in a folder that are taken for reports."""
+    endings = ["[xX][lL][sS]", "[xX][lL][sS][xXmM]", *["[cC][sS][vV]"] * settings.accept_csv]
+    return f"*.{{{','.join(endings)}}}"
+
+
 def read_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
     """The ``path`` and ``content`` of the given files, or of those right inside given folders."""
     files = _filled_files(spark, paths, glob)

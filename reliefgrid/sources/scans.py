@@ -94,12 +94,18 @@ def scan_sheets(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Scan:
 
 
 def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
-    """Scan workbooks, given as ``source_id, file_name, file_bytes``. Each is decoded once."""
-    wanted = _with_tab_choice(files, settings).select(
-        "source_id", "file_name", "header_row", "wanted_tab", "file_bytes"
+    """Scan workbooks, given as ``source_id, file_name, file_bytes``. Each is decoded once.
+
+    Decoding costs far more than moving the bytes, so the files are first dealt out evenly. Spark
+    alone would give a table of files too few tasks, and a folder of small files too many.
+    """
+    spark = files.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    wanted = (
+        _with_tab_choice(files, settings)
+        .select("source_id", "file_name", "header_row", "wanted_tab", "file_bytes")
+        .repartition(max(partitions, spark.sparkContext.defaultParallelism), "source_id")
     )
-    # Left to itself, Spark would start a task for every few small files.
-    wanted = wanted.coalesce(_decoding_tasks(files))
     decode = partial(_decode_workbooks, accept_csv=settings.accept_csv)
     decoded = materialize(wanted.mapInArrow(decode, from_arrow_schema(_DECODED)))
     data_rows = (F.col("row_no") - F.col("header_row")).alias("data_rows")
@@ -112,25 +118,12 @@ def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
     )
 
 
-def scan_workbook_table(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
-    """Like ``scan_workbooks``, for files kept as rows of a table, which are first dealt out."""
-    dealt = files.repartition(_decoding_tasks(files), "source_id")
-    return scan_workbooks(dealt, settings)
-
-
 def filled_cells(grid: DataFrame) -> DataFrame:
     """One row for each cell of a grid that holds text, with its position counted from 1."""
     cells = grid.select("source_id", "row_no", F.posexplode("cells").alias("col_no", "cell_text"))
     return cells.where(F.col("cell_text") != "").withColumn("col_no", F.col("col_no") + 1)
 
 
-def _decoding_tasks(files: DataFrame) -> int:
-    """The work of decoding doesn't follow the files' bytes, by which Spark sizes its tasks."""
-    spark = files.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(partitions, spark.sparkContext.defaultParallelism)
-
-
 def _decode_workbooks(
     batches: Iterator[pa.RecordBatch], accept_csv: bool
 ) -> Iterator[pa.RecordBatch]:

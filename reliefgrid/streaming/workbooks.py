@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reliefgrid.plans.growing_report import GrowingReport
-from reliefgrid.sources.files import WORKBOOK_GLOB, empty_files, identify_files, watch_files
+from reliefgrid.sources.files import empty_files, identify_files, watch_files, workbook_glob
 from reliefgrid.streaming import runner
 
 
@@ -15,12 +15,12 @@ def follow_workbooks(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Add each new workbook to a report, once. A faulty one goes to the report's rejects."""
-    spark = report.store.spark
+    spark, glob = report.store.spark, workbook_glob(report.consolidator.settings)
 
     def add(files: DataFrame, label: str) -> None:
-        empty = identify_files(empty_files(spark, folder, WORKBOOK_GLOB), catalog)
+        empty = identify_files(empty_files(spark, folder, glob), catalog)
         unreported = empty.join(report.rejects(), "source_id", "anti")
         report.add(unreported.unionByName(files), label)
 
-    arrivals = identify_files(watch_files(spark, folder, WORKBOOK_GLOB), catalog)
+    arrivals = identify_files(watch_files(spark, folder, glob), catalog)
     return runner.start(arrivals, report.store, add, interval)

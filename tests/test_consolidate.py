@@ -16,7 +16,7 @@ from reliefgrid.sinks.csv_files import read_report, write_csv
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sources.gazetteer import read_gazetteer
 from reliefgrid.sources.mappings import MappingUploads, UnusableMapping, read_mapping
-from reliefgrid.sources.scans import filled_cells, scan_workbook_table
+from reliefgrid.sources.scans import filled_cells, scan_workbooks
 from reliefgrid.sources.tables import Tables
 from tests import worked_example
 from tests.brute_force import expected, steps
@@ -104,6 +104,13 @@ def test_failing_files_are_reported_and_leave_the_others_alone(spark, example):
     assert all(row.message for row in rejects)
 
 
+def test_csv_exports_are_read_on_request(spark, example):
+    for name in ("export.csv", "misnamed.xlsx"):
+        (example / "inbox" / name).write_text("banner" + "\n" * 8 + "Province,Hot Meals\nCebu,12\n")
+    report = run(spark, example, OPCEN, Settings(accept_csv=True)).report
+    assert report.where("qty = 12").select("province", "row_no").collect() == [("Cebu", 10)] * 2
+
+
 def test_without_deliveries_no_report_is_written(spark, example, caplog):
     summary = run(spark, example, OPCEN, Settings(sheet_name="Other")).publish(f"{example}/out")
     assert (summary.report_path, summary.records) == (None, 0)
@@ -191,7 +198,7 @@ def test_each_served_request_gets_its_own_report(spark, odd_folder, tmp_path):
 
 
 def test_workbook_cells_agree_with_a_second_decoder(spark, folder):
-    scan = scan_workbook_table(Tables(spark, folder)["workbook_files"])
+    scan = scan_workbooks(Tables(spark, folder)["workbook_files"])
     assert_same_rows(filled_cells(scan.grid), expected.scan_workbook_cells(steps.world_at(folder)))
 
 

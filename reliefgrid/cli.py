@@ -7,6 +7,7 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from reliefgrid.operators.reports import preview
 from reliefgrid.plans.consolidate import OK, Consolidator, publish_and_upload
 from reliefgrid.plans.growing_report import GrowingReport
 from reliefgrid.queries.catalog import all_queries
@@ -21,6 +22,19 @@ from reliefgrid.sources.mappings import UnusableMapping, read_mapping
 from reliefgrid.sources.tables import Tables
 from reliefgrid.streaming.workbooks import follow_workbooks
 
+# The fields of ``Settings`` that are offered as options.
+_SETTINGS = (
+    "sheet_name",
+    "header_row",
+    "header_cutoff",
+    "activity_cutoff",
+    "place_cutoff",
+    "organisation",
+    "report_source",
+    "folder_marker",
+    "sheet_marker",
+)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run a command. The exit code is 0 on success and 1 if no report came of it."""
@@ -51,6 +65,9 @@ def _consolidate(spark: SparkSession, options: argparse.Namespace) -> int:
         summary = run.publish(options.output)
     if summary.report_path is None:
         return 1
+    if options.preview:
+        preview(mapping, ["map_ord"], size=10).show()
+        run.preview().show()
     print(summary.report_path)
     return 0
 
@@ -83,10 +100,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    repairs = dict.fromkeys(options.repair, True)
-    return Settings(
-        options.sheet_name, options.header_row, organisation=options.organisation, **repairs
-    )
+    chosen = {name: getattr(options, name) for name in _SETTINGS}
+    return Settings(**chosen, **dict.fromkeys(options.repair, True))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -96,9 +111,10 @@ def _parser() -> argparse.ArgumentParser:
 
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--output", required=True, help="the folder to write into")
-    shared.add_argument("--sheet-name", default=DEFAULTS.sheet_name, help="the report tab")
-    shared.add_argument("--header-row", default=DEFAULTS.header_row, type=int, help="from 1")
-    shared.add_argument("--organisation", default=DEFAULTS.organisation)
+    for name in _SETTINGS:
+        default = getattr(DEFAULTS, name)
+        option = f"--{name.replace('_', '-')}"
+        shared.add_argument(option, type=type(default), default=default, help=f"default: {default}")
     shared.add_argument("--repair", action="append", default=[], choices=REPAIRS)
 
     command = commands.add_parser("consolidate", parents=[shared], help="workbooks to a report")
@@ -108,6 +124,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--format", default=FIVE_W.name, choices=REPORT_FORMATS)
     command.add_argument("--lake", help="also upsert the report into the lake in this folder")
     command.add_argument("--user", help="whom the lake names as the uploader")
+    command.add_argument("--preview", action="store_true", help="show the first rows")
     command.set_defaults(run=_consolidate)
 
     command = commands.add_parser("watch", parents=[shared], help="add new workbooks to a table")

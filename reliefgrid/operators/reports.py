@@ -12,9 +12,6 @@ from reliefgrid.operators.lookup import Lookup
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 
-# File, activity column, sheet row, mapping row.
-NATURAL_ORDER_5W = ("source_id", "col_no", "source_row_number", "map_ord")
-
 
 def with_dates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the ``start_date`` that ``date_text`` spells, and its ``month_name``."""

@@ -45,8 +45,7 @@ def apply_headers(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     layouts = (
         striped.where(f"row_no = header_row OR row_no >= header_row + {STRIPE_ROWS}L")
         .selectExpr(*key, "if(row_no = header_row, nvl(cells, array()), NULL) AS header")
-        .groupBy(*key)
-        .agg(F.any_value("header", True).alias("header"))
+        .distinct()
         .groupBy("source_id")
         .agg(F.any_value("header", True).alias("header"), F.collect_list("stripe").alias("stripes"))
         .where("header IS NOT NULL")

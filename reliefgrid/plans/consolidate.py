@@ -78,6 +78,11 @@ class Consolidation:
         """The ``source_outcomes`` of the run."""
         return source_outcomes(self.scans, self.facts, self.items)
 
+    def preview(self, size: int = 20) -> DataFrame:
+        """The report's first rows by file, activity column, sheet row and mapping row."""
+        row = "source_row_number" if self.report_format == FIVE_W else "row_no"
+        return reports.preview(self.report, ["source_id", "col_no", row, "map_ord"], size)
+
     def publish(self, folder: str, run_time: datetime | None = None) -> RunSummary:
         """Write the CSV report and the sources' outcomes to a folder, named by the run time."""
         stem = f"{folder}/{report_name(run_time or datetime.now())}"

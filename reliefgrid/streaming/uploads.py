@@ -10,16 +10,11 @@ from reliefgrid.operators.uploads import prepare_records
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sinks.store import KeyedTable, Store
 from reliefgrid.streaming import runner
-from reliefgrid.workspace import materialize
 
 
 def follow_uploads(batches: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
     """Upsert a stream of batch rows into the lake. A late, older upload never beats a newer one."""
-
-    def upsert(records: DataFrame, label: str) -> None:
-        lake.upsert_unless_outdated(materialize(records, read_with=lake.store.spark), label)
-
-    return runner.start(prepare_records(batches), lake.store, upsert, interval)
+    return runner.start(prepare_records(batches), lake.store, lake.upsert_unless_outdated, interval)
 
 
 def daily_intake(store: Store) -> KeyedTable:

@@ -25,6 +25,12 @@ def test_consolidate_writes_a_report_and_fills_the_lake(spark, tmp_path, files,
     assert [row.uploaded_by for row in stored] == ["encoder"] * 6
 
 
+def test_the_preview_shows_the_mapping_and_the_report(spark, files, capsys):
+    assert main(["consolidate", *files, "--format=OpCen", "--preview"], spark) == 0
+    shown = capsys.readouterr().out
+    assert "Jerry Cans" in shown and "Solar Lamps" in shown
+
+
 def test_consolidate_fails_if_nothing_is_found(spark, files):
     assert main(["consolidate", *files, "--format=OpCen", "--header-row=50"], spark) == 1
 

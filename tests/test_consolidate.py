@@ -6,7 +6,6 @@ from pathlib import Path
 import pytest
 
 from reliefgrid.operators.geocoding import geocode, report_candidates
-from reliefgrid.operators.reports import NATURAL_ORDER_5W
 from reliefgrid.plans.consolidate import Consolidator, publish_and_upload
 from reliefgrid.queries.inputs import link_service
 from reliefgrid.queries.sql import statement
@@ -41,7 +40,7 @@ def run(spark, example: Path, report_format=FIVE_W, settings=DEFAULTS):
 
 def test_the_worked_example_as_a_5w_report(spark, example):
     consolidation = run(spark, example)
-    ordered = consolidation.report.orderBy(*NATURAL_ORDER_5W)
+    ordered = consolidation.preview().orderBy("line_no")
     amounts = ("materials_service", "item_count", "beneficiaries", "individuals", "total_cost")
     assert ordered.select(*amounts).collect() == [
         ("Food Pack", 10, 10, 50, 7000),
@@ -125,7 +124,7 @@ def test_statuses_and_repairs(spark, example, repaired):
     }
     (example / "inbox" / "alpha.xlsx").write_bytes(workbook({"Log": sheet_xml(rows)}))
     settings = Settings("Log", 2, strip_thousands=repaired, flag_duplicates=repaired)
-    report = run(spark, example, FIVE_W, settings).report.orderBy(*NATURAL_ORDER_5W)
+    report = run(spark, example, FIVE_W, settings).preview().orderBy("line_no")
     twice = "Check - Duplicate Mapping" if repaired else "For Validation"
     assert report.select("materials_service", "total_cost", "validation_status").collect() == [
         ("Hot Meal", 60, "For Validation"),

@@ -1,7 +1,6 @@
 """The lake's writes: what they store, and that they can be stopped and repeated."""
 
 from datetime import datetime
-from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -74,6 +73,16 @@ def test_a_damaged_lake_is_an_error_and_not_an_empty_lake(spark, tmp_path):
     assert len(lake.store.commits()) == 1
 
 
+def test_a_commit_does_not_show_before_its_marker(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    lake.start_with(upload(spark, "a", day=1))
+    with mock.patch.object(lake.store, "_mark", side_effect=[None, OSError]):
+        with pytest.raises(OSError):
+            lake.upsert(upload(spark, "ab", day=2))
+    assert (tmp_path / "records" / "commit_no=2").exists()
+    assert content(lake) == "a1" and lake.finished_uploads().isEmpty()
+
+
 def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables, tmp_path):
     records, lake = prepare_records(tables["report_batches"]), lake_from_tables(
         tables, str(tmp_path)
@@ -82,7 +91,8 @@ def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables
     before = rows_of(lake.read())
     with mock.patch.object(lake.store, "finish", side_effect=OSError), pytest.raises(OSError):
         lake.upsert_unfinished(records)
-    assert list(Path(tmp_path, "records/commit_no=3").rglob("*.parquet"))
+    assert list((tmp_path / "_pending" / "3").rglob("*.parquet"))
+    assert not (tmp_path / "records" / "commit_no=3").exists()
     assert_same_rows(lake.read(), before)
 
     restarted = Lake(tables.spark, str(tmp_path))

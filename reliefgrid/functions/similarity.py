@@ -15,11 +15,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from reliefgrid.functions import scorers
+from reliefgrid.functions.reuse import given
 from reliefgrid.functions.text import characters, substrings
 
 # Keeps floating-point error from tightening a bound that a pair meets exactly.
 _SLACK = 1e-6
-_WIDEST_PIECE = 5
+
+_MOST_GROUPS = 9
+_WIDEST_PIECE = 8
+_TIMES = ("once", "twice", "thrice")
 
 
 def _scored_by(scorer: Callable[[str, str], float], probe: Column, candidate: Column) -> Column:
@@ -79,8 +83,11 @@ class Measure(ABC):
 class SubsequenceRatio(Measure):
     """200 x longest common subsequence / summed lengths.
 
-    A match is at most d insertions and deletions away, so of d + 1 pieces of the candidate one
-    appears unchanged in the probe (the partition filter of Li et al., 2011).
+    A match is at most d insertions and deletions away, so of any d + 1 disjoint parts of the
+    candidate one is untouched. A short name is parted by dividing the alphabet: a part is what
+    remains of the name in one group of letters. Each then draws on the whole name, so a common
+    ending like 'High School' doesn't make all schools meet. A long name needs more parts than an
+    alphabet yields, and is cut into pieces (the partition filter of Li et al., 2011).
     """
 
     @property
@@ -92,42 +99,63 @@ class SubsequenceRatio(Measure):
     def _edits_per_character(self) -> float:
         return 2 * (1 - self._share) / self._share
 
-    def candidate_keys(self, name: Column) -> Column:
-        length = F.length(name)
-        pieces = F.greatest(
-            F.least(F.floor(length * self._edits_per_character) + 1, length), F.lit(1)
-        )
+    @property
+    def _piece_width(self) -> int:
+        """A width at which every long name has enough pieces."""
+        width = _MOST_GROUPS / (_MOST_GROUPS + 1) / self._edits_per_character
+        return min(max(math.floor(width), 1), _WIDEST_PIECE)
 
-        def piece(index: Column) -> Column:
-            start, end = (F.floor(edge * length / pieces) for edge in (index - 1, index))
-            return F.substr(name, start + 1, F.least(end - start, F.lit(_WIDEST_PIECE)))
+    def _parts(self, length: Column) -> Column:
+        return (F.floor(length * self._edits_per_character) + 1).cast("int")
 
-        return F.array_distinct(F.transform(F.sequence(F.lit(1), pieces), piece))
+    @staticmethod
+    def _by_letter_group(name: Column, groups: Column) -> Column:
+        def part(letters: Column, group: Column) -> Column:
+            kept = F.filter(letters, lambda letter: F.ascii(letter) % groups == group)
+            return F.concat_ws("", groups, group, kept)
+
+        numbers = F.sequence(F.lit(0), groups - 1)
+        return given(characters(name), lambda letters: F.transform(numbers, partial(part, letters)))
+
+    def candidate_keys(self, name: Column) -> Column:
+        parts = self._parts(F.length(name))
+        pieces = F.regexp_extract_all(name, F.lit(f"(?s).{{{self._piece_width}}}"), 0)
+        if_long = F.array_distinct(F.slice(pieces, 1, parts))
+        return F.when(parts > _MOST_GROUPS, if_long).otherwise(self._by_letter_group(name, parts))
 
     def probe_keys(self, name: Column) -> Column:
-        shortest_match = F.length(name) * (self._share / (2 - self._share))
-        narrowest = F.floor(shortest_match / (shortest_match * self._edits_per_character + 1))
-        widest = min(math.ceil(1 / self._edits_per_character), _WIDEST_PIECE)
-        by_width = [
-            F.when(narrowest <= width, substrings(name, width)).otherwise(F.array())
-            for width in range(1, widest)
-        ]
-        by_width.append(substrings(name, widest))
-        return F.when(name == "", F.array(name)).otherwise(F.array_distinct(F.concat(*by_width)))
+        stretch = (2 - self._share) / self._share
+        fewest, most = self._parts(F.length(name) / stretch), self._parts(F.length(name) * stretch)
+        counts = F.filter(F.lit([*range(1, _MOST_GROUPS + 1)]), lambda n: n.between(fewest, most))
+        for_short = F.flatten(F.transform(counts, lambda n: self._by_letter_group(name, n)))
+        for_long = F.array_distinct(substrings(name, self._piece_width))
+        return F.concat(for_short, F.when(most > _MOST_GROUPS, for_long).otherwise(F.array()))
 
     def profile(self, name: Column) -> Column:
-        def flip(bits: Column, character: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(character) % 64)
-            return bits.bitwiseXOR(bit)
+        """The length, and bit sets of the letters that occur at least once, twice and thrice."""
+
+        def tally(length: Column, *letter_sets: Column) -> Column:
+            named = [bits.alias(times) for bits, times in zip(letter_sets, _TIMES)]
+            return F.struct(length.alias("length"), *named)
+
+        def count(seen: Column, letter: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)
+            once, twice, thrice = (seen[times] for times in _TIMES)
+            return tally(
+                seen["length"],
+                once.bitwiseOR(bit),
+                twice.bitwiseOR(once.bitwiseAND(bit)),
+                thrice.bitwiseOR(twice.bitwiseAND(bit)),
+            )
 
-        parity = F.aggregate(characters(name), F.lit(0).cast("bigint"), flip)
-        return F.struct(F.length(name).alias("length"), parity.alias("parity"))
+        none = F.lit(0).cast("bigint")
+        return F.aggregate(characters(name), tally(F.length(name), none, none, none), count)
 
     def keys_needed(self, probe: Column, candidate: Column) -> Column:
-        # One insertion or deletion changes the length by one and flips one parity bit.
+        # One insertion or deletion changes the length by one and at most one bit of the sets.
+        differing = [probe[times].bitwiseXOR(candidate[times]) for times in _TIMES]
         fewest_edits = F.greatest(
-            F.abs(probe["length"] - candidate["length"]),
-            F.bit_count(probe["parity"].bitwiseXOR(candidate["parity"])),
+            F.abs(probe["length"] - candidate["length"]), sum(map(F.bit_count, differing))
         )
         allowed_edits = (probe["length"] + candidate["length"]) * (1 - self._share)
         return F.when(fewest_edits <= allowed_edits, 1)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.sources.links import FOLDER_TYPE, WORKBOOK_TYPES
 from reliefgrid.workspace import materialize_with
 
@@ -55,7 +56,8 @@ def nested_workbooks(listing: DataFrame) -> DataFrame:
         "levels": F.max(F.when(F.col("entries") > itself, steps + 1)),
     }
     return (
-        folders.join(paths, F.col("drive_key") == F.col("top"))
+        Lookup.build(folders.withColumnRenamed("drive_key", "top"), "top")
+        .join(paths, "inner")
         .join(contents, "below", "left")
         .groupBy("source_id")
         .agg(*[F.zeroifnull(figure).alias(name) for name, figure in figures.items()])

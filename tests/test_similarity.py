@@ -44,7 +44,7 @@ def test_known_scores():
 def related_names(seed: int, alphabet: str) -> list[str]:
     """Names of all lengths, many of them a few edits or a change of word order apart."""
     draw, names = random.Random(seed), [""]
-    for length in (1, 1, 2, 3, 4, 5, 7, 9, 10, 11, 14, 18, 20, 27):
+    for length in (1, 1, 2, 3, 4, 5, 7, 9, 10, 11, 14, 18, 20, 27, 36, 40, 41, 60):
         family = ["".join(draw.choices(alphabet, k=length))]
         for _ in range(9):
             name = draw.choice(family)

@@ -6,8 +6,10 @@ of links in proportion to it:
 
 1. Each line names one of its sheets as its *anchor*. A sheet is linked to an anchor that holds
    enough of its lines, which gathers whole groups of copies without comparing them.
-2. Only pairs that this leaves in different groups are still looked for, and only through the
-   smaller sheet's rarest lines (the prefix filter of Chaudhuri et al., 2006). No link is missed.
+2. Sheets of one group that differ only in lines nobody else has would find the same further links,
+   so one *delegate* stands for them all.
+3. Only delegates of different groups are still paired, and only through the smaller one's rarest
+   lines (the prefix filter of Chaudhuri et al., 2006). No link is missed.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -26,10 +28,15 @@ def sheet_families(grid: DataFrame, least_cells: int = 5, least_shared: int = 2)
     sheets = Lookup.build(_describe_sheets(counted, least_shared), "source_id")
     shared = sheets.join(counted.where(F.col("holders").isNotNull()), "inner")
 
-    groups = with_component(sheets.table.select("source_id"), "source_id", _anchor_links(shared))
-    groups = Lookup.build(groups.withColumnRenamed("component", "group"), "source_id")
-    between_groups = _links_between_groups(materialize(groups.join(shared, "inner")))
-    members = with_component(groups.join(sheets.table), "group", between_groups)
+    grouped = with_component(sheets.table, "source_id", _anchor_links(shared))
+    grouped = grouped.withColumnRenamed("component", "group")
+    delegates = (
+        grouped.groupBy("group", "distinct_lines", "fingerprint")
+        .agg(F.min("source_id").alias("source_id"))
+        .select("source_id", "group")
+    )
+    remaining = materialize(Lookup.build(delegates, "source_id").join(shared, "inner"))
+    members = with_component(grouped, "group", _links_between_groups(remaining))
 
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
     return members.join(sizes, "component").select(
@@ -52,19 +59,24 @@ def _describe_sheets(counted: DataFrame, least_shared: int) -> DataFrame:
 
     ``needed`` is the overlap that links it to a sheet at least as large. Fewer than that many of
     its lines have more holders than ``rare_up_to``, so any link includes a line that has no more.
-    ``typicality`` is high for a sheet whose lines many others hold.
+    ``typicality`` is high for a sheet whose lines many others hold, and ``fingerprint`` is a
+    128-bit digest of the set of lines that it shares with any.
     """
     sheet = Window.partitionBy("source_id")
     needed = F.greatest(F.ceil(F.col("distinct_lines") / 2), F.lit(least_shared))
+    halves = ("low", "high")
+    digests = [F.bit_xor(F.xxhash64(F.lit(half), "line")).alias(half) for half in halves]
+    of_shared = [F.bit_xor(F.when(F.col("holders") > 1, F.col(half))) for half in halves]
     return (
         counted.groupBy("source_id", F.coalesce("holders", F.lit(1)).alias("holders"))
-        .count()
+        .agg(F.count("*").alias("count"), *digests)
         .withColumn("distinct_lines", F.sum("count").over(sheet))
         .withColumn("as_common", F.sum("count").over(sheet.orderBy(F.desc("holders"))))
         .groupBy("source_id", "distinct_lines", needed.alias("needed"))
         .agg(
             F.max(F.when(F.col("as_common") >= needed, F.col("holders"))).alias("rare_up_to"),
             F.sum(F.col("holders") * F.col("count")).alias("typicality"),
+            F.array(*of_shared).alias("fingerprint"),
         )
     )
 

@@ -122,6 +122,15 @@ def test_a_huge_family_is_found_without_pairing_its_sheets(spark):
     assert dict(families.groupBy("family_size").count().collect()) == {1: 30_000, 30_000: 30_000}
 
 
+def test_huge_families_that_overlap_too_little_stay_apart_without_pairing(spark):
+    """Each of three families of 30,000 copies shares two of its five lines with each other one."""
+    rows = spark.range(450_000).selectExpr("id div 5 AS source_id", "10 + id % 5 AS row_no")
+    line = "substr('abcdx' || 'abefy' || 'cdefz', source_id % 3 * 5 + row_no - 9, 1)"
+    families = sheet_families(grid_of(rows, f"array_repeat({line}, 5)"))
+    sizes = families.select("family_id", "family_size").distinct()
+    assert dict(sizes.collect()) == dict.fromkeys(range(3), 30_000)
+
+
 def test_copies_in_many_files_do_not_multiply_near_duplicates(spark):
     lake = spark.range(100_000).selectExpr(
         "string(id % 2) AS record_hash",

@@ -4,10 +4,10 @@ Two sheets are linked if they share at least two lines, and at least half of the
 Only the families matter, not every link, so a family of any size is put together from a number
 of links in proportion to it:
 
-1. Each line names one of its sheets as its *anchor*. A sheet is linked to an anchor that holds
-   enough of its lines, which gathers whole groups of copies without comparing them.
-2. Sheets of one group that differ only in lines nobody else has would find the same further links,
-   so one *delegate* stands for them all.
+1. *Twins*, which differ only in lines that nobody else has, are linked to the first of them. Each
+   line also names one of its sheets as its *anchor*, and a sheet is linked to an anchor that holds
+   enough of its lines. This gathers whole groups of copies without comparing them.
+2. Twins of one size and group would find the same further links, so one *delegate* stands for all.
 3. Only delegates of different groups are still paired, and only through the smaller one's rarest
    lines (the prefix filter of Chaudhuri et al., 2006). No link is missed.
 """
@@ -28,7 +28,8 @@ def sheet_families(grid: DataFrame, least_cells: int = 5, least_shared: int = 2)
     sheets = Lookup.build(_describe_sheets(counted, least_shared), "source_id")
     shared = sheets.join(counted.where(F.col("holders").isNotNull()), "inner")
 
-    grouped = with_component(sheets.table, "source_id", _anchor_links(shared))
+    evident_links = _twin_links(sheets.table).union(_anchor_links(shared))
+    grouped = with_component(sheets.table, "source_id", evident_links)
     grouped = grouped.withColumnRenamed("component", "group")
     delegates = (
         grouped.groupBy("group", "distinct_lines", "fingerprint")
@@ -75,12 +76,18 @@ def _describe_sheets(counted: DataFrame, least_shared: int) -> DataFrame:
         .groupBy("source_id", "distinct_lines", needed.alias("needed"))
         .agg(
             F.max(F.when(F.col("as_common") >= needed, F.col("holders"))).alias("rare_up_to"),
-            F.sum(F.col("holders") * F.col("count")).alias("typicality"),
+            F.sum(F.pow("holders", 2) * F.col("count")).alias("typicality"),
             F.array(*of_shared).alias("fingerprint"),
         )
     )
 
 
+def _twin_links(sheets: DataFrame) -> DataFrame:
+    sharing_enough = sheets.where(F.col("rare_up_to") > 1)
+    firsts = sharing_enough.groupBy("fingerprint").agg(F.min("source_id").alias("twin"))
+    return Lookup.build(firsts, "fingerprint").join(sharing_enough).select("source_id", "twin")
+
+
 def _anchor_links(shared: DataFrame) -> DataFrame:
     most_typical = F.max_by("source_id", F.struct("typicality", "source_id"))
     anchors = Lookup.build(shared.groupBy("line").agg(most_typical.alias("anchor")), "line")

@@ -85,7 +85,7 @@ class Consolidation:
 
     def publish(self, folder: str, run_time: datetime | None = None) -> RunSummary:
         """Write the CSV report and the sources' outcomes to a folder, named by the run time."""
-        stem = f"{folder}/{report_name(run_time or datetime.now())}"
+        stem = f"{folder.rstrip('/')}/{report_name(run_time or datetime.now())}"
         path = f"{stem}.csv" if self.fact_count else None
         steps = [lambda: write_outcomes(self.sources, stem)]
         if path:

@@ -28,6 +28,7 @@ class GrowingReport:
     """A report, its finished files and its rejects, which are always committed together.
 
     A run that stops midway has therefore finished nothing, and the next one does its files again.
+    A file is known by its path, so a corrected workbook has to come under a new name.
     """
 
     store: Store

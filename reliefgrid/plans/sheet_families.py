@@ -1,8 +1,7 @@
 """Finding the sheets that are copies or versions of each other, by their content alone.
 
 Two sheets are linked if they share at least two lines, and at least half of the smaller one's.
-Only the families matter, not every link, so a family of any size is put together from a number
-of links in proportion to it:
+Only the families matter, not every link, so the copies of a sheet are never paired:
 
 1. *Twins*, which differ only in lines that nobody else has, are linked to the first of them. Each
    line also names one of its sheets as its *anchor*, and a sheet is linked to an anchor that holds

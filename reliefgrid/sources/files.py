@@ -56,16 +56,19 @@ def _left_out(files: DataFrame) -> DataFrame:
 def identify_files(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """Give each file's ``file_bytes`` and ``stored_at`` the columns that identify it.
 
-    A plain folder's files get their own ``file_name``, and a hash of the path as ``source_id``.
-    An upload service stores files under names of its own, since users' names clash. Its
-    ``catalog`` then gives the identifying columns for each ``stored_name``.
+    A file gets its own ``file_name``, and a hash of its path as ``source_id``. An upload service
+    stores files under names of its own, since users' names clash. Its ``catalog`` then gives the
+    identifying columns for each ``stored_name`` that it lists.
     """
+    own = {"source_id": F.xxhash64("path"), "file_name": F.col("stored_name")}
     stored = files.select(
-        F.xxhash64("path").alias("source_id"),
+        "path",
         F.substring_index("path", "/", -1).alias("stored_name"),
         F.col("modificationTime").alias("stored_at"),
         F.col("content").alias("file_bytes"),
     )
-    if catalog is None:
-        return stored.withColumnRenamed("stored_name", "file_name")
-    return stored.drop("source_id").join(catalog, "stored_name").drop("stored_name")
+    if catalog is not None:
+        stored = stored.join(catalog.withColumn("is_listed", F.lit(True)), "stored_name", "left")
+        for name in own.keys() & catalog.columns:
+            own[name] = F.when(F.col("is_listed"), F.col(name)).otherwise(own[name])
+    return stored.withColumns(own).drop("path", "stored_name", "is_listed")

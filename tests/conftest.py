@@ -19,6 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # The jobs are too short for the JVM's second compiler to pay off.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            # One test loses the executor ten times on purpose.
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",

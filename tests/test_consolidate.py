@@ -13,6 +13,7 @@ from reliefgrid.schemas import FIVE_W, OPCEN, REPORT_FORMATS
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.csv_files import read_report, write_csv
 from reliefgrid.sinks.lake import Lake
+from reliefgrid.sources.files import identify_files, read_files
 from reliefgrid.sources.gazetteer import read_gazetteer
 from reliefgrid.sources.mappings import MappingUploads, UnusableMapping, read_mapping
 from reliefgrid.sources.scans import filled_cells, scan_workbooks
@@ -103,6 +104,16 @@ def test_failing_files_are_reported_and_leave_the_others_alone(spark, example):
     assert all(row.message for row in rejects)
 
 
+def test_a_catalog_names_the_files_it_lists_and_loses_no_others(spark, example):
+    (example / "inbox" / "7.xlsx").write_bytes(worked_example.ALPHA)
+    schema = "stored_name string, source_id long, file_name string"
+    catalog = spark.createDataFrame([("7.xlsx", 7, None), ("8.xlsx", 8, "yet to come")], schema)
+    files = identify_files(read_files(spark, f"{example}/inbox"), catalog).collect()
+    assert {file.file_name: file.source_id == 7 for file in files} == {
+        None: True, "alpha.xlsx": False
+    }
+
+
 def test_csv_exports_are_read_on_request(spark, example):
     for name in ("export.csv", "misnamed.xlsx"):
         (example / "inbox" / name).write_text("banner" + "\n" * 8 + "Province,Hot Meals\nCebu,12\n")

@@ -5,8 +5,11 @@ pairs AS (
     SELECT
         names.raw_item_name,
         map_ord,
-        lower(names.raw_item_name) AS a,
-        lower(regexp_replace(mapping.raw_item_name, '$padding', '', 'g')) AS b
+        -- Unlike Spark's, this lower() doesn't know that a word ends in another form of sigma.
+        lower(regexp_replace(names.raw_item_name, '(\pL)Σ(\PL|\z)', '\1ς\2', 'g')) AS a,
+        regexp_replace(
+            lower(regexp_replace(mapping.raw_item_name, '(\pL)Σ(\PL|\z)', '\1ς\2', 'g')),
+            '$padding', '', 'g') AS b
     FROM names, activity_mapping mapping
     WHERE 20 * least(length(b), length(a) - length(translate(a, b, ''))) >= 9 * length(a || b)
 ),

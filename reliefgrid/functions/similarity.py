@@ -220,9 +220,9 @@ class WeightedRatio(Measure):
         )
 
     def keys_needed(self, probe: Column, candidate: Column) -> Column:
-        needed = F.when(F.arrays_overlap(probe["words"], candidate["words"]), 1.0).otherwise(
-            self._pairs_needed(F.least(probe["word_length"], candidate["word_length"]))
-        )
+        by_length = self._pairs_needed(F.least(probe["word_length"], candidate["word_length"]))
+        share_a_word = F.arrays_overlap(probe["words"], candidate["words"])
+        needed = F.when(share_a_word, 1.0).otherwise(by_length)
         if self.cutoff <= 100 * scorers.SMALL_PART_WEIGHT:
             return needed
         lengths = (probe["length"], candidate["length"])

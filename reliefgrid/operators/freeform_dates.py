@@ -12,6 +12,7 @@ from reliefgrid.workspace import materialize
 _MONTHS = [name.lower() for name in MONTH_NAMES]
 _ABBREVIATIONS = [month[:3] for month in _MONTHS]
 
+_FIELDS = ("year", "month", "day")
 _PARTS = {
     "Y": r"(?<year>(?:19|20)\d\d)",
     "YY": r"(?<year>(?:19|20)?\d\d)",
@@ -59,12 +60,8 @@ def _date_parts(text: Column, shapes: tuple[str, ...]) -> Column:
     readings = []
     for shape in shapes:
         pattern = f"^{shape.format(**_PARTS)}$"
-        parts = [
-            f"${{{part}}}" if f"<{part}>" in pattern else "" for part in ("year", "month", "day")
-        ]
-        readings.append(
-            F.when(text.rlike(pattern), F.regexp_replace(text, pattern, "|".join(parts)))
-        )
+        reading = "|".join(f"${{{part}}}" if f"<{part}>" in pattern else "" for part in _FIELDS)
+        readings.append(F.when(text.rlike(pattern), F.regexp_replace(text, pattern, reading)))
     return F.coalesce(*readings)
 
 
@@ -103,21 +100,9 @@ def _day(year: Column, month: Column, day: Column) -> Column:
     return F.try_make_timestamp_ntz(year, month, day, *[F.lit(0)] * 3).cast("date")
 
 
-def parse_freeform_dates(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first and last day that each row's ``date_text`` covers, however it is written.
-
-    Whatever the strict formats can read is read the same way. One end of a range lends the other
-    its month and year. A text without a year gets the one that brings it closest to the month in
-    which its own sheet has most dated rows.
-
-    Returns:
-        ``source_id``, ``row_no``, ``date_text``, ``start_date``, ``end_date``, ``date_kind``
-        ('day', 'range', 'month', 'year', 'unreadable' or 'blank') and ``year_inferred``.
-    """
-    rows = materialize(lines.select("source_id", "row_no", "date_text"))
-    readings = Lookup.build(_read_texts(rows.select("date_text").distinct(), settings), "date_text")
-    read = readings.join(rows)
-    usual_months = (
+def _usual_months(read: DataFrame) -> DataFrame:
+    """The month, counted across years, in which each sheet has most rows that state one."""
+    return (
         read.groupBy("source_id", (F.col("first_year") * 12 + F.col("first_month")).alias("month"))
         .count()
         .dropna()
@@ -125,41 +110,61 @@ def parse_freeform_dates(lines: DataFrame, settings: Settings = DEFAULTS) -> Dat
         .agg(F.max_by("month", F.struct("count", "month")).alias("usual_month"))
     )
 
+
+def _completed_span() -> dict[str, Column]:
+    """The ``start`` and ``end`` that follow from the stated parts and the sheet's usual month."""
+    has_days = F.coalesce("first_day", "last_day").isNotNull()
     from_month = F.coalesce("first_month", F.when(F.col("first_day") > 0, F.col("last_month")))
     to_month = F.coalesce("last_month", F.when(F.col("last_day") > 0, F.col("first_month")))
+
     over_new_year = F.when(from_month > to_month, 1).otherwise(0)
     stated_year = F.coalesce("first_year", F.col("last_year") - over_new_year)
     nearest_year = F.floor((F.col("usual_month") - from_month + 5) / 12).cast("int")
     from_year = F.coalesce(stated_year, nearest_year)
     to_year = F.coalesce("last_year", from_year + over_new_year)
-    has_days = F.coalesce("first_day", "last_day").isNotNull()
-    start = _day(
-        from_year, F.coalesce(from_month, F.when(~has_days, 1)), F.coalesce("first_day", F.lit(1))
-    )
-    end = F.when(F.col("last_day") > 0, _day(to_year, to_month, F.col("last_day"))).otherwise(
-        F.last_day(_day(to_year, F.coalesce(to_month, F.lit(12)), F.lit(1)))
-    )
 
-    is_valid = F.coalesce(F.col("start") <= F.col("end"), F.lit(False))
+    opening_month = F.coalesce(from_month, F.when(~has_days, 1))
+    month_end = F.last_day(_day(to_year, F.coalesce(to_month, F.lit(12)), F.lit(1)))
+    stated_end = _day(to_year, to_month, F.col("last_day"))
+    return {
+        "start": _day(from_year, opening_month, F.coalesce("first_day", F.lit(1))),
+        "end": F.when(F.col("last_day") > 0, stated_end).otherwise(month_end),
+        "has_days": has_days,
+        "has_month": from_month.isNotNull(),
+        "has_year": stated_year.isNotNull(),
+    }
+
+
+def parse_freeform_dates(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The first and last day that each row's ``date_text`` covers, however it is written.
+
+    Whatever the strict formats can read is read the same way. One end of a range lends the other
+    its month and year. A text without a year gets the one that brings it closest to the month in
+    which its own sheet has most dated rows.
+
+    Returns:
+        ``source_id``, ``row_no``, ``date_text``, ``start_date``, ``end_date``, ``date_kind``
+        ('day', 'range', 'month', 'year', 'unreadable' or 'blank') and ``year_inferred``.
+    """
+    rows = materialize(lines.select("source_id", "row_no", "date_text"))
+    readings = Lookup.build(_read_texts(rows.select("date_text").distinct(), settings), "date_text")
+    read = readings.join(rows)
+    spans = Lookup.build(_usual_months(read), "source_id").join(read).withColumns(_completed_span())
+
+    start, end = F.col("start"), F.col("end")
+    is_valid = F.coalesce(start <= end, F.lit(False))
     kind = (
         F.when(F.coalesce(squeeze("date_text"), F.lit("")) == "", "blank")
         .when(~is_valid, "unreadable")
-        .when(F.col("start") == F.col("end"), "day")
-        .when(~has_days & (F.last_day("start") == F.col("end")), "month")
-        .when(from_month.isNull() & (F.year("start") == F.year("end")), "year")
+        .when(start == end, "day")
+        .when(~F.col("has_days") & (F.last_day(start) == end), "month")
+        .when(~F.col("has_month") & (F.year(start) == F.year(end)), "year")
         .otherwise("range")
     )
-    return (
-        Lookup.build(usual_months, "source_id")
-        .join(read)
-        .withColumns({"start": start, "end": end})
-        .select(
-            "source_id",
-            "row_no",
-            "date_text",
-            F.when(is_valid, F.col("start")).alias("start_date"),
-            F.when(is_valid, F.col("end")).alias("end_date"),
-            kind.alias("date_kind"),
-            (is_valid & stated_year.isNull()).alias("year_inferred"),
-        )
+    return spans.select(
+        *rows.columns,
+        F.when(is_valid, start).alias("start_date"),
+        F.when(is_valid, end).alias("end_date"),
+        kind.alias("date_kind"),
+        (is_valid & ~F.col("has_year")).alias("year_inferred"),
     )

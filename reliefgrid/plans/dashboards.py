@@ -94,9 +94,8 @@ def coverage_gaps(lake: DataFrame, gazetteer: DataFrame) -> DataFrame:
         .dropna()
     )
     municipalities = gazetteer.select("adm2_new", "adm3_new").toDF("prov_code", "mun_code")
-    history = Window.partitionBy("prov_code", "sector_cluster", "mun_code").orderBy(
-        "activity_month"
-    )
+    service = Window.partitionBy("prov_code", "sector_cluster", "mun_code")
+    history = service.orderBy("activity_month")
     return (
         served.select(*response)
         .distinct()
@@ -157,9 +156,8 @@ def top_materials(lake: DataFrame, size: int = 5) -> DataFrame:
 
 def daily_operations(deliveries: DataFrame) -> DataFrame:
     """Each chapter's quantities of each intervention: that day, over seven days and so far."""
-    series = Window.partitionBy("chapter", "intervention_type", "unit").orderBy(
-        F.unix_date("activity_day")
-    )
+    day_number = F.unix_date("activity_day")
+    series = Window.partitionBy("chapter", "intervention_type", "unit").orderBy(day_number)
     return (
         deliveries.where(F.col("start_date").isNotNull())
         .groupBy(

@@ -190,9 +190,8 @@ def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFra
     files = by_reading(readings.join(drive.workbook_files, "inner"), not_hosted)
     workbooks = scan_workbooks(files, settings)
 
-    read_as = F.when(~not_hosted, sheets.kind).when(
-        F.col("workbook_error").isNull(), workbooks.kind
-    )
+    is_workbook = F.col("workbook_error").isNull()
+    read_as = F.when(~not_hosted, sheets.kind).when(is_workbook, workbooks.kind)
     outcomes = with_attempt(readings.table, workbooks).withColumns(
         {
             "read_as": read_as.otherwise(FAILED),

@@ -106,6 +106,7 @@ def follow_edits(
         touched = Lookup.build(columns.join(edited, list(_COLUMN), "semi"), *_COLUMN)
         cells = touched.join(edited, "inner").select(*_CELL, count.alias("item_count"), "edits")
         history = store.read("cells", _CELL_SCHEMA).drop("commit_no").unionByName(cells)
+        fact = F.when(F.col("item_count") > 0, F.col("item_count"))
         # A cell's number of edits only ever grows, so it tells the cell's newest state.
         totals = (
             touched.join(history, "inner")
@@ -114,10 +115,8 @@ def follow_edits(
             .groupBy(*_COLUMN, "raw_item_name")
             .agg(
                 F.sum("edits").alias("edits"),
-                F.count_if(F.col("item_count") > 0).alias("facts"),
-                sum_or_zero(F.when(F.col("item_count") > 0, F.col("item_count"))).alias(
-                    "total_count"
-                ),
+                F.count(fact).alias("facts"),
+                sum_or_zero(fact).alias("total_count"),
             )
         )
         store.commit(label, cells=cells, edited_totals=totals)

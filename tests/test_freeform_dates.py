@@ -1,5 +1,6 @@
 """Dates that fit no fixed format."""
 
+import random
 from datetime import date
 
 from reliefgrid.operators.freeform_dates import parse_freeform_dates
@@ -58,6 +59,16 @@ def test_a_missing_year_is_the_one_nearest_to_the_sheets_own_dates(spark):
     ]
 
 
+def test_no_jumble_of_date_parts_fails_or_ends_before_it_starts(spark):
+    draw = random.Random(1)
+    parts = "Nov|feb|may|0|3|29|31|25|2024|0001|-|-|/|.| | |, | to |th|\n|１".split("|")
+    rows = [(1, n, "".join(draw.choices(parts, k=draw.randint(1, 7)))) for n in range(20_000)]
+    parsed = parse_freeform_dates(spark.createDataFrame(rows, SCHEMA)).collect()
+    dated = [row for row in parsed if row.date_kind not in ("blank", "unreadable")]
+    assert len(parsed) == len(rows) and len(dated) > 500
+    assert all(row.start_date <= row.end_date for row in dated)
+
+
 def test_strict_dates_are_read_the_same_and_more_rows_get_one(spark, folder):
     strict = {
         (r["source_id"], r["row_no"]): parse_date(r["date_text"]) for r in world_at(folder).lines

@@ -14,11 +14,11 @@ from reliefgrid.queries.catalog import all_queries
 from reliefgrid.queries.inputs import link_service
 from reliefgrid.schemas import FIVE_W, REPORT_FORMATS
 from reliefgrid.session import build_session
-from reliefgrid.settings import DEFAULTS, REPAIRS, Settings
+from reliefgrid.settings import DEFAULTS, REPAIRS, Settings, UnusableInput
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sinks.store import Store
 from reliefgrid.sources.gazetteer import read_gazetteer
-from reliefgrid.sources.mappings import UnusableMapping, read_mapping
+from reliefgrid.sources.mappings import read_mapping
 from reliefgrid.sources.tables import Tables
 from reliefgrid.streaming.workbooks import follow_workbooks
 
@@ -49,7 +49,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("reliefgrid").setLevel(logging.INFO)
     try:
         return options.run(spark or build_session(options.master), options)
-    except UnusableMapping as error:
+    except UnusableInput as error:
         parser.error(str(error))
 
 

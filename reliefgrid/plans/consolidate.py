@@ -111,7 +111,7 @@ class Consolidator:
     """Makes one kind of report with one mapping and gazetteer, for any number of runs.
 
     Raises:
-        ValueError: At once, if the mapping or the gazetteer lacks what the report needs.
+        UnusableInput: At once, if the mapping or the gazetteer lacks what the report needs.
     """
 
     def __init__(

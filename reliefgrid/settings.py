@@ -30,6 +30,10 @@ DATE_FORMATS = (
 REPAIRS = ("strip_thousands", "expand_saints", "flag_duplicates", "accept_csv")
 
 
+class UnusableInput(ValueError):
+    """A run cannot start with the settings, the mapping or the gazetteer that it was given."""
+
+
 @dataclass(frozen=True)
 class Settings:
     """How sheets are read, matched and labelled.
@@ -70,10 +74,10 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.header_row < 1:
-            raise ValueError(f"header_row counts from 1, but is {self.header_row}")
+            raise UnusableInput(f"header_row counts from 1, but is {self.header_row}")
         for name, top in (("header_cutoff", 100), ("activity_cutoff", 1), ("place_cutoff", 100)):
             if not 0 < getattr(self, name) <= top:
-                raise ValueError(f"{name} must be above 0 and at most {top}")
+                raise UnusableInput(f"{name} must be above 0 and at most {top}")
 
 
 DEFAULTS = Settings()

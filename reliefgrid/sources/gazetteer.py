@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.text import empty_to_null
+from reliefgrid.settings import UnusableInput
 from reliefgrid.sinks.csv_files import read_csv
 
 # Region name, then code and cleaned name of province and municipality.
@@ -13,10 +14,10 @@ REQUIRED_COLUMNS = ("adm1_en", "adm2_new", "adm2_clean", "adm3_new", "adm3_clean
 def checked_gazetteer(gazetteer: DataFrame | None) -> DataFrame:
     """Make sure that a table has the columns that geocoding needs."""
     if gazetteer is None:
-        raise ValueError("Geocoding needs a gazetteer.")
+        raise UnusableInput("Geocoding needs a gazetteer.")
     needed = ("gaz_ord", *REQUIRED_COLUMNS)
     if missing := [name for name in needed if name not in gazetteer.columns]:
-        raise ValueError(f"The gazetteer lacks the columns {missing}.")
+        raise UnusableInput(f"The gazetteer lacks the columns {missing}.")
     return gazetteer
 
 

@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.functions.text import empty_to_null
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
+from reliefgrid.settings import UnusableInput
 from reliefgrid.sources import csv_text, xlsx
 from reliefgrid.sources.files import identify_files, read_files
 from reliefgrid.workspace import materialize
@@ -43,15 +44,11 @@ _DECODED = pa.schema(
 )
 
 
-class UnusableMapping(ValueError):
-    """A mapping lacks columns that the chosen report needs."""
-
-
 def checked_mapping(mapping: DataFrame, report_format: ReportFormat) -> DataFrame:
     """Make sure that a mapping table can feed a report, and add absent optional columns as null."""
     needed = ("map_ord", *report_format.mapping_fields)
     if missing := [name for name in needed if name not in mapping.columns]:
-        raise UnusableMapping(
+        raise UnusableInput(
             f"The {report_format.name} report needs the mapping columns {missing}."
         )
     absent = [name for name in MAPPING_HEADINGS if name not in mapping.columns]
@@ -123,9 +120,9 @@ def read_mapping(spark: SparkSession, path: str, report_format: ReportFormat = F
     uploads = MappingUploads(file)
     verdicts = uploads.verdicts().take(2)
     if len(verdicts) != 1 or not verdicts[0].readable:
-        raise UnusableMapping(f"{path} is not one readable CSV file or workbook.")
+        raise UnusableInput(f"{path} is not one readable CSV file or workbook.")
     if not verdicts[0][usable_column(report_format)]:
-        raise UnusableMapping(f"{path} lacks the headings {verdicts[0].missing_headings}.")
+        raise UnusableInput(f"{path} lacks the headings {verdicts[0].missing_headings}.")
     log.info("The mapping has %d rows.", verdicts[0].mapping_rows)
     return uploads.mapping(verdicts[0].mapping_id)
 

@@ -42,6 +42,12 @@ def test_an_unusable_mapping_is_explained(spark, tmp_path, files, capsys):
     assert "lacks the headings Activity" in capsys.readouterr().err
 
 
+def test_an_impossible_setting_is_explained(spark, files, capsys):
+    with pytest.raises(SystemExit):
+        main(["consolidate", *files, "--header-row=0"], spark)
+    assert "counts from 1" in capsys.readouterr().err
+
+
 def test_watch_adds_what_has_arrived(spark, tmp_path, files):
     assert main(["watch", *files], spark) == 0
     assert spark.read.parquet(f"{tmp_path}/out/report").count() == 5

@@ -10,12 +10,12 @@ from reliefgrid.plans.consolidate import Consolidator, publish_and_upload
 from reliefgrid.queries.inputs import link_service
 from reliefgrid.queries.sql import statement
 from reliefgrid.schemas import FIVE_W, OPCEN, REPORT_FORMATS
-from reliefgrid.settings import DEFAULTS, Settings
+from reliefgrid.settings import DEFAULTS, Settings, UnusableInput
 from reliefgrid.sinks.csv_files import read_report, write_csv
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sources.files import identify_files, read_files
 from reliefgrid.sources.gazetteer import read_gazetteer
-from reliefgrid.sources.mappings import MappingUploads, UnusableMapping, read_mapping
+from reliefgrid.sources.mappings import MappingUploads, read_mapping
 from reliefgrid.sources.scans import filled_cells, scan_workbooks
 from reliefgrid.sources.tables import Tables
 from tests import worked_example
@@ -164,13 +164,13 @@ def test_a_municipality_is_only_looked_for_in_its_province(spark, example):
 
 def test_missing_columns_are_named_before_anything_runs(spark, example):
     mapping = read_mapping(spark, f"{example}/mapping.csv")
-    with pytest.raises(UnusableMapping, match="unit_cost"):
+    with pytest.raises(UnusableInput, match="unit_cost"):
         Consolidator(mapping.drop("unit_cost"))
     (example / "short.csv").write_text("RawItemName,Sector,Activity,adm1_en\nRice,Food,Feeding,\n")
     assert read_mapping(spark, f"{example}/short.csv", OPCEN).first().unit_cost is None
-    with pytest.raises(UnusableMapping, match=r"Materials/service\|COST"):
+    with pytest.raises(UnusableInput, match=r"Materials/service\|COST"):
         read_mapping(spark, f"{example}/short.csv", FIVE_W)
-    with pytest.raises(ValueError, match="adm2_new"):
+    with pytest.raises(UnusableInput, match="adm2_new"):
         read_gazetteer(spark, f"{example}/short.csv")
 
 

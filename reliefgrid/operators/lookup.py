@@ -1,6 +1,7 @@
 """Joining many rows to a smaller table, whatever that table's size and however hot a key is."""
 
 import math
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from reliefgrid.workspace import materialize_with
 BROADCAST_LIMIT = ("spark.reliefgrid.broadcastLimitBytes", str(64 * 1024 * 1024))
 ROWS_PER_SALT = ("spark.reliefgrid.rowsPerSalt", "500000")
 
-_HOT_KEYS = 256
+_HOT_KEYS = 2048
 _MOST_SALTS = 16384
 _BYTES_PER_FIELD = 16
 
@@ -27,6 +28,55 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(twins), equal, how).drop(*twins.values())
 
 
+def unused_name(frame: DataFrame, wish: str) -> str:
+    """A name for a working column that clashes with none of the frame's own."""
+    taken = {name.lower() for name in frame.columns}
+    while wish in taken:
+        wish += "_"
+    return wish
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
+    """Join ``rows`` (inner, left, semi or anti) to ``table`` by a shuffle that splits hot keys.
+
+    A row's salt comes from its content and its input partition. So it is the same when a lost
+    task is retried, and a hot key is spread even if all its rows arrive in one partition.
+    """
+    shuffled, salts = table.hint("merge"), _salts_of_hot_keys(rows, keys)
+    if not salts:
+        return join_null_safe(rows, shuffled, keys, how)
+    key_hash, salt = _key_hash(keys), unused_name(rows, "_salt")
+    by_hash = F.expr(f"map({', '.join(f'{key}L, {count}' for key, count in salts.items())})")
+    salt_count = F.when(key_hash.isin(*salts), by_hash[key_hash]).otherwise(1)
+    hashable = [
+        rows["`" + name.replace("`", "``") + "`"]
+        for name, kind in rows.dtypes
+        if not re.search("map<|variant", kind)
+    ]
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), salt_count).cast("int")
+    salted = rows.withColumn(salt, F.when(salt_count > 1, spread).otherwise(0))
+    copies = shuffled.withColumn(salt, F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return join_null_safe(salted, copies, [*keys, salt], how).drop(salt)
+
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
+def _salts_of_hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """Over how many tasks to spread each hot key, from a fixed-size sketch of the keys."""
+    rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
+    sketch = f"approx_top_k(key, {_HOT_KEYS}, {4 * _HOT_KEYS})"
+    heaviest = rows.select(_key_hash(keys).alias("key")).selectExpr(sketch).first()[0]
+    return {
+        key: min(math.ceil(count / rows_per_salt), _MOST_SALTS)
+        for key, count in heaviest
+        if count > rows_per_salt
+    }
+
+
 @dataclass(frozen=True)
 class Lookup:
     """A stored table of known size that rows are joined to by ``keys``."""
@@ -53,27 +103,4 @@ class Lookup:
         """
         if self.size_in_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_LIMIT)):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        shuffled, salts = self.table.hint("merge"), self._salts_of_hot_keys(rows)
-        if not salts:
-            return join_null_safe(rows, shuffled, self.keys, how)
-        by_hash = F.create_map(*[F.lit(number) for entry in salts.items() for number in entry])
-        salt_count = F.when(self._key_hash.isin(*salts), by_hash[self._key_hash]).otherwise(1)
-        # A row's input partition is the same when a lost task is retried; a random salt isn't.
-        salted = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
-        copies = shuffled.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-        return join_null_safe(salted, copies, [*self.keys, "_salt"], how).drop("_salt")
-
-    @property
-    def _key_hash(self) -> Column:
-        return F.xxhash64(*[F.col(key).cast("string") for key in self.keys])
-
-    def _salts_of_hot_keys(self, rows: DataFrame) -> dict[int, int]:
-        """Over how many tasks to spread each hot key, from a fixed-size sketch of the keys."""
-        rows_per_salt = int(rows.sparkSession.conf.get(*ROWS_PER_SALT))
-        sketch = f"approx_top_k(key, {_HOT_KEYS}, {4 * _HOT_KEYS})"
-        heaviest = rows.select(self._key_hash.alias("key")).selectExpr(sketch).first()[0]
-        return {
-            key: min(math.ceil(count / rows_per_salt), _MOST_SALTS)
-            for key, count in heaviest
-            if count > rows_per_salt
-        }
+        return salted_join(rows, self.table, self.keys, how)

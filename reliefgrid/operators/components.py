@@ -50,11 +50,16 @@ def _point_to_lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     if not pairs:
         return
     ids, ends = np.unique(np.hstack(pairs), return_inverse=True)
-    ends = ends.reshape(2, -1)
-    root = np.arange(len(ids))
+    root = join_roots(np.arange(len(ids)), ends.reshape(2, -1))
+    moved = ids != ids[root]
+    yield pa.record_batch({"node": ids[moved], "parent": ids[root][moved]})
+
+
+def join_roots(root: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Each position's lowest reachable position, once the edges in ``ends`` (2 x n) are added."""
+    root = root.copy()
     while (root[ends[0]] != root[ends[1]]).any():
         np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
         while (root != root[root]).any():
             root = root[root]
-    moved = ids != ids[root]
-    yield pa.record_batch({"node": ids[moved], "parent": ids[root][moved]})
+    return root

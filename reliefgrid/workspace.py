@@ -19,13 +19,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-_choosing_folder = threading.Lock()
-_scope: ContextVar[list[tuple[Any, Any]]] = ContextVar("scratch tables of the current scope")
+
+class _ProcessState:
+    """What belongs to one process. Code that travels to the executors gets a fresh one there."""
+
+    def __init__(self) -> None:
+        self.choosing_folder = threading.Lock()
+        self.scope: ContextVar[list[tuple[Any, Any]]] = ContextVar("scratch tables of the scope")
+
+    def __reduce__(self) -> tuple[type, tuple]:
+        return type(self), ()
+
+
+_state = _ProcessState()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``. Only a local session may go without one."""
-    with _choosing_folder:
+    with _state.choosing_folder:
         context = spark.sparkContext
         folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
         if folder:
@@ -67,7 +78,7 @@ def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> Data
     folder = new_folder(spark, "scratch")
     frame.write.parquet(folder)
     file_system, located = hadoop_path(spark, folder)
-    if (scope := _scope.get(None)) is None:
+    if (scope := _state.scope.get(None)) is None:
         file_system.deleteOnExit(located)
     else:
         scope.append((file_system, located))
@@ -85,11 +96,11 @@ def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame,
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch tables made within a block at its end, so long runs don't pile them up."""
     made: list[tuple[Any, Any]] = []
-    token = _scope.set(made)
+    token = _state.scope.set(made)
     try:
         yield
     finally:
-        _scope.reset(token)
+        _state.scope.reset(token)
         for file_system, located in made:
             file_system.delete(located, True)
 

@@ -24,7 +24,7 @@ from reliefgrid.llm.training import (
 from reliefgrid.llm.words import Words
 from reliefgrid.workspace import materialize_with
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = 4
 _STEPS = 400
 _RATE = 0.2
 _LASSO = 0.3

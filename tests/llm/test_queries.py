@@ -40,18 +40,20 @@ def test_query_equals_its_sql(spark, sample_folder, query):
 
 
 @pytest.mark.parametrize(
-    "query, predicted, table, truth, least_recall",
+    "query, size, predicted, table, truth, least_recall",
     [
-        (queries.quality_scores, "predicted", "labels", "quality", 0.9),
-        (queries.toxicity_severity, "toxic", "labels", "toxic", 0.75),
-        (queries.document_languages, "lang_pred", "documents", "lang", 0.95),
+        (queries.quality_scores, "sf0.01", "predicted", "labels", "quality", 0.9),
+        # The smaller sample has too few toxic documents to learn the insults of every language.
+        (queries.toxicity_severity, "sf0.1", "toxic", "labels", "toxic", 0.9),
+        (queries.document_languages, "sf0.01", "lang_pred", "documents", "lang", 0.95),
     ],
 )
 def test_every_class_is_recalled_on_held_out_rows(
-    spark, sample_folder, query, predicted, table, truth, least_recall
+    spark, data_root, query, size, predicted, table, truth, least_recall
 ):
-    result, labels = by_id(query(spark, sample_folder)), column(sample_folder, table, truth)
-    assert result.keys() == column(sample_folder, "documents", "text").keys()
+    folder = str(data_root / size)
+    result, labels = by_id(query(spark, folder)), column(folder, table, truth)
+    assert result.keys() == column(folder, "documents", "text").keys()
     for value in set(labels.values()):
         own = [result[n] for n, label in labels.items() if label == value and result[n].held_out]
         assert np.mean([row[predicted] == value for row in own]) >= least_recall

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from reliefgrid.functions.dates import days_between, month_number
 from reliefgrid.functions.numbers import sum_or_zero
 from reliefgrid.plans.lake_audits import ITEM, usual_counts
-from reliefgrid.workspace import materialize
+from reliefgrid.workspace import materialize_with
 
 SERIES = ("prov_code", *ITEM)
 
@@ -25,36 +26,42 @@ class Forecast:
         error: That choice's root mean squared error in the backtest. It is measured in deliveries
             of the usual size, so that pesos don't outweigh tents.
         naive_error: The same for simply repeating the month before.
+        repaired_counts: How many counts were replaced as outliers.
+        future_dated: How many deliveries were left out for being dated after their own upload.
     """
 
     rows: DataFrame
     smoothing: float
     error: float | None
     naive_error: float | None
+    repaired_counts: int
+    future_dated: int
 
 
-def monthly_demand(lake: DataFrame) -> DataFrame:
-    """The ``qty`` of each series in each ``month``, without the lake's known distortions.
+def monthly_demand(lake: DataFrame, outlier_factor: float | None = None) -> DataFrame:
+    """The ``qty`` of each series in each ``month``, apart for deliveries that are ``future_dated``.
 
-    A delivery counts once however often it was loaded, a count of over twenty times its item's
-    median counts as that median, and dates that cannot be right for their upload are left out.
+    Every delivery with a date, province code and item counts, once however often and however late
+    it was loaded. With ``outlier_factor``, a count of over that many times its item's median counts
+    as that median, and ``repaired`` tells how many did.
     """
     count, median = F.col("item_count"), F.col("median_count")
-    is_timely = days_between(F.col("start_date"), F.col("upload_timestamp")).between(0, 365)
+    is_outlier = count > F.lit(outlier_factor).cast("double") * median
+    lag = days_between(F.col("start_date"), F.col("upload_timestamp"))
     deliveries = (
-        lake.where(is_timely)
-        .dropna(subset=["prov_code", "materials_service"])
+        lake.dropna(subset=["start_date", "prov_code", "materials_service"])
         .withColumn("month", month_number(F.col("start_date")))
-        .select("record_hash", "place_name", "implementing_partner", *SERIES, "month", "item_count")
-        .distinct()
+        .groupBy("record_hash", "place_name", "implementing_partner", *SERIES, "month", "item_count")
+        .agg((F.max(lag) < 0).eqNullSafe(True).alias("future_dated"))
     )
     return (
         usual_counts(lake)
         .join(deliveries)
-        .groupBy(*SERIES, "month")
+        .groupBy(*SERIES, "month", "future_dated")
         .agg(
-            F.sum(F.when(count > 20 * median, median).otherwise(count)).alias("qty"),
+            F.sum(F.when(is_outlier, median).otherwise(count)).alias("qty"),
             F.count("*").alias("deliveries"),
+            F.count_if(is_outlier).alias("repaired"),
             F.max(median).alias("usual_count"),
         )
     )
@@ -62,21 +69,44 @@ def monthly_demand(lake: DataFrame) -> DataFrame:
 
 def forecast_demand(
     lake: DataFrame,
+    target_month: str | None = None,
+    outlier_factor: float | None = None,
     smoothings: Sequence[float] = (0.02, 0.05, 0.1, 0.2, 0.35, 0.5, 0.75, 1.0),
     backtest_months: int = 6,
 ) -> Forecast:
-    """Forecast the month after the history by exponential smoothing, with idle months as zeros.
+    """Forecast a month from all months before it by exponential smoothing.
 
+    A series that got nothing in a month had no demand then, unless nothing at all was reported.
     A smoothed level is a weighted sum, so all series, smoothings and backtest months take one
     aggregation. The smoothing that would have done best over the last months is used.
+
+    Args:
+        lake: The lake's rows.
+        target_month: As 'yyyy-MM'. By default it is the month after the last delivery that isn't
+            dated after its own upload.
+        outlier_factor: Turns on the repair of counts that ``monthly_demand`` describes.
+        smoothings: The weights of the newest month to choose from.
+        backtest_months: On how many of the last months they are compared.
     """
-    demand, qty, month = materialize(monthly_demand(lake)), F.col("qty"), F.col("month")
-    first, last = _reported_span(demand)
+    qty, month, is_real = F.col("qty"), F.col("month"), ~F.col("future_dated")
+    demand, seen = materialize_with(
+        monthly_demand(lake, outlier_factor),
+        months=F.collect_set(F.when(is_real, month)),
+        repaired=F.sum(F.when(is_real, F.col("repaired"))),
+        future_dated=F.sum(F.when(~is_real, F.col("deliveries"))),
+    )
+    reported = sorted(seen["months"]) or [0]
+    first, last = reported[0], reported[-1]
+    if target_month:
+        wanted = datetime.strptime(target_month, "%Y-%m")
+        last = wanted.year * 12 + wanted.month - 2
 
     def level(value: Column, smoothing: Column, target: Column) -> Column:
-        weight = smoothing * F.pow(1 - smoothing, target - 1 - month)
-        all_weights = 1 - F.pow(1 - smoothing, target - first)
-        return F.try_divide(sum_or_zero(F.when(month < target, weight * value)), all_weights)
+        def weight(earlier: Column) -> Column:
+            return F.when(earlier < target, F.pow(1 - smoothing, target - 1 - earlier)).otherwise(0)
+
+        all_weights = F.aggregate(F.lit(reported), F.lit(0.0), lambda total, m: total + weight(m))
+        return F.zeroifnull(F.try_divide(F.sum(weight(month) * value), all_weights))
 
     def qty_in(wanted: Column) -> Column:
         return sum_or_zero(F.when(month == wanted, qty))
@@ -84,7 +114,7 @@ def forecast_demand(
     def miss(forecast: Column) -> Column:
         return F.try_divide(forecast - qty_in(target), F.max("usual_count"))
 
-    history, target = demand.where(month.between(first, last)), F.col("target")
+    history, target = demand.where(is_real & (month <= last)), F.col("target")
     targets = list(range(max(first + 1, last - backtest_months + 1), last + 1))
     trial = (
         history.withColumn("target", F.explode(F.lit(targets).cast("array<int>")))
@@ -112,16 +142,5 @@ def forecast_demand(
         qty_in(F.lit(last)).alias("last_month_qty"),
         F.count("*").alias("active_months"),
     )
-    return Forecast(rows, smoothing, error, naive_error)
-
-
-def _reported_span(demand: DataFrame) -> tuple[int, int]:
-    """The first and last month with at least a tenth of the usual deliveries.
-
-    A thinner month at either end is a stray date, or one whose reports are still on their way.
-    """
-    volumes = demand.groupBy("month").agg(F.sum("deliveries").alias("deliveries"))
-    usual = volumes.select(F.avg("deliveries")).scalar()
-    reported = volumes.where(F.col("deliveries") >= usual / 10)
-    first, last = reported.agg(F.min("month"), F.max("month")).first()
-    return first or 0, last or 0
+    repaired, future_dated = seen["repaired"] or 0, seen["future_dated"] or 0
+    return Forecast(rows, smoothing, error, naive_error, repaired, future_dated)

@@ -41,9 +41,20 @@ def predict_review_rejection(spark: SparkSession, folder: str) -> DataFrame:
     return risks
 
 
-def forecast_relief_demand(spark: SparkSession, folder: str) -> DataFrame:
+def forecast_relief_demand(
+    spark: SparkSession,
+    folder: str,
+    target_month: str | None = None,
+    outlier_factor: float | None = None,
+) -> DataFrame:
     """Forecast next month's quantity of each item in each province."""
-    forecast = demand.forecast_demand(Tables(spark, folder)["lake_records"])
+    lake = Tables(spark, folder)["lake_records"]
+    forecast = demand.forecast_demand(lake, target_month, outlier_factor)
+    log.info(
+        "%d future-dated deliveries were left out, and %d counts were repaired.",
+        forecast.future_dated,
+        forecast.repaired_counts,
+    )
     log.info(
         "Backtest error with smoothing %s: %s (repeating the last month: %s)",
         forecast.smoothing,

@@ -147,9 +147,24 @@ def history(spark, counts: dict[str, list[float]], copies: int = 1):
 
 def test_steady_demand_is_forecast_despite_copies_stray_dates_and_extra_zeros(spark):
     lake = history(spark, {"Rice": [40] * 9 + [4000, 40, 40]}, copies=2)
-    assert demand.forecast_demand(lake).rows.collect() == [
-        ("01", "Rice", None, "2026-01", 40, 40, 40, 12)
-    ]
+    forecast = demand.forecast_demand(lake, outlier_factor=20)
+    assert forecast.rows.collect() == [("01", "Rice", None, "2026-01", 40, 40, 40, 12)]
+    assert (forecast.repaired_counts, forecast.future_dated) == (1, 1)
+    unrepaired = demand.forecast_demand(lake, target_month="2025-11")
+    assert unrepaired.repaired_counts == 0
+    assert unrepaired.rows.select("forecast_month", "last_month_qty").first() == ("2025-11", 4000)
+
+
+def test_neither_a_surge_nor_a_late_upload_hides_any_month(spark):
+    steady = history(spark, {"Rice": [40] * 12})
+    sites = F.explode(F.sequence(F.lit(1), F.lit(200)).cast("array<string>"))
+    surge = steady.union(steady.where("month(start_date) = 3").withColumn("place_name", sites))
+    back_loaded = steady.withColumn("upload_timestamp", F.expr("timestamp_ntz '2028-01-01'"))
+    for lake in (surge, back_loaded):
+        rows = demand.forecast_demand(lake).rows
+        assert rows.select("forecast_month", "forecast_qty", "active_months").collect() == [
+            ("2026-01", 40, 12)
+        ]
 
 
 def test_the_forecast_follows_a_lasting_change(spark):
@@ -163,8 +178,10 @@ def test_the_forecast_follows_a_lasting_change(spark):
 
 def test_the_forecast_of_an_unseen_month_beats_repeating_the_last_one(large):
     lake, series = large["lake_records"], list(demand.SERIES)
-    forecast = demand.forecast_demand(lake.where("start_date < timestamp_ntz '2025-12-01'"))
-    actual = demand.monthly_demand(lake).where(F.col("month") == 2025 * 12 + 11)
+    known = lake.where("start_date < timestamp_ntz '2025-12-01'")
+    forecast = demand.forecast_demand(known, outlier_factor=20)
+    actual = demand.monthly_demand(lake, outlier_factor=20).where(F.col("month") == 2025 * 12 + 11)
+    actual = actual.where("NOT future_dated")
     rows = forecast.rows.fillna("").join(actual.fillna(""), series, "left").fillna(0).collect()
     assert {row.forecast_month for row in rows} == {"2025-12"}
     error, naive = (

@@ -104,3 +104,20 @@ class Lookup:
         if self.size_in_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_LIMIT)):
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
+
+
+def join_in_slices(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join in which a key may be hot on both sides. Null keys match nothing.
+
+    The ``others`` of such a key are cut into slices, and each slice meets the key's ``rows`` in a
+    task of its own. ``others`` is read twice, so it should be stored.
+    """
+    slice_rows = math.isqrt(int(rows.sparkSession.conf.get(*ROWS_PER_SALT)))
+    sizes = others.groupBy(*keys).agg(F.ceil(F.count("*") / slice_rows).alias("_slices"))
+    hot, slices = Lookup.build(sizes.where("_slices > 1"), *keys), F.coalesce("_slices", F.lit(1))
+    sliced = hot.join(others).withColumn("_slice", F.pmod(F.xxhash64(*others.columns), slices))
+    copied = hot.join(rows).withColumn("_slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    # A fixed number of tasks, since Spark would size them by their input and not by their pairs.
+    tasks, keys = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), [*keys, "_slice"]
+    copied, sliced = (side.drop("_slices").repartition(tasks, *keys) for side in (copied, sliced))
+    return copied.join(sliced.hint("merge"), keys).drop("_slice")

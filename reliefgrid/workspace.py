@@ -2,7 +2,7 @@
 
 Intermediate results are written there as Parquet instead of being cached. They then survive the
 loss of any executor, later steps read only the columns they need, and Spark knows their true size.
-These scratch tables are the only thing that the library ever deletes.
+A run's own scratch tables and failed writes are the only things that the library ever deletes.
 """
 
 import re
@@ -16,9 +16,12 @@ from contextvars import Context, ContextVar, copy_context
 from functools import cache
 from typing import Any
 
+from pyarrow import fs
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+_SMALL_BYTES_PER_CORE = 8 << 20
+
 
 class _ProcessState:
     """What belongs to one process. Code that travels to the executors gets a fresh one there."""
@@ -54,10 +57,53 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     """The Hadoop file system that holds ``path``, and the path in that system's terms."""
-    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, so that it means the same to Spark and to every task."""
+    # Hadoop would take the text before a colon in a bare file name for a scheme.
+    file_system, located = hadoop_path(spark, path if re.match(r"/|[\w+.-]+:/", path) else f"./{path}")
+    return file_system.makeQualified(located).toString()
+
+
+def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """How a task reaches a ``qualified`` path. No character in it has a special meaning."""
+    scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups()
+    if scheme == "file":
+        return fs.LocalFileSystem(), path
+    file_system, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority or '//'}/")
+    return file_system, root.rstrip("/") + path
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is still free."""
+    file_system, located = hadoop_path(spark, target)
+    is_free = not file_system.exists(located) and file_system.mkdirs(located.getParent())
+    if not (is_free and file_system.rename(hadoop_path(spark, source)[1], located)):
+        raise OSError(f"Could not move {source} to {target}")
+
+
+@contextmanager
+def written_aside(spark: SparkSession, folder: str, target: str) -> Iterator[str]:
+    """A new path in ``folder`` to write to, which becomes ``target`` only if the block succeeds."""
+    aside = f"{folder}/_unfinished-{uuid.uuid4().hex}"
+    try:
+        yield aside
+    except BaseException:
+        file_system, located = hadoop_path(spark, aside)
+        file_system.delete(located, True)
+        raise
+    move(spark, aside, target)
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The names of the entries that the library has made in a folder; none if it is missing."""
     file_system, located = hadoop_path(spark, folder)
@@ -66,7 +112,7 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     # Fetched as one text, since going through the entries would call the JVM for each of them.
     paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(located))
     listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
-    return re.findall(rf"/{re.escape(located.getName())}/([\w.=-]+)[,}}]", listing)
+    return re.findall(rf"/{re.escape(located.getName())}/([^/,}}]+)[,}}]", listing)
 
 
 def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
@@ -85,11 +131,13 @@ def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> Data
     return spark.read.schema(frame.schema).parquet(folder)
 
 
-def materialize_with(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_with(
+    frame: DataFrame, read_with: SparkSession | None = None, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``frame`` and work out aggregates over all its rows in the same pass."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialize(frame.observe(observation, *named)), observation.get
+    return materialize(frame.observe(observation, *named), read_with), observation.get
 
 
 @contextmanager
@@ -116,6 +164,14 @@ def write_table(frame: DataFrame, path: str, *partition_by: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small table of costly rows out to all cores, which its few files would leave idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    is_small = size < cores * _SMALL_BYTES_PER_CORE and len(rows.inputFiles()) < cores
+    return rows.repartition(cores) if is_small else rows
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> tuple[Any, ...]:
     """Submit independent steps together, so that short jobs don't leave the cluster idle."""
     with ThreadPoolExecutor(len(steps)) as pool:

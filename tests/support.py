@@ -7,10 +7,11 @@ from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
 # Makes small data take the paths of large data: no broadcasts, salted keys and many tasks.
 AS_ON_A_CLUSTER = {
@@ -32,6 +33,31 @@ def configured(spark: SparkSession, config: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key)
 
 
+def plan_of(frame: DataFrame) -> str:
+    with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
+        return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """Gather the plan of every Parquet table that is written, including the scratch tables."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        frame = writer._df
+        explain = frame.sparkSession._jvm.PythonSQLUtils.explainString
+        plans.append(explain(frame._jdf.queryExecution(), "formatted"))
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield plans
+
+
+def scans_of(plans: list[str], path: str) -> list[str]:
+    """The descriptions of the scans of a table, in ``written_plans``."""
+    return [node for plan in plans for node in plan.split("\n\n") if f"{path}]" in node]
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -23,7 +23,8 @@ _SLACK = 1e-6
 
 _MOST_GROUPS = 9
 _WIDEST_PIECE = 8
-_TIMES = ("once", "twice", "thrice")
+_COUNTER_BITS = ("first", "second", "third", "fourth")
+_MOST_ZONES = 8
 
 
 def _scored_by(scorer: Callable[[str, str], float], probe: Column, candidate: Column) -> Column:
@@ -67,6 +68,14 @@ class Measure(ABC):
     def candidate_keys(self, name: Column) -> Column:
         """The keys under which a name can be found."""
 
+    def keys_to_index(self, name: Column) -> Column:
+        """How many of its ``candidate_keys`` a name needs. Any that many will do."""
+        return F.lit(2**31 - 1)
+
+    def may_match(self, probe: Column, candidate: Column) -> Column:
+        """A last test on two names, cheaper than their score, that no match fails."""
+        return F.lit(True)
+
     @abstractmethod
     def profile(self, name: Column) -> Column:
         """What ``keys_needed`` has to know about a name, worked out once for each."""
@@ -87,7 +96,9 @@ class SubsequenceRatio(Measure):
     candidate one is untouched. A short name is parted by dividing the alphabet: a part is what
     remains of the name in one group of letters. Each then draws on the whole name, so a common
     ending like 'High School' doesn't make all schools meet. A long name needs more parts than an
-    alphabet yields, and is cut into pieces (the partition filter of Li et al., 2011).
+    alphabet yields, and is cut into pieces (the partition filter of Li et al., 2011). Each is keyed
+    with its zone in the name, and there are a third more than needed, so that common ones can be
+    left out.
     """
 
     @property
@@ -101,9 +112,16 @@ class SubsequenceRatio(Measure):
 
     @property
     def _piece_width(self) -> int:
-        """A width at which every long name has enough pieces."""
-        width = _MOST_GROUPS / (_MOST_GROUPS + 1) / self._edits_per_character
-        return min(max(math.floor(width), 1), _WIDEST_PIECE)
+        """A width at which every long name has pieces to spare."""
+        return min(max(math.floor(0.75 / self._edits_per_character), 1), _WIDEST_PIECE)
+
+    @property
+    def _zones(self) -> int:
+        """Into how many zones a name can be cut, if a match moves a piece by at most one."""
+        return min(max(math.floor((2 - self._share) / (2 - 2 * self._share)), 1), _MOST_ZONES)
+
+    def _zoned(self, name: Column, piece: Column, start: Column, shift: int = 0) -> Column:
+        return F.concat_ws("@", F.floor(start * self._zones / F.length(name)) + shift, piece)
 
     def _parts(self, length: Column) -> Column:
         return (F.floor(length * self._edits_per_character) + 1).cast("int")
@@ -120,40 +138,53 @@ class SubsequenceRatio(Measure):
     def candidate_keys(self, name: Column) -> Column:
         parts = self._parts(F.length(name))
         pieces = F.regexp_extract_all(name, F.lit(f"(?s).{{{self._piece_width}}}"), 0)
-        if_long = F.array_distinct(F.slice(pieces, 1, parts))
+        if_long = F.transform(pieces, lambda piece, n: self._zoned(name, piece, n * self._piece_width))
         return F.when(parts > _MOST_GROUPS, if_long).otherwise(self._by_letter_group(name, parts))
 
+    def keys_to_index(self, name: Column) -> Column:
+        return self._parts(F.length(name))
+
     def probe_keys(self, name: Column) -> Column:
+        def in_near_zones(piece: Column, start: Column) -> Column:
+            shifts = (-1, 0, 1) if self._zones > 1 else (0,)
+            return F.array(*[self._zoned(name, piece, start, shift) for shift in shifts])
+
         stretch = (2 - self._share) / self._share
         fewest, most = self._parts(F.length(name) / stretch), self._parts(F.length(name) * stretch)
         counts = F.filter(F.lit([*range(1, _MOST_GROUPS + 1)]), lambda n: n.between(fewest, most))
         for_short = F.flatten(F.transform(counts, lambda n: self._by_letter_group(name, n)))
-        for_long = F.array_distinct(substrings(name, self._piece_width))
+        pieces = substrings(name, self._piece_width)
+        for_long = F.array_distinct(F.flatten(F.transform(pieces, in_near_zones)))
         return F.concat(for_short, F.when(most > _MOST_GROUPS, for_long).otherwise(F.array()))
 
     def profile(self, name: Column) -> Column:
-        """The length, and bit sets of the letters that occur at least once, twice and thrice."""
+        """The length, and each letter's count as a ring counter whose every step flips one bit.
+
+        The counter never fills up, so what two names have in common can't hide what they haven't.
+        """
 
         def tally(length: Column, *letter_sets: Column) -> Column:
-            named = [bits.alias(times) for bits, times in zip(letter_sets, _TIMES)]
+            named = [bits.alias(place) for bits, place in zip(letter_sets, _COUNTER_BITS)]
             return F.struct(length.alias("length"), *named)
 
         def count(seen: Column, letter: Column) -> Column:
             bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)
-            once, twice, thrice = (seen[times] for times in _TIMES)
-            return tally(
-                seen["length"],
-                once.bitwiseOR(bit),
-                twice.bitwiseOR(once.bitwiseAND(bit)),
-                thrice.bitwiseOR(twice.bitwiseAND(bit)),
-            )
+            old = [seen[place] for place in _COUNTER_BITS]
+            shifted = [F.bitwise_not(old[-1]), *old[:-1]]
+            flips = [before.bitwiseXOR(after).bitwiseAND(bit) for before, after in zip(old, shifted)]
+            return tally(seen["length"], *[bits.bitwiseXOR(flip) for bits, flip in zip(old, flips)])
+
+        none = [F.lit(0).cast("bigint")] * len(_COUNTER_BITS)
+        return F.aggregate(characters(name), tally(F.length(name), *none), count)
 
-        none = F.lit(0).cast("bigint")
-        return F.aggregate(characters(name), tally(F.length(name), none, none, none), count)
+    def may_match(self, probe: Column, candidate: Column) -> Column:
+        # Spark's edit distance never exceeds the insertions and deletions that the score counts.
+        allowed_edits = (F.length(probe) + F.length(candidate)) * (1 - self._share)
+        return F.call_function("levenshtein", probe, candidate, allowed_edits.cast("int")) >= 0
 
     def keys_needed(self, probe: Column, candidate: Column) -> Column:
         # One insertion or deletion changes the length by one and at most one bit of the sets.
-        differing = [probe[times].bitwiseXOR(candidate[times]) for times in _TIMES]
+        differing = [probe[place].bitwiseXOR(candidate[place]) for place in _COUNTER_BITS]
         fewest_edits = F.greatest(
             F.abs(probe["length"] - candidate["length"]), sum(map(F.bit_count, differing))
         )

@@ -64,7 +64,8 @@ class ActivityMatcher:
     ):
         self._mapping, self._settings, self._within = mapping, settings, within
         measure = GestaltRatio(settings.activity_cutoff)
-        self._index = NameIndex(mapping_candidates(mapping, within), measure, within)
+        self._listed = Lookup.build(mapping_candidates(mapping, within), *within, "candidate")
+        self._index = NameIndex(self._listed.table, measure, within)
 
     def candidates(self, names: DataFrame) -> DataFrame:
         """Distinct rows with a ``raw_item_name``, each with every mapping name that it matches."""
@@ -101,8 +102,13 @@ class ActivityMatcher:
         return Lookup.build(marked.drop("first_ord", "score"), *within, "raw_item_name")
 
     def _best(self, rows: DataFrame) -> DataFrame:
-        names = rows.select(*self._within, "raw_item_name").distinct()
-        return self._index.best_matches(_as_probes(names), earliest_by="map_ord")
+        """A name that is listed as it is can't do better, so only the others are searched for."""
+        names = _as_probes(rows.select(*self._within, "raw_item_name").distinct())
+        looked_up = self._listed.join(names.withColumn("candidate", F.col("probe")))
+        exact = looked_up.where("map_ord IS NOT NULL").drop("probe", "candidate")
+        others = looked_up.where("map_ord IS NULL").select(*names.columns)
+        similar = self._index.best_matches(others, earliest_by="map_ord")
+        return similar.unionByName(exact.withColumn("score", F.lit(1.0)))
 
 
 def store_and_index(

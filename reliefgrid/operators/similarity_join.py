@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.reuse import built_once
@@ -17,7 +17,9 @@ def _search_columns(measure: Measure) -> dict[str, Column]:
         "probe_profile": measure.profile(probe),
         "probe_key": F.explode(measure.probe_keys(probe)),
         "candidate_profile": measure.profile(candidate),
-        "candidate_key": F.explode(measure.candidate_keys(candidate)),
+        "candidate_keys": measure.candidate_keys(candidate),
+        "keys_to_index": measure.keys_to_index(candidate),
+        "may_match": measure.may_match(probe, candidate),
         "needed": measure.keys_needed(F.col("probe_profile"), F.col("candidate_profile")),
         "score": measure.score(probe, candidate),
         "is_match": F.col("score") >= measure.cutoff,
@@ -31,18 +33,37 @@ class NameIndex:
         candidates: Distinct, non-null names in ``candidate``, with any columns to hand back.
         measure: How pairs are scored and which score makes a match.
         within: Columns that a probe and a candidate must agree in, such as a province code.
+        rarest_keys: Whether to count the keys first, and index a name that has a choice under its
+            rarest ones. That pays where the candidates are many.
     """
 
-    def __init__(self, candidates: DataFrame, measure: Measure, within: Sequence[str] = ()):
-        self._cutoff = measure.cutoff
+    def __init__(
+        self,
+        candidates: DataFrame,
+        measure: Measure,
+        within: Sequence[str] = (),
+        rarest_keys: bool = False,
+    ):
         self._columns = _search_columns(measure)
         self._details = [name for name in candidates.columns if name not in within]
         profiled = candidates.withColumn("candidate_profile", self._columns["candidate_profile"])
-        entries = profiled.withColumn("key", self._columns["candidate_key"])
-        self._entries = Lookup.build(entries, *within, "key")
+        keys = F.posexplode(self._columns["candidate_keys"]).alias("choice", "key")
+        entries = profiled.select("*", keys)
+        if rarest_keys:
+            holders = entries.groupBy(*within, "key").agg(F.count("*").alias("holders"))
+            shared = Lookup.build(holders.where("holders > 1"), *within, "key")
+            rarest_first = Window.partitionBy(*candidates.columns).orderBy("holders", "choice")
+            entries = shared.join(entries).withColumn("choice", F.rank().over(rarest_first) - 1)
+        chosen = entries.where(F.col("choice") < self._columns["keys_to_index"])
+        self._entries = Lookup.build(chosen.drop("choice", "holders"), *within, "key")
 
     def matches(self, probes: DataFrame, only: Column | None = None) -> DataFrame:
-        """Each probe with every candidate that reaches the cutoff, and their ``score``.
+        """The ``pairs`` that reach the cutoff, with their ``score``."""
+        scored = self.pairs(probes, only).withColumn("score", self._columns["score"])
+        return scored.where(self._columns["is_match"])
+
+    def pairs(self, probes: DataFrame, only: Column | None = None) -> DataFrame:
+        """Each probe with every candidate that no bound rules out. All this stays in the JVM.
 
         Args:
             probes: Distinct rows with a name in ``probe``, and any columns to hand back.
@@ -62,10 +83,9 @@ class NameIndex:
             .where("needed IS NOT NULL")
             .groupBy(*probes.columns, *self._details, "needed")
             .agg(F.expr("count(*) AS shared_keys"))
-            .where("shared_keys >= needed")
+            # One condition, or Spark would push the second into the join and test it for each key.
+            .where(F.when(F.expr("shared_keys >= needed"), self._columns["may_match"]))
             .drop("shared_keys", "needed")
-            .withColumn("score", self._columns["score"])
-            .where(self._columns["is_match"])
         )
 
     def best_matches(self, probes: DataFrame, earliest_by: str) -> DataFrame:

@@ -9,6 +9,7 @@ from reliefgrid.functions.places import clean_place_name
 from reliefgrid.functions.similarity import SubsequenceRatio
 from reliefgrid.functions.text import squeeze
 from reliefgrid.operators.components import with_component
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.operators.matching import store_and_index
 from reliefgrid.operators.similarity_join import NameIndex
 from reliefgrid.plans.mapping_audits import name_usage
@@ -27,7 +28,7 @@ def cluster_spellings(
     nodes = materialize(spellings.withColumn("node", F.monotonically_increasing_id()))
     candidates = nodes.select(*within, F.col(name).alias("candidate"), F.col("node").alias("other"))
     probes = nodes.select(*within, F.col(name).alias("probe"), "node")
-    index = NameIndex(candidates, SubsequenceRatio(cutoff), within)
+    index = NameIndex(candidates, SubsequenceRatio(cutoff), within, rarest_keys=True)
     links = index.matches(probes, only=F.col("other") < F.col("node"))
     members = with_component(nodes, "node", links.select("node", "other"))
     clusters = members.groupBy("component").agg(
@@ -35,7 +36,7 @@ def cluster_spellings(
         F.count("*").alias("cluster_size"),
         F.sum(weight).alias("cluster_weight"),
     )
-    return members.join(clusters, "component").drop("component", "node")
+    return Lookup.build(clusters, "component").join(members, "inner").drop("component", "node")
 
 
 def activity_clusters(

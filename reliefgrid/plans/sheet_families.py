@@ -7,15 +7,16 @@ Only the families matter, not every link, so the copies of a sheet are never pai
    line also names one of its sheets as its *anchor*, and a sheet is linked to an anchor that holds
    enough of its lines. This gathers whole groups of copies without comparing them.
 2. Twins of one size and group would find the same further links, so one *delegate* stands for all.
-3. Only delegates of different groups are still paired, and only through the smaller one's rarest
-   lines (the prefix filter of Chaudhuri et al., 2006). No link is missed.
+3. A delegate looks only at groups that hold one of its rarest lines (the prefix filter of Chaudhuri
+   et al., 2006), and that hold enough of its lines between all their sheets.
+4. Only there is it paired with single sheets, in slices of a common line. No link is missed.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgrid.operators.components import with_component
-from reliefgrid.operators.lookup import Lookup
+from reliefgrid.operators.lookup import Lookup, join_in_slices
 from reliefgrid.workspace import materialize
 
 
@@ -39,7 +40,7 @@ def sheet_families(grid: DataFrame, least_cells: int = 5, least_shared: int = 2)
     members = with_component(grouped, "group", _links_between_groups(remaining))
 
     sizes = members.groupBy("component").agg(F.count("*").alias("family_size"))
-    return members.join(sizes, "component").select(
+    return Lookup.build(sizes, "component").join(members, "inner").select(
         "source_id", "distinct_lines", F.col("component").alias("family_id"), "family_size"
     )
 
@@ -107,11 +108,21 @@ def _links_between_groups(shared: DataFrame) -> DataFrame:
         F.col("group").alias("other_group"),
         F.col("distinct_lines").alias("other_lines"),
     )
+    group_lines = materialize(holdings.select("line", "other_group").distinct())
+    rare = shared.where(F.col("holders") <= F.col("rare_up_to"))
+    neighbours = rare.join(group_lines, "line").where(F.col("group") != F.col("other_group"))
+    promising = (
+        Lookup.build(neighbours.select("source_id", "other_group").distinct(), "source_id")
+        .join(shared, "inner")
+        .join(group_lines, ["line", "other_group"])
+        .groupBy("source_id", "other_group", "needed")
+        .count()
+        .where(F.col("count") >= F.col("needed"))
+        .select("source_id", "other_group")
+    )
+    searching = Lookup.build(promising, "source_id").join(rare, "inner")
     candidates = (
-        shared.where(F.col("holders") <= F.col("rare_up_to"))
-        .join(holdings.select("line", "other_group").distinct(), "line")
-        .where(F.col("group") != F.col("other_group"))
-        .join(holdings, ["line", "other_group"])
+        join_in_slices(searching, holdings, ["line", "other_group"])
         .where(F.col("distinct_lines") <= F.col("other_lines"))
         .select("source_id", "other")
         .distinct()

@@ -1,6 +1,7 @@
 """The scorers against textbook versions, and the similarity join against trying every pair."""
 
 import random
+import string
 from itertools import product
 
 import pytest
@@ -65,13 +66,25 @@ def related_names(seed: int, alphabet: str) -> list[str]:
     ids=lambda value: getattr(value, "__name__", str(value)),
 )
 def test_the_join_finds_exactly_the_pairs_that_reach_the_cutoff(spark, measure, score):
+    rarest_keys = type(measure) is SubsequenceRatio
     names = sorted({*related_names(1, "ab "), *related_names(2, "aeioulmnrst1ж𐐨  ")})
     frame = spark.createDataFrame([(name,) for name in names], "probe string")
-    found = NameIndex(frame.toDF("candidate"), measure).matches(frame)
+    found = NameIndex(frame.toDF("candidate"), measure, rarest_keys=rarest_keys).matches(frame)
     pairs = [{"probe": a, "candidate": b, "score": score(a, b)} for a, b in product(names, names)]
     assert_same_rows(found, [pair for pair in pairs if pair["score"] >= measure.cutoff])
 
 
+def test_doubling_unlinked_names_with_one_beginning_about_doubles_the_pairs(spark):
+    draw, counts = random.Random(4), []
+    for size in (400, 800):
+        endings = ["".join(draw.choices(string.ascii_lowercase, k=16)) for _ in range(size)]
+        names = [(f"barangay multi-purpose evacuation center {ending}",) for ending in endings]
+        frame = spark.createDataFrame(names, "probe string")
+        index = NameIndex(frame.toDF("candidate"), SubsequenceRatio(90), rarest_keys=True)
+        counts.append(index.pairs(frame).count())
+    assert 400 <= counts[0] < 500 and counts[1] < 2.3 * counts[0]
+
+
 def test_the_subsequence_expression_agrees_with_its_definition(spark):
     pairs = list(product(related_names(3, "abc🌊 ")[::3], repeat=2))
     frame = spark.createDataFrame(pairs, "a string, b string")

@@ -1,6 +1,7 @@
-"""The command line: consolidate workbooks, watch a folder, serve a link or run a query."""
+"""The command line: consolidate workbooks, watch a folder, serve a link, compact, or query."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 from datetime import datetime
@@ -15,12 +16,13 @@ from reliefgrid.queries.inputs import link_service
 from reliefgrid.schemas import FIVE_W, REPORT_FORMATS
 from reliefgrid.session import build_session
 from reliefgrid.settings import DEFAULTS, REPAIRS, Settings, UnusableInput
-from reliefgrid.sinks.lake import Lake
+from reliefgrid.sinks.lake import ROWS_PER_FILE, Lake
 from reliefgrid.sinks.store import Store
 from reliefgrid.sources.gazetteer import read_gazetteer
 from reliefgrid.sources.mappings import read_mapping
 from reliefgrid.sources.tables import Tables
 from reliefgrid.streaming.workbooks import follow_workbooks
+from reliefgrid.workspace import new_folder
 
 # The fields of ``Settings`` that are offered as options.
 _SETTINGS = (
@@ -83,15 +85,31 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _serve_link(spark: SparkSession, options: argparse.Namespace) -> int:
     service = link_service(Tables(spark, options.tables), _settings(options))
-    outcome = service.serve_link(
+    served = service.serve_link(
         options.url, options.output, REPORT_FORMATS[options.format], mapping_id=options.mapping_id
     )
+    outcome, skipped = served.requests.first(), served.sources.where(f"status != '{OK}'").count()
     print(f"{outcome.status}: {outcome.records} records from {outcome.files} files")
+    print(f"All files: {served.stem}_sources")
+    print(f"{skipped} skipped files: {served.stem}_rejects")
     return 0 if outcome.status == OK else 1
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    Lake(spark, options.lake).compact(options.rows_per_file)
+    return 0
+
+
 def _run_query(spark: SparkSession, options: argparse.Namespace) -> int:
-    result = all_queries()[options.name](spark, options.tables)
+    query = all_queries()[options.name]
+    if "output" in inspect.signature(query).parameters:
+        output = options.output or new_folder(spark, options.name)
+        result = query(spark, options.tables, output=output)
+        print(f"The job has written to {output}")
+    elif options.output:
+        raise UnusableInput(f"{options.name} writes nothing; use --save to keep its result")
+    else:
+        result = query(spark, options.tables)
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -141,6 +159,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--mapping-id", type=int, help="an uploaded mapping to use")
     command.set_defaults(run=_serve_link)
 
+    command = commands.add_parser("compact", help="merge the small files of a lake")
+    command.add_argument("lake", help="the lake's folder")
+    command.add_argument("--rows-per-file", type=int, default=ROWS_PER_FILE)
+    command.set_defaults(run=_compact)
+
     command = commands.add_parser(
         "query",
         help="run a ready-made query",
@@ -149,6 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     command.add_argument("name", choices=all_queries(), metavar="name", help="see below")
     command.add_argument("--tables", required=True, help="the folder of Parquet tables")
+    command.add_argument("--output", help="where the job writes its reports, tables or lake")
     command.add_argument("--save", help="write the result here instead of showing its first rows")
     command.set_defaults(run=_run_query)
     return parser

@@ -104,7 +104,7 @@ def _usual_months(read: DataFrame) -> DataFrame:
     """The month, counted across years, in which each sheet has most rows that state one."""
     return (
         read.groupBy("source_id", (F.col("first_year") * 12 + F.col("first_month")).alias("month"))
-        .count()
+        .agg(F.sum("count").alias("count"))
         .dropna()
         .groupBy("source_id")
         .agg(F.max_by("month", F.struct("count", "month")).alias("usual_month"))
@@ -136,20 +136,25 @@ def _completed_span() -> dict[str, Column]:
 
 
 def parse_freeform_dates(lines: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The first and last day that each row's ``date_text`` covers, however it is written.
+    """The ``source_id``, ``row_no`` and ``date_text`` of each row, ``with_date_spans``."""
+    return with_date_spans(materialize(lines.select("source_id", "row_no", "date_text")), settings)
+
+
+def with_date_spans(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add the first and last day that each row's ``date_text`` covers, however it is written.
 
     Whatever the strict formats can read is read the same way. One end of a range lends the other
     its month and year. A text without a year gets the one that brings it closest to the month in
     which its own sheet has most dated rows.
 
     Returns:
-        ``source_id``, ``row_no``, ``date_text``, ``start_date``, ``end_date``, ``date_kind``
-        ('day', 'range', 'month', 'year', 'unreadable' or 'blank') and ``year_inferred``.
+        The rows with ``start_date``, ``end_date``, ``date_kind`` ('day', 'range', 'month', 'year',
+        'unreadable' or 'blank') and ``year_inferred``.
     """
-    rows = materialize(lines.select("source_id", "row_no", "date_text"))
-    readings = Lookup.build(_read_texts(rows.select("date_text").distinct(), settings), "date_text")
-    read = readings.join(rows)
-    spans = Lookup.build(_usual_months(read), "source_id").join(read).withColumns(_completed_span())
+    texts = materialize(rows.groupBy("source_id", "date_text").count())
+    readings = Lookup.build(_read_texts(texts.select("date_text").distinct(), settings), "date_text")
+    usual_months = Lookup.build(_usual_months(readings.join(texts)), "source_id")
+    spans = usual_months.join(readings.join(rows)).withColumns(_completed_span())
 
     start, end = F.col("start"), F.col("end")
     is_valid = F.coalesce(start <= end, F.lit(False))

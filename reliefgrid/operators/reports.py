@@ -8,14 +8,22 @@ from pyspark.sql import functions as F
 from reliefgrid.functions import measures
 from reliefgrid.functions.dates import month_name, parse_date
 from reliefgrid.functions.reuse import built_once
+from reliefgrid.operators.freeform_dates import with_date_spans
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 
+# Source (a hosted sheet before a workbook of the same id), activity column, sheet row, mapping row.
+NATURAL_ORDER = ("source_id", "source_kind", "col_no", "row_no", "map_ord")
+
 
 def with_dates(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the ``start_date`` that ``date_text`` spells, and its ``month_name``."""
-    dated = rows.withColumn("start_date", parse_date("date_text", settings.date_formats))
+    if settings.lenient_dates:
+        first_day = F.col("start_date").cast("timestamp_ntz").alias("start_date")
+        dated = with_date_spans(rows, settings).select(*rows.columns, first_day)
+    else:
+        dated = rows.withColumn("start_date", parse_date("date_text", settings.date_formats))
     return dated.withColumn("month_name", month_name(F.col("start_date")))
 
 
@@ -95,6 +103,15 @@ def report_opcen(
     return _lay_out(rows, OPCEN, values, keys)
 
 
+def in_natural_order(
+    rows: DataFrame, report_format: ReportFormat, settings: Settings, first_by: Sequence[str] = ()
+) -> DataFrame:
+    """Deliveries as either report, sorted into ranges so that no task gets a whole source."""
+    order = [*first_by, *NATURAL_ORDER]
+    is_5w = report_format == FIVE_W
+    return (report_5w(rows, settings, order) if is_5w else report_opcen(rows, order)).orderBy(*order)
+
+
 def preview(rows: DataFrame, order: Sequence[str], size: int = 20) -> DataFrame:
     """The first rows in an order, numbered in ``line_no``, beside the count of all rows."""
     return (

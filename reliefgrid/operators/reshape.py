@@ -12,15 +12,13 @@ from reliefgrid.functions.headers import ACTIVITY, STATIC, describe_columns
 from reliefgrid.functions.numbers import cell_count
 from reliefgrid.functions.reuse import built_once
 from reliefgrid.functions.text import missing_to_null
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, STATIC_COLUMNS, Settings
+from reliefgrid.workspace import spread
 
 # What by far the most activity cells say. They are passed over before any parsing.
 NOTHING_DELIVERED = ("", "0", "-")
 
-# A long sheet meets its header in stripes of this many rows, which go to different tasks.
-STRIPE_ROWS = 4096
-_MOST_STRIPES = 16384
-
 
 def sheet_layouts(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row for each source that has a header row, with its described ``columns``."""
@@ -37,28 +35,30 @@ def classify_columns(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFram
 def apply_headers(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Give each row below a header its static fields, and the ``activities`` over its ``cells``.
 
-    Sources without a header row drop out. A source's header is copied to each stripe of rows
-    that the source has, so the join stays balanced even if one sheet holds most rows.
+    Sources without a header row drop out. The layouts are a measured lookup: rows stay where they
+    are if it can be broadcast, and otherwise a sheet that holds most rows is spread over tasks.
     """
-    stripe = F.expr(f"(row_no - header_row) div {STRIPE_ROWS} % {_MOST_STRIPES}")
-    striped, key = grid.withColumn("stripe", stripe), ["source_id", "stripe"]
-    layouts = (
-        striped.where(f"row_no = header_row OR row_no >= header_row + {STRIPE_ROWS}L")
-        .selectExpr(*key, "if(row_no = header_row, nvl(cells, array()), NULL) AS header")
-        .distinct()
-        .groupBy("source_id")
-        .agg(F.any_value("header", True).alias("header"), F.collect_list("stripe").alias("stripes"))
-        .where("header IS NOT NULL")
-        .withColumn("stripe", F.explode("stripes"))
-        .repartition(*key)
-        .withColumn("columns", describe_columns("header", settings))
-        .select(*key, *_positions(settings))
-    )
-    return (
-        striped.where("row_no > header_row")
-        .join(layouts.hint("merge"), key)
-        .select("source_id", "row_no", *_static_fields(settings), "cells", "activities")
-    )
+    headers = grid.where("row_no = header_row").select("source_id", F.col("cells").alias("header"))
+    # Headers are few bytes but much work, so Spark alone would give them too few tasks.
+    tasks = grid.sparkSession.sparkContext.defaultParallelism
+    headers = headers.repartition(tasks, "source_id").dropDuplicates(["source_id"])
+    layouts = Lookup.build(_with_layout(headers, settings), "source_id")
+    return _as_lines(layouts.join(spread(grid.where("row_no > header_row")), "inner"), settings)
+
+
+def apply_own_headers(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Like ``apply_headers``, for blocks of ``rows`` that carry their ``header``: no join at all."""
+    rows = _with_layout(blocks, settings).select("*", F.inline("rows"))
+    return _as_lines(rows.where("row_no > header_row"), settings)
+
+
+def _with_layout(rows: DataFrame, settings: Settings) -> DataFrame:
+    described = rows.withColumn("columns", describe_columns("header", settings))
+    return described.select(*rows.drop("header").columns, *_positions(settings))
+
+
+def _as_lines(rows: DataFrame, settings: Settings) -> DataFrame:
+    return rows.select("source_id", "row_no", *_static_fields(settings), "cells", "activities")
 
 
 @built_once

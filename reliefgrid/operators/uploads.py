@@ -103,7 +103,12 @@ def upsert_counts(tally: DataFrame, lake: DataFrame) -> DataFrame:
 
     A row is new if its upload is the first to bring a hash that the lake lacks.
     """
-    known = known_hashes(tally, lake).withColumn("is_known", F.lit(True))
+    return counts_given_known(tally, known_hashes(tally, lake))
+
+
+def counts_given_known(tally: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``upsert_counts``, once the tally's ``known_hashes`` have been found."""
+    known = known.withColumn("is_known", F.lit(True))
     is_new, rows = F.col("is_first") & F.col("is_known").isNull(), F.col("rows")
     return (
         tally.join(known, "record_hash", "left")

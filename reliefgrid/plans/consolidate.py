@@ -1,33 +1,34 @@
 """The main job: many spreadsheets in, one standard report out."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime
-from functools import cached_property, reduce
+from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports, uploads
 from reliefgrid.operators.geocoding import Geocoder, PlaceCodes
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.operators.matching import ActivityMatcher, store_and_index
-from reliefgrid.operators.reshape import apply_headers, unpivot_activities
-from reliefgrid.schemas import FIVE_W, ReportFormat
+from reliefgrid.operators.reshape import apply_headers, apply_own_headers, unpivot_activities
+from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.csv_files import report_name, write_report
 from reliefgrid.sinks.lake import Lake, UpsertCounts
-from reliefgrid.sources.files import identify_files, read_files, workbook_glob
+from reliefgrid.sources.files import identify_files, list_files, workbook_endings
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import checked_mapping
 from reliefgrid.sources.scans import CORRUPT, SHEET_MISSING, TOO_SHORT, Scan, scan_workbooks
-from reliefgrid.workspace import lasting, materialize_with, side_by_side, write_table
+from reliefgrid.workspace import exists, lasting, materialize_with, side_by_side, written_aside
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 NO_DATA = "no_data"
+NO_DATA_MESSAGE = "No count is above 0."
 SOURCE_STATUSES = (OK, NO_DATA, TOO_SHORT, SHEET_MISSING, CORRUPT)
 
 
@@ -83,16 +84,29 @@ class Consolidation:
         row = "source_row_number" if self.report_format == FIVE_W else "row_no"
         return reports.preview(self.report, ["source_id", "col_no", row, "map_ord"], size)
 
+    def as_daily_report(self) -> "Consolidation":
+        """The same deliveries as the daily operations report, without matching anything again."""
+        return replace(self, report_format=OPCEN, places=None)
+
     def publish(self, folder: str, run_time: datetime | None = None) -> RunSummary:
-        """Write the CSV report and the sources' outcomes to a folder, named by the run time."""
+        """Write the CSV report in natural order, and the sources' outcomes, named by the run time.
+
+        Each appears only when complete. Publishing the same run again writes what is still
+        missing; another run under the same name is refused.
+        """
+        spark = self.facts.sparkSession
         stem = f"{folder.rstrip('/')}/{report_name(run_time or datetime.now())}"
         path = f"{stem}.csv" if self.fact_count else None
         steps = [lambda: write_outcomes(self.sources, stem)]
         if path:
-            steps.append(lambda: write_report(self.report, self.report_format, path))
+            rows = reports.in_natural_order(self.deliveries, self.report_format, self.settings)
+            write = partial(write_report, rows, self.report_format)
+            steps.append(lambda: _write_once(spark, path, write))
+        sources, records, by_status = side_by_side(spark, *steps)[0]
+        if path:
+            log.info("The %s report is at %s.", self.report_format.name, path)
         else:
             log.warning("No source holds a delivery, so no report is written.")
-        sources, records, by_status = side_by_side(self.facts.sparkSession, *steps)[0]
         return RunSummary(path, sources, records, by_status)
 
 
@@ -100,9 +114,12 @@ def dated_facts(scans: Sequence[Scan], settings: Settings = DEFAULTS) -> DataFra
     """The facts of all scans in one table, with their ``source_kind`` and parsed dates."""
 
     def facts_of(scan: Scan) -> DataFrame:
-        lines = reports.with_dates(apply_headers(scan.grid, settings), settings)
-        facts = unpivot_activities(lines, settings).drop("date_text", "cell_text")
-        return facts.withColumn("source_kind", F.lit(scan.kind))
+        if scan.blocks is None:
+            lines = apply_headers(scan.grid, settings)
+        else:
+            lines = apply_own_headers(scan.blocks, settings)
+        facts = unpivot_activities(reports.with_dates(lines, settings), settings)
+        return facts.drop("date_text", "cell_text").withColumn("source_kind", F.lit(scan.kind))
 
     return reduce(DataFrame.unionByName, map(facts_of, scans))
 
@@ -154,10 +171,8 @@ class Consolidator:
         self, paths: str | Sequence[str], catalog: DataFrame | None = None
     ) -> Consolidation:
         """Consolidate a folder of workbooks, or a list. ``identify_files`` explains ``catalog``."""
-        files = identify_files(
-            read_files(self._spark, paths, workbook_glob(self.settings)), catalog
-        )
-        return self.run(scan_workbooks(files, self.settings))
+        files = list_files(self._spark, paths, workbook_endings(self.settings))
+        return self.run(scan_workbooks(identify_files(files, catalog), self.settings))
 
 
 def publish_and_upload(
@@ -167,13 +182,16 @@ def publish_and_upload(
     run_time: datetime,
     uploaded_by: str | None = None,
 ) -> tuple[RunSummary, UpsertCounts]:
-    """Publish a 5W report and then upsert it. If the upload fails, the report is still there."""
+    """Publish a 5W report and then upsert it.
+
+    If the upload fails, the report is still there, and the same call can be made again.
+    """
     summary = consolidation.publish(folder, run_time)
     batch = uploads.as_batch(consolidation.report, run_time, uploaded_by)
     try:
         return summary, lake.upsert(uploads.prepare_records(batch))
     except Exception:
-        log.error("The lake is unchanged. The report is kept at %s.", summary.report_path)
+        log.error("The upload has failed. The report is kept at %s.", summary.report_path)
         raise
 
 
@@ -196,7 +214,7 @@ def source_outcomes(scans: Sequence[Scan], facts: DataFrame, items: Lookup) -> D
             F.coalesce("error", F.when(is_empty, NO_DATA).otherwise(OK)).alias("status"),
             F.zeroifnull(F.col("records") - F.col("repeats")).alias("facts"),
             F.zeroifnull("records").alias("records"),
-            F.coalesce("message", F.when(is_empty, "No count is above 0.")).alias("message"),
+            F.coalesce("message", F.when(is_empty, NO_DATA_MESSAGE)).alias("message"),
         )
     )
 
@@ -215,20 +233,32 @@ def totals_by_file(sources: DataFrame) -> DataFrame:
 
 def write_outcomes(sources: DataFrame, stem: str) -> tuple[DataFrame, int, dict[str, int]]:
     """Write ``<stem>_sources`` and ``<stem>_rejects``; return the former with the run's totals."""
-    totals = Observation()
-    observed = sources.observe(
-        totals,
-        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
-        *[F.count_if(F.col("status") == status).alias(status) for status in SOURCE_STATUSES],
+    spark, path = sources.sparkSession, f"{stem}_sources"
+    is_new = _write_once(spark, path, sources.write.parquet)
+    stored = spark.read.schema(sources.schema).parquet(path)
+    if not is_new and not stored.exceptAll(sources).union(sources.exceptAll(stored)).isEmpty():
+        raise FileExistsError(f"{path} belongs to another run.")
+    rejects = stored.where(F.col("status") != OK)
+    totals, _ = side_by_side(
+        spark,
+        stored.groupBy("status").agg(F.count("*"), F.sum("records")).collect,
+        lambda: _write_once(spark, f"{stem}_rejects", rejects.write.parquet),
     )
-    stored = write_table(observed, f"{stem}_sources")
-    stored.where(F.col("status") != OK).write.parquet(f"{stem}_rejects")
-    by_status = dict(totals.get)
-    records = by_status.pop("records")
-    log.info("%d records in total. Sources by status: %s", records, by_status)
+    by_status = dict.fromkeys(SOURCE_STATUSES, 0) | {status: count for status, count, _ in totals}
+    records = sum(records for _, _, records in totals)
+    log.info("%d records in total. Sources by status: %s. See %s.", records, by_status, path)
     return stored, records, by_status
 
 
+def _write_once(spark: SparkSession, path: str, write: Callable[[str], None]) -> bool:
+    """Have ``write`` fill a path, unless an earlier attempt has finished it. Tell if it ran."""
+    if exists(spark, path):
+        return False
+    with written_aside(spark, path.rpartition("/")[0], path) as aside:
+        write(aside)
+    return True
+
+
 def check_sources(
     scans: Sequence[Scan], mapping: DataFrame, folder: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from reliefgrid.functions.numbers import sum_or_zero
 from reliefgrid.plans.consolidate import OK, Consolidator
 from reliefgrid.schemas import FIVE_W
-from reliefgrid.sinks.store import Store
-from reliefgrid.sources.files import identify_files, read_files, workbook_glob
+from reliefgrid.sinks.store import BUCKET, Store, upserted
+from reliefgrid.sources.files import identify_files, list_files, workbook_endings
 from reliefgrid.sources.scans import scan_workbooks
-from reliefgrid.workspace import scratch_scope
+from reliefgrid.workspace import materialize_with, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +21,15 @@ _SOURCE_SCHEMA = (
     "source_id bigint, file_name string, status string, facts bigint, records bigint, "
     "message string, run_no int"
 )
+_BUCKETED_SOURCE_SCHEMA = f"{_SOURCE_SCHEMA}, {BUCKET} int"
 
 
 @dataclass(frozen=True)
 class GrowingReport:
     """A report, its finished files and its rejects, which are always committed together.
 
-    A run that stops midway has therefore finished nothing, and the next one does its files again.
+    They are plain Parquet tables in the store: ``report``, ``sources`` and ``rejects``. If a run
+    stops midway, the next one finishes it from what it had written, or else does its files again.
     A file is known by its path, so a corrected workbook has to come under a new name.
     """
 
@@ -36,35 +38,45 @@ class GrowingReport:
 
     def rows(self) -> DataFrame:
         """The report so far."""
-        return self.store.read("report", _REPORT_SCHEMA).drop("commit_no")
+        return self.store.read("report", _REPORT_SCHEMA)
 
     def finished_files(self) -> DataFrame:
         """Every file that has been dealt with, its outcome and the run that did it."""
-        return self.store.read("sources", _SOURCE_SCHEMA).drop("commit_no")
+        return self.store.read("sources", _BUCKETED_SOURCE_SCHEMA).drop(BUCKET)
 
     def rejects(self) -> DataFrame:
         """The finished files that failed or held no delivery."""
-        return self.store.read("rejects", _SOURCE_SCHEMA).drop("commit_no")
+        return self.store.read("rejects", _SOURCE_SCHEMA)
+
+    def unfinished(self, files: DataFrame) -> tuple[DataFrame, int]:
+        """The identified files that no run has finished, and their number."""
+        self.store.resume()
+        new = files.join(self.finished_files(), "source_id", "anti")
+        stored, counted = materialize_with(new, self.store.spark, files=F.count("*"))
+        return stored, counted["files"]
 
     @scratch_scope()
-    def add(self, files: DataFrame, label: str) -> None:
-        """Consolidate workbooks (``source_id, file_name, file_bytes``) and commit the result."""
+    def add(self, files: DataFrame) -> None:
+        """Consolidate identified workbooks as one run, and commit the result."""
+        store, key = self.store, ["source_id"]
+        store.resume()
         run = self.consolidator.run(scan_workbooks(files, self.consolidator.settings))
-        run_no = len(self.store.commits()) + 1
-        sources = run.sources.withColumn("run_no", F.lit(run_no))
-        rejects = sources.where(F.col("status") != OK)
-        self.store.commit(label, report=run.report, sources=sources, rejects=rejects)
-        log.info("Run %d added %d facts to %s.", run_no, run.fact_count, self.store.path)
+        run_no = (store.read("last_run", "run_no int").first() or [0])[0] + 1
+        sources, buckets = store.touched(run.sources.withColumn("run_no", F.lit(run_no)), key)
+        finished = upserted(store.read("sources", _BUCKETED_SOURCE_SCHEMA, buckets), sources, key)
+        rejects = sources.where(F.col("status") != OK).drop(BUCKET)
+        last_run = store.spark.range(1, numPartitions=1).select(F.lit(run_no).alias("run_no"))
+        store.commit(
+            append={"report": run.report, "rejects": rejects},
+            overwrite={"sources": finished, "last_run": last_run},
+        )
+        log.info("Run %d added %d facts to %s.", run_no, run.fact_count, store.location("report"))
 
+    @scratch_scope()
     def catch_up(self, folder: str, catalog: DataFrame | None = None) -> None:
-        """Add the workbooks in a folder that no earlier run has finished."""
-        glob = workbook_glob(self.consolidator.settings)
-        files = identify_files(read_files(self.store.spark, folder, glob), catalog)
-        unfinished = files.join(self.finished_files(), "source_id", "anti")
-        # The listing alone gives this time, and the scan then leaves all older files unopened.
-        stored_at = F.unix_micros("stored_at")
-        oldest = F.timestamp_micros(F.lit(unfinished.agg(F.min(stored_at)).first()[0]))
-        self.add(unfinished.where(F.col("stored_at") >= oldest), "catch-up")
+        """Add the workbooks in a folder that no earlier run has finished, and open no others."""
+        listing = list_files(self.store.spark, folder, workbook_endings(self.consolidator.settings))
+        self.add(self.unfinished(identify_files(listing, catalog))[0])
 
     def totals_per_file(self) -> DataFrame:
         """For each finished file, its run and the number and cost of its stored report rows."""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from reliefgrid.functions.dates import days_between
 from reliefgrid.functions.places import clean_place_name
-from reliefgrid.operators.lookup import Lookup, join_null_safe
+from reliefgrid.operators import uploads
+from reliefgrid.operators.lookup import Lookup, join_in_slices
 from reliefgrid.operators.ordering import exact_medians
 from reliefgrid.workspace import materialize
 
@@ -34,7 +35,8 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
 
     Copies are reduced to one sighting first, and the day is part of the join key, so the only
     pairs ever formed are those that are returned. Each sighting is listed once without a file
-    and once for each of its files; that finds shared files without pairing files.
+    and once for each of its files; that finds shared files without pairing files. The pairs of a
+    crowded village and day are spread over many tasks.
     """
     delivery = ["mun_code", "village", "materials_service", "item_count"]
     sightings = materialize(
@@ -45,7 +47,7 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
             *delivery,
             "record_hash",
             F.col("start_date").cast("date").alias("day"),
-            F.explode(F.array(F.lit(None), "source_filename")).alias("file"),
+            F.explode(F.array(F.array(), F.array_compact(F.array("source_filename")))).alias("file"),
         )
         .distinct()
     )
@@ -55,12 +57,38 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
     ).withColumn("day", F.date_add("day", gap))
     others = sightings.withColumnRenamed("record_hash", "other_hash")
     return (
-        join_null_safe(looking_ahead, others, [*delivery, "day", "file"])
+        join_in_slices(looking_ahead, others, [*delivery, "day", "file"])
         .where((one < other) | ((one > other) & (gap > 0)))
         .groupBy(F.least(one, other).alias("hash_a"), F.greatest(one, other).alias("hash_b"))
-        .agg(
-            F.min(gap).alias("days_apart"), F.bool_or(F.col("file").isNotNull()).alias("same_file")
-        )
+        .agg(F.min(gap).alias("days_apart"), F.bool_or(F.size("file") > 0).alias("same_file"))
+    )
+
+
+def stale_records(lake: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows that would outlive the upload of ``records``, though their file was sent again.
+
+    A corrected count or place changes the hash, so an upsert leaves the old row standing. Its
+    ``reason`` is 'changed' if the file's last upload has the same item on the same sheet row, and
+    otherwise 'missing'. Nothing is deleted, since different files can share a name.
+    """
+    file, upload = "source_filename", F.struct(*uploads.UPLOAD_ORDER)
+    line = (file, "source_row_number", "materials_service")
+    shown = ("record_hash", *line, "item_count", "total_cost", "upload_timestamp")
+    records = materialize(records.select(*shown, "batch_id"))
+    replaced = Lookup.build(uploads.distinct_hashes(records), "record_hash")
+    winners = uploads.keep_last_upload(records, uploads.tally_uploads(records))
+    upserted = replaced.join(lake.select(*shown), "anti").union(winners.select(*shown))
+
+    sent = records.where(F.col(file) != "Unknown").groupBy(file).agg(F.max(upload).alias("last"))
+    last_uploads = Lookup.build(sent, file)
+    last_lines = last_uploads.join(records, "inner").where(upload == F.col("last")).select(*line)
+    changed = Lookup.build(last_lines.distinct().withColumn("reason", F.lit("changed")), *line)
+    stale = last_uploads.join(upserted, "inner").where("last.upload_timestamp > upload_timestamp")
+    return changed.join(stale).select(
+        *shown,
+        "last.batch_id",
+        F.col("last.upload_timestamp").alias("submitted_at"),
+        F.coalesce("reason", F.lit("missing")).alias("reason"),
     )
 
 

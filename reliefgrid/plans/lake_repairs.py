@@ -1,11 +1,14 @@
-"""Jobs that correct the lake: hand-counted beneficiaries, missing codes and surplus copies."""
+"""Jobs that correct the lake: hand counts, missing codes and taxonomy, and surplus copies."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reliefgrid.functions import measures
+from reliefgrid.operators import reports
 from reliefgrid.operators.geocoding import Geocoder
 from reliefgrid.operators.lookup import Lookup
+from reliefgrid.operators.matching import ActivityMatcher
+from reliefgrid.operators.uploads import record_hash
 from reliefgrid.plans.reviews import latest_entries
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.lake import Lake
@@ -16,6 +19,12 @@ COPY_KEY = ("record_hash", "place_name", "implementing_partner", "sector_cluster
 
 _CODES = ("region_name", "prov_code", "mun_code")
 
+# The lake columns that follow from a delivery's mapping row.
+_MAPPED = (
+    "sector_cluster sub_sector activity materials_service unit primary_beneficiary beneficiaries "
+    "individuals activity_costing total_cost validation_status"
+).split()
+
 
 def apply_manual_beneficiaries(lake: Lake, reviews: DataFrame) -> DataFrame:
     """Fill in missing beneficiaries from validators' counts, and cost cash aid per recipient.
@@ -27,7 +36,7 @@ def apply_manual_beneficiaries(lake: Lake, reviews: DataFrame) -> DataFrame:
     revised = F.col("beneficiaries").isNull() & entered.isNotNull()
     cash_cost = measures.total_cost(F.col("item_count"), F.col("activity_costing"), entered, cash)
     entries = Lookup.build(latest_entries(reviews), "record_hash")
-    rows = entries.join(lake.read("batch_id"), "inner").withColumns(
+    rows = entries.join(lake.for_revision()).withColumns(
         {
             "revised": revised,
             "beneficiaries": F.coalesce("beneficiaries", entered),
@@ -35,9 +44,7 @@ def apply_manual_beneficiaries(lake: Lake, reviews: DataFrame) -> DataFrame:
             "total_cost": F.when(revised & cash, cash_cost).otherwise(F.col("total_cost")),
         }
     )
-    rows = materialize(rows)
-    lake.revise(rows)
-    return rows.where("revised")
+    return lake.revise(rows)
 
 
 def backfill_codes(lake: Lake, gazetteer: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -47,7 +54,7 @@ def backfill_codes(lake: Lake, gazetteer: DataFrame, settings: Settings = DEFAUL
         Each spelling whose rows were changed, with its new codes and the number of rows.
     """
     stored = (
-        lake.read("batch_id")
+        lake.for_revision()
         .withColumn("municipality", F.col("municipality_city"))
         .withColumnsRenamed({code: f"old_{code}" for code in _CODES})
     )
@@ -56,11 +63,38 @@ def backfill_codes(lake: Lake, gazetteer: DataFrame, settings: Settings = DEFAUL
     codes = {code: F.when(revised, F.col(code)).otherwise(F.col(f"old_{code}")) for code in _CODES}
     places = Geocoder(gazetteer, settings).codes_for(stored.where(was_uncoded))
     rows = places.join(stored).withColumns({"revised": revised, **codes})
-    lake.revise(rows)
-    changed = rows.where("revised").groupBy("province", "municipality_city", *_CODES)
+    changed = lake.revise(rows).groupBy("province", "municipality_city", *_CODES)
     return changed.agg(F.count("*").alias("records"))
 
 
+def backfill_mapping(lake: Lake, mapping: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Match the unmapped rows again, and give those that now match their taxonomy and measures.
+
+    Such a row still shows the name that was typed, so no source file is needed. Only the first
+    mapping row of a name is used, so no row multiplies. The item is part of the hash, which is
+    therefore made anew.
+
+    Returns:
+        The changed rows, with their ``old_hash``, ``raw_item_name`` and ``map_ord``.
+    """
+    was_unmapped = F.col("validation_status").isin(measures.CHECK_BOTH, measures.CHECK_MAPPING)
+    stored = (
+        lake.for_revision()
+        .withColumn("raw_item_name", F.when(was_unmapped, F.col("materials_service")))
+        .withColumnsRenamed({"record_hash": "old_hash"} | {name: f"old_{name}" for name in _MAPPED})
+    )
+    items = ActivityMatcher(mapping, settings).items_for(stored.dropna(subset="raw_item_name"))
+    winners = Lookup.build(items.table.where("NOT is_repeat AND NOT unmapped"), *items.keys)
+    revised = F.col("map_ord").isNotNull()
+    values = {name: F.when(revised, F.col(name)).otherwise(F.col(f"old_{name}")) for name in _MAPPED}
+    return lake.revise(
+        reports.deliveries(stored, winners)
+        .withColumnRenamed("sector", "sector_cluster")
+        .withColumns({"revised": revised, **values})
+        .withColumn("record_hash", F.when(revised, record_hash()).otherwise(F.col("old_hash")))
+    )
+
+
 def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Write one copy of each delivery to ``<folder>/copy=kept``, the others to ``copy=removed``.
 
@@ -79,16 +113,16 @@ def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFr
         F.xxhash64(*records.columns),
     )
 
-    def run_heat(rows: DataFrame) -> DataFrame:
-        """Move the winner of each group and ``heat`` on to the next heat, which is called null."""
-        heat = Window.partitionBy(*COPY_KEY, "heat").orderBy(*preference)
+    def run_heat(rows: DataFrame, *within: str) -> DataFrame:
+        """Mark who ``won`` among the copies that agree in ``within``, and add up their ``copies``."""
+        heat = Window.partitionBy(*COPY_KEY, *within).orderBy(*preference)
         whole_heat = heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        won = F.col("won") & (F.row_number().over(heat) == 1)
-        judged = rows.withColumns({"won": won, "copies": F.sum("copies").over(whole_heat)})
-        return judged.withColumn("heat", F.when(~F.col("won"), F.col("heat")))
+        won = F.row_number().over(heat) == 1
+        return rows.withColumns({"won": won, "copies": F.sum("copies").over(whole_heat)})
 
-    entrants = {"heat": F.spark_partition_id(), "won": F.lit(True), "copies": F.lit(1)}
-    judged = run_heat(run_heat(records.withColumns(entrants))).select(
+    entrants = records.withColumns({"heat": F.spark_partition_id(), "copies": F.lit(1)})
+    first_heat = materialize(run_heat(entrants, "heat"))
+    judged = first_heat.where("NOT won").union(run_heat(first_heat.where("won"))).select(
         *records.columns,
         F.when(F.col("won"), F.col("copies") - 1).alias("removed"),
         F.when(F.col("won"), "kept").otherwise("removed").alias("copy"),

@@ -1,20 +1,22 @@
 """Serving the links that users submit, each with its own tab, header row, mapping and format.
 
 All requests are served together. A spreadsheet is read once for each way in which it is asked
-for (a *reading*), however many requests ask for it that way.
+for (a *reading*), however many requests ask for it that way. Names, places and counts are all
+worked out by reading; facts are copied to their requests only as the reports are written.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports
 from reliefgrid.operators.geocoding import Geocoder
 from reliefgrid.operators.lookup import Lookup, join_null_safe
 from reliefgrid.operators.matching import ActivityMatcher
-from reliefgrid.plans.consolidate import NO_DATA, OK, dated_facts
+from reliefgrid.plans.consolidate import NO_DATA, NO_DATA_MESSAGE, OK, dated_facts
 from reliefgrid.schemas import FIVE_W, OPCEN, REQUEST_SCHEMA, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sinks.csv_files import report_name, write_report
@@ -22,11 +24,14 @@ from reliefgrid.sources import links
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import MappingUploads, checked_mapping, usable_column
 from reliefgrid.sources.scans import Scan, scan_sheets, scan_workbooks
-from reliefgrid.workspace import materialize, side_by_side, write_table
+from reliefgrid.workspace import materialize, side_by_side, spread, write_table
+
+log = logging.getLogger(__name__)
 
 NOT_FOUND = "not_found"
 FAILED = "failed"
 
+_NOT_STORED = "The drive lists the file, but doesn't hold it."
 _READING = ("link_type", "source_id", "wanted_tab", "header_row")
 
 
@@ -39,6 +44,22 @@ class Drive:
     workbook_files: DataFrame
 
 
+@dataclass(frozen=True)
+class Served:
+    """What became of some requests, as the Parquet tables ``<stem>_requests`` and ``_sources``.
+
+    Attributes:
+        requests: Each request's ``status``, ``files`` and ``records``.
+        sources: For each request that got to its files, each file's ``status``, ``facts``,
+            ``records`` and ``message``. Those that aren't 'ok' are also in ``<stem>_rejects``.
+        stem: The start of the tables' paths.
+    """
+
+    requests: DataFrame
+    sources: DataFrame
+    stem: str
+
+
 @dataclass(frozen=True)
 class LinkService:
     """Everything that requests draw on: the drive, the mappings and the gazetteer."""
@@ -57,54 +78,53 @@ class LinkService:
         sheet_name: str | None = None,
         header_row: int | None = None,
         mapping_id: int | None = None,
-    ) -> Row:
-        """Serve a single link, as request 1, and return its outcome."""
+    ) -> Served:
+        """Serve a single link, as request 1."""
         request = [(1, url, sheet_name, header_row, report_format.name, mapping_id)]
         requests = self.gazetteer.sparkSession.createDataFrame(request, REQUEST_SCHEMA)
-        return self.serve(requests, folder).first()
+        return self.serve(requests, folder)
 
-    def serve(
-        self, requests: DataFrame, folder: str, run_time: datetime | None = None
-    ) -> DataFrame:
-        """Write a report for each request that yields one, and return every request's outcome.
+    def serve(self, requests: DataFrame, folder: str, run_time: datetime | None = None) -> Served:
+        """Write a report for each request that yields one, and what became of every file.
 
         Reports land in ``<folder>/<format>/<report name>.csv/request_id=<id>``. A request's
         ``status`` is 'ok', or the first step at which it failed: 'bad_mapping', 'invalid_link',
         'no_files', 'unreadable' or 'no_data'. ``files`` and ``records`` count what it covered.
         """
-        default_mapping = checked_mapping(self.default_mapping, FIVE_W)
+        spark, name = requests.sparkSession, report_name(run_time or datetime.now())
         gazetteer = checked_gazetteer(self.gazetteer)
-        uploads = MappingUploads(self.mapping_files)
-        mappings = default_mapping.unionByName(uploads.rows(), allowMissingColumns=True)
-
-        spark, wants_5w = requests.sparkSession, F.col("output_format") == FIVE_W.name
-        (opened, facts), matcher, geocoder = side_by_side(
-            spark,
-            lambda: self._read(self._targets(requests, uploads.verdicts())),
-            lambda: ActivityMatcher(mappings, self.settings, within=["mapping_id"]),
-            lambda: Geocoder(gazetteer, self.settings),
+        (opened, facts, matcher), geocoder = side_by_side(
+            spark, lambda: self._read(requests), lambda: Geocoder(gazetteer, self.settings)
         )
-        items, places = side_by_side(
+        asked = opened.where(F.col("read_as") != FAILED)
+        asked = asked.select("reading_id", "source_id", "request_id", "output_format", "mapping_id")
+        (usage, items), places, askers = side_by_side(
             spark,
-            lambda: matcher.items_for(facts),
-            lambda: geocoder.codes_for(facts.where(wants_5w)),
+            lambda: _match_names(opened, facts, matcher),
+            lambda: geocoder.codes_for(facts),
+            lambda: Lookup.build(asked, "reading_id"),
         )
 
-        name, key = report_name(run_time or datetime.now()), ["request_id"]
-        delivered = reports.deliveries(facts, items)
-        located = places.join(delivered.where(wants_5w))
-
         def publish(rows: DataFrame, report_format: ReportFormat) -> None:
-            path = f"{folder}/{report_format.name}/{name}.csv"
-            write_report(rows.hint("rebalance", *key), report_format, path, split_by=key)
+            copies = askers.join(rows, "inner").where(F.col("output_format") == report_format.name)
+            delivered, key = reports.deliveries(copies, items), ["request_id"]
+            ordered = reports.in_natural_order(delivered, report_format, self.settings, key)
+            write_report(ordered, report_format, f"{folder}/{report_format.name}/{name}.csv", key)
 
-        outcomes, *_ = side_by_side(
+        served, *_ = side_by_side(
             spark,
-            lambda: write_table(_outcomes(opened, delivered), f"{folder}/{name}_requests"),
-            lambda: publish(reports.report_5w(located, self.settings, key), FIVE_W),
-            lambda: publish(reports.report_opcen(delivered.where(~wants_5w), key), OPCEN),
+            lambda: _write_outcomes(opened, usage, items, f"{folder}/{name}"),
+            lambda: publish(places.join(facts), FIVE_W),
+            lambda: publish(facts, OPCEN),
         )
-        return outcomes
+        log.info("The reports are in %s/<format>/%s.csv.", folder, name)
+        return served
+
+    def check(self, requests: DataFrame, folder: str, run_time: datetime | None = None) -> Served:
+        """A dry run: write what would become of every request and file, but no report."""
+        opened, facts, matcher = self._read(requests)
+        stem = f"{folder}/{report_name(run_time or datetime.now())}"
+        return _write_outcomes(opened, *_match_names(opened, facts, matcher), stem)
 
     def _targets(self, requests: DataFrame, verdicts: DataFrame) -> DataFrame:
         """Each request with each source it names, or once with the ``refusal`` that ends it."""
@@ -123,21 +143,25 @@ class LinkService:
             checked.where("refusal IS NOT NULL")
             .unionByName(in_folders, allowMissingColumns=True)
             .unionByName(sheets, allowMissingColumns=True)
-            .select("request_id", "output_format", "mapping_id", "refusal", *_READING)
+            .select("request_id", "output_format", "mapping_id", "refusal", "file_name", *_READING)
         )
 
-    def _read(self, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The opened targets, and every fact in them once for each request that asks for it."""
-        opened, scans = _open(targets, self.drive, self.settings)
-        asked = opened.where(F.col("read_as") != FAILED).select(
-            F.col("reading_id").alias("source_id"), "request_id", "output_format", "mapping_id"
+    def _read(self, requests: DataFrame) -> tuple[DataFrame, DataFrame, ActivityMatcher]:
+        """The opened targets, the facts of each ``reading_id``, and the index of all mappings."""
+        default_mapping = checked_mapping(self.default_mapping, FIVE_W)
+        uploads = MappingUploads(self.mapping_files)
+        mappings = default_mapping.unionByName(uploads.rows(), allowMissingColumns=True)
+        (opened, scans), matcher = side_by_side(
+            requests.sparkSession,
+            lambda: _open(self._targets(requests, uploads.verdicts()), self.drive, self.settings),
+            lambda: ActivityMatcher(mappings, self.settings, within=["mapping_id"]),
         )
-        facts, askers = side_by_side(
-            targets.sparkSession,
+        opened, facts = side_by_side(
+            requests.sparkSession,
+            lambda: materialize(opened),
             lambda: materialize(dated_facts(scans, self.settings)),
-            lambda: Lookup.build(asked, "source_id"),
         )
-        return opened, askers.join(facts, "inner")
+        return opened, facts.withColumnRenamed("source_id", "reading_id"), matcher
 
 
 def open_sheet_links(requests: DataFrame, drive: Drive, settings: Settings = DEFAULTS) -> DataFrame:
@@ -164,17 +188,15 @@ def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFra
     """Try sheet links as hosted sheets, and all that remains as workbooks.
 
     Returns:
-        The targets with their ``reading_id``, ``read_as``, both errors and ``data_rows``, and the
-        two scans, in which the ``reading_id`` stands as ``source_id``.
+        The targets with their ``reading_id``, ``read_as``, both errors, a ``message`` and
+        ``data_rows``, and the two scans, in which the ``reading_id`` stands as ``source_id``.
     """
 
-    def by_reading(rows: DataFrame, wanted: Column) -> DataFrame:
-        return rows.where(wanted).withColumn("source_id", F.col("reading_id"))
-
     def with_attempt(readings: DataFrame, scan: Scan) -> DataFrame:
         found = scan.sources.select(
             F.col("source_id").alias("found"),
             "error",
+            F.col("message").alias(f"{scan.kind}_message"),
             F.col("data_rows").alias(f"{scan.kind}_rows"),
         )
         error = F.when(F.col("found").isNull(), NOT_FOUND).otherwise(F.col("error"))
@@ -184,35 +206,69 @@ def _open(targets: DataFrame, drive: Drive, settings: Settings) -> tuple[DataFra
     distinct = targets.select(*_READING).distinct()
     numbered = distinct.withColumn("reading_id", F.monotonically_increasing_id())
     readings = Lookup.build(numbered, "source_id")
-    is_sheet_link, not_hosted = F.col("link_type") == "sheet", F.col("sheet_error").isNotNull()
-    sheets = scan_sheets(by_reading(readings.join(drive.sheet_rows, "inner"), is_sheet_link))
-    readings = Lookup.build(with_attempt(readings.table, sheets), "source_id")
-    files = by_reading(readings.join(drive.workbook_files, "inner"), not_hosted)
-    workbooks = scan_workbooks(files, settings)
+    hosted = readings.join(spread(drive.sheet_rows), "inner").where("link_type = 'sheet'")
+    sheets = scan_sheets(hosted.withColumn("source_id", F.col("reading_id")))
+    tried = materialize(with_attempt(readings.table, sheets))
+    not_hosted = F.col("sheet_error").isNotNull()
+    reading = F.struct("wanted_tab", "header_row", F.col("reading_id").alias("source_id"))
+    by_file = tried.where(not_hosted & F.col("source_id").isNotNull()).groupBy("source_id")
+    by_file = Lookup.build(by_file.agg(F.collect_list(reading).alias("readings")), "source_id")
+    workbooks = scan_workbooks(by_file.join(spread(drive.workbook_files), "inner"), settings)
 
     is_workbook = F.col("workbook_error").isNull()
     read_as = F.when(~not_hosted, sheets.kind).when(is_workbook, workbooks.kind)
-    outcomes = with_attempt(readings.table, workbooks).withColumns(
+    outcomes = with_attempt(tried, workbooks).withColumns(
         {
             "read_as": read_as.otherwise(FAILED),
             "workbook_error": F.when(not_hosted, F.col("workbook_error")),
             "data_rows": F.coalesce("sheet_rows", "workbook_rows"),
+            "message": F.when(F.col("workbook_error") == NOT_FOUND, _NOT_STORED).otherwise(
+                F.col("workbook_message")
+            ),
         }
     )
     return join_null_safe(targets, outcomes, _READING), [sheets, workbooks]
 
 
-def _outcomes(opened: DataFrame, delivered: DataFrame) -> DataFrame:
-    unreadable = (F.col("link_type") == "sheet") & (F.col("read_as") == FAILED)
-    per_request = opened.groupBy("request_id", "output_format").agg(
-        F.max(F.coalesce("refusal", F.when(unreadable, "unreadable"))).alias("failure"),
-        F.count("*").alias("files"),
+def _match_names(
+    opened: DataFrame, facts: DataFrame, matcher: ActivityMatcher
+) -> tuple[DataFrame, Lookup]:
+    """The ``facts`` of each name in each reading, for each mapping asked for, and their items."""
+    names = facts.groupBy("reading_id", "raw_item_name").agg(F.count("*").alias("facts"))
+    mappings = opened.select("reading_id", "mapping_id").distinct()
+    usage = materialize(names.join(mappings, "reading_id"))
+    return usage, matcher.items_for(usage)
+
+
+def _write_outcomes(opened: DataFrame, usage: DataFrame, items: Lookup, stem: str) -> Served:
+    key, is_empty = ["reading_id", "mapping_id"], F.col("records").isNull()
+    counts = items.join(usage).groupBy(*key).agg(
+        F.sum(F.when(F.col("is_repeat"), 0).otherwise(F.col("facts"))).alias("facts"),
+        F.sum("facts").alias("records"),
     )
-    counted = per_request.join(delivered.groupBy("request_id").count(), "request_id", "left")
-    return counted.select(
-        "request_id",
-        "output_format",
-        F.coalesce("failure", F.when(F.col("count") > 0, OK), F.lit(NO_DATA)).alias("status"),
-        F.when(F.col("failure").isNull(), F.col("files")).otherwise(0).alias("files"),
-        F.coalesce("count", F.lit(0)).alias("records"),
+    failed = F.col("read_as") == FAILED
+    outcome = {
+        "refusal": F.coalesce("refusal", F.when(failed & F.expr("link_type = 'sheet'"), "unreadable")),
+        "file_name": F.coalesce("file_name", F.lit("Unknown")),
+        "status": F.coalesce("workbook_error", F.when(is_empty, NO_DATA).otherwise(OK)),
+        "facts": F.zeroifnull("facts"),
+        "records": F.zeroifnull("records"),
+        "message": F.when(failed, F.col("message")).when(is_empty, NO_DATA_MESSAGE),
+    }
+    files = join_null_safe(opened, counts, key, "left").withColumns(outcome)
+    files = materialize(files.select("request_id", "output_format", "source_id", *outcome))
+    status = F.when(F.sum("records") > 0, OK).otherwise(NO_DATA)
+    requests = files.groupBy("request_id", "output_format").agg(
+        F.coalesce(F.max("refusal"), status).alias("status"),
+        F.count_if(F.col("refusal").isNull()).alias("files"),
+        F.sum("records").alias("records"),
+    )
+    sources = files.where("refusal IS NULL").drop("refusal", "output_format")
+    requests, sources, _ = side_by_side(
+        opened.sparkSession,
+        lambda: write_table(requests, f"{stem}_requests"),
+        lambda: write_table(sources, f"{stem}_sources"),
+        lambda: write_table(sources.where(F.col("status") != OK), f"{stem}_rejects"),
     )
+    log.info("All files are listed in %s_sources, and the skipped ones in %s_rejects.", stem, stem)
+    return Served(requests, sources, stem)

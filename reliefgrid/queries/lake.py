@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from reliefgrid.operators import uploads
 from reliefgrid.plans import lake_audits, lake_repairs, reviews
 from reliefgrid.queries.inputs import lake_from_tables
+from reliefgrid.schemas import FIVE_W
+from reliefgrid.sources.mappings import MappingUploads
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import new_folder
 
@@ -83,6 +85,19 @@ def lake_geocode_backfill(spark: SparkSession, folder: str, output: str | None =
     return lake_repairs.backfill_codes(lake_from_tables(tables, output), tables["admin_areas"])
 
 
+def lake_remap_backfill(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Map the lake's unmapped rows with the newest usable uploaded mapping, and return them."""
+    tables = Tables(spark, folder)
+    mappings = MappingUploads(tables["mapping_files"])
+    mapping = mappings.mapping(mappings.newest_usable(FIVE_W))
+    return lake_repairs.backfill_mapping(lake_from_tables(tables, output), mapping).select(
+        *("old_hash", "record_hash", "source_filename", "source_row_number", "raw_item_name"),
+        *("map_ord", "sector_cluster", "sub_sector", "activity", "materials_service", "unit"),
+        *("primary_beneficiary", "item_count", "beneficiaries", "individuals"),
+        *("activity_costing", "total_cost", "validation_status"),
+    )
+
+
 def dedupe_lake_records(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Keep one copy of each delivery that was loaded more than once, and set the others aside."""
     records = Tables(spark, folder)["lake_records"]
@@ -96,6 +111,13 @@ def hash_collision_audit(spark: SparkSession, folder: str) -> DataFrame:
     return lake_audits.hash_collisions(Tables(spark, folder)["lake_records"])
 
 
+def stale_record_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the records that an upsert leaves standing although their file was sent again."""
+    tables = Tables(spark, folder)
+    records = uploads.prepare_records(tables["report_batches"])
+    return lake_audits.stale_records(tables["lake_records"], records)
+
+
 def near_duplicate_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """Find deliveries probably reported twice, with a slipped date or a respelled place."""
     return lake_audits.near_duplicates(Tables(spark, folder)["lake_records"])

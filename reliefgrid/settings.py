@@ -27,7 +27,7 @@ DATE_FORMATS = (
 )
 
 # The settings that mend common mistakes in the input. Each is off unless asked for.
-REPAIRS = ("strip_thousands", "expand_saints", "flag_duplicates", "accept_csv")
+REPAIRS = ("strip_thousands", "expand_saints", "flag_duplicates", "accept_csv", "lenient_dates")
 
 
 class UnusableInput(ValueError):
@@ -54,6 +54,7 @@ class Settings:
         expand_saints: Repair: read 'St.' as 'San' and 'Sta.' as 'Santa' in place names.
         flag_duplicates: Repair: flag every mapping name that is listed more than once.
         accept_csv: Repair: read an upload that is no workbook as a CSV export of the report tab.
+        lenient_dates: Repair: date a row by the first day that its text covers, in whatever form.
     """
 
     sheet_name: str = "Chapter Relief"
@@ -71,6 +72,7 @@ class Settings:
     expand_saints: bool = False
     flag_duplicates: bool = False
     accept_csv: bool = False
+    lenient_dates: bool = False
 
     def __post_init__(self) -> None:
         if self.header_row < 1:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.reuse import built_once
+from reliefgrid.operators.ordering import with_rank
 from reliefgrid.schemas import ReportColumn, ReportFormat
 
 # Spark's defaults would trim padding and escape quotes with a backslash.
@@ -61,3 +62,10 @@ def read_report(spark: SparkSession, report_format: ReportFormat, path: str) ->
     text = read_csv(spark, path, ", ".join(f"{name} string" for name in report_format.names))
     typed = [column for column in report_format.columns if column.type != "string"]
     return text.withColumns({name: F.col(name).cast(data_type) for name, _, data_type in typed})
+
+
+def read_numbered(spark: SparkSession, report_format: ReportFormat, path: str) -> DataFrame:
+    """Read a report back with ``line_no``, which counts on through its parts in name order."""
+    places = {"part": F.input_file_name(), "place": F.monotonically_increasing_id()}
+    placed = read_report(spark, report_format, path).withColumns(places)
+    return with_rank(placed, [F.length("part"), *places], "line_no").drop(*places)

@@ -1,74 +1,92 @@
-"""Uploaded files in a folder, on any file system that Spark can read."""
+"""Uploaded files in folders: listed by tasks, and read by the task that decodes them.
 
-from collections.abc import Sequence
+Spark's own file source would skip names that start with ``_`` or ``.`` and empty files, take
+brackets for a pattern and fail on a colon. Users name their uploads as they like, so every path is
+taken literally here. Files can lie on a shared mount or on any file system that Arrow supports.
+"""
+
+from collections.abc import Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.settings import Settings
+from reliefgrid.workspace import arrow_path, qualified
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-
-
-def workbook_glob(settings: Settings) -> str:
-    """The names of the files in a folder that are taken for reports."""
-    endings = ["[xX][lL][sS]", "[xX][lL][sS][xXmM]", *["[cC][sS][vV]"] * settings.accept_csv]
-    return f"*.{{{','.join(endings)}}}"
-
+ANY_ENDING = ("",)
 
-def read_files(spark: SparkSession, paths: str | Sequence[str], glob: str = "*") -> DataFrame:
-    """The ``path`` and ``content`` of the given files, or of those right inside given folders."""
-    files = _filled_files(spark, paths, glob)
-    return files.unionByName(_left_out(files), allowMissingColumns=True)
+_PATHS_PER_BATCH = 10_000
 
 
-def watch_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files that land in a folder, however old they are, as a stream. It lacks empty ones."""
-    reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return reader.options(pathGlobFilter=glob, maxFileAge="36500d").load(folder)
+def workbook_endings(settings: Settings) -> tuple[str, ...]:
+    """How the names of the files in a folder end that are taken for reports, in any case."""
+    return (".xls", ".xlsx", ".xlsm", *[".csv"] * settings.accept_csv)
 
 
-def empty_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files of no bytes in a folder, in the shape of ``read_files``."""
-    return _left_out(_filled_files(spark, folder, glob))
+def list_files(
+    spark: SparkSession, paths: str | Sequence[str], endings: tuple[str, ...] = ANY_ENDING
+) -> DataFrame:
+    """The ``path`` of each file right inside the given folders that has one of the ``endings``.
 
-
-def _filled_files(spark: SparkSession, paths: str | Sequence[str], glob: str) -> DataFrame:
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.format("binaryFile").option("pathGlobFilter", glob).load(paths)
+    Any other given path is listed as it is, so a missing file is reported when it is read.
+    """
+    places = [qualified(spark, path) for path in ([paths] if isinstance(paths, str) else paths)]
+    named = spark.createDataFrame(pa.table({"place": pa.array(places, pa.string())}))
+    return _files_in(named, endings)
 
 
-def _left_out(files: DataFrame) -> DataFrame:
-    """The empty files, which Spark lists but skips, though a failed upload must be reported."""
-    listing = pa.table({"uri": pa.array(files.inputFiles(), pa.string())})
-    return (
-        files.sparkSession.createDataFrame(listing)
-        .join(files.select(F.input_file_name().alias("uri")), "uri", "anti")
-        .selectExpr(
-            "url_decode(replace(uri, '+', '%2B')) AS path",
-            "current_timestamp() AS modificationTime",
-            "X'' AS content",
-        )
-    )
+def watch_folder(spark: SparkSession, folder: str, endings: tuple[str, ...]) -> DataFrame:
+    """A stream in which each micro-batch is one listing of a folder, as by ``list_files``."""
+    looks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1)
+    return _files_in(looks.load().select(F.lit(qualified(spark, folder)).alias("place")), endings)
 
 
 def identify_files(files: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Give each file's ``file_bytes`` and ``stored_at`` the columns that identify it.
+    """Give each ``path`` the columns that identify its file.
 
     A file gets its own ``file_name``, and a hash of its path as ``source_id``. An upload service
     stores files under names of its own, since users' names clash. Its ``catalog`` then gives the
     identifying columns for each ``stored_name`` that it lists.
     """
     own = {"source_id": F.xxhash64("path"), "file_name": F.col("stored_name")}
-    stored = files.select(
-        "path",
-        F.substring_index("path", "/", -1).alias("stored_name"),
-        F.col("modificationTime").alias("stored_at"),
-        F.col("content").alias("file_bytes"),
-    )
+    stored = files.select("path", F.substring_index("path", "/", -1).alias("stored_name"))
     if catalog is not None:
         stored = stored.join(catalog.withColumn("is_listed", F.lit(True)), "stored_name", "left")
         for name in own.keys() & catalog.columns:
             own[name] = F.when(F.col("is_listed"), F.col(name)).otherwise(own[name])
-    return stored.withColumns(own).drop("path", "stored_name", "is_listed")
+    return stored.withColumns(own).drop("stored_name", "is_listed")
+
+
+def content_column(files: DataFrame) -> str:
+    """Where a table of files has their content: in ``file_bytes``, or behind a ``path``."""
+    return "file_bytes" if "file_bytes" in files.columns else "path"
+
+
+def content_of(file: dict) -> bytes | None:
+    """The bytes of a row with a ``content_column``. Raises ``OSError`` if they cannot be read."""
+    if "file_bytes" in file:
+        return file["file_bytes"]
+    file_system, path = arrow_path(file["path"])
+    with file_system.open_input_file(path) as source:
+        return source.read()
+
+
+def _files_in(places: DataFrame, endings: tuple[str, ...]) -> DataFrame:
+    return places.mapInArrow(partial(_list_places, endings), "path string")
+
+
+def _list_places(
+    endings: tuple[str, ...], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for place in (place for batch in batches for place in batch["place"].to_pylist()):
+        (file_system, path), found = arrow_path(place), [place]
+        if file_system.get_file_info(path).type == fs.FileType.Directory:
+            found = [
+                f"{place.rstrip('/')}/{entry.base_name}"
+                for entry in file_system.get_file_info(fs.FileSelector(path))
+                if entry.type != fs.FileType.Directory and entry.base_name.lower().endswith(endings)
+            ]
+        yield from pa.table({"path": pa.array(found, pa.string())}).to_batches(_PATHS_PER_BATCH)

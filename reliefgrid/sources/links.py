@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.functions.text import empty_to_null
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
 
 # The drive's MIME types for folders, hosted sheets and workbooks.
@@ -39,17 +40,18 @@ def folder_workbooks(routed: DataFrame, drive_files: DataFrame) -> DataFrame:
     """
     workbooks = drive_files.where(~F.col("trashed") & F.col("mime_type").isin(*WORKBOOK_TYPES))
     listing = workbooks.select(F.col("parent_key").alias("link_key"), "source_id", "file_name")
-    return (
-        routed.where(F.col("link_type") == "folder")
-        .join(listing, "link_key", "left")
-        .withColumn("status", F.when(F.col("source_id").isNull(), "no_files").otherwise("found"))
-    )
+    # The listing is the side that is joined to, so that one huge folder is spread over tasks.
+    asking = Lookup.build(routed.where("link_type = 'folder'"), "link_key")
+    found = asking.join(listing, "inner").withColumn("status", F.lit("found"))
+    in_vain = asking.table.join(listing.select("link_key").distinct(), "link_key", "anti")
+    in_vain = in_vain.withColumn("status", F.lit("no_files"))
+    return found.unionByName(in_vain, allowMissingColumns=True)
 
 
 def linked_sheets(routed: DataFrame, drive_files: DataFrame) -> DataFrame:
-    """Each sheet request that has a key, with the ``source_id`` it names, or null."""
+    """Each sheet request that has a key, with the ``source_id`` and ``file_name`` it names."""
     entries = drive_files.groupBy(F.col("drive_key").alias("link_key")).agg(
-        F.min("source_id").alias("source_id")
+        F.min("source_id").alias("source_id"), F.min_by("file_name", "source_id").alias("file_name")
     )
     keyed = routed.where((F.col("link_type") == "sheet") & F.col("link_key").isNotNull())
     return keyed.join(entries, "link_key", "left")

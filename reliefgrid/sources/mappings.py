@@ -12,7 +12,7 @@ from reliefgrid.functions.text import empty_to_null
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import UnusableInput
 from reliefgrid.sources import csv_text, xlsx
-from reliefgrid.sources.files import identify_files, read_files
+from reliefgrid.sources.files import content_column, content_of, identify_files, list_files
 from reliefgrid.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -62,11 +62,11 @@ def usable_column(report_format: ReportFormat) -> str:
 
 
 class MappingUploads:
-    """Uploads, given as ``mapping_id, file_name, file_bytes`` and decoded once on the executors."""
+    """Uploads, as ``mapping_id``, ``file_name`` and ``file_bytes`` or ``path``, decoded once."""
 
     def __init__(self, files: DataFrame):
         self._files = files
-        uploads = files.select("mapping_id", "file_name", "file_bytes")
+        uploads = files.select("mapping_id", "file_name", content_column(files))
         self._decoded = materialize(
             uploads.mapInArrow(_decode_uploads, from_arrow_schema(_DECODED))
         )
@@ -116,7 +116,7 @@ class MappingUploads:
 
 def read_mapping(spark: SparkSession, path: str, report_format: ReportFormat = FIVE_W) -> DataFrame:
     """Read one mapping file, .csv or .xlsx, and make sure that it can feed a report."""
-    file = identify_files(read_files(spark, path)).withColumnRenamed("source_id", "mapping_id")
+    file = identify_files(list_files(spark, path)).withColumnRenamed("source_id", "mapping_id")
     uploads = MappingUploads(file)
     verdicts = uploads.verdicts().take(2)
     if len(verdicts) != 1 or not verdicts[0].readable:
@@ -129,7 +129,7 @@ def read_mapping(spark: SparkSession, path: str, report_format: ReportFormat = F
 
 def _decode_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for upload in (upload for batch in batches for upload in batch.to_pylist()):
-        rows = _read_upload(upload["file_name"], upload["file_bytes"])
+        rows = _read_upload(upload)
         headings = None if rows is None else rows.pop(1, [])
         lines = [cells for _, cells in sorted((rows or {}).items())]
         file = {"mapping_id": upload["mapping_id"], "headings": headings}
@@ -138,10 +138,9 @@ def _decode_uploads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.RecordBatch.from_pylist([summary, *numbered], _DECODED)
 
 
-def _read_upload(file_name: str, content: bytes | None) -> dict[int, list] | None:
-    if file_name.endswith(".csv"):
-        return csv_text.read_rows(content)
+def _read_upload(upload: dict) -> dict[int, list] | None:
+    read = csv_text.read_rows if upload["file_name"].endswith(".csv") else xlsx.read_tab
     try:
-        return xlsx.read_tab(content)
-    except xlsx.CorruptWorkbook:
+        return read(content_of(upload))
+    except (OSError, xlsx.CorruptWorkbook):
         return None

@@ -6,6 +6,8 @@ A source that cannot be read gets a status and a message instead of stopping the
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,24 +16,28 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from reliefgrid.settings import DEFAULTS, Settings
 from reliefgrid.sources import csv_text, xlsx
-from reliefgrid.workspace import materialize
+from reliefgrid.sources.files import content_column, content_of
+from reliefgrid.workspace import materialize, spread
 
 CORRUPT = "corrupt"
 SHEET_MISSING = "sheet_missing"
 TOO_SHORT = "too_short"
 
-# Sheet rows have cells. Each file also gives one row without cells, which holds its outcome.
+# A tab comes as blocks of rows, each with the header. One more entry without rows holds its outcome.
+_CELLS = pa.list_(pa.string())
 _DECODED = pa.schema(
     [
         ("source_id", pa.int64()),
         ("file_name", pa.string()),
         ("header_row", pa.int32()),
-        ("row_no", pa.int64()),
-        ("cells", pa.list_(pa.string())),
+        ("header", _CELLS),
+        ("rows", pa.list_(pa.struct([("row_no", pa.int64()), ("cells", _CELLS)]))),
+        ("data_rows", pa.int64()),
         ("error", pa.string()),
         ("message", pa.string()),
     ]
 )
+_ROWS_PER_BLOCK = 512
 _ROWS_PER_BATCH = 4096
 
 
@@ -44,11 +50,13 @@ class Scan:
         grid: ``source_id``, ``file_name``, ``header_row``, ``row_no`` and ``cells`` of each row.
         sources: ``source_id``, ``file_name`` and ``data_rows`` of each source, with the ``error``
             and ``message`` of one that has no usable tab.
+        blocks: The same rows in blocks that carry their own ``header``, if the reader knows it.
     """
 
     kind: str
     grid: DataFrame
     sources: DataFrame
+    blocks: DataFrame | None = None
 
     def write_errors(self, path: str) -> None:
         """Write the sources without a usable tab to a new table."""
@@ -94,27 +102,31 @@ def scan_sheets(sheet_rows: DataFrame, settings: Settings = DEFAULTS) -> Scan:
 
 
 def scan_workbooks(files: DataFrame, settings: Settings = DEFAULTS) -> Scan:
-    """Scan workbooks, given as ``source_id, file_name, file_bytes``. Each is decoded once.
+    """Scan workbooks, given as ``source_id``, ``file_name`` and ``file_bytes`` or ``path``.
 
-    Decoding costs far more than moving the bytes, so the files are first dealt out evenly. Spark
-    alone would give a table of files too few tasks, and a folder of small files too many.
+    Paths are dealt out evenly and then opened by the task that decodes them. A file may bring
+    several ``readings`` (``wanted_tab``, ``header_row``, ``source_id``), each of which becomes a
+    source; its tabs are still decoded only once.
     """
-    spark = files.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    wanted = (
-        _with_tab_choice(files, settings)
-        .select("source_id", "file_name", "header_row", "wanted_tab", "file_bytes")
-        .repartition(max(partitions, spark.sparkContext.defaultParallelism), "source_id")
-    )
+    spark, content = files.sparkSession, content_column(files)
+    if "readings" not in files.columns:
+        reading = F.struct("wanted_tab", "header_row", "source_id")
+        files = _with_tab_choice(files, settings).withColumn("readings", F.array(reading))
+    wanted = files.select("file_name", "readings", content)
+    if content == "path":
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        wanted = wanted.repartition(max(partitions, spark.sparkContext.defaultParallelism), "path")
+    else:
+        wanted = spread(wanted)
     decode = partial(_decode_workbooks, accept_csv=settings.accept_csv)
     decoded = materialize(wanted.mapInArrow(decode, from_arrow_schema(_DECODED)))
-    data_rows = (F.col("row_no") - F.col("header_row")).alias("data_rows")
+    tab = ("source_id", "file_name", "header_row")
+    blocks = decoded.where(F.col("rows").isNotNull()).select(*tab, "header", "rows")
     return Scan(
         kind="workbook",
-        grid=decoded.where(F.col("cells").isNotNull()).drop("error", "message"),
-        sources=decoded.where(F.col("cells").isNull()).select(
-            "source_id", "file_name", data_rows, "error", "message"
-        ),
+        grid=blocks.select(*tab, F.inline("rows")),
+        sources=decoded.where(F.col("header").isNull()).drop("header_row", "header", "rows"),
+        blocks=blocks,
     )
 
 
@@ -127,39 +139,50 @@ def filled_cells(grid: DataFrame) -> DataFrame:
 def _decode_workbooks(
     batches: Iterator[pa.RecordBatch], accept_csv: bool
 ) -> Iterator[pa.RecordBatch]:
-    waiting = []
+    waiting, size = [], 0
     for batch in batches:
         for index in range(batch.num_rows):
-            source = batch.slice(index, 1).to_pylist()[0]
-            content, tab = source.pop("file_bytes"), source.pop("wanted_tab")
-            for row in _decode_workbook(content, tab, source["header_row"], accept_csv):
-                waiting.append(source | row)
-                if len(waiting) == _ROWS_PER_BATCH:
+            file = batch.slice(index, 1).to_pylist()[0]
+            for entry in _decode_workbook(file, accept_csv):
+                waiting.append(entry | {"file_name": file["file_name"]})
+                size += 1 + len(entry.get("rows", ()))
+                if size >= _ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(waiting, _DECODED)
-                    waiting = []
+                    waiting, size = [], 0
     yield pa.RecordBatch.from_pylist(waiting, _DECODED)
 
 
-def _decode_workbook(
-    content: bytes | None, tab: str, header_row: int, accept_csv: bool
-) -> Iterator[dict]:
+def _decode_workbook(file: dict, accept_csv: bool) -> Iterator[dict]:
+    by_tab = itemgetter("wanted_tab")
+    for tab, readings in groupby(sorted(file["readings"], key=by_tab), by_tab):
+        try:
+            rows = _read_tab(content_of(file), tab, accept_csv)
+        except (OSError, xlsx.CorruptWorkbook, xlsx.MissingTab) as error:
+            status = SHEET_MISSING if isinstance(error, xlsx.MissingTab) else CORRUPT
+            yield from (reading | {"error": status, "message": str(error)} for reading in readings)
+            continue
+        for reading in readings:
+            yield from (reading | entry for entry in _in_blocks(rows, reading["header_row"]))
+
+
+def _read_tab(content: bytes | None, tab: str, accept_csv: bool) -> dict[int, list]:
     try:
-        rows = xlsx.read_tab(content, tab)
-    except xlsx.CorruptWorkbook as error:
-        rows = csv_text.read_rows(content) if accept_csv else None
-        if rows is None:
-            yield {"error": CORRUPT, "message": str(error)}
-            return
-    except xlsx.MissingTab as error:
-        yield {"error": SHEET_MISSING, "message": str(error)}
-        return
-    last_row = max(rows, default=0)
-    if last_row < header_row:
+        return xlsx.read_tab(content, tab)
+    except xlsx.CorruptWorkbook:
+        if not accept_csv or (rows := csv_text.read_rows(content)) is None:
+            raise
+        return rows
+
+
+def _in_blocks(rows: dict[int, list], header_row: int) -> Iterator[dict]:
+    data_rows = max(rows, default=0) - header_row
+    if data_rows < 0:
         yield {"error": TOO_SHORT, "message": f"The tab has no row {header_row} for headers."}
     else:
-        yield {"row_no": last_row}
-        # A file leaves blank headers out, but the counts below them are still deliveries.
-        header = rows.setdefault(header_row, [])
-        header += [None] * (max(map(len, rows.values())) - len(header))
-    for row_no, cells in rows.items():
-        yield {"row_no": row_no, "cells": cells}
+        yield {"data_rows": data_rows}
+    # A file leaves blank headers out, but the counts below them are still deliveries.
+    header = rows.get(header_row, [])
+    header = header + [None] * (max(map(len, rows.values()), default=0) - len(header))
+    numbered = list(rows.items())
+    for start in range(0, len(numbered), _ROWS_PER_BLOCK):
+        yield {"header": header, "rows": numbered[start : start + _ROWS_PER_BLOCK]}

@@ -4,34 +4,42 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reliefgrid.operators.lookup import Lookup
 from reliefgrid.plans.reviews import latest_review
-from reliefgrid.sinks.store import KeyedTable, Store
+from reliefgrid.sinks.store import BUCKET, Store, upserted
 from reliefgrid.streaming import runner
-from reliefgrid.workspace import materialize
 
+_KEY = ["record_hash"]
+_SIZE_SCHEMA = f"record_hash string, lake_rows bigint, {BUCKET} int"
+_STATUS_SCHEMA = (
+    "record_hash string, reviews bigint, verdict string, reviewer string, "
+    f"reviewed_at timestamp_ntz, lake_rows bigint, {BUCKET} int"
+)
 
-def review_status(store: Store) -> KeyedTable:
+
+def review_status(store: Store) -> DataFrame:
     """The table that ``follow_reviews`` keeps."""
-    schema = (
-        "record_hash string, reviews bigint, verdict string, reviewer string, "
-        "reviewed_at timestamp_ntz, lake_rows bigint"
-    )
-    return KeyedTable(store, "review_status", schema, ["record_hash"])
+    return store.read("review_status", _STATUS_SCHEMA).drop(BUCKET)
 
 
 def follow_reviews(
     reviews: DataFrame, lake: DataFrame, store: Store, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each reviewed hash's latest verdict, from reviews that may come late or twice."""
+    """Keep each reviewed hash's latest verdict, from reviews that may come late or twice.
+
+    The first start counts the lake's rows by hash. After that, each micro-batch reads and writes
+    only the buckets of the hashes that it changes.
+    """
+    store.resume()
+    if not store.is_done("lake-sizes"):
+        counted = lake.groupBy(*_KEY).agg(F.count("*").alias("lake_rows"))
+        store.commit("lake-sizes", overwrite={"lake_sizes": store.bucketed(counted, _KEY)})
 
     def upsert(batch: DataFrame, label: str) -> None:
-        changed = materialize(batch, read_with=store.spark)
-        hashes = Lookup.build(changed.select("record_hash"), "record_hash")
-        sizes = hashes.join(lake.select("record_hash"), "semi").groupBy("record_hash").count()
-        sized = changed.join(sizes, "record_hash", "left")
-        rows = sized.withColumn("lake_rows", F.zeroifnull("count")).drop("count")
-        store.commit(label, review_status=rows)
+        changed, buckets = store.touched(batch, _KEY)
+        sizes = store.read("lake_sizes", _SIZE_SCHEMA, buckets).drop(BUCKET)
+        sized = changed.join(sizes, _KEY, "left").withColumn("lake_rows", F.zeroifnull("lake_rows"))
+        stored = store.read("review_status", _STATUS_SCHEMA, buckets)
+        store.commit(label, overwrite={"review_status": upserted(stored, sized, _KEY)})
 
     latest = latest_review(
         "verdict", "reviewer", "reviewed_at", counts=F.col("verdict").isNotNull()

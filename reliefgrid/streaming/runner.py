@@ -1,17 +1,26 @@
 """Running a stream into a store so that every micro-batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from reliefgrid.sinks.store import KeyedTable, Store
+from reliefgrid.sinks.store import Store, upserted
 from reliefgrid.workspace import scratch_scope
 
+INPUT_FILE = "input_file"
 
-def watch_table(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """The rows of the Parquet files that land in a folder, however late, as a stream."""
-    return spark.readStream.schema(schema).option("maxFileAge", "36500d").parquet(folder)
+
+def watch_table(
+    spark: SparkSession, folder: str, schema: str, bytes_per_batch: int = 8 << 30
+) -> DataFrame:
+    """The rows of the Parquet files that land in a folder, however late, with their ``input_file``.
+
+    A backlog is worked off in micro-batches of about ``bytes_per_batch``; no file is dropped.
+    """
+    reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
+    return reader.schema(schema).parquet(folder).withColumn(INPUT_FILE, F.col("_metadata.file_path"))
 
 
 def start(
@@ -24,17 +33,20 @@ def start(
 
     Args:
         stream: New rows, or the changed rows of a streaming aggregation.
-        store: Where the results go. A store is fed by one stream.
+        store: Where the results go. A store is fed by one stream at a time.
         commit: Commits a micro-batch's effects to the store under the label that it is given.
             After a stop, Spark delivers the last micro-batch again; the label shows whether it
-            has already been committed.
+            has already been committed. It includes the checkpoint's id, since the micro-batches
+            of a new checkpoint count from 0 again.
         interval: How often to look for input, like '1 minute'. Without it, the stream takes what
             has arrived and stops, which suits a scheduled job.
     """
 
     def commit_once(batch: DataFrame, batch_id: int) -> None:
-        label = f"micro-batch-{batch_id}"
-        if any(done.label == label for done in store.commits()):
+        stream_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        label = f"stream-{stream_id}-batch-{batch_id}"
+        store.resume()
+        if store.is_done(label):
             # The stream's own state is only saved when its output is consumed.
             batch.write.format("noop").mode("append").save()
         else:
@@ -52,11 +64,18 @@ def start(
 
 
 def start_upserting(
-    stream: DataFrame, table: KeyedTable, interval: str | None = None
+    stream: DataFrame,
+    store: Store,
+    table: str,
+    schema: str,
+    keys: Sequence[str],
+    interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep a table equal to a streaming aggregation, writing only the rows that change."""
+    """Keep a table equal to a streaming aggregation, rewriting only the buckets that change."""
 
-    def upsert(changed: DataFrame, label: str) -> None:
-        table.store.commit(label, **{table.name: changed})
+    def upsert(batch: DataFrame, label: str) -> None:
+        changed, buckets = store.touched(batch, keys)
+        stored = store.read(table, schema, buckets)
+        store.commit(label, overwrite={table: upserted(stored, changed, keys)})
 
-    return start(stream, table.store, upsert, interval)
+    return start(stream, store, upsert, interval)

@@ -14,27 +14,28 @@ from reliefgrid.functions.numbers import (
 from reliefgrid.operators import reshape
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.settings import DEFAULTS, Settings
-from reliefgrid.sinks.store import KeyedTable, Store
+from reliefgrid.sinks.store import BUCKET, Store, upserted
 from reliefgrid.sources.scans import sheet_grid
 from reliefgrid.streaming import runner
-from reliefgrid.workspace import materialize
 
 _COLUMN = ("source_id", "col_no")
 _CELL = (*_COLUMN, "row_no")
-_COLUMN_SCHEMA = "source_id bigint, col_no int, raw_item_name string"
-_CELL_SCHEMA = "source_id bigint, col_no int, row_no bigint, item_count double, edits bigint"
+_COLUMN_SCHEMA = f"source_id bigint, col_no int, raw_item_name string, {BUCKET} int"
+_ROW_TOTAL_SCHEMA = f"{_COLUMN_SCHEMA}, facts bigint, total_count double, last_row_no bigint"
+_EDIT_TOTAL_SCHEMA = f"{_COLUMN_SCHEMA}, edits bigint, facts bigint, total_count double"
+_CELL_SCHEMA = (
+    f"source_id bigint, col_no int, row_no bigint, item_count double, edits bigint, {BUCKET} int"
+)
 
 
-def column_totals(store: Store) -> KeyedTable:
+def column_totals(store: Store) -> DataFrame:
     """The table that ``follow_rows`` keeps."""
-    schema = f"{_COLUMN_SCHEMA}, facts bigint, total_count double, last_row_no bigint"
-    return KeyedTable(store, "column_totals", schema, _COLUMN)
+    return store.read("column_totals", _ROW_TOTAL_SCHEMA).drop(BUCKET)
 
 
-def edited_totals(store: Store) -> KeyedTable:
+def edited_totals(store: Store) -> DataFrame:
     """The table that ``follow_edits`` keeps."""
-    schema = f"{_COLUMN_SCHEMA}, edits bigint, facts bigint, total_count double"
-    return KeyedTable(store, "edited_totals", schema, _COLUMN)
+    return store.read("edited_totals", _EDIT_TOTAL_SCHEMA).drop(BUCKET)
 
 
 def follow_rows(
@@ -74,7 +75,9 @@ def follow_rows(
         .select(*_COLUMN, "raw_item_name", "totals.*")
         .where(F.col("raw_item_name").isNotNull() & (F.col("facts") > 0))
     )
-    return runner.start_upserting(changed, column_totals(store), interval)
+    return runner.start_upserting(
+        changed, store, "column_totals", _ROW_TOTAL_SCHEMA, _COLUMN, interval
+    )
 
 
 def follow_edits(
@@ -86,40 +89,40 @@ def follow_edits(
 ) -> StreamingQuery:
     """Apply a stream of cell edits to stored sheets, and total each column that has been edited.
 
-    The first start stores the sheets' activity columns and counts. After that, each micro-batch
-    adds its changed cells and sums up only the columns that they lie in.
+    The first start stores the sheets' activity columns and counts, in buckets by column. After
+    that, each micro-batch reads and writes only the buckets of the columns that it edits.
     """
-    if not store.commits():
+    store.resume()
+    if not store.is_done("sheets"):
         grid = sheet_grid(sheet_rows, settings)
         activities = reshape.classify_columns(grid, settings).where(F.col("role") == "activity")
         unedited = F.lit(0).cast("bigint").alias("edits")
-        store.commit(
-            "sheets",
-            columns=activities.select(*_COLUMN, F.col("header").alias("raw_item_name")),
-            cells=reshape.extract_facts(grid, settings).select(*_CELL, "item_count", unedited),
-        )
+        tables = {
+            "columns": activities.select(*_COLUMN, F.col("header").alias("raw_item_name")),
+            "cells": reshape.extract_facts(grid, settings).select(*_CELL, "item_count", unedited),
+        }
+        bucketed = {name: store.bucketed(rows, _COLUMN) for name, rows in tables.items()}
+        store.commit("sheets", overwrite=bucketed)
 
     def apply(batch: DataFrame, label: str) -> None:
         count = cell_count(F.col("text"), F.col("raw_item_name"), settings.strip_thousands)
-        columns = store.read("columns", _COLUMN_SCHEMA).drop("commit_no")
-        edited = materialize(batch, read_with=store.spark)
+        edited, buckets = store.touched(batch, _COLUMN)
+        columns = store.read("columns", _COLUMN_SCHEMA, buckets).drop(BUCKET)
         touched = Lookup.build(columns.join(edited, list(_COLUMN), "semi"), *_COLUMN)
-        cells = touched.join(edited, "inner").select(*_CELL, count.alias("item_count"), "edits")
-        history = store.read("cells", _CELL_SCHEMA).drop("commit_no").unionByName(cells)
+        counted = touched.join(edited, "inner").withColumn("item_count", count)
+        cells = upserted(store.read("cells", _CELL_SCHEMA, buckets), counted, _CELL)
         fact = F.when(F.col("item_count") > 0, F.col("item_count"))
-        # A cell's number of edits only ever grows, so it tells the cell's newest state.
-        totals = (
-            touched.join(history, "inner")
-            .groupBy(*_CELL, "raw_item_name")
-            .agg(F.max_by("item_count", "edits").alias("item_count"), F.max("edits").alias("edits"))
-            .groupBy(*_COLUMN, "raw_item_name")
+        changed = (
+            touched.join(cells, "inner")
+            .groupBy(*_COLUMN, "raw_item_name", BUCKET)
             .agg(
                 F.sum("edits").alias("edits"),
                 F.count(fact).alias("facts"),
                 sum_or_zero(fact).alias("total_count"),
             )
         )
-        store.commit(label, cells=cells, edited_totals=totals)
+        totals = upserted(store.read("edited_totals", _EDIT_TOTAL_SCHEMA, buckets), changed, _COLUMN)
+        store.commit(label, overwrite={"cells": cells, "edited_totals": totals})
 
     latest_text = F.max_by("new_text", F.struct("edited_at", "edit_id"))
     changed_cells = (

@@ -6,33 +6,47 @@ from pyspark.sql.streaming import StreamingQuery
 
 from reliefgrid.functions.measures import is_flagged
 from reliefgrid.functions.numbers import sum_or_zero
+from reliefgrid.operators.lookup import Lookup
 from reliefgrid.operators.uploads import prepare_records
 from reliefgrid.sinks.lake import Lake
-from reliefgrid.sinks.store import KeyedTable, Store
+from reliefgrid.sinks.store import BUCKET, Store
 from reliefgrid.streaming import runner
+from reliefgrid.streaming.runner import INPUT_FILE
+
+_INTAKE_SCHEMA = (
+    "intake_day date, prov_code string, records bigint, flagged bigint, individuals double, "
+    f"total_cost double, {BUCKET} int"
+)
 
 
 def follow_uploads(batches: DataFrame, lake: Lake, interval: str | None = None) -> StreamingQuery:
-    """Upsert a stream of batch rows into the lake. A late, older upload never beats a newer one."""
-    return runner.start(prepare_records(batches), lake.store, lake.upsert_unless_outdated, interval)
+    """Upsert the batch rows of ``watch_table``. A late, older upload never beats a newer one.
+
+    The names of the files are recorded with their rows, so a stream with a new checkpoint skips
+    the files that the lake already has.
+    """
+
+    def upsert(batch: DataFrame, label: str) -> None:
+        finished = Lookup.build(lake.store.read("input_files", f"{INPUT_FILE} string"), INPUT_FILE)
+        files = finished.table.union(batch.select(INPUT_FILE)).distinct()
+        records = prepare_records(finished.join(batch, "anti"))
+        lake.upsert_unless_outdated(records, label, notes={"input_files": files})
 
+    return runner.start(batches, lake.store, upsert, interval)
 
-def daily_intake(store: Store) -> KeyedTable:
+
+def daily_intake(store: Store) -> DataFrame:
     """The table that ``follow_intake`` keeps."""
-    schema = (
-        "intake_day date, prov_code string, records bigint, flagged bigint, individuals double, "
-        "total_cost double"
-    )
-    return KeyedTable(store, "daily_intake", schema, ["intake_day", "prov_code"])
+    return store.read("daily_intake", _INTAKE_SCHEMA).drop(BUCKET)
 
 
 def follow_intake(batches: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Count the submitted rows, and the flagged ones among them, for each day and province."""
-    day = F.col("submitted_at").cast("date").alias("intake_day")
-    figures = batches.groupBy(day, "prov_code").agg(
+    day, keys = F.col("submitted_at").cast("date"), ["intake_day", "prov_code"]
+    figures = batches.withColumn("intake_day", day).groupBy(*keys).agg(
         F.count("*").alias("records"),
         F.count_if(is_flagged(F.col("validation_status"))).alias("flagged"),
         sum_or_zero("individuals").alias("individuals"),
         sum_or_zero("total_cost").alias("total_cost"),
     )
-    return runner.start_upserting(figures, daily_intake(store), interval)
+    return runner.start_upserting(figures, store, "daily_intake", _INTAKE_SCHEMA, keys, interval)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from reliefgrid.plans.growing_report import GrowingReport
-from reliefgrid.sources.files import empty_files, identify_files, watch_files, workbook_glob
+from reliefgrid.sources.files import identify_files, watch_folder, workbook_endings
 from reliefgrid.streaming import runner
 
 
@@ -14,13 +14,17 @@ def follow_workbooks(
     catalog: DataFrame | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Add each new workbook to a report, once. A faulty one goes to the report's rejects."""
-    spark, glob = report.store.spark, workbook_glob(report.consolidator.settings)
+    """Add each new workbook to a report, once. A faulty one goes to the report's rejects.
 
-    def add(files: DataFrame, label: str) -> None:
-        empty = identify_files(empty_files(spark, folder, glob), catalog)
-        unreported = empty.join(report.rejects(), "source_id", "anti")
-        report.add(unreported.unionByName(files), label)
+    A micro-batch lists the folder once and opens only new files. The report's own record tells
+    which those are, so losing the checkpoint neither loses nor doubles a file.
+    """
 
-    arrivals = identify_files(watch_files(spark, folder, glob), catalog)
-    return runner.start(arrivals, report.store, add, interval)
+    def add(listing: DataFrame, _label: str) -> None:
+        files, count = report.unfinished(listing)
+        if count:
+            report.add(files)
+
+    spark, endings = report.store.spark, workbook_endings(report.consolidator.settings)
+    listings = identify_files(watch_folder(spark, folder, endings), catalog)
+    return runner.start(listings, report.store, add, interval)

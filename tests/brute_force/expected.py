@@ -180,6 +180,62 @@ def consolidate_link_requests(world: World):
     return table("request_id output_format status files records", rows)
 
 
+def link_file_outcomes(world: World):
+    entries, rows = {entry["source_id"]: entry for entry in world.read("drive_files")}, []
+    for request in world.read("run_requests"):
+        status, _, deliveries = serve_request(world, request)
+        if status not in ("ok", "no_data"):
+            continue
+        kind, key = _link(request["url"])
+        if kind == "folder":
+            opened = {
+                i: world.open("workbook", i, *_tab_choice(request))
+                for i, e in entries.items()
+                if e["parent_key"] == key and not e["trashed"]
+                if e["mime_type"].endswith(("ml.sheet", "ms-excel"))
+            }
+        else:
+            outcome, tab = _open_sheet_link(world, request)
+            opened = {outcome["source_id"]: (None, tab)}
+        records = Counter(delivery["source_id"] for delivery in deliveries)
+        for i, (error, tab) in opened.items():
+            name = "Unknown" if entries[i]["file_name"] is None else entries[i]["file_name"]
+            own_status = error or ("ok" if records[i] else "no_data")
+            rows.append((request["request_id"], i, name, own_status, len(tab.facts()), records[i]))
+    return table("request_id source_id file_name status facts records", rows)
+
+
+def publish_ordered_reports(world: World):
+    """Without the dates, which are lenient and so have no single right answer."""
+    kinds = (world.deliveries, world.workbook_deliveries)
+    ranked = [row | {"kind": kind} for kind, rows in enumerate(kinds) for row in rows]
+    order = ("source_id", "kind", "col_no", "row_no", "map_ord")
+    ranked.sort(key=lambda row: [row[name] for name in order])
+    five_w = pick(steps.report_5w(ranked, world.gazetteer), " ".join(FIVE_W.names))
+    daily = pick(steps.report_opcen(ranked), "chapter intervention_type qty")
+    lines = [a | b | {"line_no": n} for n, (a, b) in enumerate(zip(five_w, daily), 1)]
+    dates = ("start_date", "month_name")
+    return [{k: None if v == "" else v for k, v in line.items() if k not in dates} for line in lines]
+
+
+def lake_remap_backfill(world: World):
+    mapping, rows = world.uploads.get(_newest_upload(world), Mapping([])), []
+    for old in world.read("lake_records"):
+        name = old["materials_service"]
+        if old["validation_status"] in ("Check", "Check Mapping") and name is not None:
+            for _, item in mapping.ranking(name, 0.9)[:1]:
+                new = steps.measure(old | item | {"raw_item_name": name, "date_text": None}, False)
+                new |= {"start_date": old["start_date"], "sector_cluster": item["sector"]}
+                hashes = {"old_hash": old["record_hash"], "record_hash": values.record_hash(new)}
+                rows += [] if new["unmapped"] else [new | hashes]
+    return pick(
+        rows,
+        "old_hash record_hash source_filename source_row_number raw_item_name map_ord "
+        "sector_cluster sub_sector activity materials_service unit primary_beneficiary item_count "
+        "beneficiaries individuals activity_costing total_cost validation_status",
+    )
+
+
 def scan_workbook_cells(world: World):
     tabs = {
         f["source_id"]: files.workbook_tabs(f["file_bytes"]) or {}

@@ -57,7 +57,20 @@ def test_link_serves_one_sheet(spark, odd_folder, tmp_path, capsys):
     source_id, deliveries = next(iter(group(world_at(odd_folder).deliveries, "source_id").items()))
     url = f"https://docs.example.com/spreadsheets/d/k{source_id}/edit"
     assert main(["link", url, f"--tables={odd_folder}", f"--output={tmp_path}"], spark) == 0
-    assert f"ok: {len(deliveries)} records" in capsys.readouterr().out
+    said = capsys.readouterr().out
+    assert f"ok: {len(deliveries)} records" in said
+    assert all(str(next(tmp_path.glob(name))) in said for name in ("*_sources", "*_rejects"))
+
+
+def test_query_writes_its_lake_where_it_is_told_and_compact_merges_its_files(
+    spark, odd_folder, tmp_path, capsys
+):
+    lake = tmp_path / "lake"
+    assert main(["query", "lake_append_new", f"--tables={odd_folder}", f"--output={lake}"], spark) == 0
+    assert f"written to {lake}" in capsys.readouterr().out
+    assert len(list(lake.glob("*/*.parquet"))) > len(list(lake.iterdir()))
+    assert main(["compact", str(lake)], spark) == 0
+    assert len(list(lake.glob("*/*.parquet"))) == len(list(lake.iterdir()))
 
 
 def test_query_saves_its_result(spark, odd_folder, tmp_path):

@@ -1,20 +1,24 @@
 """Whole runs over files, and what they write. The damaged files are made up for the tests."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 
+from reliefgrid import schemas
 from reliefgrid.operators.geocoding import geocode, report_candidates
 from reliefgrid.plans.consolidate import Consolidator, publish_and_upload
+from reliefgrid.plans.link_requests import Drive
 from reliefgrid.queries.inputs import link_service
 from reliefgrid.queries.sql import statement
 from reliefgrid.schemas import FIVE_W, OPCEN, REPORT_FORMATS
 from reliefgrid.settings import DEFAULTS, Settings, UnusableInput
-from reliefgrid.sinks.csv_files import read_report, write_csv
+from reliefgrid.sinks.csv_files import read_numbered, read_report, write_csv
 from reliefgrid.sinks.lake import Lake
-from reliefgrid.sources.files import identify_files, read_files
+from reliefgrid.sources.files import identify_files, list_files
 from reliefgrid.sources.gazetteer import read_gazetteer
+from reliefgrid.sources.links import WORKBOOK_TYPES
 from reliefgrid.sources.mappings import MappingUploads, read_mapping
 from reliefgrid.sources.scans import filled_cells, scan_workbooks
 from reliefgrid.sources.tables import Tables
@@ -104,11 +108,42 @@ def test_failing_files_are_reported_and_leave_the_others_alone(spark, example):
     assert all(row.message for row in rejects)
 
 
+@pytest.mark.parametrize("one_by_one", [False, True])
+def test_every_file_gives_rows_or_a_reject_whatever_its_name(spark, example, one_by_one):
+    inbox = example / "in [box]: 1"
+    inbox.mkdir()
+    wanted = worked_example.write_oddly_named(inbox) | ({"missing.xlsx": 0} if one_by_one else {})
+    paths = [f"{inbox}/{name}" for name in wanted] if one_by_one else str(inbox)
+    job = Consolidator(read_mapping(spark, f"{example}/mapping.csv"), report_format=OPCEN)
+    sources = job.run_on_files(paths).sources.collect()
+    assert {row.file_name: row.records for row in sources} == wanted
+    assert all(row.message for row in sources if not row.records)
+
+
+def test_the_parts_of_a_report_follow_each_other_in_natural_order(spark, example, as_on_a_cluster):
+    worked_example.write_oddly_named(example / "inbox")
+    consolidation = run(spark, example)
+    path = consolidation.publish(f"{example}/out").report_path
+    assert len(list(Path(path).glob("part-*"))) > 3
+    written = read_numbered(spark, FIVE_W, path).where("line_no <= 20")
+    assert_same_rows(written, consolidation.preview().select(written.columns))
+
+
+@pytest.mark.parametrize("lenient", [False, True])
+def test_free_form_dates_are_read_only_on_request(spark, example, lenient):
+    lines = (["Nov 13-15, 2025", "1"], ["3 Dec", "2"], ["11/05/2025", "3"], ["soon", "4"])
+    content = report_workbook(["Date of Activity", "Hot Meals"], *lines)
+    (example / "inbox" / "alpha.xlsx").write_bytes(content)
+    report = run(spark, example, OPCEN, Settings(lenient_dates=lenient)).report.orderBy("qty")
+    free = [datetime(2025, 11, 13), datetime(2025, 12, 3)] if lenient else [None, None]
+    assert [row.activity_date for row in report.collect()] == [*free, datetime(2025, 11, 5), None]
+
+
 def test_a_catalog_names_the_files_it_lists_and_loses_no_others(spark, example):
     (example / "inbox" / "7.xlsx").write_bytes(worked_example.ALPHA)
     schema = "stored_name string, source_id long, file_name string"
     catalog = spark.createDataFrame([("7.xlsx", 7, None), ("8.xlsx", 8, "yet to come")], schema)
-    files = identify_files(read_files(spark, f"{example}/inbox"), catalog).collect()
+    files = identify_files(list_files(spark, f"{example}/inbox"), catalog).collect()
     assert {file.file_name: file.source_id == 7 for file in files} == {
         None: True, "alpha.xlsx": False
     }
@@ -176,18 +211,52 @@ def test_missing_columns_are_named_before_anything_runs(spark, example):
 
 def test_uploading_a_report_twice_gives_the_same_lake(spark, example):
     consolidation, lake = run(spark, example), Lake(spark, f"{example}/lake")
-    for attempt, counts in enumerate([(5, 5, 0), (5, 0, 5)]):
-        output = f"{example}/{attempt}"
-        assert publish_and_upload(consolidation, output, lake, RUN_TIME)[1] == counts
+    for counts in [(5, 5, 0), (5, 0, 5)]:
+        assert publish_and_upload(consolidation, f"{example}/out", lake, RUN_TIME)[1] == counts
         stored = lake.read().select(FIVE_W.names)
         assert_same_rows(stored, consolidation.report.select(FIVE_W.names))
 
 
-def test_the_report_is_kept_if_the_upload_fails(spark, example):
+def test_another_run_cannot_take_the_name_of_a_published_one(spark, example):
+    run(spark, example, OPCEN).publish(f"{example}/out", RUN_TIME)
+    (example / "inbox" / "beta.xlsx").write_bytes(worked_example.ALPHA)
+    with pytest.raises(FileExistsError, match="another run"):
+        run(spark, example, OPCEN).publish(f"{example}/out", RUN_TIME)
+
+
+def test_the_report_is_kept_if_the_upload_fails_and_the_call_can_be_repeated(spark, example):
     consolidation, not_a_folder = run(spark, example), f"{example}/mapping.csv"
     with pytest.raises(Exception, match="mapping.csv"):
         publish_and_upload(consolidation, f"{example}/out", Lake(spark, not_a_folder), RUN_TIME)
     assert len(csv_rows(example / "out" / f"{NAME}.csv")) == 6
+    lake = Lake(spark, f"{example}/lake")
+    summary, counts = publish_and_upload(consolidation, f"{example}/out", lake, RUN_TIME)
+    assert (summary.records, counts, len(csv_rows(summary.report_path))) == (5, (5, 5, 0), 6)
+
+
+def test_a_link_names_each_file_that_it_skips(spark, odd_folder, tmp_path):
+    files = {
+        "ok": worked_example.ALPHA,
+        "corrupt": worked_example.ALPHA[:500],
+        "sheet_missing": report_workbook(["Rice"], ["1"], tab="Sheet1"),
+        "no_data": report_workbook(["Rice"], ["0"]),
+    }
+    entries = [
+        (n, f"k{n}", "box", f"{name}.xlsx", WORKBOOK_TYPES[0], False, None)
+        for n, name in enumerate([*files, "not_found"])
+    ]
+    stored = [(n, None, None, content) for n, content in enumerate(files.values())]
+    drive = Drive(
+        spark.createDataFrame(entries, schemas.DRIVE_FILE_SCHEMA),
+        spark.createDataFrame([], schemas.SHEET_ROW_SCHEMA),
+        spark.createDataFrame(stored, schemas.WORKBOOK_FILE_SCHEMA),
+    )
+    service = replace(link_service(Tables(spark, odd_folder)), drive=drive)
+    served = service.serve_link("drive.example.com/drive/folders/box", str(tmp_path))
+    assert served.requests.select("status", "files").collect() == [("ok", 5)]
+    rejects = spark.read.parquet(f"{served.stem}_rejects").collect()
+    assert len(rejects) == 4
+    assert all(row.file_name == f"{row.status}.xlsx" and row.message for row in rejects)
 
 
 def test_each_served_request_gets_its_own_report(spark, odd_folder, tmp_path):

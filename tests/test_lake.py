@@ -1,6 +1,7 @@
 """The lake's writes: what they store, and that they can be stopped and repeated."""
 
 from datetime import datetime
+from pathlib import Path
 from unittest import mock
 
 import pytest
@@ -11,21 +12,25 @@ from reliefgrid.plans import lake_repairs
 from reliefgrid.queries.inputs import lake_from_tables
 from reliefgrid.queries.sql import statement
 from reliefgrid.schemas import LAKE_SCHEMA
+from reliefgrid.sinks import store
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sources.tables import Tables
 from tests.brute_force.steps import pick, world_at
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, rows_of, run_sql, scans_of, written_plans
 
 
 def upload(spark, hashes: str, day: int):
-    """An upload with one row for each letter, whose remarks tell the day it was made."""
+    """An upload with a row for each letter, a to d for January to April; remarks tell its day."""
     shared = {"upload_timestamp": datetime(2025, 1, day), "batch_id": 1, "remarks": str(day)}
-    rows = [shared | {"record_hash": letter} for letter in hashes]
+    months = {letter: datetime(2024, "abcd".index(letter.lower()) + 1, 1) for letter in hashes}
+    rows = [shared | {"record_hash": letter, "start_date": months[letter]} for letter in hashes]
     return spark.createDataFrame(rows, f"{LAKE_SCHEMA}, batch_id bigint")
 
 
 def content(lake: Lake) -> str:
-    return " ".join(sorted(row.record_hash + row.remarks for row in lake.read().collect()))
+    """The lake as any reader of Parquet sees it."""
+    rows = lake.store.spark.read.parquet(lake.path).collect()
+    return " ".join(sorted(row.record_hash + row.remarks for row in rows))
 
 
 @pytest.fixture
@@ -35,7 +40,7 @@ def tables(spark, odd_folder) -> Tables:
 
 def test_an_upsert_replaces_known_hashes_and_keeps_its_own_repeats(spark, tmp_path):
     lake = Lake(spark, f"{tmp_path}/lake")
-    assert content(lake) == ""
+    assert lake.read().isEmpty()
     assert lake.upsert(upload(spark, "aab", day=5)) == (3, 3, 0)
     assert lake.upsert(upload(spark, "acc", day=2)) == (3, 2, 1)
     assert content(lake) == "a2 b5 c2 c2"
@@ -51,17 +56,43 @@ def test_appending_leaves_known_hashes_alone_and_can_be_repeated(spark, tmp_path
         assert content(lake) == "a1 a1 b1 c2 c2"
 
 
-def test_compacting_changes_no_row_and_removes_no_file(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    lake.start_with(upload(spark, "aab", day=1))
-    lake.upsert(upload(spark, "ac", day=2))
-    files = set(tmp_path.rglob("*"))
+def test_an_upsert_reads_and_rewrites_only_its_own_months(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.upsert(upload(spark, "abc", day=1))
+    before = set(tmp_path.glob("lake/*/*.parquet"))
+    with written_plans() as plans:
+        lake.upsert(upload(spark, "aB", day=2))
+    assert content(lake) == "B2 a2 b1 c1"
+    assert [path.parent.name for path in before if not path.exists()] == ["activity_month=2024-01"]
+    scans = scans_of(plans, lake.path)
+    assert scans and all("PartitionFilters" in scan and "2024-03" not in scan for scan in scans)
+
+
+def test_an_imported_row_is_replaced_even_if_its_hash_does_not_fit_its_date(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.start_with(upload(spark, "bcC", day=1).replace({"b": "a", "c": "a"}, subset="record_hash"))
+    assert lake.upsert(upload(spark, "a", day=2)) == (1, 0, 1)
+    assert content(lake) == "C1 a2"
+
+
+def test_an_older_upload_that_comes_late_does_not_beat_a_newer_one(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.upsert_unfinished(upload(spark, "ab", day=5))
+    lake.upsert_unfinished(upload(spark, "ac", day=2))
+    assert content(lake) == "a5 b5 c2" and lake.finished_uploads().count() == 2
+
+
+def test_compacting_merges_files_and_changes_no_row(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.upsert(upload(spark, "aab", day=1))
+    lake.upsert(upload(spark, "A", day=2))
+    files = set(tmp_path.glob("lake/*/*.parquet"))
+    lake.compact(rows_per_file=2)
+    assert len(files) == 3 and set(tmp_path.glob("lake/*/*.parquet")) == files
     lake.compact()
-    assert content(lake) == "a2 b1 c2"
-    assert files < set(tmp_path.rglob("*"))
-    assert all("commit_no=3" in path for path in lake.read().inputFiles())
-    lake.upsert(upload(spark, "b", day=3))
-    assert content(lake) == "a2 b3 c2"
+    assert content(lake) == "A2 a1 a1 b1" and len(list(tmp_path.glob("lake/**/*.parquet"))) == 2
+    lake.upsert(upload(spark, "a", day=3))
+    assert content(lake) == "A2 a3 b1"
 
 
 def test_a_damaged_lake_is_an_error_and_not_an_empty_lake(spark, tmp_path):
@@ -70,17 +101,36 @@ def test_a_damaged_lake_is_an_error_and_not_an_empty_lake(spark, tmp_path):
     next(tmp_path.rglob("part-*.parquet")).write_bytes(b"damage that is made up for the test")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         lake.upsert(upload(spark, "a", day=2))
-    assert len(lake.store.commits()) == 1
+    assert lake.finished_uploads().isEmpty()
 
 
-def test_a_commit_does_not_show_before_its_marker(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path))
-    lake.start_with(upload(spark, "a", day=1))
-    with mock.patch.object(lake.store, "_mark", side_effect=[None, OSError]):
-        with pytest.raises(OSError):
-            lake.upsert(upload(spark, "ab", day=2))
-    assert (tmp_path / "records" / "commit_no=2").exists()
-    assert content(lake) == "a1" and lake.finished_uploads().isEmpty()
+def test_an_upsert_can_be_stopped_after_every_single_move(spark, tmp_path):
+    lake, move, stops = Lake(spark, f"{tmp_path}/lake"), store.move, 0
+    lake.upsert_unfinished(upload(spark, "abc", day=1))
+
+    def move_and_die(*arguments) -> None:
+        move(*arguments)
+        raise OSError("killed")
+
+    with mock.patch.object(store, "move", move_and_die):
+        while stops < 20:
+            try:
+                Lake(spark, lake.path).upsert_unfinished(upload(spark, "abCd", day=2))
+                break
+            except OSError:
+                stops += 1
+    assert 6 < stops < 20 and content(lake) == "C2 a2 b2 c1 d2"
+    assert lake.finished_uploads().count() == 2
+    work = tmp_path / "lake_state" / "_work"
+    assert {path.relative_to(work).parts[0] for path in work.rglob("*.parquet")} == {"discarded"}
+
+
+def test_a_write_that_fails_leaves_nothing_behind(spark, tmp_path):
+    tables = store.Store(spark, str(tmp_path))
+    broken = spark.range(1).selectExpr("string(raise_error('made up for the test')) AS text")
+    with pytest.raises(Exception, match="made up"):
+        tables.commit("both", append={"good": spark.range(3), "broken": broken})
+    assert not tables.is_done("both") and not list(tmp_path.rglob("*.parquet"))
 
 
 def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables, tmp_path):
@@ -91,13 +141,12 @@ def test_a_stopped_upload_leaves_no_trace_and_is_finished_by_the_next_run(tables
     before = rows_of(lake.read())
     with mock.patch.object(lake.store, "finish", side_effect=OSError), pytest.raises(OSError):
         lake.upsert_unfinished(records)
-    assert list((tmp_path / "_pending" / "3").rglob("*.parquet"))
-    assert not (tmp_path / "records" / "commit_no=3").exists()
+    staged = Path(lake.store.path, "_work", "ready")
+    assert list(staged.rglob("*.parquet"))
     assert_same_rows(lake.read(), before)
 
     restarted = Lake(tables.spark, str(tmp_path))
-    assert restarted.upsert_unfinished(records).affected_rows > 0
-    assert restarted.upsert_unfinished(records) == (0, 0, 0)
+    assert restarted.upsert_unfinished(records) == (0, 0, 0) and not list(staged.iterdir())
     assert_same_rows(restarted.read(), run_sql(statement("lake_upsert"), tables.folder))
     assert_same_rows(
         restarted.finished_uploads(), run_sql(statement("upsert_counts"), tables.folder)

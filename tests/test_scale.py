@@ -10,21 +10,19 @@ from pyspark.sql import functions as F
 
 from reliefgrid.operators import ordering, reshape
 from reliefgrid.operators.components import with_component
-from reliefgrid.operators.lookup import Lookup
+from reliefgrid.operators.lookup import Lookup, join_in_slices
 from reliefgrid.plans import lake_audits
+from reliefgrid.plans.consolidate import dated_facts
 from reliefgrid.plans.sheet_families import sheet_families
 from reliefgrid.queries import dashboards, reports, sheets
 from reliefgrid.queries.inputs import lake_from_tables
+from reliefgrid.sources.files import identify_files, list_files
+from reliefgrid.sources.scans import scan_sheets, scan_workbooks
 from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import lasting, materialize, scratch_scope, shared_folder, side_by_side
 from tests.brute_force.expected import families_of
 from tests.brute_force.steps import components
-from tests.support import assert_same_rows, configured
-
-
-def plan_of(frame) -> str:
-    with configured(frame.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
-        return frame._jdf.queryExecution().executedPlan().toString()
+from tests.support import assert_same_rows, configured, plan_of, written_plans
 
 
 def largest_task_share(frame) -> float:
@@ -54,12 +52,21 @@ def test_a_salted_join_equals_a_plain_one(spark, as_on_a_cluster, how):
     assert_same_rows(Lookup.build(table.toDF("key", "value"), "key").join(rows, how), plain)
 
 
-def test_a_hot_key_is_spread_over_tasks(spark, as_on_a_cluster):
-    rows = spark.range(0, 6400, 1, 64).selectExpr("if(id % 10 = 0, id, 0) AS key")
+@pytest.mark.parametrize("partitions, content", [(64, "0"), (1, "id")])
+def test_a_hot_key_is_spread_over_tasks(spark, as_on_a_cluster, partitions, content):
+    key = "if(id % 10 = 0, id, 0) AS key"
+    rows = spark.range(0, 6400, 1, partitions).selectExpr(key, f"{content} AS content")
     lookup = Lookup.build(spark.range(6400).selectExpr("id AS key", "id AS value"), "key")
     assert largest_task_share(lookup.join(rows, "inner")) < 0.3
 
 
+def test_the_pairs_of_a_key_that_is_hot_on_both_sides_are_spread_over_tasks(spark, as_on_a_cluster):
+    rows = spark.range(400).selectExpr("greatest(id, 300) AS key", "id")
+    pairs = join_in_slices(rows, rows.toDF("key", "other"), ["key"])
+    assert pairs.count() == pairs.distinct().count() == 301**2 + 99
+    assert largest_task_share(pairs) < 0.3
+
+
 def test_one_long_sheet_is_spread_over_tasks(spark, as_on_a_cluster):
     rows = spark.range(9, 300_010).selectExpr("1L AS source_id", "id AS row_no")
     facts = reshape.extract_facts(materialize(grid_of(rows, "array(if(row_no = 9, 'Rice', '2'))")))
@@ -131,6 +138,16 @@ def test_huge_families_that_overlap_too_little_stay_apart_without_pairing(spark)
     assert dict(sizes.collect()) == dict.fromkeys(range(3), 30_000)
 
 
+def test_huge_families_of_differing_versions_stay_apart_without_pairing(spark):
+    """Two families of 20,000 share two of their seven lines, and no three sheets are alike."""
+    rows = spark.range(280_000).selectExpr("id div 7 AS source_id", "10 + id % 7 AS row_no")
+    family, pair = "source_id % 2", "source_id % 20000"
+    owner = f"CASE WHEN row_no < 12 THEN -1 WHEN row_no < 16 THEN {family} ELSE {pair} END"
+    families = sheet_families(grid_of(rows, f"array_repeat(concat({owner}, ':', row_no), 5)"))
+    sizes = families.select("family_id", "family_size").distinct()
+    assert dict(sizes.collect()) == dict.fromkeys(range(2), 20_000)
+
+
 def test_copies_in_many_files_do_not_multiply_near_duplicates(spark):
     lake = spark.range(100_000).selectExpr(
         "string(id % 2) AS record_hash",
@@ -142,16 +159,33 @@ def test_copies_in_many_files_do_not_multiply_near_duplicates(spark):
     assert lake_audits.near_duplicates(lake).collect() == [("0", "1", 1, False)]
 
 
-def test_report_rows_pass_through_no_shuffle_and_no_python(spark, sample_folder):
+def test_stored_facts_become_report_rows_without_a_shuffle_or_python(spark, sample_folder):
     plan = plan_of(reports.consolidate_sheets_5w(spark, sample_folder))
     assert "Python" not in plan and "Exchange hash" not in plan and "NestedLoop" not in plan
 
 
+def test_sheet_rows_become_facts_without_a_shuffle_or_python(spark, sample_folder):
+    rows = Tables(spark, sample_folder)["sheet_rows"]
+    in_many_files = materialize(rows.repartition(spark.sparkContext.defaultParallelism))
+    plan = plan_of(dated_facts([scan_sheets(in_many_files)]))
+    assert "Python" not in plan and " Exchange" not in plan and "Sort" not in plan
+
+
+def test_only_the_paths_of_workbooks_are_shuffled(spark, tmp_path):
+    with written_plans() as plans:
+        facts = dated_facts([scan_workbooks(identify_files(list_files(spark, str(tmp_path))))])
+    (decoding,) = plans
+    assert "hashpartitioning(path" in decoding and "file_bytes" not in decoding
+    plan = plan_of(facts)
+    assert "Exchange" not in plan and "Join" not in plan and plan.count("levenshtein") == 1
+
+
 def test_unpivoting_stays_in_the_jvm_and_classifies_headers_once(spark, sample_folder):
-    plan = plan_of(sheets.unpivot_activities(spark, sample_folder))
-    assert "Python" not in plan
-    assert plan.count("levenshtein") == 1
-    assert "EqualTo(sheet_name,Chapter Relief), GreaterThan(row_no,9)" in plan
+    with written_plans() as plans:
+        plans.append(plan_of(sheets.unpivot_activities(spark, sample_folder)))
+    assert "Python" not in "".join(plans)
+    assert "".join(plans).count("levenshtein") == 1
+    assert "EqualTo(sheet_name,Chapter Relief), GreaterThan(row_no,9)" in plans[-1]
 
 
 def test_a_dashboard_reads_only_its_columns(spark, sample_folder):

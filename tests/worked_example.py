@@ -47,3 +47,12 @@ def write(folder: Path) -> Path:
     (folder / "mapping.csv").write_text(MAPPING)
     (folder / "gazetteer.csv").write_text(GAZETTEER)
     return folder
+
+
+def write_oddly_named(folder: Path, stem: str = "a") -> dict[str, int]:
+    """Write workbooks under names that file sources trip over, and tell the records of each."""
+    names = [f"_{stem}", f".{stem}", f"{stem} [1]", f"{stem} 10:30", f"{stem} {{*}}?#%20é"]
+    for name in names:
+        (folder / f"{name}.xlsx").write_bytes(ALPHA)
+    (folder / f"{stem} empty.xlsx").touch()
+    return {f"{name}.xlsx": 5 for name in names} | {f"{stem} empty.xlsx": 0}

@@ -136,9 +136,9 @@ class SubsequenceRatio(Measure):
         return given(characters(name), lambda letters: F.transform(numbers, partial(part, letters)))
 
     def candidate_keys(self, name: Column) -> Column:
-        parts = self._parts(F.length(name))
-        pieces = F.regexp_extract_all(name, F.lit(f"(?s).{{{self._piece_width}}}"), 0)
-        if_long = F.transform(pieces, lambda piece, n: self._zoned(name, piece, n * self._piece_width))
+        parts, width = self._parts(F.length(name)), self._piece_width
+        pieces = F.regexp_extract_all(name, F.lit(f"(?s).{{{width}}}"), 0)
+        if_long = F.transform(pieces, lambda piece, n: self._zoned(name, piece, n * width))
         return F.when(parts > _MOST_GROUPS, if_long).otherwise(self._by_letter_group(name, parts))
 
     def keys_to_index(self, name: Column) -> Column:
@@ -171,7 +171,7 @@ class SubsequenceRatio(Measure):
             bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.ascii(letter) % 64)
             old = [seen[place] for place in _COUNTER_BITS]
             shifted = [F.bitwise_not(old[-1]), *old[:-1]]
-            flips = [before.bitwiseXOR(after).bitwiseAND(bit) for before, after in zip(old, shifted)]
+            flips = [bits.bitwiseXOR(new).bitwiseAND(bit) for bits, new in zip(old, shifted)]
             return tally(seen["length"], *[bits.bitwiseXOR(flip) for bits, flip in zip(old, flips)])
 
         none = [F.lit(0).cast("bigint")] * len(_COUNTER_BITS)

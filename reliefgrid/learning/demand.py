@@ -13,6 +13,7 @@ from reliefgrid.plans.lake_audits import ITEM, usual_counts
 from reliefgrid.workspace import materialize_with
 
 SERIES = ("prov_code", *ITEM)
+_DELIVERY = ("record_hash", "place_name", "implementing_partner")
 
 
 @dataclass(frozen=True)
@@ -51,7 +52,7 @@ def monthly_demand(lake: DataFrame, outlier_factor: float | None = None) -> Data
     deliveries = (
         lake.dropna(subset=["start_date", "prov_code", "materials_service"])
         .withColumn("month", month_number(F.col("start_date")))
-        .groupBy("record_hash", "place_name", "implementing_partner", *SERIES, "month", "item_count")
+        .groupBy(*_DELIVERY, *SERIES, "month", "item_count")
         .agg((F.max(lag) < 0).eqNullSafe(True).alias("future_dated"))
     )
     return (

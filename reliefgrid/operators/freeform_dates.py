@@ -152,7 +152,8 @@ def with_date_spans(rows: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         'unreadable' or 'blank') and ``year_inferred``.
     """
     texts = materialize(rows.groupBy("source_id", "date_text").count())
-    readings = Lookup.build(_read_texts(texts.select("date_text").distinct(), settings), "date_text")
+    distinct = texts.select("date_text").distinct()
+    readings = Lookup.build(_read_texts(distinct, settings), "date_text")
     usual_months = Lookup.build(_usual_months(readings.join(texts)), "source_id")
     spans = usual_months.join(readings.join(rows)).withColumns(_completed_span())
 

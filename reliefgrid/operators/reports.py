@@ -108,8 +108,9 @@ def in_natural_order(
 ) -> DataFrame:
     """Deliveries as either report, sorted into ranges so that no task gets a whole source."""
     order = [*first_by, *NATURAL_ORDER]
-    is_5w = report_format == FIVE_W
-    return (report_5w(rows, settings, order) if is_5w else report_opcen(rows, order)).orderBy(*order)
+    if report_format == FIVE_W:
+        return report_5w(rows, settings, order).orderBy(*order)
+    return report_opcen(rows, order).orderBy(*order)
 
 
 def preview(rows: DataFrame, order: Sequence[str], size: int = 20) -> DataFrame:

@@ -47,7 +47,7 @@ def apply_headers(grid: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 
 
 def apply_own_headers(blocks: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Like ``apply_headers``, for blocks of ``rows`` that carry their ``header``: no join at all."""
+    """Like ``apply_headers`` without a join, for blocks of ``rows`` that carry their header."""
     rows = _with_layout(blocks, settings).select("*", F.inline("rows"))
     return _as_lines(rows.where("row_no > header_row"), settings)
 

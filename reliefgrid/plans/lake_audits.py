@@ -39,6 +39,7 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
     crowded village and day are spread over many tasks.
     """
     delivery = ["mun_code", "village", "materials_service", "item_count"]
+    own_file = F.array_compact(F.array("source_filename"))
     sightings = materialize(
         lake.dropna(subset=["start_date", "mun_code", "materials_service", "barangay"])
         .withColumn("village", clean_place_name("barangay"))
@@ -47,7 +48,7 @@ def near_duplicates(lake: DataFrame, most_days_apart: int = 2) -> DataFrame:
             *delivery,
             "record_hash",
             F.col("start_date").cast("date").alias("day"),
-            F.explode(F.array(F.array(), F.array_compact(F.array("source_filename")))).alias("file"),
+            F.explode(F.array(F.array(), own_file)).alias("file"),
         )
         .distinct()
     )

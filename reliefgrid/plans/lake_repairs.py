@@ -86,11 +86,11 @@ def backfill_mapping(lake: Lake, mapping: DataFrame, settings: Settings = DEFAUL
     items = ActivityMatcher(mapping, settings).items_for(stored.dropna(subset="raw_item_name"))
     winners = Lookup.build(items.table.where("NOT is_repeat AND NOT unmapped"), *items.keys)
     revised = F.col("map_ord").isNotNull()
-    values = {name: F.when(revised, F.col(name)).otherwise(F.col(f"old_{name}")) for name in _MAPPED}
+    new = {name: F.when(revised, F.col(name)).otherwise(F.col(f"old_{name}")) for name in _MAPPED}
     return lake.revise(
         reports.deliveries(stored, winners)
         .withColumnRenamed("sector", "sector_cluster")
-        .withColumns({"revised": revised, **values})
+        .withColumns({"revised": revised, **new})
         .withColumn("record_hash", F.when(revised, record_hash()).otherwise(F.col("old_hash")))
     )
 
@@ -114,7 +114,7 @@ def set_copies_aside(records: DataFrame, folder: str) -> tuple[DataFrame, DataFr
     )
 
     def run_heat(rows: DataFrame, *within: str) -> DataFrame:
-        """Mark who ``won`` among the copies that agree in ``within``, and add up their ``copies``."""
+        """Mark who ``won`` among the copies that agree in ``within``, and count them."""
         heat = Window.partitionBy(*COPY_KEY, *within).orderBy(*preference)
         whole_heat = heat.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         won = F.row_number().over(heat) == 1

@@ -246,9 +246,9 @@ def _write_outcomes(opened: DataFrame, usage: DataFrame, items: Lookup, stem: st
         F.sum(F.when(F.col("is_repeat"), 0).otherwise(F.col("facts"))).alias("facts"),
         F.sum("facts").alias("records"),
     )
-    failed = F.col("read_as") == FAILED
+    failed, is_sheet_link = F.col("read_as") == FAILED, F.col("link_type") == "sheet"
     outcome = {
-        "refusal": F.coalesce("refusal", F.when(failed & F.expr("link_type = 'sheet'"), "unreadable")),
+        "refusal": F.coalesce("refusal", F.when(failed & is_sheet_link, "unreadable")),
         "file_name": F.coalesce("file_name", F.lit("Unknown")),
         "status": F.coalesce("workbook_error", F.when(is_empty, NO_DATA).otherwise(OK)),
         "facts": F.zeroifnull("facts"),

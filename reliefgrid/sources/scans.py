@@ -23,7 +23,7 @@ CORRUPT = "corrupt"
 SHEET_MISSING = "sheet_missing"
 TOO_SHORT = "too_short"
 
-# A tab comes as blocks of rows, each with the header. One more entry without rows holds its outcome.
+# A tab comes as blocks of rows, each with the header. An entry without rows holds its outcome.
 _CELLS = pa.list_(pa.string())
 _DECODED = pa.schema(
     [

@@ -20,7 +20,8 @@ def watch_table(
     A backlog is worked off in micro-batches of about ``bytes_per_batch``; no file is dropped.
     """
     reader = spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=bytes_per_batch)
-    return reader.schema(schema).parquet(folder).withColumn(INPUT_FILE, F.col("_metadata.file_path"))
+    rows = reader.schema(schema).parquet(folder)
+    return rows.withColumn(INPUT_FILE, F.col("_metadata.file_path"))
 
 
 def start(

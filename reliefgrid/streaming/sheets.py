@@ -121,7 +121,8 @@ def follow_edits(
                 sum_or_zero(fact).alias("total_count"),
             )
         )
-        totals = upserted(store.read("edited_totals", _EDIT_TOTAL_SCHEMA, buckets), changed, _COLUMN)
+        stored = store.read("edited_totals", _EDIT_TOTAL_SCHEMA, buckets)
+        totals = upserted(stored, changed, _COLUMN)
         store.commit(label, overwrite={"cells": cells, "edited_totals": totals})
 
     latest_text = F.max_by("new_text", F.struct("edited_at", "edit_id"))

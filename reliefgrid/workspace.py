@@ -70,7 +70,8 @@ def exists(spark: SparkSession, path: str) -> bool:
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme, so that it means the same to Spark and to every task."""
     # Hadoop would take the text before a colon in a bare file name for a scheme.
-    file_system, located = hadoop_path(spark, path if re.match(r"/|[\w+.-]+:/", path) else f"./{path}")
+    is_absolute = re.match(r"/|[\w+.-]+:/", path)
+    file_system, located = hadoop_path(spark, path if is_absolute else f"./{path}")
     return file_system.makeQualified(located).toString()
 
 
@@ -79,7 +80,8 @@ def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
     scheme, authority, path = re.fullmatch(r"(?s)([^:]+):(//[^/]*)?(.*)", uri).groups()
     if scheme == "file":
         return fs.LocalFileSystem(), path
-    file_system, root = fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}:{authority or '//'}/")
+    scheme = "s3" if scheme == "s3a" else scheme
+    file_system, root = fs.FileSystem.from_uri(f"{scheme}:{authority or '//'}/")
     return file_system, root.rstrip("/") + path
 
 
@@ -115,20 +117,24 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return re.findall(rf"/{re.escape(located.getName())}/([^/,}}]+)[,}}]", listing)
 
 
-def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
-    """Compute ``frame`` once into a new scratch table, and return that.
-
-    The table lasts to the end of the surrounding ``scratch_scope``, or else of the application.
-    """
-    spark = read_with or frame.sparkSession
+def scratch_folder(spark: SparkSession) -> str:
+    """A new folder that lasts to the end of the ``scratch_scope``, or else of the application."""
     folder = new_folder(spark, "scratch")
-    frame.write.parquet(folder)
     file_system, located = hadoop_path(spark, folder)
     if (scope := _state.scope.get(None)) is None:
+        file_system.mkdirs(located)
         file_system.deleteOnExit(located)
     else:
         scope.append((file_system, located))
-    return spark.read.schema(frame.schema).parquet(folder)
+    return folder
+
+
+def materialize(frame: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute ``frame`` once into a table in a new ``scratch_folder``, and return that."""
+    spark = read_with or frame.sparkSession
+    path = f"{scratch_folder(spark)}/table"
+    frame.write.parquet(path)
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def materialize_with(

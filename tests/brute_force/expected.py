@@ -215,7 +215,7 @@ def publish_ordered_reports(world: World):
     daily = pick(steps.report_opcen(ranked), "chapter intervention_type qty")
     lines = [a | b | {"line_no": n} for n, (a, b) in enumerate(zip(five_w, daily), 1)]
     dates = ("start_date", "month_name")
-    return [{k: None if v == "" else v for k, v in line.items() if k not in dates} for line in lines]
+    return [{k: None if v == "" else v for k, v in row.items() if k not in dates} for row in lines]
 
 
 def lake_remap_backfill(world: World):

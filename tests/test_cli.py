@@ -65,8 +65,8 @@ def test_link_serves_one_sheet(spark, odd_folder, tmp_path, capsys):
 def test_query_writes_its_lake_where_it_is_told_and_compact_merges_its_files(
     spark, odd_folder, tmp_path, capsys
 ):
-    lake = tmp_path / "lake"
-    assert main(["query", "lake_append_new", f"--tables={odd_folder}", f"--output={lake}"], spark) == 0
+    lake, tables = tmp_path / "lake", f"--tables={odd_folder}"
+    assert main(["query", "lake_append_new", tables, f"--output={lake}"], spark) == 0
     assert f"written to {lake}" in capsys.readouterr().out
     assert len(list(lake.glob("*/*.parquet"))) > len(list(lake.iterdir()))
     assert main(["compact", str(lake)], spark) == 0

@@ -22,7 +22,14 @@ from reliefgrid.sources.files import identify_files, list_files, workbook_ending
 from reliefgrid.sources.gazetteer import checked_gazetteer
 from reliefgrid.sources.mappings import checked_mapping
 from reliefgrid.sources.scans import CORRUPT, SHEET_MISSING, TOO_SHORT, Scan, scan_workbooks
-from reliefgrid.workspace import exists, lasting, materialize_with, side_by_side, written_aside
+from reliefgrid.workspace import (
+    exists,
+    lasting,
+    materialize,
+    materialize_with,
+    side_by_side,
+    written_aside,
+)
 
 log = logging.getLogger(__name__)
 
@@ -152,11 +159,36 @@ class Consolidator:
 
         Nothing is deduplicated, and no delivery is lost to a bad date, place or item name.
         """
+        return self._run(scans, self._geocoder)
+
+    def preview(self, *scans: Scan, size: int = 20) -> DataFrame:
+        """What ``Consolidation.preview`` would show, geocoding only the rows that are shown."""
+        run = self._run(scans, lambda: None)
+        if self.report_format != FIVE_W:
+            return run.preview(size)
+        first, geocoder = side_by_side(
+            self._spark,
+            lambda: materialize(reports.preview(run.deliveries, reports.NATURAL_ORDER, size)),
+            self._geocoder,
+        )
+        counters, keys = ["line_no", "total_records"], ["source_id", "col_no", "map_ord"]
+        located = geocoder.codes_for(first).join(first)
+        shown = reports.report_5w(located, self.settings, keys + counters)
+        return shown.select(*counters, *FIVE_W.names, *keys)
+
+    def run_on_files(
+        self, paths: str | Sequence[str], catalog: DataFrame | None = None
+    ) -> Consolidation:
+        """Consolidate a folder of workbooks, or a list. ``identify_files`` explains ``catalog``."""
+        files = list_files(self._spark, paths, workbook_endings(self.settings))
+        return self.run(scan_workbooks(identify_files(files, catalog), self.settings))
+
+    def _run(self, scans: Sequence[Scan], locator: Callable[[], Geocoder | None]) -> Consolidation:
         (facts, counted), matcher, geocoder = side_by_side(
             self._spark,
             lambda: materialize_with(dated_facts(scans, self.settings), facts=F.count("*")),
             self._matcher,
-            self._geocoder,
+            locator,
         )
         items, places = side_by_side(
             self._spark,
@@ -167,13 +199,6 @@ class Consolidator:
             scans, self.report_format, self.settings, facts, counted["facts"], items, places
         )
 
-    def run_on_files(
-        self, paths: str | Sequence[str], catalog: DataFrame | None = None
-    ) -> Consolidation:
-        """Consolidate a folder of workbooks, or a list. ``identify_files`` explains ``catalog``."""
-        files = list_files(self._spark, paths, workbook_endings(self.settings))
-        return self.run(scan_workbooks(identify_files(files, catalog), self.settings))
-
 
 def publish_and_upload(
     consolidation: Consolidation,

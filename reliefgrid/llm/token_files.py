@@ -11,6 +11,7 @@ into sequences. A folder holds:
 """
 
 import itertools
+import string
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
@@ -34,6 +35,8 @@ _CHUNK_BYTES = 4 << 20
 _REMEMBERED_WORDS = 1_000_000
 _WORDS_PER_CALL = 512
 _TOKENS_PER_READ = 1 << 20
+_MARKS = "!#$%&*,.:;?"
+_PLAIN_WORD = f"^(?P<letters>[a-z]+)(?P<marks>[{_MARKS}]*)$"
 
 
 class SequenceFile:
@@ -140,7 +143,11 @@ class _Layout:
 
 
 class _Encoder:
-    """The tokenizer, which is asked only once about a word if it discards white space."""
+    """The tokenizer, with two shortcuts that are taken only if a probe shows them to be exact.
+
+    If it discards white space, it is asked only once about each word. And if it cuts plain words
+    as ``_encode_plain`` does, those go straight to its model, past the costly steps before it.
+    """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
@@ -148,7 +155,9 @@ class _Encoder:
         self.tokenizer.no_padding()
         self.words = pa.array([], pa.string())
         self.word_ids = pa.array([], pa.list_(pa.int32()))
-        self.by_words = self._discards_white_space()
+        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+        self.by_words = self._discards_white_space(added)
+        self.cuts_plainly = self._cuts_plainly(added)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self.by_words:
@@ -168,12 +177,35 @@ class _Encoder:
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _discards_white_space(self) -> bool:
-        added = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
+    def _discards_white_space(self, added: list[str]) -> bool:
         probe = " ".join([" It's  a\tb\n\nc .\v, 1\f2\r\nof the ", *added])
         return self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
 
+    def _cuts_plainly(self, added: list[str]) -> bool:
+        if any(set(token) <= set(string.ascii_letters + _MARKS) for token in added):
+            return False
+        stems = ("a", "The", "McDonald", "USA", string.ascii_letters)
+        probe = [stem + marks for stem in stems for marks in ("", *_MARKS, "...", _MARKS)]
+        parts = pc.extract_regex(pc.ascii_lower(pa.array(probe)), _PLAIN_WORD)
+        return self._encode_plain(parts).to_pylist() == [*map(self._ids, probe)]
+
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        parts = pc.extract_regex(pc.ascii_lower(words), _PLAIN_WORD)
+        is_plain = parts.is_valid().to_numpy(zero_copy_only=False) & self.cuts_plainly
+        plain, others = np.flatnonzero(is_plain), np.flatnonzero(~is_plain)
+        plain_ids = self._encode_plain(parts.take(plain))
+        return in_order([(plain, plain_ids), (others, self._encode_any(words.take(others)))])
+
+    def _encode_plain(self, parts: pa.StructArray) -> pa.ListArray:
+        """The ids of each word's lower-cased ``letters``, and then those of its ``marks``."""
+        in_turn = np.arange(2 * len(parts)).reshape(2, -1).T.ravel()
+        pieces = pa.concat_arrays(parts.flatten()).take(in_turn)
+        pieces = Words.of(as_lists(pieces, 2 * np.arange(len(parts) + 1)))
+        tokens = map(self.tokenizer.model.tokenize, pieces.vocabulary.to_numpy(zero_copy_only=False))
+        ids = [[token.id for token in own] for own in tokens]
+        return pieces.translate(pa.array(ids, pa.list_(pa.int32())))
+
+    def _encode_any(self, words: pa.Array) -> pa.ListArray:
         spelled = words.to_numpy(zero_copy_only=False).tolist()
         ids, lengths = [], np.zeros(len(spelled), np.int64)
         for start in range(0, len(spelled), _WORDS_PER_CALL):

@@ -4,12 +4,14 @@ Identical texts are one node from the start. Two nodes are linked if they share
 exact similarity reaches the threshold, and a class is whatever is connected by links. The pairs of
 a band's bucket are never listed:
 
-1. Every node is verified against its bucket's leader. That settles a group of near copies of any
-   size with one comparison for each member.
-2. Where a bucket still holds several classes, the nodes outside its largest class are compared
-   with all its nodes of other classes, in tiles of bounded size. So no bucket is capped.
-
-Short sketches screen the pairs of both steps, and only texts that pass are shuffled.
+1. Every node is verified against its bucket's leader. That settles a group of close copies of any
+   size with about one comparison for each member.
+2. Where a bucket still holds several classes, the nodes outside its largest class are verified
+   against all its nodes of other classes. So no bucket is capped and no link is lost.
+
+Both steps run in tiles of bounded size. Short sketches screen a tile first, so a text is shuffled
+only to the tiles in which it may have a partner. A tile returns just enough links to connect its
+classes, so pairs never become rows.
 """
 
 import math
@@ -21,17 +23,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.llm.arrays import as_lists, chain
-from reliefgrid.llm.probminhash import probability_jaccard, shingle, signatures
+from reliefgrid.llm.probminhash import probability_jaccard, shingle, signatures, similarity_bounds
 from reliefgrid.llm.tasks import text_function, text_of
 from reliefgrid.operators.components import with_component
 from reliefgrid.operators.lookup import Lookup, salted_join, unused_name
-from reliefgrid.workspace import materialize, materialize_with
+from reliefgrid.workspace import materialize
 
-_TILE_NODES = 512
+_TILE = ("group", "row", "column")
+_TILE_SIDE_BYTES = 2 << 20
+_LEAST_NODE_BYTES = 4 << 10
 _SIGNATURE_CHUNK_BYTES = 512 << 10
 _NIBBLES_PER_WORD = 16
 _SCREEN_DEVIATIONS = 5
-_ROUNDING = 1e-12
+_ROUNDING = 1e-10
 
 
 @dataclass(frozen=True)
@@ -106,21 +110,22 @@ class NearDuplicates:
         return joined, digest, found
 
     def _nodes(self, docs: DataFrame) -> DataFrame:
-        """A row for each distinct text, with its lowest id, its buckets and its sketch."""
+        """A row for each distinct text, with its lowest id, its size, its buckets and its sketch."""
         fields = ", ".join(["buckets array<bigint>", *(f"{name} bigint" for name in self._sketch)])
         sign = text_function(self._sign, fields, _SIGNATURE_CHUNK_BYTES)
         signed = docs.select(
             self._digest.alias("digest"),
             F.col(self.id_column).alias("id"),
+            F.greatest(F.octet_length(text_of(self.text)), F.lit(_LEAST_NODE_BYTES)).alias("bytes"),
             sign(self.text).alias("signature"),
         )
-        distinct = signed.groupBy("digest").agg(
+        distinct = signed.groupBy("digest", "bytes").agg(
             F.min("id").alias("id"),
             F.count("*").alias("copies"),
             F.any_value("signature").alias("signature"),
         )
         node = F.monotonically_increasing_id().alias("node")
-        return materialize(distinct.select(node, "digest", "id", "copies", "signature.*"))
+        return materialize(distinct.select(node, "digest", "id", "copies", "bytes", "signature.*"))
 
     def _sign(self, texts: pa.Array) -> dict[str, pa.Array]:
         size = len(self._sketch) * _NIBBLES_PER_WORD
@@ -135,21 +140,42 @@ class NearDuplicates:
 
     def _links(self, docs: DataFrame, nodes: DataFrame) -> DataFrame:
         """Verified pairs of nodes, enough to connect every class."""
-        sketches = nodes.select("node", *self._sketch)
         banded = nodes.select("node", F.explode("buckets").alias("bucket"))
-        shared = banded.groupBy("bucket").agg(F.min("node").alias("other"), F.count("*").alias("n"))
+        shared = banded.groupBy("bucket").agg(F.min("node").alias("group"), F.count("*").alias("n"))
         shared = shared.where("n > 1").drop("n")
         members = materialize(salted_join(banded, shared, ["bucket"], "inner"))
-        led = members.where("node != other").select("node", "other").distinct()
-        led = salted_join(materialize(led), self._as_other(sketches), ["other"], "inner")
-        links = self._verify(docs, nodes, led.join(sketches, "node").where(self._look_alike()))
-        classed = with_component(members.drop("other"), "node", links)
-        doubts = self._pairs_across_classes(materialize(classed), sketches)
-        return links.union(self._verify(docs, nodes, doubts))
+        led = members.selectExpr("group", "node", "node AS component", "node = group AS asks")
+        links = self._compare(docs, nodes, led)
+
+        classed = materialize(with_component(members.drop("group"), "node", links))
+        mixed = (
+            classed.groupBy("bucket", "component")
+            .count()
+            .groupBy("bucket")
+            .agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+            .where("n > 1")
+            .selectExpr("bucket", "largest.component AS group")
+        )
+        unsettled = salted_join(classed, mixed, ["bucket"], "inner").drop("bucket")
+        outsiders_ask = unsettled.withColumn("asks", F.col("component") != F.col("group"))
+        return links.union(self._compare(docs, nodes, outsiders_ask))
+
+    def _compare(self, docs: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
+        """Link each ``node`` that ``asks`` to the similar ones of its ``group``.
 
-    def _as_other(self, nodes: DataFrame) -> DataFrame:
-        renamed = {name: f"other_{name}" for name in ["component", *self._sketch]}
-        return nodes.withColumnsRenamed({"node": "other", **renamed})
+        Buckets with the same leader or largest class form one group, since they mostly hold the
+        same nodes. Nodes that are already in one ``component`` aren't compared.
+        """
+        sketches = nodes.select("node", "digest", "bytes", *self._sketch)
+        tiles = _tiled(materialize(groups.distinct().join(sketches, "node")))
+        others = tiles.toDF(*[f"other_{name}" for name in tiles.columns]).hint("merge")
+        meet = F.expr(
+            " AND ".join(f"`{name}` = other_{name}" for name in _TILE)
+            + " AND (asks AND other_answers OR answers AND other_asks)"
+            + " AND component != other_component"
+        )
+        screened = tiles.join(others, meet & self._look_alike(), "semi").drop(*self._sketch)
+        return self._verify(docs, materialize(screened))
 
     def _look_alike(self) -> Column:
         """False only if the sketches differ far more than chance allows at the threshold."""
@@ -162,51 +188,46 @@ class NearDuplicates:
         share = (1 - self.threshold) * 15 / 16
         return differing <= size * share + _SCREEN_DEVIATIONS * math.sqrt(size * share * (1 - share))
 
-    def _pairs_across_classes(self, members: DataFrame, sketches: DataFrame) -> DataFrame:
-        """The pairs that share a bucket and look alike, but are not yet in one class."""
-        by_class = members.groupBy("bucket", "component").count()
-        mixed = (
-            by_class.groupBy("bucket")
-            .agg(F.max(F.struct("count", "component")).alias("top"), F.sum("count").alias("size"))
-            .where("top.count < size")
-            .select(
-                "bucket",
-                F.col("top.component").alias("largest"),
-                F.ceil((F.col("size") - F.col("top.count")) / _TILE_NODES).alias("rows"),
-                F.ceil(F.col("size") / _TILE_NODES).alias("columns"),
-            )
-        )
-        unsettled = salted_join(members, mixed, ["bucket"], "inner").join(sketches, "node")
-        unsettled = materialize(unsettled)
-
-        def tiled(side: DataFrame, own: str, across: str) -> DataFrame:
-            placed = side.withColumn(own, F.pmod(F.xxhash64("node"), own))
-            return placed.withColumn(across, F.explode(F.sequence(F.lit(0), F.col(across) - 1)))
-
-        outsiders = tiled(unsettled.where("component != largest"), "rows", "columns")
-        everyone = self._as_other(tiled(unsettled, "columns", "rows")).drop("largest")
-        is_new = "component != other_component AND (other_component = largest OR other < node)"
-        pairs = outsiders.join(everyone.hint("merge"), ["bucket", "rows", "columns"]).where(is_new)
-        return pairs.where(self._look_alike()).select("node", "other").distinct()
-
-    def _verify(self, docs: DataFrame, nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-        """The pairs whose whole texts reach the threshold."""
-        pairs, measured = materialize_with(pairs.select("node", "other"), pairs=F.count("*"))
-        if not measured["pairs"]:
-            return pairs
-        involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        wanted = Lookup.build(nodes.select("digest", "node").join(involved, "node"), "digest")
+    def _verify(self, docs: DataFrame, tiles: DataFrame) -> DataFrame:
+        """Bring each tile its nodes' whole texts, and find its links."""
+        wanted = Lookup.build(tiles.select("digest").distinct(), "digest")
         texts = docs.select(self._digest.alias("digest"), text_of(self.text).alias("text"))
-        texts = wanted.join(texts, "inner").select("node", "text").dropDuplicates(["node"])
-        texts = materialize(texts)
-        paired = salted_join(pairs, texts.toDF("other", "other_text"), ["other"], "inner")
-        paired = salted_join(paired, texts, ["node"], "inner")
-        similarity = text_function(self._similarities, "double")("text", "other_text")
-        linked = paired.where(similarity >= self.threshold - _ROUNDING)
-        return materialize(linked.select("node", "other"))
-
-    def _similarities(self, left: pa.Array, right: pa.Array) -> pa.Array:
-        texts = pa.concat_arrays([left, right]).dictionary_encode()
-        shingles = shingle(texts.dictionary, self.shingle_words)
-        pairs = texts.indices.to_numpy().reshape(2, -1).T.tolist()
-        return pa.array([probability_jaccard(shingles[a], shingles[b]) for a, b in pairs])
+        texts = wanted.join(texts, "semi").dropDuplicates(["digest"])
+        filled = tiles.join(texts.hint("merge"), "digest").drop("digest").groupBy(*_TILE)
+        links = filled.applyInArrow(lambda tile: self._link_tile(tile), "node long, other long")
+        return materialize(links)
+
+    def _link_tile(self, tile: pa.Table) -> pa.Table:
+        texts = shingle(tile["text"].combine_chunks(), self.shingle_words)
+        nodes, answers = tile["node"].to_numpy(), tile["answers"].to_numpy()
+        askers, classes = np.flatnonzero(tile["asks"].to_numpy()), tile["component"].to_numpy().copy()
+        least, links = self.threshold - _ROUNDING, []
+        for asker, bounds in zip(askers, similarity_bounds(texts, askers)):
+            for other in np.flatnonzero(answers & (bounds >= least) & (classes != classes[asker])):
+                is_new = classes[other] != classes[asker]
+                if is_new and probability_jaccard(texts[asker], texts[other]) >= least:
+                    classes[classes == classes[asker]] = classes[other]
+                    links.append((asker, other))
+        ends = nodes[np.array(links, int).reshape(-1, 2)]
+        return pa.table({"node": ends[:, 0], "other": ends[:, 1]})
+
+
+def _tiled(members: DataFrame) -> DataFrame:
+    """Cut each group into a grid. A node ``asks`` along one row, and ``answers`` in one column."""
+    grids = members.groupBy("group").agg(
+        F.ceil(F.sum(F.when(F.col("asks"), F.col("bytes"))) / _TILE_SIDE_BYTES).alias("rows"),
+        F.ceil(F.sum("bytes") / _TILE_SIDE_BYTES).alias("columns"),
+    )
+    sized = Lookup.build(grids.where("columns > 1"), "group").join(members)
+    placed = sized.fillna(1, ["rows", "columns"]).withColumns(
+        {
+            "own_row": F.expr("if(asks, pmod(xxhash64(node), rows), -1)"),
+            "own_column": F.expr("pmod(xxhash64(node), columns)"),
+        }
+    )
+    down = "transform(sequence(0L, rows - 1), r -> (r AS row, own_column AS column))"
+    across = "transform(sequence(0L, columns - 1), c -> (own_row AS row, c AS column))"
+    cells = F.inline(F.expr(f"if(asks, array_union({down}, {across}), {down})"))
+    roles = {"asks": F.expr("row = own_row"), "answers": F.expr("`column` = own_column")}
+    tiles = placed.select("*", cells).withColumns(roles)
+    return tiles.drop("rows", "columns", "own_row", "own_column", "bytes")

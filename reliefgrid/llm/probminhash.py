@@ -1,5 +1,6 @@
 """Weighted shingles, their probability Jaccard similarity, and ProbMinHash (Ertl, 2020)."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -7,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from reliefgrid.llm.arrays import GOLDEN_GAMMA, chain, hash_strings, mix
+from reliefgrid.llm.arrays import GOLDEN_GAMMA, chain, hash_strings, mix, offsets_of
 from reliefgrid.llm.words import Words
 
 _MOST_ARRIVALS_AT_ONCE = 64
@@ -79,3 +80,21 @@ def probability_jaccard(left: Shingles, right: Shingles) -> float:
     left_leads = left.weights.sum() - np.cumsum(x)
     right_leads = right.weights.sum() - y.sum() + np.cumsum(y)
     return float((1 / (left_leads / x + right_leads / y)).sum())
+
+
+def similarity_bounds(texts: list[Shingles], rows: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of some texts, an upper bound on its similarity to every text.
+
+    If the shared shingles carry the shares ``a`` and ``b`` of two texts' weight, the similarity is
+    at most ``1 / (1/a + 1/b - 1)``. Without repeated shingles it is exactly that.
+    """
+    kinds, codes = np.unique_inverse(np.concatenate([text.hashes for text in texts]))
+    shares = np.concatenate([text.weights / text.weights.sum() for text in texts])
+    offsets, own_shares = offsets_of([len(text.hashes) for text in texts]), np.zeros(len(kinds))
+    for row in rows:
+        own = slice(offsets[row], offsets[row + 1])
+        own_shares[codes[own]] = shares[own]
+        met = own_shares[codes]
+        own_shares[codes[own]] = 0
+        a, b = (np.add.reduceat(terms, offsets[:-1]) for terms in (met, shares * (met > 0)))
+        yield np.divide(a * b, a + b - a * b, out=np.zeros(len(texts)), where=a > 0)

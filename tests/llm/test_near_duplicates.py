@@ -9,7 +9,7 @@ import pytest
 
 from reliefgrid.llm import near_duplicates
 from reliefgrid.llm.near_duplicates import NearDuplicates
-from reliefgrid.llm.probminhash import probability_jaccard, shingle, signatures
+from reliefgrid.llm.probminhash import probability_jaccard, shingle, signatures, similarity_bounds
 from tests.llm.corpus import documents, frame, odd_rows, prose
 
 
@@ -44,6 +44,7 @@ def test_similarity_and_its_estimate_follow_the_definition(left, right):
     expected = by_definition(weights_of(left, 1), weights_of(right, 1))
     shingles = shingle(pa.array([left, right]), 1)
     assert probability_jaccard(*shingles) == pytest.approx(expected)
+    assert expected - 1e-12 <= next(similarity_bounds(shingles, [0]))[1] <= 1
     first, second = signatures(shingles, 8192)
     assert (first == second).mean() == pytest.approx(expected, abs=0.02)
 
@@ -55,7 +56,7 @@ def test_a_signature_depends_on_its_own_text_only():
 
 
 def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_TILE_NODES", 4)
+    monkeypatch.setattr(near_duplicates, "_TILE_SIDE_BYTES", 16 << 10)
     rng = random.Random(6)
     texts = [edited(prose(n % 3, 90), rng.randint(1, 2), rng) for n in range(60)]
     texts += [f"{prose(50, 60)} {prose(n, 40)}" for n in range(100, 120)]
@@ -77,9 +78,9 @@ def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):
     compared, verify = [], NearDuplicates._verify
 
-    def counting(self, docs, nodes, pairs):
-        compared.append(pairs.count())
-        return verify(self, docs, nodes, pairs)
+    def counting(self, docs, tiles):
+        compared.append(tiles.count())
+        return verify(self, docs, tiles)
 
     monkeypatch.setattr(NearDuplicates, "_verify", counting)
     base = prose(1, 200)

@@ -1,5 +1,6 @@
 """Connected components, for grouping whatever is linked by chains of similarity."""
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -7,8 +8,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reliefgrid.operators.lookup import Lookup
-from reliefgrid.workspace import materialize
+from reliefgrid.operators.lookup import ROWS_PER_SALT, Lookup
+from reliefgrid.workspace import materialize, materialize_with
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
@@ -16,10 +17,15 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame) -> DataFrame:
 
     This alternates the two star steps of Kiveris et al. (2014), so the number of passes grows
     with the logarithm of the longest chain, and the number of edges never grows. Every task also
-    merges whatever its own edges connect, which settles most graphs at once.
+    merges whatever its own edges connect, which settles most graphs at once. Edges are tiny, so
+    the first pass is sized by their number, to let each task see as many as it can hold.
     """
-    edges = _merge_within_tasks(links.toDF("node", "parent").hint("rebalance"))
-    while not _are_stars(edges):
+    conf = nodes.sparkSession.conf
+    edges, counted = materialize_with(links.toDF("node", "parent"), edges=F.count("*"))
+    needed = math.ceil(counted["edges"] / int(conf.get(*ROWS_PER_SALT)))
+    tasks = max(min(needed, int(conf.get("spark.sql.shuffle.partitions"))), 1)
+    edges = _merge_within_tasks(edges.repartition(tasks))
+    while tasks > 1 and not _are_stars(edges):
         lowest = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("above"))
         shortened = (
             Lookup.build(lowest, "parent")

@@ -6,7 +6,7 @@ from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import cached_property, partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports, uploads
@@ -258,19 +258,18 @@ def totals_by_file(sources: DataFrame) -> DataFrame:
 
 def write_outcomes(sources: DataFrame, stem: str) -> tuple[DataFrame, int, dict[str, int]]:
     """Write ``<stem>_sources`` and ``<stem>_rejects``; return the former with the run's totals."""
-    spark, path = sources.sparkSession, f"{stem}_sources"
-    is_new = _write_once(spark, path, sources.write.parquet)
+    spark, path, observation = sources.sparkSession, f"{stem}_sources", Observation()
+    totals = [
+        F.coalesce(F.sum("records"), F.lit(0)).alias("records"),
+        *[F.count_if(F.col("status") == status).alias(status) for status in SOURCE_STATUSES],
+    ]
+    is_new = _write_once(spark, path, sources.observe(observation, *totals).write.parquet)
     stored = spark.read.schema(sources.schema).parquet(path)
     if not is_new and not stored.exceptAll(sources).union(sources.exceptAll(stored)).isEmpty():
         raise FileExistsError(f"{path} belongs to another run.")
-    rejects = stored.where(F.col("status") != OK)
-    totals, _ = side_by_side(
-        spark,
-        stored.groupBy("status").agg(F.count("*"), F.sum("records")).collect,
-        lambda: _write_once(spark, f"{stem}_rejects", rejects.write.parquet),
-    )
-    by_status = dict.fromkeys(SOURCE_STATUSES, 0) | {status: count for status, count, _ in totals}
-    records = sum(records for _, _, records in totals)
+    _write_once(spark, f"{stem}_rejects", stored.where(F.col("status") != OK).write.parquet)
+    by_status = dict(observation.get) if is_new else stored.agg(*totals).first().asDict()
+    records = by_status.pop("records")
     log.info("%d records in total. Sources by status: %s. See %s.", records, by_status, path)
     return stored, records, by_status
 

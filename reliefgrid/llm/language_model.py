@@ -10,11 +10,13 @@ order. The final model uses the counts of all training texts.
 The counts are complete and never held in one place. The corpus is stored once as blocks of word
 codes. For each order, every block sends its distinct n-gram hashes to their shards, and each shard
 answers with their totals. An n-gram travels once for a block, so a frequent one is no hot key, and
-the rows of these shuffles are compressed arrays, at about six bytes for an n-gram.
+the rows of these shuffles are compressed arrays, at about six bytes for an n-gram. Beyond a few
+thousand shards those arrays would get short, so relays then merge the questions of many blocks and
+pass them on, as in a radix sort.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -29,11 +31,11 @@ from pyspark.sql import functions as F
 from reliefgrid.llm.arrays import as_lists, chain, hash_strings, offsets_of
 from reliefgrid.llm.tasks import chunks, text_of
 from reliefgrid.llm.words import Words
-from reliefgrid.workspace import materialize_with
+from reliefgrid.workspace import materialize, materialize_with
 
 _BLOCK_BYTES = 6 << 20
-_TOKENS_PER_SHARD = 1_000_000
-_SHARDS_PER_PARTITION = 3
+_TOKENS_PER_SHARD = 1_500_000
+_BITS_PER_HOP = 12
 _BUCKETS = 64
 _CELLS_PER_OCTAVE = 16
 _EM_STEPS = 200
@@ -95,7 +97,7 @@ def score_documents(
         counted = [_count(blocks, n, sizes["all_tokens"]) for n in range(1, order + 1)]
         answers = reduce(DataFrame.union, [table for table, _ in counted])
         sizes |= counted[0][1]
-        retained = _Model(sizes["retained_texts"], sizes["retained_tokens"], sizes["retained_kinds"])
+        retained = _Model(*(sizes[f"retained_{name}"] for name in ("texts", "tokens", "kinds")))
         for _ in range(order):
             retained = _with_next_order(retained, blocks, answers)
     model = _Model(sizes["texts"], sizes["tokens"], sizes["kinds"], retained.weights)
@@ -156,8 +158,7 @@ class _Block:
     def counts(self, answers: pa.Table, column: str, order: int) -> np.ndarray:
         """For each token, the corpus count of the n-gram that ends there."""
         parts = answers.filter(pc.equal(answers["order"], order)).sort_by("shard")[column]
-        counts = np.concatenate([_unpack(part) for part in parts]).astype(np.int64)
-        return counts[self.ngrams(order)[1]]
+        return _unpack_all(parts)[self.ngrams(order)[1]]
 
     def text_sums(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, self.offsets[:-1])
@@ -213,50 +214,103 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _count(blocks: DataFrame, order: int, tokens: int) -> tuple[DataFrame, dict[str, int]]:
     """The corpus counts of each block's n-grams, and the number of distinct n-grams."""
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    shards = max(math.ceil(tokens / _TOKENS_PER_SHARD), _SHARDS_PER_PARTITION * partitions)
-    questions = blocks.drop("ids").mapInArrow(partial(_ask, order, shards), _QUESTION)
-    answers = questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    shard_bits = math.ceil(math.log2(max(tokens / _TOKENS_PER_SHARD, 2 * partitions)))
+    bits = min(shard_bits, _BITS_PER_HOP)
+    questions = blocks.drop("ids").mapInArrow(partial(_ask, order, bits), _QUESTION)
+    answers = _answers_to(questions, bits, shard_bits)
     answers, sizes = _store_with_sums(answers, kinds="kinds", retained_kinds="retained_kinds")
     return answers.withColumn("order", F.lit(order)), sizes
 
 
-def _ask(order: int, shards: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut each block's n-grams, with their counts in its training texts, into ranges of hashes."""
+def _answers_to(questions: DataFrame, bits: int, shard_bits: int) -> DataFrame:
+    """Answer questions that are cut by their hashes' first ``bits``, through relays if need be."""
+    if bits == shard_bits:
+        return questions.groupBy("shard").applyInArrow(_answer, _ANSWER)
+    finer = min(bits + _BITS_PER_HOP, shard_bits)
+    bundle = F.pmod(F.xxhash64("block"), F.lit(1 << shard_bits - bits))
+    relays = materialize(questions.withColumn("relay", F.xxhash64("shard", "deleted", bundle)))
+    passed_on = relays.groupBy("relay").applyInArrow(lambda own: _pass_on(own, finer), _QUESTION)
+    returned = materialize(_answers_to(passed_on, finer, shard_bits))
+    together = relays.groupBy("relay").cogroup(returned.groupBy("block"))
+    return together.applyInArrow(_pass_back, _ANSWER)
+
+
+def _ask(order: int, bits: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each block's n-grams, with their counts in its training texts."""
     for row in (batch.slice(index, 1) for batch in batches for index in range(len(batch))):
         block = _Block.of(row)
         keys, places = block.ngrams(order)
         trains = row["trains"][0].values.to_numpy(zero_copy_only=False)
         counts = np.bincount(places[np.repeat(trains, np.diff(block.offsets))], minlength=len(keys))
-        numbers = ((keys >> 32) * shards >> 32).astype(np.int64)
-        cuts = np.flatnonzero(np.diff(numbers)) + 1
-        question = {
-            "block": pa.repeat(row["block"][0], len(cuts) + 1),
-            "deleted": pa.repeat(row["deleted"][0], len(cuts) + 1),
-            "shard": numbers[np.append(0, cuts)],
-            "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
-            "counts": [_pack(part) for part in np.split(counts, cuts)],
-        }
-        yield pa.record_batch(question)
+        yield pa.record_batch(_questions(row["block"][0], row["deleted"][0], keys, counts, bits))
+
+
+def _questions(
+    asker: pa.Scalar, deleted: pa.Scalar, keys: np.ndarray, counts: np.ndarray, bits: int
+) -> dict:
+    """Cut sorted hashes and their counts by the first ``bits``. Hashes go as their differences."""
+    shards = (keys >> 64 - bits).astype(np.int64)
+    cuts = np.flatnonzero(np.diff(shards)) + 1
+    return {
+        "block": pa.repeat(asker, len(cuts) + 1),
+        "deleted": pa.repeat(deleted, len(cuts) + 1),
+        "shard": shards[np.append(0, cuts)],
+        "keys": [_pack(np.diff(part, prepend=np.uint64(0))) for part in np.split(keys, cuts)],
+        "counts": [_pack(part) for part in np.split(counts, cuts)],
+    }
+
+
+def _asked(questions: pa.Table) -> list[np.ndarray]:
+    return [np.cumsum(_unpack(part), dtype=np.uint64) for part in questions["keys"]]
 
 
 def _answer(questions: pa.Table) -> pa.Table:
-    """Total a shard's counts, and give each block those of its n-grams in the order asked."""
-    keys = [np.cumsum(_unpack(part), dtype=np.uint64) for part in questions["keys"]]
-    counts = np.concatenate([_unpack(part) for part in questions["counts"]])
-    lengths, deleted = [len(part) for part in keys], questions["deleted"].to_numpy()
+    """Total a shard's counts, with and without the deleted texts."""
+    keys, counts = _asked(questions), _unpack_all(questions["counts"])
+    lengths, is_retained = [len(part) for part in keys], ~questions["deleted"].to_numpy()
     places = pa.array(np.concatenate(keys)).dictionary_encode().indices.to_numpy()
     totals = np.bincount(places, counts).astype(np.int64)
-    retained = np.bincount(places, counts * np.repeat(~deleted, lengths)).astype(np.int64)
-    asked, is_first = np.split(places, np.cumsum(lengths[:-1], dtype=int)), np.arange(len(keys)) == 0
-    retained_counts = [_pack(retained[part]) if tunes else b"" for part, tunes in zip(asked, deleted)]
-    answer = {
+    retained = np.bincount(places, counts * np.repeat(is_retained, lengths)).astype(np.int64)
+    kinds = np.count_nonzero(totals), np.count_nonzero(retained)
+    return _replies(questions, np.split(places, offsets_of(lengths)[1:-1]), totals, retained, kinds)
+
+
+def _pass_on(questions: pa.Table, bits: int) -> pa.Table:
+    """Merge a relay's questions into its own, cut more finely."""
+    keys, places = np.unique_inverse(np.concatenate(_asked(questions)))
+    counts = np.bincount(places, _unpack_all(questions["counts"])).astype(np.int64)
+    return pa.table(_questions(questions["relay"][0], questions["deleted"][0], keys, counts, bits))
+
+
+def _pass_back(questions: pa.Table, answers: pa.Table) -> pa.Table:
+    """Answer a relay's questions from the answers to its own."""
+    asked, answers = _asked(questions), answers.sort_by("shard")
+    _, places = np.unique_inverse(np.concatenate(asked))
+    places = np.split(places, offsets_of([len(part) for part in asked])[1:-1])
+    counts = (_unpack_all(answers[name]) for name in ("counts", "retained_counts"))
+    kinds = [pc.sum(answers[name]).as_py() for name in ("kinds", "retained_kinds")]
+    return _replies(questions, places, *counts, kinds)
+
+
+def _replies(
+    questions: pa.Table,
+    places: list[np.ndarray],
+    totals: np.ndarray,
+    retained: np.ndarray,
+    kinds: Sequence[int],
+) -> pa.Table:
+    """Each asker's counts in the order asked. The first reply carries the distinct ``kinds``."""
+    is_first, deleted = np.arange(len(questions)) == 0, questions["deleted"].to_pylist()
+    replies = {
         **{name: questions[name] for name in ("block", "deleted", "shard")},
-        "counts": [_pack(totals[part]) for part in asked],
-        "retained_counts": retained_counts,
-        "kinds": is_first * np.count_nonzero(totals),
-        "retained_kinds": is_first * np.count_nonzero(retained),
+        "counts": [_pack(totals[own]) for own in places],
+        "retained_counts": [
+            _pack(retained[own]) if wanted else b"" for own, wanted in zip(places, deleted)
+        ],
+        "kinds": is_first * kinds[0],
+        "retained_kinds": is_first * kinds[1],
     }
-    return pa.table(answer)
+    return pa.table(replies)
 
 
 def _with_next_order(model: _Model, blocks: DataFrame, answers: DataFrame) -> _Model:
@@ -269,8 +323,9 @@ def _with_next_order(model: _Model, blocks: DataFrame, answers: DataFrame) -> _M
         buckets, estimates = model.estimates(block, counts)
         mantissas, exponents = np.frexp(estimates / model.probabilities(block, counts))
         steps = 2 * _CELLS_PER_OCTAVE
-        cells = {"bucket": buckets, "ratio": np.ldexp(np.round(mantissas * steps) / steps, exponents)}
-        return pa.table(cells).group_by(list(cells), use_threads=False).aggregate([([], "count_all")])
+        ratios = np.ldexp(np.round(mantissas * steps) / steps, exponents)
+        cells = pa.table({"bucket": buckets, "ratio": ratios})
+        return cells.group_by(cells.column_names, use_threads=False).aggregate([([], "count_all")])
 
     replies = answers.where(F.col("deleted") & (F.col("order") <= order))
     schema = "bucket int, ratio double, count_all bigint"
@@ -311,7 +366,7 @@ def _store_with_sums(frame: DataFrame, **terms: str) -> tuple[DataFrame, dict[st
 
 @contextmanager
 def _shuffles_freed_at_once(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each shuffle once its result is stored, so one order's is on disk at a time."""
+    """Have Spark free each shuffle once its result is stored, so only one is on disk at a time."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
@@ -331,3 +386,8 @@ def _unpack(packed: pa.BinaryScalar) -> np.ndarray:
     data = packed.as_py()
     planes = np.frombuffer(zstandard.decompress(data[1:]), np.uint8).reshape(data[0], -1)
     return planes.T.copy().view(f"<u{data[0]}").ravel()
+
+
+def _unpack_all(column: pa.ChunkedArray) -> np.ndarray:
+    parts = [_unpack(part) for part in column.filter(pc.not_equal(column, b""))]
+    return np.concatenate([[], *parts], dtype=np.int64, casting="unsafe")

@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from reliefgrid.llm import language_model
 from reliefgrid.llm.language_model import fit_weights, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, frame, odd_rows, prose
 
@@ -67,6 +68,15 @@ def test_scores_equal_brute_force(spark):
     assert sum(row.score for row in unseen) > sum(row.base_score for row in unseen)
 
 
+def test_relays_and_block_sizes_change_no_score(spark, monkeypatch):
+    docs = documents(spark, [prose(n % 90) for n in range(100)])
+    direct = score_documents(docs, F.col("doc_id") > 20, order=2).collect()
+    monkeypatch.setattr(language_model, "_BITS_PER_HOP", 2)
+    monkeypatch.setattr(language_model, "_TOKENS_PER_SHARD", 300)
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", 3000)
+    assert sorted(score_documents(docs, F.col("doc_id") > 20, order=2).collect()) == sorted(direct)
+
+
 def test_expectation_maximisation_finds_each_buckets_mixture():
     higher, lower = np.array([0.9, 0.1, 0.0]), np.full(3, 1 / 3)
     counts = [1e6 * (share * higher + (1 - share) * lower) for share in (0.2, 0.7)]
@@ -83,5 +93,5 @@ def test_long_texts_and_repeated_ids_are_scored_whole(spark):
 
 def test_no_training_rows_and_no_rows(spark):
     (row,) = score_documents(documents(spark, ["a b"]), F.lit(False)).collect()
-    assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score, row.score) == (3, 0, 0, 0, 0)
+    assert row.n_tokens == 3 and row.n_known == row.train_tokens == row.base_score == row.score == 0
     assert score_documents(frame(spark, []), F.lit(True)).collect() == []

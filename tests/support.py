@@ -2,6 +2,7 @@
 
 import csv
 import math
+import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -118,6 +119,25 @@ def run_together(
         }
 
 
+@contextmanager
+def losing_the_executor(spark, times: int = 10, seconds_apart: float = 1.5):
+    """Make Spark forget all shuffle output again and again, as it does when an executor dies."""
+    environment, finished = spark._jvm.org.apache.spark.SparkEnv.get(), threading.Event()
+
+    def forget() -> None:
+        for _ in range(times):
+            if not finished.wait(seconds_apart):
+                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+    saboteur = threading.Thread(target=forget)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
+
+
 def values_of(spark: SparkSession, expression: Column, texts: list) -> list:
     """What an expression over the column ``text`` gives for each text."""
     frame = spark.createDataFrame(pa.table({"text": pa.array(texts, pa.string())}))

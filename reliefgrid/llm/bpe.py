@@ -32,10 +32,12 @@ from reliefgrid.llm.merges import Merges
 from reliefgrid.llm.tasks import per_worker, text_function
 from reliefgrid.llm.transducer import Transducer
 from reliefgrid.llm.words import Words, count_words
-from reliefgrid.workspace import new_folder
+from reliefgrid.workspace import materialize_with, new_folder, scratch_scope
 
 # The pattern by which byte-level BPE cuts text before merging.
-_PIECE = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+_PIECE = regex.compile(
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
 # The bytes that stand for themselves in a vocabulary file. The others are numbered from U+0100.
 _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 # The bytes with which a white-space character can begin in UTF-8.
@@ -68,13 +70,9 @@ class BpeCodec:
         """
         spark = docs.sparkSession
         vocabulary = _Vocabulary(json.loads(Path(tokenizer_file).read_text(encoding="utf-8")))
-        frequent = (
-            count_words(docs, text, partial(_split_words, vocabulary.no_word_starts))
-            .where((F.col("occurrences") > 1) & (F.octet_length("word") <= _LONGEST_ENTRY_BYTES))
-            .orderBy(F.desc("occurrences"), "word")
-            .limit(words)
-        )
-        entries = frequent.select("word").toArrow()["word"].combine_chunks()
+        counts = count_words(docs, text, partial(_split_words, vocabulary.no_word_starts))
+        with scratch_scope():
+            entries = _most_frequent(counts, words)
         ids = vocabulary.merge(entries).to_pylist()
         lexicon_file = f"{qualified(spark, new_folder(spark, 'lexicon'))}/transducer.arrows"
         save_arrays(lexicon_file, vars(Transducer.compile(dict(zip(entries.to_pylist(), ids)))))
@@ -184,6 +182,16 @@ class _Coder:
         return pa.array(texts, pa.string())
 
 
+def _most_frequent(counts: DataFrame, words: int) -> pa.Array:
+    """The top words. A cutoff from a histogram keeps the rest from meeting in the last task."""
+    fit = counts.where(f"occurrences > 1 AND octet_length(word) <= {_LONGEST_ENTRY_BYTES}")
+    reaching = {str(1 << n): F.expr(f"count_if(occurrences >= {1 << n})") for n in range(2, 40)}
+    fit, histogram = materialize_with(fit.drop("group"), **reaching)
+    cutoff = max((int(least) for least, count in histogram.items() if count >= words), default=0)
+    top = fit.where(F.col("occurrences") >= cutoff).orderBy(F.desc("occurrences"), "word")
+    return top.limit(words).toArrow()["word"].combine_chunks()
+
+
 def _split_words(no_word_starts: bytes, texts: pa.Array) -> Words:
     """Cut before each space that leads a word. No piece and no special token spans such a cut."""
     data, offsets = utf8_bytes(texts)

@@ -20,10 +20,10 @@ from reliefgrid.llm.queries import (
     GOOD_QUALITY,
     tokenizer_file,
 )
-from reliefgrid.llm.tasks import spread, text_of
+from reliefgrid.llm.tasks import text_of
 from reliefgrid.operators.lookup import unused_name
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import new_folder, scratch_scope, write_table
+from reliefgrid.workspace import new_folder, scratch_scope, spread, write_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -19,20 +19,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from reliefgrid.llm.arrays import (
-    as_lists,
-    as_strings,
-    concat_runs,
-    in_order,
-    offsets_of,
-    utf8_bytes,
-)
-from reliefgrid.llm.files import map_arrays, qualified, save_arrays
+from reliefgrid.llm.arrays import as_lists, as_strings, in_order, offsets_of, utf8_bytes
+from reliefgrid.llm.files import map_arrays, save_arrays
 from reliefgrid.llm.merges import Merges
 from reliefgrid.llm.tasks import per_worker, text_function
 from reliefgrid.llm.transducer import Transducer
 from reliefgrid.llm.words import Words, count_words
-from reliefgrid.workspace import materialize_with, new_folder, scratch_scope
+from reliefgrid.workspace import materialize_with, qualified, scratch_folder, scratch_scope
 
 # The pattern by which byte-level BPE cuts text before merging.
 _PIECE = regex.compile(
@@ -74,7 +67,7 @@ class BpeCodec:
         with scratch_scope():
             entries = _most_frequent(counts, words)
         ids = vocabulary.merge(entries).to_pylist()
-        lexicon_file = f"{qualified(spark, new_folder(spark, 'lexicon'))}/transducer.arrows"
+        lexicon_file = f"{qualified(spark, scratch_folder(spark))}/transducer.arrows"
         save_arrays(lexicon_file, vars(Transducer.compile(dict(zip(entries.to_pylist(), ids)))))
         return cls(lexicon_file, per_worker(spark, partial(_Coder, vocabulary, lexicon_file)))
 

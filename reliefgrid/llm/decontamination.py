@@ -7,7 +7,6 @@ than one over letters. Each text is scanned once, and matches are mapped back to
 
 import math
 import re
-from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 

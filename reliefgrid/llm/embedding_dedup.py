@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from reliefgrid.llm.arrays import as_lists
 from reliefgrid.llm.tasks import per_worker
 from reliefgrid.operators.components import join_roots, with_component
-from reliefgrid.operators.lookup import salted_join
+from reliefgrid.operators.lookup import join_in_slices, salted_join
 from reliefgrid.operators.ordering import with_rank
 from reliefgrid.workspace import materialize, materialize_with
 
@@ -71,8 +71,9 @@ def deduplicate_embeddings(
         raise ValueError("The vectors are too long, or of too many lengths, to find their axes.")
     nodes, found = _search(nodes, threshold, block_rows)
 
-    labelled = with_component(nodes.select("node", "digest", "id", "copies"), "node", found.drop("links"))
-    labelled = materialize(labelled.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left"))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
+    labelled = with_component(nodes, "node", found.select("node", "root"))
+    labelled = materialize(labelled.join(degrees, "node", "left"))
     lowest = labelled.groupBy("component").agg(F.min("id").alias("component_id"))
     outcomes = salted_join(labelled, lowest, ["component"], "inner").select(
         "digest", "component_id", F.expr("coalesce(links, 0) + copies - 1").alias("n_links")
@@ -95,7 +96,8 @@ def reachable_pairs(
     stages = sorted({math.ceil(share * left.shape[1]) for share in _STAGE_SHARES})
     for start, end in pairwise(stages):
         products += left[rows, start:end] @ right[columns, start:end].T
-        suffixes = np.linalg.norm(left[rows, end:], axis=1), np.linalg.norm(right[columns, end:], axis=1)
+        rests = left[rows, end:], right[columns, end:]
+        suffixes = [np.linalg.norm(rest, axis=1) for rest in rests]
         can_reach = products + np.outer(*suffixes) >= threshold - _ROUNDING
         live_rows, live_columns = can_reach.any(axis=1), can_reach.any(axis=0)
         rows, columns = rows[live_rows], columns[live_columns]
@@ -125,9 +127,9 @@ def _search(nodes: DataFrame, threshold: float, block_rows: int) -> tuple[DataFr
     ends = {"low": F.least("block", "partner"), "high": F.greatest("block", "partner")}
     tiles = members.withColumns(ends).drop("partner", "first_partner", "last_partner")
     found = tiles.groupBy("group", "length", *ends).applyInArrow(
-        lambda tile: _compare_tile(tile, axes(), threshold), "node bigint, root bigint, links bigint"
+        lambda tile: _compare_tile(tile, axes(), threshold), "node long, root long, links long"
     )
-    return placed, materialize(found)
+    return placed.select("node", "digest", "id", "copies"), materialize(found)
 
 
 def _principal_axes(nodes: DataFrame) -> dict[int, np.ndarray]:
@@ -159,7 +161,8 @@ def _partner_ranges(placed: DataFrame, threshold: float) -> DataFrame:
         F.min("lead").alias("start"), (F.max("lead") + reach).alias("end")
     )
     others = spans.toDF("group", "length", "partner", "partner_start", "partner_end")
-    near = spans.join(others, ["group", "length"]).where("start <= partner_end AND partner_start <= end")
+    overlap = "start <= partner_end AND partner_start <= end"
+    near = join_in_slices(spans, others, ["group", "length"]).where(overlap)
     return near.groupBy("group", "length", "block").agg(
         F.min("partner").alias("first_partner"), F.max("partner").alias("last_partner")
     )

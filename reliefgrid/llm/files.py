@@ -7,22 +7,14 @@ from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import SparkSession
 
-from reliefgrid.workspace import hadoop_path
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path with its scheme, so that it means the same to Spark and to every task."""
-    file_system, located = hadoop_path(spark, path)
-    return file_system.makeQualified(located).toString()
+from reliefgrid.workspace import arrow_path
 
 
 @contextmanager
 def new_file(uri: str) -> Iterator[pa.NativeFile]:
     """Write a file that gets its name only when complete, so a task can safely be run twice."""
-    file_system, path = _locate(uri)
+    file_system, path = arrow_path(uri)
     folder = posixpath.dirname(path)
     unfinished = f"{folder}/.{uuid.uuid4().hex}.unfinished"
     file_system.create_dir(folder)
@@ -33,17 +25,16 @@ def new_file(uri: str) -> Iterator[pa.NativeFile]:
 
 def mapped_batches(uri: str) -> list[pa.RecordBatch]:
     """The batches of an Arrow stream file: views of a memory map, or of one download if remote."""
-    file_system, path = _locate(uri)
-    is_mounted = isinstance(file_system, fs.LocalFileSystem)
+    file_system, path = arrow_path(uri)
+    is_mounted = file_system.type_name == "local"
     with pa.memory_map(path) if is_mounted else file_system.open_input_file(path) as source:
         return list(pa.ipc.open_stream(source.read_buffer()))
 
 
 def save_arrays(uri: str, arrays: dict[str, np.ndarray]) -> None:
     """Store named one-dimensional arrays in one file."""
-    batch = pa.record_batch(
-        {name: pa.LargeListArray.from_arrays([0, len(array)], array) for name, array in arrays.items()}
-    )
+    lists = [pa.LargeListArray.from_arrays([0, len(array)], array) for array in arrays.values()]
+    batch = pa.record_batch(lists, list(arrays))
     with new_file(uri) as sink, pa.ipc.new_stream(sink, batch.schema) as writer:
         writer.write_batch(batch)
 
@@ -52,10 +43,3 @@ def map_arrays(uri: str) -> dict[str, np.ndarray]:
     """Read-only views of the arrays that ``save_arrays`` stored."""
     (batch,) = mapped_batches(uri)
     return {name: batch[name].values.to_numpy() for name in batch.schema.names}
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    if uri.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
-    # Hadoop and Arrow have different names for the S3 scheme.
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

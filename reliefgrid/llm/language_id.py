@@ -25,6 +25,7 @@ UNDETERMINED = "und"
 _WHOLE_WORDS = 0
 _MOST_LANGUAGES = 500
 _UNSEEN_DISCOUNT = 10
+_RESULT = "lang_pred string, score double"
 
 
 @dataclass(frozen=True)
@@ -99,8 +100,8 @@ class LanguageIdentifier:
         a shuffle, so repeated rows and null ids stay. Older columns of these names are replaced.
         """
         model = per_worker(docs.sparkSession, lambda: self)
-        result = "lang_pred string, score double"
-        return with_fields(docs, text_function(lambda texts: model()._identify(texts), result)(text))
+        identify = text_function(lambda texts: model()._identify(texts), _RESULT)
+        return with_fields(docs, identify(text))
 
     def _identify(self, texts: pa.Array) -> dict[str, pa.Array]:
         if not self.languages:

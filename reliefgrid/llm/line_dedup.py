@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reliefgrid.llm.arrays import as_lists, hash_strings, mix, offsets_of
-from reliefgrid.llm.files import map_arrays, qualified, save_arrays
+from reliefgrid.llm.files import map_arrays, save_arrays
 from reliefgrid.llm.perfect_hash import PerfectHash
 from reliefgrid.llm.tasks import per_worker, text_function, with_fields
 from reliefgrid.llm.words import Words
-from reliefgrid.workspace import materialize_with, new_folder, scratch_scope
+from reliefgrid.workspace import materialize_with, qualified, scratch_folder, scratch_scope
 
 _WHITE_SPACE = " \t\n\v\f\r"
 _FEWEST_SHARDS = 16
@@ -57,8 +57,9 @@ class LineIndex:
         By default only unique lines have no entry, so the index serves every threshold. Raising
         ``at_least`` to the threshold in use makes it much smaller. Every row is a document,
         whatever its id. Blank lines aren't counted, and a line counts once within a document.
+        The index lies in a ``scratch_folder``.
         """
-        folder = qualified(docs.sparkSession, new_folder(docs.sparkSession, "line-index"))
+        folder = qualified(docs.sparkSession, scratch_folder(docs.sparkSession))
 
         def store(lines: pa.Table) -> pa.Table:
             hashes, counts = lines["line"].to_numpy().view(np.uint64), lines["count"].to_numpy()

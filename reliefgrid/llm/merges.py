@@ -34,14 +34,17 @@ class Merges:
     def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return self.ranks[find(self.pairs, left << 32 | right)]
 
-    def _merge_in_step(self, rows: np.ndarray, words: pa.Array) -> list[tuple[np.ndarray, pa.Array]]:
+    def _merge_in_step(
+        self, rows: np.ndarray, words: pa.Array
+    ) -> list[tuple[np.ndarray, pa.Array]]:
         """Make one merge in every word at a time, and set words aside as they finish."""
         data, offsets = utf8_bytes(words)
         symbols = np.insert(self.byte_ids[data], offsets[1:], _BOUNDARY)
         ranks, lengths = self._rank(symbols, np.roll(symbols, -1)), np.diff(offsets) + 1
         finished = []
         while len(rows):
-            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), offsets_of(lengths)[:-1])
+            starts = offsets_of(lengths)[:-1]
+            best = np.minimum.reduceat(ranks << 32 | np.arange(len(ranks)), starts)
             merging = best >> 32 != _NO_RANK
             stays = np.repeat(merging, lengths)
             done = symbols[~stays].astype(np.int32)

@@ -110,7 +110,7 @@ class NearDuplicates:
         return joined, digest, found
 
     def _nodes(self, docs: DataFrame) -> DataFrame:
-        """A row for each distinct text, with its lowest id, its size, its buckets and its sketch."""
+        """A row for each distinct text, with its lowest id, size, buckets and sketch."""
         fields = ", ".join(["buckets array<bigint>", *(f"{name} bigint" for name in self._sketch)])
         sign = text_function(self._sign, fields, _SIGNATURE_CHUNK_BYTES)
         signed = docs.select(
@@ -186,7 +186,8 @@ class NearDuplicates:
             bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 2))
             differing += F.bit_count(bits.bitwiseAND(0x1111111111111111))
         share = (1 - self.threshold) * 15 / 16
-        return differing <= size * share + _SCREEN_DEVIATIONS * math.sqrt(size * share * (1 - share))
+        deviation = math.sqrt(size * share * (1 - share))
+        return differing <= size * share + _SCREEN_DEVIATIONS * deviation
 
     def _verify(self, docs: DataFrame, tiles: DataFrame) -> DataFrame:
         """Bring each tile its nodes' whole texts, and find its links."""
@@ -200,7 +201,7 @@ class NearDuplicates:
     def _link_tile(self, tile: pa.Table) -> pa.Table:
         texts = shingle(tile["text"].combine_chunks(), self.shingle_words)
         nodes, answers = tile["node"].to_numpy(), tile["answers"].to_numpy()
-        askers, classes = np.flatnonzero(tile["asks"].to_numpy()), tile["component"].to_numpy().copy()
+        askers, classes = np.flatnonzero(tile["asks"]), tile["component"].to_numpy().copy()
         least, links = self.threshold - _ROUNDING, []
         for asker, bounds in zip(askers, similarity_bounds(texts, askers)):
             for other in np.flatnonzero(answers & (bounds >= least) & (classes != classes[asker])):

@@ -40,9 +40,10 @@ def shingle(texts: pa.Array, width: int) -> list[Shingles]:
 def signatures(texts: list[Shingles], size: int) -> np.ndarray:
     """For each text, ``size`` of its shingles; two texts agree in each with their similarity.
 
-    Every shingle seeds a Poisson process with its weight as the rate. Each arrival falls on a random
-    register, which keeps the shingle that came first. A shingle stops as soon as its time has passed
-    that of every register, so a text costs about ``shingles + size * log(size)`` arrivals.
+    Every shingle seeds a Poisson process with its weight as the rate. Each arrival falls on a
+    random register, which keeps the shingle that came first. A shingle stops as soon as its time
+    has passed that of every register, so a text costs about ``shingles + size * log(size)``
+    arrivals.
     """
     hashes = np.concatenate([text.hashes for text in texts])
     weights = np.concatenate([text.weights for text in texts])

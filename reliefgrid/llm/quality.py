@@ -64,7 +64,9 @@ class FactorisationMachine:
         return self._forward(rows)[0]
 
     @classmethod
-    def fit(cls, rows: SparseRows, labels: np.ndarray, width: int, rank: int) -> "FactorisationMachine":
+    def fit(
+        cls, rows: SparseRows, labels: np.ndarray, width: int, rank: int
+    ) -> "FactorisationMachine":
         """Minimise the logistic loss by AdaGrad, on mini-batches drawn with a fixed seed."""
         random = np.random.default_rng(0)
         odds = (labels.sum() + 1) / (len(labels) - labels.sum() + 1)

@@ -19,11 +19,11 @@ from reliefgrid.llm.language_model import score_documents
 from reliefgrid.llm.line_dedup import LineIndex
 from reliefgrid.llm.near_duplicates import NearDuplicates
 from reliefgrid.llm.quality import QualityClassifier
-from reliefgrid.llm.tasks import spread, with_fields
+from reliefgrid.llm.tasks import with_fields
 from reliefgrid.llm.token_files import TokenFiles
 from reliefgrid.llm.toxicity import ToxicityModel
 from reliefgrid.sources.tables import Tables
-from reliefgrid.workspace import new_folder
+from reliefgrid.workspace import new_folder, spread
 
 GOOD_QUALITY = 0.7
 BOILERPLATE_DOCUMENTS = 10
@@ -41,8 +41,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     tables, held_out = Tables(spark, folder), _in_fold(2, 4)
     docs, labels = tables["documents"], tables["labels"].where(~held_out)
     scored = QualityClassifier.fit(docs, labels, metadata=["n_chars"]).score(spread(docs))
-    predicted = (F.col("score") >= GOOD_QUALITY).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

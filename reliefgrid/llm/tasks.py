@@ -16,23 +16,14 @@ from reliefgrid.operators.lookup import unused_name
 
 CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
-_SMALL_BYTES_PER_CORE = 8 << 20
 
 T = TypeVar("T")
 
 
 def text_of(column: Column | str) -> Column:
-    """A column as text, with null read as empty."""
+    """A column as text, with null read as empty, and bytes that aren't UTF-8 as U+FFFD."""
     column = F.col(column) if isinstance(column, str) else column
-    return F.coalesce(column.cast("string"), F.lit(""))
-
-
-def spread(docs: DataFrame) -> DataFrame:
-    """Deal a small table out to all cores, which its few files would leave idle."""
-    cores = docs.sparkSession.sparkContext.defaultParallelism
-    size = docs._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    is_small = CHUNK_BYTES < size < cores * _SMALL_BYTES_PER_CORE
-    return docs.repartition(cores) if is_small and len(docs.inputFiles()) < cores else docs
+    return F.coalesce(F.make_valid_utf8(column.cast("string")), F.lit(""))
 
 
 def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:

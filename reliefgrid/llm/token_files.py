@@ -26,9 +26,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from reliefgrid.llm.arrays import as_lists, in_order, offsets_of
-from reliefgrid.llm.files import mapped_batches, new_file, qualified
+from reliefgrid.llm.files import mapped_batches, new_file
 from reliefgrid.llm.tasks import chunks, per_worker, text_of
 from reliefgrid.llm.words import Words
+from reliefgrid.workspace import qualified
 
 _SEQUENCES_PER_BATCH = 256
 _CHUNK_BYTES = 4 << 20
@@ -107,7 +108,7 @@ class TokenFiles:
         return SequenceFile(_part_file(qualified(self.spark, self.folder), number))
 
     def index(self) -> DataFrame:
-        """The index with ``start``: the number of ids before each document, not counting padding."""
+        """The index with ``start``: the number of ids before each document, without padding."""
         index = self.spark.read.parquet(f"{self.folder}/index")
         parts, sizes = index.groupBy("part").sum("n_tokens").toArrow().sort_by("part").columns
         starts = pa.table({"part": parts, "start": offsets_of(sizes.to_numpy())[:-1]})
@@ -201,8 +202,8 @@ class _Encoder:
         in_turn = np.arange(2 * len(parts)).reshape(2, -1).T.ravel()
         pieces = pa.concat_arrays(parts.flatten()).take(in_turn)
         pieces = Words.of(as_lists(pieces, 2 * np.arange(len(parts) + 1)))
-        tokens = map(self.tokenizer.model.tokenize, pieces.vocabulary.to_numpy(zero_copy_only=False))
-        ids = [[token.id for token in own] for own in tokens]
+        distinct = pieces.vocabulary.to_numpy(zero_copy_only=False)
+        ids = [[token.id for token in self.tokenizer.model.tokenize(piece)] for piece in distinct]
         return pieces.translate(pa.array(ids, pa.list_(pa.int32())))
 
     def _encode_any(self, words: pa.Array) -> pa.ListArray:

@@ -25,7 +25,8 @@ def library():
 
 @pytest.fixture(scope="module")
 def codec(spark):
-    return BpeCodec.compile(documents(spark, ["a cat, a cat, a dog"]), tokenizer_file(BYTE_TOKENIZER))
+    docs = documents(spark, ["a cat, a cat, a dog"])
+    return BpeCodec.compile(docs, tokenizer_file(BYTE_TOKENIZER))
 
 
 @settings(deadline=None)
@@ -72,6 +73,12 @@ def test_any_ids_decode_as_by_the_library(spark, codec, library):
     assert decoded == [*library.decode_batch(lists, skip_special_tokens=False), "", ""]
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, codec):
+    # A text that is corrupted on purpose.
+    docs = spark.range(1).selectExpr("string(X'61FF62') AS text")
+    assert docs.select(codec.round_trip("text")["decoded"]).first()[0] == "a\ufffdb"
+
+
 def test_encoding_and_decoding_compose(spark, codec):
     docs = documents(spark, ["a cat, é"])
     assert docs.select(codec.decode(codec.encode("text"))).first()[0] == "a cat, é"

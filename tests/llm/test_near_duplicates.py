@@ -72,7 +72,8 @@ def test_classes_equal_those_of_all_pairs(spark, as_on_a_cluster, monkeypatch):
             classes = [low if number == high else number for number in classes]
     found = NearDuplicates().classify(documents(spark, texts)).orderBy("doc_id").collect()
     assert 25 < len(set(classes)) < 70
-    assert [row[2:] for row in found] == [(c, classes.count(c), c == n) for n, c in enumerate(classes)]
+    expected = [(own, classes.count(own), own == n) for n, own in enumerate(classes)]
+    assert [row[2:] for row in found] == expected
 
 
 def test_a_large_group_of_near_copies_needs_few_comparisons(spark, monkeypatch):

@@ -25,6 +25,7 @@ from reliefgrid.llm.words import Words
 from reliefgrid.workspace import materialize_with
 
 _STEM_LETTERS = 4
+_LEAST_ODDS_RATIO = 3
 _STEPS = 400
 _RATE = 0.2
 _LASSO = 0.3
@@ -185,7 +186,7 @@ def _distinct_terms(texts: pa.Array) -> pa.Array:
 def _telling_terms(
     sample: DataFrame, flagged_share: float, min_evidence: float, max_terms: int
 ) -> np.ndarray:
-    """The terms whose documents are graded above 0 too often for it to be chance."""
+    """The terms whose documents are graded above 0 far more often, and not by chance."""
 
     def surprise(count: Column, share: float) -> Column:
         return F.coalesce(count * F.log(F.try_divide(count, F.col("all") * share)), F.lit(0.0))
@@ -193,11 +194,12 @@ def _telling_terms(
     terms = text_function(_distinct_terms, "array<bigint>")("text")
     flagged, clean = F.col("flagged"), F.col("all") - F.col("flagged")
     evidence = surprise(flagged, flagged_share) + surprise(clean, 1 - flagged_share)
+    leans = flagged * (1 - flagged_share) > _LEAST_ODDS_RATIO * clean * flagged_share
     best = (
         sample.select("label", F.explode(terms).alias("term"))
         .groupBy("term")
         .agg(F.count("*").alias("all"), F.count_if(F.col("label") > 0).alias("flagged"))
-        .where((flagged > F.col("all") * flagged_share) & (evidence >= min_evidence))
+        .where(leans & (evidence >= min_evidence))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
     )

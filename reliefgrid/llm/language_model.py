@@ -85,14 +85,7 @@ def score_documents(
         F.coalesce(train_where, F.lit(False)).alias("trains"),
     ).withColumn("deleted", F.col("trains") & (F.crc32("text") % delete_one_in == 0))
     blocks = texts.mapInArrow(_to_blocks, f"ids array<{id_type}>, {_BLOCK}")
-    blocks, sizes = _store_with_sums(
-        blocks.withColumn("block", F.monotonically_increasing_id()),
-        all_tokens="aggregate(lengths, 0L, (sum, length) -> sum + length)",
-        texts="train_texts",
-        tokens="train_tokens",
-        retained_texts="if(deleted, 0, train_texts)",
-        retained_tokens="if(deleted, 0, train_tokens)",
-    )
+    blocks, sizes = _store_numbered(blocks)
     with _shuffles_freed_at_once(docs.sparkSession):
         counted = [_count(blocks, n, sizes["all_tokens"]) for n in range(1, order + 1)]
         answers = reduce(DataFrame.union, [table for table, _ in counted])
@@ -211,6 +204,21 @@ def _to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch(block)
 
 
+def _store_numbered(blocks: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Store the blocks with their totals, and number them one task's block after the other's."""
+    blocks, sizes = materialize_with(
+        blocks.withColumns({"task": F.spark_partition_id(), "id": F.monotonically_increasing_id()}),
+        tasks=F.coalesce(F.max("task") + 1, F.lit(1)),
+        all_tokens=_total("aggregate(lengths, 0L, (sum, length) -> sum + length)"),
+        texts=_total("train_texts"),
+        tokens=_total("train_tokens"),
+        retained_texts=_total("if(deleted, 0, train_texts)"),
+        retained_tokens=_total("if(deleted, 0, train_tokens)"),
+    )
+    within_task = F.col("id") % (1 << 33)
+    return blocks.withColumn("block", within_task * sizes["tasks"] + F.col("task")), sizes
+
+
 def _count(blocks: DataFrame, order: int, tokens: int) -> tuple[DataFrame, dict[str, int]]:
     """The corpus counts of each block's n-grams, and the number of distinct n-grams."""
     partitions = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -218,7 +226,8 @@ def _count(blocks: DataFrame, order: int, tokens: int) -> tuple[DataFrame, dict[
     bits = min(shard_bits, _BITS_PER_HOP)
     questions = blocks.drop("ids").mapInArrow(partial(_ask, order, bits), _QUESTION)
     answers = _answers_to(questions, bits, shard_bits)
-    answers, sizes = _store_with_sums(answers, kinds="kinds", retained_kinds="retained_kinds")
+    kinds = {name: _total(name) for name in ("kinds", "retained_kinds")}
+    answers, sizes = materialize_with(answers, **kinds)
     return answers.withColumn("order", F.lit(order)), sizes
 
 
@@ -355,13 +364,18 @@ def _score(model: _Model, row: pa.Table, answers: pa.Table) -> pa.Table:
 def _for_each_block(
     blocks: DataFrame, answers: DataFrame, work: Callable[..., pa.Table], schema: str
 ) -> DataFrame:
+    """Blocks are few and large, so they are dealt out in turn; hashing would pile some up."""
+    tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks, answers = (
+        side.withColumn("block", F.col("block").cast("int")).repartitionById(tasks, "block")
+        for side in (blocks, answers)
+    )
     together = blocks.groupBy("block").cogroup(answers.groupBy("block"))
     return together.applyInArrow(lambda row, replies: work(row, replies), schema)
 
 
-def _store_with_sums(frame: DataFrame, **terms: str) -> tuple[DataFrame, dict[str, int]]:
-    sums = {name: F.expr(f"coalesce(sum({term}), 0)") for name, term in terms.items()}
-    return materialize_with(frame, **sums)
+def _total(term: str) -> Column:
+    return F.expr(f"coalesce(sum({term}), 0)")
 
 
 @contextmanager

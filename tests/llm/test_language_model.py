@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from reliefgrid.llm import language_model
 from reliefgrid.llm.language_model import fit_weights, score_documents
 from tests.llm.corpus import ODD_TEXTS, documents, frame, odd_rows, prose
+from tests.support import plan_of
 
 ORDER = 3
 
@@ -77,6 +78,11 @@ def test_relays_and_block_sizes_change_no_score(spark, monkeypatch):
     assert sorted(score_documents(docs, F.col("doc_id") > 20, order=2).collect()) == sorted(direct)
 
 
+def test_blocks_and_answers_are_shuffled_once_each_for_scoring(spark):
+    plan = plan_of(score_documents(documents(spark, [prose(1)]), F.lit(True), order=2))
+    assert plan.count("Exchange") == 2 and "hashpartitioning" not in plan
+
+
 def test_expectation_maximisation_finds_each_buckets_mixture():
     higher, lower = np.array([0.9, 0.1, 0.0]), np.full(3, 1 / 3)
     counts = [1e6 * (share * higher + (1 - share) * lower) for share in (0.2, 0.7)]

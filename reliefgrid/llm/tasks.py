@@ -16,6 +16,7 @@ from reliefgrid.operators.lookup import unused_name
 
 CHUNK_BYTES = 2 << 20
 _BYTES_PER_ROW = 256
+_ARROW_BATCH_BYTES = ("spark.sql.execution.arrow.maxBytesPerBatch", str(7 << 20))
 
 T = TypeVar("T")
 
@@ -40,7 +41,13 @@ def text_function(
 
     The first argument is a text, with null read as empty. ``compute`` gets about ``size`` bytes of
     whole texts at a time, and returns a struct as a dict of its fields.
+
+    Spark's default batches of up to 64 MB would be held several times over, on both sides of the
+    pipe. So this lowers the session's batch size, unless one has been chosen.
     """
+    conf = SparkSession.active().conf
+    if conf.get(_ARROW_BATCH_BYTES[0], None) is None:
+        conf.set(*_ARROW_BATCH_BYTES)
 
     def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -50,6 +57,7 @@ def text_function(
                 result = compute(*[column[start:end] for column in columns])
                 is_struct = isinstance(result, dict)
                 yield pa.record_batch(result).to_struct_array() if is_struct else result
+        pa.default_memory_pool().release_unused()
 
     # Otherwise Catalyst copies the call into each filter on its result, and so runs it again.
     function = F.arrow_udf(run, result_type).asNondeterministic()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.llm.arrays import as_lists, chain, find, hash_strings, offsets_of
+from reliefgrid.llm.probminhash import shingle
 from reliefgrid.llm.tasks import per_worker, text_function, text_of, with_fields
 from reliefgrid.llm.training import (
     SPARSE_ROW,
@@ -25,6 +26,7 @@ from reliefgrid.llm.words import Words
 from reliefgrid.workspace import materialize_with
 
 _STEM_LETTERS = 4
+_SHINGLE_WORDS = 5
 _LEAST_ODDS_RATIO = 3
 _STEPS = 400
 _RATE = 0.2
@@ -113,6 +115,7 @@ class ToxicityModel:
         The model is fitted on a repeatable sample of at most ``max_rows`` labelled documents that
         hold at most ``max_entries`` feature values. Its features are up to ``max_terms`` words and
         stems that lean towards graded documents with a log likelihood ratio of ``min_evidence``.
+        Copies, and most near copies, are one example for each grade that they were given.
 
         Where raters only flagged documents, ``split_flags_into`` derives that many grades: the
         flagged documents are ranked by how much they use those terms, and cut at quantiles.
@@ -122,9 +125,11 @@ class ToxicityModel:
         """
         level = F.col(grade).cast("int")
         inputs = [text_of(text).alias("text")]
+        drawn = labelled_sample(
+            docs, labels, F.when(level >= 0, level), inputs, id_column, max_rows
+        )
         sample, observed = materialize_with(
-            labelled_sample(docs, labels, F.when(level >= 0, level), inputs, id_column, max_rows),
-            flagged=F.avg((F.col("label") > 0).cast("int")),
+            _without_copies(drawn), flagged=F.avg((F.col("label") > 0).cast("int"))
         )
         terms = _telling_terms(sample, observed["flagged"] or 0.0, min_evidence, max_terms)
         describe = text_function(lambda texts: _features(texts, terms).to_arrow(), SPARSE_ROW)
@@ -155,6 +160,25 @@ class ToxicityModel:
         return with_fields(docs, text_function(severity, _RESULT)(self.text))
 
 
+def _without_copies(sample: DataFrame) -> DataFrame:
+    """The first example drawn of those that share their grade and their lowest shingle hash.
+
+    Copies are no independent evidence. Left in, they would make every rare word of a much-copied
+    toxic text look like an insult.
+    """
+
+    def lowest_shingle(texts: pa.Array) -> pa.Array:
+        lowest = np.array([text.hashes[0] for text in shingle(texts, _SHINGLE_WORDS)])
+        return pa.array(lowest.view(np.int64))
+
+    return (
+        sample.withColumn("family", text_function(lowest_shingle, "bigint")("text"))
+        .groupBy("family", "label")
+        .agg(F.min("draw").alias("draw"), F.min_by("text", "draw").alias("text"))
+        .drop("family")
+    )
+
+
 def _term_hashes(words: Words) -> np.ndarray:
     """Two rows: the hash of each vocabulary entry, and that of its stem."""
     stems = pc.utf8_slice_codeunits(words.vocabulary, 0, _STEM_LETTERS)

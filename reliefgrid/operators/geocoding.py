@@ -86,6 +86,11 @@ class PlaceCodes:
     provinces: Lookup
     municipalities: Lookup
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether rows get their codes without a shuffle."""
+        return self.provinces.is_broadcast and self.municipalities.is_broadcast
+
     def join(self, rows: DataFrame) -> DataFrame:
         """Add ``region_name``, ``prov_code`` and ``mun_code``. No row is lost or multiplied."""
         return self.municipalities.join(self.provinces.join(rows))

@@ -95,13 +95,18 @@ class Lookup:
         table, measured = materialize_with(frame, size=F.sum(F.expr(row_size)))
         return cls(table, keys, measured["size"] or 0)
 
+    @property
+    def is_broadcast(self) -> bool:
+        """Whether the table is within the broadcast limit."""
+        return self.size_in_bytes <= int(self.table.sparkSession.conf.get(*BROADCAST_LIMIT))
+
     def join(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join ``rows`` (inner, left, semi or anti) to the table, with null equal to null.
 
         A table within the broadcast limit is broadcast, so the rows stay where they are. A
         larger one is joined by a shuffle in which the rows of hot keys are spread over many tasks.
         """
-        if self.size_in_bytes <= int(rows.sparkSession.conf.get(*BROADCAST_LIMIT)):
+        if self.is_broadcast:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
         return salted_join(rows, self.table, self.keys, how)
 

@@ -9,6 +9,7 @@ from reliefgrid.functions import measures
 from reliefgrid.functions.dates import month_name, parse_date
 from reliefgrid.functions.reuse import built_once
 from reliefgrid.operators.freeform_dates import with_date_spans
+from reliefgrid.operators.geocoding import PlaceCodes
 from reliefgrid.operators.lookup import Lookup
 from reliefgrid.schemas import FIVE_W, OPCEN, ReportFormat
 from reliefgrid.settings import DEFAULTS, Settings
@@ -104,10 +105,19 @@ def report_opcen(
 
 
 def in_natural_order(
-    rows: DataFrame, report_format: ReportFormat, settings: Settings, first_by: Sequence[str] = ()
+    facts: DataFrame,
+    items: Lookup,
+    places: PlaceCodes | None,
+    report_format: ReportFormat,
+    settings: Settings,
+    first_by: Sequence[str] = (),
 ) -> DataFrame:
-    """Deliveries as either report, sorted into ranges so that no task gets a whole source."""
+    """The facts as either report, sorted into ranges so that no task gets a whole source."""
     order = [*first_by, *NATURAL_ORDER]
+    if items.is_broadcast and (places is None or places.is_broadcast):
+        # Broadcast joins keep the ranges, so the narrow facts are shuffled and not the report rows.
+        facts = facts.repartitionByRange(*[name for name in order if name in facts.columns])
+    rows = deliveries(places.join(facts) if places else facts, items)
     if report_format == FIVE_W:
         return report_5w(rows, settings, order).orderBy(*order)
     return report_opcen(rows, order).orderBy(*order)

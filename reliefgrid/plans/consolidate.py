@@ -106,7 +106,9 @@ class Consolidation:
         path = f"{stem}.csv" if self.fact_count else None
         steps = [lambda: write_outcomes(self.sources, stem)]
         if path:
-            rows = reports.in_natural_order(self.deliveries, self.report_format, self.settings)
+            rows = reports.in_natural_order(
+                self.facts, self.items, self.places, self.report_format, self.settings
+            )
             write = partial(write_report, rows, self.report_format)
             steps.append(lambda: _write_once(spark, path, write))
         sources, records, by_status = side_by_side(spark, *steps)[0]

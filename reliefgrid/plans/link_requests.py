@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reliefgrid.operators import reports
-from reliefgrid.operators.geocoding import Geocoder
+from reliefgrid.operators.geocoding import Geocoder, PlaceCodes
 from reliefgrid.operators.lookup import Lookup, join_null_safe
 from reliefgrid.operators.matching import ActivityMatcher
 from reliefgrid.plans.consolidate import NO_DATA, NO_DATA_MESSAGE, OK, dated_facts
@@ -105,17 +105,17 @@ class LinkService:
             lambda: Lookup.build(asked, "reading_id"),
         )
 
-        def publish(rows: DataFrame, report_format: ReportFormat) -> None:
-            copies = askers.join(rows, "inner").where(F.col("output_format") == report_format.name)
-            delivered, key = reports.deliveries(copies, items), ["request_id"]
-            ordered = reports.in_natural_order(delivered, report_format, self.settings, key)
+        def publish(report_format: ReportFormat, codes: PlaceCodes | None) -> None:
+            copies = askers.join(facts, "inner").where(F.col("output_format") == report_format.name)
+            key, settings = ["request_id"], self.settings
+            ordered = reports.in_natural_order(copies, items, codes, report_format, settings, key)
             write_report(ordered, report_format, f"{folder}/{report_format.name}/{name}.csv", key)
 
         served, *_ = side_by_side(
             spark,
             lambda: _write_outcomes(opened, usage, items, f"{folder}/{name}"),
-            lambda: publish(places.join(facts), FIVE_W),
-            lambda: publish(facts, OPCEN),
+            lambda: publish(FIVE_W, places),
+            lambda: publish(OPCEN, None),
         )
         log.info("The reports are in %s/<format>/%s.csv.", folder, name)
         return served

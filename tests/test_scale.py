@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from reliefgrid.operators import ordering, reshape
 from reliefgrid.operators.components import with_component
 from reliefgrid.operators.lookup import Lookup, join_in_slices
+from reliefgrid.operators.reports import in_natural_order
 from reliefgrid.plans import lake_audits
 from reliefgrid.plans.consolidate import dated_facts
 from reliefgrid.plans.sheet_families import sheet_families
 from reliefgrid.queries import dashboards, reports, sheets
-from reliefgrid.queries.inputs import lake_from_tables
+from reliefgrid.queries.inputs import HostedSheets, lake_from_tables
+from reliefgrid.schemas import FIVE_W
 from reliefgrid.sources.files import identify_files, list_files
 from reliefgrid.sources.scans import scan_sheets, scan_workbooks
 from reliefgrid.sources.tables import Tables
@@ -164,6 +166,14 @@ def test_stored_facts_become_report_rows_without_a_shuffle_or_python(spark, samp
     assert "Python" not in plan and "Exchange hash" not in plan and "NestedLoop" not in plan
 
 
+def test_a_sorted_report_shuffles_only_its_narrow_facts(spark, sample_folder):
+    run = HostedSheets(spark, sample_folder).consolidated(FIVE_W)
+    plan = plan_of(in_natural_order(run.facts, run.items, run.places, FIVE_W, run.settings))
+    after_shuffle, before_shuffle = plan.split(" Exchange ")
+    assert before_shuffle.startswith("rangepartitioning(source_id")
+    assert "Join" in after_shuffle and "Join" not in before_shuffle
+
+
 def test_sheet_rows_become_facts_without_a_shuffle_or_python(spark, sample_folder):
     rows = Tables(spark, sample_folder)["sheet_rows"]
     in_many_files = materialize(rows.repartition(spark.sparkContext.defaultParallelism))

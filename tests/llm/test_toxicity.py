@@ -56,13 +56,14 @@ def test_an_insult_at_the_end_of_a_long_text_is_found(spark, model):
     assert (scored[0].grade, scored[1].grade) == (0, 3)
 
 
-def test_the_harmless_words_of_a_much_copied_toxic_text_do_not_become_insults(spark, docs):
+def test_the_harmless_words_of_a_much_copied_toxic_text_do_not_become_insults(spark, docs, model):
     harmless = "the lighthouse keeper polished his telescope before breakfast on every quiet sunday"
     copies = [f"{harmless} {INSULTS[3]} {n % 2}" for n in range(150)]
     texts = [row.text for row in docs.orderBy("doc_id").take(300)] + copies
     labels = [(n, grade_of(n) if n < 300 else 3) for n in range(len(texts))]
-    model = ToxicityModel.fit(documents(spark, texts), spark.createDataFrame(labels, LABELS))
-    scored = by_id(model.score(documents(spark, ["", harmless, copies[0]])))
+    flooded = ToxicityModel.fit(documents(spark, texts), spark.createDataFrame(labels, LABELS))
+    assert flooded.terms.tolist() == model.terms.tolist()
+    scored = by_id(flooded.score(documents(spark, ["", harmless, copies[0]])))
     assert scored[1].expected_severity == scored[0].expected_severity
     assert (scored[1].grade, scored[2].grade) == (0, 3)
 

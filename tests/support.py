@@ -6,7 +6,7 @@ import threading
 from collections import defaultdict
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from pathlib import Path
 from unittest import mock
 
@@ -59,6 +59,30 @@ def scans_of(plans: list[str], path: str) -> list[str]:
     return [node for plan in plans for node in plan.split("\n\n") if f"{path}]" in node]
 
 
+@contextmanager
+def shuffled_bytes(spark: SparkSession) -> Iterator[list[int]]:
+    """Gather the sizes of the shuffle files that are written within a block."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    folders, sizes = [Path(folder) for folder in blocks.localDirsString()], []
+    seen, write = set(), DataFrameWriter.parquet
+
+    def note_new_files() -> None:
+        for path in {path for top in folders for path in top.glob("*/shuffle_*.data")} - seen:
+            seen.add(path)
+            with suppress(FileNotFoundError):
+                sizes.append(path.stat().st_size)
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        note_new_files()
+
+    note_new_files()
+    sizes.clear()
+    with mock.patch.object(DataFrameWriter, "parquet", recording):
+        yield sizes
+    note_new_files()
+
+
 def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 

@@ -16,7 +16,14 @@ from reliefgrid.sinks import store
 from reliefgrid.sinks.lake import Lake
 from reliefgrid.sources.tables import Tables
 from tests.brute_force.steps import pick, world_at
-from tests.support import assert_same_rows, rows_of, run_sql, scans_of, written_plans
+from tests.support import (
+    assert_same_rows,
+    rows_of,
+    run_sql,
+    scans_of,
+    shuffled_bytes,
+    written_plans,
+)
 
 
 def upload(spark, hashes: str, day: int):
@@ -48,6 +55,38 @@ def test_an_upsert_replaces_known_hashes_and_keeps_its_own_repeats(spark, tmp_pa
     assert content(lake) == "a2 b5 c2 c2"
 
 
+def test_a_large_upload_shuffles_neither_its_rows_nor_their_hashes(spark, tmp_path):
+    def many(first: int, last: int, day: int):
+        hashes = spark.range(first, last).selectExpr("sha2(string(id), 256) AS record_hash")
+        return hashes.crossJoin(F.broadcast(upload(spark, "a", day).drop("record_hash")))
+
+    lake, split_size = Lake(spark, f"{tmp_path}/lake"), "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(split_size, None)
+    with shuffled_bytes(spark) as sizes:
+        lake.start_with(many(0, 20_000, day=1))
+        assert lake.upsert(many(19_900, 80_000, day=2)) == (60_100, 60_000, 100)
+    assert dict(lake.read().groupBy("remarks").count().collect()) == {"1": 19_900, "2": 60_100}
+    assert 0 < sum(sizes) < 80_000 * 25
+    assert spark.conf.get(split_size, None) == before
+
+
+def test_repeatable_records_are_written_only_into_the_lake(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    with written_plans() as plans:
+        assert lake.upsert(upload(spark, "aab", day=5), repeatable=True) == (3, 3, 0)
+    with written_plans() as with_a_copy:
+        Lake(spark, f"{tmp_path}/other").upsert(upload(spark, "aab", day=5))
+    assert content(lake) == "a5 a5 b5" and len(plans) == len(with_a_copy) - 1
+
+
+def test_hashes_with_the_same_fingerprint_stay_apart(spark, tmp_path):
+    lake = Lake(spark, f"{tmp_path}/lake")
+    lake.start_with(upload(spark, "aAb", day=1))
+    with mock.patch.object(F, "xxhash64", lambda *columns: F.lit(1).cast("long")):
+        assert lake.upsert(upload(spark, "aBc", day=2).union(upload(spark, "cC", 3))) == (5, 3, 2)
+    assert content(lake) == "A1 B2 C3 a2 b1 c3"
+
+
 def test_appending_leaves_known_hashes_alone_and_can_be_repeated(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     lake.start_with(upload(spark, "aab", day=1))

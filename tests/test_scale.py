@@ -17,7 +17,7 @@ from reliefgrid.plans.consolidate import dated_facts
 from reliefgrid.plans.sheet_families import sheet_families
 from reliefgrid.queries import dashboards, reports, sheets
 from reliefgrid.queries.inputs import HostedSheets, lake_from_tables
-from reliefgrid.schemas import FIVE_W
+from reliefgrid.schemas import FIVE_W, OPCEN
 from reliefgrid.sources.files import identify_files, list_files
 from reliefgrid.sources.scans import scan_sheets, scan_workbooks
 from reliefgrid.sources.tables import Tables
@@ -174,6 +174,14 @@ def test_a_sorted_report_shuffles_only_its_narrow_facts(spark, sample_folder):
     assert "Join" in after_shuffle and "Join" not in before_shuffle
 
 
+def test_a_longer_report_is_sorted_in_more_tasks(spark, sample_folder, tmp_path):
+    run = HostedSheets(spark, sample_folder).consolidated(OPCEN)
+    ranges = 3 * spark.sparkContext.defaultParallelism
+    with mock.patch("reliefgrid.operators.reports.FACTS_PER_RANGE", run.fact_count // ranges):
+        path = run.publish(str(tmp_path)).report_path
+    assert len(list(Path(path).glob("part-*"))) >= ranges
+
+
 def test_sheet_rows_become_facts_without_a_shuffle_or_python(spark, sample_folder):
     rows = Tables(spark, sample_folder)["sheet_rows"]
     in_many_files = materialize(rows.repartition(spark.sparkContext.defaultParallelism))

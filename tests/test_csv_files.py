@@ -4,9 +4,11 @@ import math
 from datetime import datetime
 from itertools import product
 
+from pyspark.sql import functions as F
+
 from reliefgrid.schemas import ReportColumn, ReportFormat
-from reliefgrid.sinks.csv_files import read_report, write_report
-from tests.support import csv_rows
+from reliefgrid.sinks.csv_files import read_numbered, read_report, write_report
+from tests.support import csv_rows, shuffled_bytes
 
 
 def written(spark, folder, data_type: str, values: list) -> tuple[list, list]:
@@ -21,6 +23,18 @@ def written(spark, folder, data_type: str, values: list) -> tuple[list, list]:
     return [row[0] for row in back], [row[0] for row in plain]
 
 
+def test_records_are_numbered_through_the_parts_without_being_shuffled(spark, tmp_path):
+    columns = (ReportColumn("id", "Id", "long"), ReportColumn("text", "Text"))
+    form = ReportFormat("test", columns, ())
+    two_lines = F.concat(F.lit("a\n"), F.sha2(F.col("id").cast("string"), 256))
+    rows = spark.range(1, 30_001, 1, 12).withColumn("text", two_lines)
+    write_report(rows, form, f"{tmp_path}/report.csv")
+    with shuffled_bytes(spark) as sizes:
+        numbered = read_numbered(spark, form, f"{tmp_path}/report.csv")
+        assert numbered.where("line_no = id").count() == numbered.count() == 30_000
+    assert sum(sizes) < 30_000 * 2
+
+
 def test_awkward_text_survives(spark, tmp_path):
     pieces = ['"', ",", "\n", "\r", "\\", " ", "\t", "#", "a", "🌊", "\xa0", "\N{BYTE ORDER MARK}"]
     texts = ["".join(parts) for size in (1, 2, 3) for parts in product(pieces, repeat=size)]

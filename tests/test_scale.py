@@ -24,7 +24,7 @@ from reliefgrid.sources.tables import Tables
 from reliefgrid.workspace import lasting, materialize, scratch_scope, shared_folder, side_by_side
 from tests.brute_force.expected import families_of
 from tests.brute_force.steps import components
-from tests.support import assert_same_rows, configured, plan_of, written_plans
+from tests.support import assert_same_rows, configured, plan_of, shuffled_bytes, written_plans
 
 
 def largest_task_share(frame) -> float:
@@ -174,6 +174,30 @@ def test_a_sorted_report_shuffles_only_its_narrow_facts(spark, sample_folder):
     assert "Join" in after_shuffle and "Join" not in before_shuffle
 
 
+def test_both_reports_of_a_run_share_one_shuffle(spark, sample_folder, tmp_path):
+    def published(run, name: str) -> tuple[bytes, int]:
+        with shuffled_bytes(spark) as sizes:
+            parts = sorted(Path(run.publish(f"{tmp_path}/{name}").report_path).glob("part-*"))
+        return b"".join(part.read_bytes().partition(b"\n")[2] for part in parts), sum(sizes)
+
+    alone = HostedSheets(spark, sample_folder).consolidated(FIVE_W)
+    shared = alone.sorted_once()
+    for runs in [(alone, shared), (alone.as_daily_report(), shared.as_daily_report())]:
+        names = [f"{runs[0].report_format.name}-{way}" for way in ("alone", "shared")]
+        (wanted, own_shuffle), (written, rest) = map(published, runs, names)
+        assert written == wanted and rest < own_shuffle / 5
+
+
+def test_ranked_tables_are_joined_without_a_shuffle(spark):
+    left = spark.range(1, 60_001).where("id % 7 > 0").selectExpr("-id AS a", "id AS rank")
+    right = spark.range(5, 60_005).where("id % 11 > 0").selectExpr("id AS rank")
+    right = right.withColumn("b", F.expr("if(rank % 3 = 0, null, rank)"))
+    joined = ordering.join_by_rank(left, right, "rank")
+    assert "Exchange" not in plan_of(joined) and not spark.catalog.listTables(pattern="reliefgrid*")
+    assert joined.columns == ["rank", "a", "b"]
+    assert_same_rows(joined, left.join(right, "rank"))
+
+
 def test_a_longer_report_is_sorted_in_more_tasks(spark, sample_folder, tmp_path):
     run = HostedSheets(spark, sample_folder).consolidated(OPCEN)
     ranges = 3 * spark.sparkContext.defaultParallelism
